@@ -39,4 +39,4 @@ def _expand(text: str) -> str:
         template = (_FOLDER / "scalar" / f"{call[1]}.sql").read_text(encoding="utf-8")
         return f"({_expand(template.replace('$value', call[2]))})"
 
-    return re.sub(r"@(\w+)\(([\w.]+)\)", expression, text)
+    return re.sub(r"@(\w+)\(([\w.]*)\)", expression, text)
