@@ -6,28 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyback.jobs.monitoring import read_standard_rebates
 from tallyback.plans import coverage, silver, standardize
+from tallyback.queries.inputs import DEFAULT_RUN_TIME, checked_lines, raw_dimensions, standard_roster
 from tallyback.sources.layer import Layer, replace_parquet
 from tallyback.sources.tables import read_for_parsing, read_table
 from tallyback.workspace import new_folder
 
-# Stamped on results unless a run time is given, so that reading the same tables twice gives the
-# same rows.
-DEFAULT_RUN_TIME = datetime(2026, 1, 1)
-
-
-def checked_lines(spark: SparkSession, data_dir: str) -> silver.CheckedLines:
-    partners = silver.clean_feed(read_table(spark, data_dir, "bronze_partners"), "partner")
-    return silver.CheckedLines(read_for_parsing(spark, data_dir, "bronze_rebates"), partners)
-
-
-def standard_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of ``standardize_rebate``, without storing silver on the way."""
-    return standardize.standardize_rebate(checked_lines(spark, data_dir).distinct())
-
-
-def raw_dimensions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "bronze_affiliates"), read_table(spark, data_dir, "bronze_partners")
-
 
 def typed_rebate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line with its dates and amounts parsed and its months derived."""
@@ -60,8 +43,7 @@ def silver_exception_ledger(
 
 def standardize_affiliate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster for analysis: one row per integer shop id."""
-    shops = silver.silver_affiliate(read_table(spark, data_dir, "bronze_affiliates"))
-    return standardize.standardize_affiliate(shops)
+    return standard_roster(spark, data_dir)
 
 
 def standardize_partner(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyback.learning import anomalies, dormancy, forecast, imputation, segments
 from tallyback.plans import estimates
-from tallyback.queries.cleaning import standard_lines, standardize_affiliate
+from tallyback.queries.inputs import standard_lines, standard_roster, stored_shop_months
 from tallyback.queries.marts import fact_rebate_payouts
-from tallyback.queries.monitoring import stored_shop_months
 from tallyback.sources.tables import BRONZE_TABLES, read_for_parsing
 
 
@@ -47,11 +46,11 @@ def shop_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gross_sales_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated purchase value of lines that report none, and of held-out lines that do."""
-    roster = standardize_affiliate(spark, data_dir)
+    roster = standard_roster(spark, data_dir)
     return imputation.gross_sales_imputation(standard_lines(spark, data_dir), roster)
 
 
 def rebate_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line, scored by how far its rate and amount lie from those of its peers."""
-    roster = standardize_affiliate(spark, data_dir)
+    roster = standard_roster(spark, data_dir)
     return anomalies.rebate_anomaly_scores(standard_lines(spark, data_dir), roster)

@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyback.plans import follow_up, gold, ownership, supplier_audit
-from tallyback.queries.cleaning import checked_lines, standard_lines, standardize_affiliate
-from tallyback.queries.monitoring import rebate_reconciliation, shop_activity, stored_shop_months
+from tallyback.queries.inputs import (
+    checked_lines,
+    shop_activity,
+    standard_lines,
+    standard_roster,
+    stored_shop_months,
+)
+from tallyback.queries.monitoring import rebate_reconciliation
 from tallyback.workspace import materialize
 
 
@@ -21,7 +27,7 @@ def decline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alerts_explained_by_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each alerted shop, whether a partial or missing supplier feed could be the cause."""
-    roster = standardize_affiliate(spark, data_dir)
+    roster = standard_roster(spark, data_dir)
     return follow_up.alerts_explained_by_feeds(standard_lines(spark, data_dir), roster)
 
 
@@ -37,7 +43,7 @@ def underpayment_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def effective_rebate_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate that each supplier really pays per tier and month, beside the contracted one."""
-    roster = standardize_affiliate(spark, data_dir)
+    roster = standard_roster(spark, data_dir)
     return supplier_audit.effective_rebate_rates(standard_lines(spark, data_dir), roster)
 
 
@@ -54,16 +60,16 @@ def partner_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parent_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebates per owner and month, and how many of the owner's shops take part."""
-    roster = standardize_affiliate(spark, data_dir)
+    roster = standard_roster(spark, data_dir)
     summary = gold.affiliate_monthly_summary(gold.shop_months(standard_lines(spark, data_dir)), roster)
     return ownership.parent_monthly_summary(summary, roster)
 
 
 def ownership_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's ultimate owner, or the mark that its ownership is circular."""
-    return ownership.ownership_roots(standardize_affiliate(spark, data_dir))
+    return ownership.ownership_roots(standard_roster(spark, data_dir))
 
 
 def duplicate_shop_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of roster entries that are probably one shop under several ids."""
-    return ownership.duplicate_shop_clusters(standardize_affiliate(spark, data_dir))
+    return ownership.duplicate_shop_clusters(standard_roster(spark, data_dir))

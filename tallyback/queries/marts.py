@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyback.plans import marts, payout_audit
-from tallyback.queries.cleaning import checked_lines
+from tallyback.queries.inputs import checked_lines
 from tallyback.sources.tables import read_table
 
 

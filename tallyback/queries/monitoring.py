@@ -5,42 +5,24 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyback.plans import findings, gold
-from tallyback.queries.cleaning import (
+from tallyback.queries.cleaning import silver_exception_ledger, standardize_partner
+from tallyback.queries.inputs import (
     DEFAULT_RUN_TIME,
     checked_lines,
     raw_dimensions,
-    silver_exception_ledger,
+    shop_activity,
     standard_lines,
-    standardize_affiliate,
-    standardize_partner,
+    standard_roster,
+    stored_shop_months,
 )
 from tallyback.sources.ledger import ExceptionLedger, without_generated_ids
 from tallyback.workspace import materialize, new_folder, run_together
 
 
-def stored_shop_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shop-months, computed once for detectors that read them several times."""
-    months = gold.shop_months(standard_lines(spark, data_dir))
-    # No detector needs the distinct count, which would cost a shuffle of its own.
-    return materialize(months.drop("distinct_partner_count"))
-
-
-def shop_activity(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, str | None]:
-    """What the shop detectors take: the shop-months, the roster and the latest month."""
-    months, roster = run_together(
-        spark,
-        [
-            lambda: stored_shop_months(spark, data_dir),
-            lambda: materialize(standardize_affiliate(spark, data_dir)),
-        ],
-    )
-    return months, roster, gold.latest_month(months)
-
-
 def affiliate_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebates per shop and month, with the shop's name and owner."""
     months = gold.shop_months(standard_lines(spark, data_dir))
-    return gold.affiliate_monthly_summary(months, standardize_affiliate(spark, data_dir))
+    return gold.affiliate_monthly_summary(months, standard_roster(spark, data_dir))
 
 
 def last_active_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +60,7 @@ def kpi_summary(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT
 
 def rebate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line beside what the shop's contracted rate should have paid."""
-    roster = standardize_affiliate(spark, data_dir)
+    roster = standard_roster(spark, data_dir)
     return gold.rebate_reconciliation(standard_lines(spark, data_dir), roster)
 
 

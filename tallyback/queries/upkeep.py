@@ -8,9 +8,8 @@ from tallyback.incremental.claims import ClaimStore
 from tallyback.incremental.monthly_summary import SummaryStore
 from tallyback.incremental.roster import RosterStore
 from tallyback.incremental.silent_cases import CaseStore
-from tallyback.plans.silver import CheckedLines, clean_feed
-from tallyback.queries.cleaning import standardize_affiliate
-from tallyback.queries.monitoring import shop_activity
+from tallyback.plans.silver import CheckedLines
+from tallyback.queries.inputs import cleaned_partners, shop_activity, standard_roster
 from tallyback.sources.tables import read_for_parsing, read_table
 from tallyback.workspace import materialize, new_folder
 
@@ -37,8 +36,8 @@ def merge_rebate_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restate_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop-months that the latest month's deliveries insert or restate in the stored summary."""
-    partners = clean_feed(read_table(spark, data_dir, "bronze_partners"), "partner")
-    roster = materialize(standardize_affiliate(spark, data_dir))
+    partners = cleaned_partners(spark, data_dir)
+    roster = materialize(standard_roster(spark, data_dir))
     history, *recent = _split_by_arrival(read_for_parsing(spark, data_dir, "bronze_rebates"), "received_at", 1)
     store = SummaryStore(spark, new_folder(spark, "summary"))
     before = store.apply(CheckedLines(history, partners), roster)
@@ -50,7 +49,7 @@ def restate_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def roster_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored roster after all delivered roster files, and how each shop changed."""
     store = RosterStore(spark, new_folder(spark, "roster"))
-    store.start(standardize_affiliate(spark, data_dir))
+    store.start(standard_roster(spark, data_dir))
     store.apply(read_for_parsing(spark, data_dir, "feed_files"))
     return store.compared_with_start()
 

@@ -1,6 +1,8 @@
 """Comparing query results with DuckDB's."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -18,6 +20,22 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+@contextmanager
+def run_queries(request, queries, spark, data_dir: str, one_at_a_time=()):
+    """Start the queries of the selected tests side by side, and give their future results by name."""
+    calls = (getattr(item, "callspec", None) for item in request.session.items)
+    selected = {call.params.get("name") for call in calls if call}
+    shared, single = ThreadPoolExecutor(5), ThreadPoolExecutor(1)
+
+    def start(name: str):
+        pool = single if name in one_at_a_time else shared
+        return pool.submit(lambda: queries[name](spark, data_dir).toArrow())
+
+    yield {name: start(name) for name in queries if name in selected}
+    for pool in (shared, single):
+        pool.shutdown(cancel_futures=True)
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Rows in an order that the last digits of a float cannot upset."""
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
