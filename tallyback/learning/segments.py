@@ -32,11 +32,13 @@ def shop_segments(payouts: DataFrame, segments: int = 5, seed: int = 0) -> DataF
         for trait, (mean, spread) in zip(_TRAITS, moments)
         if spread and spread > 1e-12
     ]
-    if not standardized:
+    # The k-means of MLlib fails if it is asked for more clusters than there are distinct points.
+    clusters = shops.selectExpr(*_TRAITS).distinct().limit(segments).count()
+    if clusters < 2 or not standardized:
         return shops.withColumn("segment", F.lit(0))
 
     points = shops.withColumn("features", array_to_vector(F.array(*standardized)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)
+    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01).fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     by_value = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(points).select(*shops.columns, F.get(by_value, "prediction").alias("segment"))

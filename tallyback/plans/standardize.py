@@ -100,7 +100,6 @@ def _rebate_month(lines: DataFrame) -> Column:
     """The month of credit. Only a table that has none at all counts by month of purchase."""
     if "rebate_date" in lines.columns:
         return month_key("rebate_date")
-    if "rebate_month" not in lines.columns:
-        return month_key("tran_date")
-    has_months = lines.where("rebate_month IS NOT NULL").exists()
-    return F.when(has_months, F.col("rebate_month").cast("string")).otherwise(month_key("tran_date"))
+    if "rebate_month" in lines.columns and not lines.where("rebate_month IS NOT NULL").isEmpty():
+        return F.col("rebate_month").cast("string")
+    return month_key("tran_date")

@@ -1,4 +1,7 @@
-"""UTF-8 header CSV, written and read so that every character of a cell survives."""
+"""UTF-8 header CSV in which padding, commas, quotes, backslashes and line breaks survive.
+
+The one character that does not is NUL, which Spark's CSV reader drops from quoted cells.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
