@@ -36,11 +36,16 @@ def split_records(body: str) -> Column:
 
 
 def split_fields(record: str) -> Column:
-    """The values of a record, with their quoting removed."""
+    """The fields of a record, still quoted."""
+    text = quoted(record)
     return F.expr(
-        f"""transform(
-                regexp_extract_all(concat({quoted(record)}, ','), r'({_FIELD}),', 1),
-                field -> CASE WHEN startswith(field, '"')
-                              THEN replace(substr(field, 2, length(field) - 2), '""', '"')
-                              ELSE field END)"""
+        f"""if(contains({text}, '"'),
+               regexp_extract_all(concat({text}, ','), r'({_FIELD}),', 1),
+               split({text}, ','))"""
     )
+
+
+def unquoted(field: str) -> str:
+    """SQL for the value of a field, given SQL for the field."""
+    inside = f"substr({field}, 2, length({field}) - 2)"
+    return f"""if(startswith({field}, '"'), replace({inside}, '""', '"'), {field})"""

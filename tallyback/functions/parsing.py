@@ -7,7 +7,7 @@ from tallyback.functions.text import WHITE_SPACE, quoted
 
 _MANTISSA = r"^[+-]?(?:\d++\.?\d*+|\.\d++)"
 _PLAIN_NUMBER = rf"{_MANTISSA}\z"
-_SCIENTIFIC_NUMBER = rf"{_MANTISSA}[eE][+-]?0*\d{{1,4}}\z"
+_NUMBER = rf"{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?\z"
 # Zero with any exponent, or an exponent so far below zero that nothing is left after rounding.
 # Spark's cast refuses the first, and can spend minutes or throw on the second.
 _VANISHING_NUMBER = rf"(?:^[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?\d+|{_MANTISSA}[eE]-0*+\d{{5,}})\z"
@@ -17,10 +17,8 @@ _MONTH_FIRST_DATE = r"^(\d\d?)/(\d\d?)/(?!0000)(\d{4})\z"
 
 
 def _number(text: str) -> str:
-    return f"""try_cast(CASE WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN {text}
-                             WHEN {text} RLIKE r'{_VANISHING_NUMBER}' THEN '0'
-                             WHEN {text} RLIKE r'{_SCIENTIFIC_NUMBER}' THEN {text}
-                        END AS decimal(28, 8))"""
+    return f"""coalesce(try_cast(if({text} RLIKE r'{_NUMBER}', {text}, NULL) AS decimal(28, 8)),
+                        if({text} RLIKE r'{_VANISHING_NUMBER}', 0, NULL))"""
 
 
 def parse_number(name: str) -> Column:

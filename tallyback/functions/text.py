@@ -1,6 +1,7 @@
 """Cleaning of text cells and column labels."""
 
 import re
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,28 +23,36 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_list(values: Iterable[str]) -> str:
+    """Texts as comma-separated SQL literals, escaped against quoting and ``${...}`` substitution."""
+    return ", ".join("'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'" for value in values)
+
+
+def _trimmed(cell: str) -> str:
+    # Trimming by a character set is slow, and a cell with printable ASCII at both ends needs none.
+    return f"""if({cell} >= '!' AND {cell} < '~' AND substr(binary({cell}), -1) BETWEEN X'21' AND X'7E',
+                  {cell}, btrim({cell}, '{WHITE_SPACE}'))"""
+
+
+def _is_null_word(cell: str, null_words: Sequence[str]) -> str:
+    # An IN list would generate so much code that the JVM no longer compiles the cleaning stage.
+    longest = max((len(word.encode()) for word in null_words), default=-1)
+    return f"octet_length({cell}) <= {longest} AND array_contains(array({text_list(null_words or [''])}), {cell})"
+
+
 def trim_white_space(name: str) -> Column:
     """Remove leading and trailing Unicode white space."""
-    cell = quoted(name)
-    # Trimming by a character set is slow, and a cell with printable ASCII at both ends needs none.
-    return F.expr(
-        f"""CASE WHEN {cell} >= '!' AND {cell} < '~'
-                  AND substr(binary({cell}), -1) BETWEEN X'21' AND X'7E' THEN {cell}
-                 ELSE btrim({cell}, '{WHITE_SPACE}') END"""
-    )
+    return F.expr(_trimmed(quoted(name)))
 
 
-def is_null_word(name: str, null_words: tuple[str, ...] = NULL_WORDS) -> Column:
-    if not null_words:
-        return F.lit(False)
-    escaped = (word.replace("\\", "\\\\").replace("'", "\\'") for word in null_words)
-    literals = ", ".join(f"'{word}'" for word in escaped)
-    return F.expr(f"{quoted(name)} IN ({literals})")
+def is_null_word(name: str, null_words: Sequence[str] = NULL_WORDS) -> Column:
+    return F.expr(_is_null_word(quoted(name), null_words))
 
 
-def clean_cell(name: str, null_words: tuple[str, ...] = NULL_WORDS) -> Column:
+def clean_cell(name: str, null_words: Sequence[str] = NULL_WORDS) -> Column:
     """Null for a null word, otherwise the trimmed cell; a blank becomes empty text."""
-    return F.when(is_null_word(name, null_words), None).otherwise(trim_white_space(name))
+    cell = quoted(name)
+    return F.expr(f"if({_is_null_word(cell, null_words)}, NULL, {_trimmed(cell)})")
 
 
 def clean_id(name: str) -> Column:

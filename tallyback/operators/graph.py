@@ -1,10 +1,11 @@
 """Roots of forests and connected components, in a logarithmic number of passes."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyback.operators.joins import lookup
-from tallyback.operators.rows import union_all
 from tallyback.workspace import materialize
 
 
@@ -22,24 +23,22 @@ def find_roots(parents: DataFrame) -> DataFrame:
             "coalesce(parent, node) = node AS ended",
         )
     )
-    finished = []
     # While any walk can still end, the shortest of them ends in the next pass.
-    outcomes = {True, False}
-    while outcomes == {True, False}:
-        onward = union_all([*finished, walks]).toDF("reached", "next", "next_depth", "next_ended")
-        finished.append(walks.where("ended"))
+    before, unfinished = math.inf, None
+    while unfinished not in (0, before):
+        onward = walks.toDF("reached", "next", "next_depth", "next_ended")
         walks = materialize(
-            lookup(walks.where("NOT ended"), onward, ["reached"]).selectExpr(
+            lookup(walks.where("NOT ended"), onward, ["reached"])
+            .selectExpr(
                 "node",
                 "coalesce(next, reached) AS reached",
                 "depth + coalesce(next_depth, 0) AS depth",
                 "coalesce(next_ended, true) AS ended",
             )
+            .unionByName(walks.where("ended"))
         )
-        outcomes = set(walks.agg(F.min("ended"), F.max("ended")).first())
-    return union_all([*finished, walks]).selectExpr(
-        "node", "if(ended, reached, NULL) AS root", "if(ended, depth, NULL) AS depth"
-    )
+        before, unfinished = unfinished, walks.where("NOT ended").count()
+    return walks.selectExpr("node", "if(ended, reached, NULL) AS root", "if(ended, depth, NULL) AS depth")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

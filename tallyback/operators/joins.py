@@ -47,6 +47,11 @@ def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_group_size(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the number of rows with the same non-null key. A window would gather them in one task."""
+    return lookup(df, df.groupBy(key).agg(F.count("*").alias(name)), [key])
+
+
 def enrich_with_dimension(
     summary: DataFrame, dimension: DataFrame, key: str, defaults: Mapping[str, Column]
 ) -> DataFrame:

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyback.functions.text import text_list
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -37,7 +39,7 @@ def record_exceptions(
 ) -> DataFrame:
     """One open ledger entry per row and failed rule, after the row's ``keep`` columns."""
     verdicts = ", ".join(
-        f"struct({rule.fails}, '{rule.error_type}', '{rule.severity}', '{rule.field}')"
+        f"struct(({rule.fails}) AS failed, {text_list([rule.error_type, rule.severity, rule.field])})"
         for rule in rules
     )
     verdict = "struct<failed boolean, error_type string, severity string, field string>"

@@ -1,30 +1,43 @@
-"""Linking texts that are at most one edit apart, without comparing pairs."""
+"""Linking texts that are at most one edit apart, without comparing pairs.
+
+Lay a text into a frame of its own length, or of one more with a hole somewhere. Two distinct texts
+are one edit apart exactly if, in frames of one size, they agree on everything but one position.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyback.operators.joins import lookup
-from tallyback.workspace import materialize
+from tallyback.workspace import materialize, spread
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
     """Edges ``(a, b)`` that connect the ``(node, block, text)`` rows within one edit of each other.
 
-    Texts are one edit apart exactly if they share a head and a tail with at most one code point
-    between. So each distinct text is filed under all its (head, tail) gaps, and is linked to the
-    least node of each gap. These stars connect what all pairs would, with linearly many edges.
-    Rows of different blocks are never linked. ``texts`` is read twice.
+    Texts that agree outside a position are all linked to the least of them. These stars connect
+    what all pairs would, with linearly many edges. Positions are first tried a stretch at a time,
+    which rules out most texts and keeps long ones cheap. Rows of different blocks are never
+    linked. ``texts`` is read twice.
     """
     spellings = materialize(texts.groupBy("block", "text").agg(F.min("node").alias("a")))
     equal = lookup(texts, spellings, ["block", "text"], "inner").selectExpr("a", "node AS b")
 
-    gap = "concat_ws(':', length(block), cut, block, left(text, cut), substr(text, cut + width + 1))"
-    gaps = materialize(
-        spellings.selectExpr("*", "explode(sequence(0, length(text))) AS cut")
-        .selectExpr("*", "explode(array(0, 1)) AS width")
-        .where("cut + width <= length(text)")
-        .selectExpr("a", f"unhex(md5({gap})) AS gap")
+    stretches = (
+        spread(spellings, "a")
+        .selectExpr("*", "explode(array(greatest(length(text), 1), length(text) + 1)) AS frame")
+        .selectExpr("*", "explode(sequence(0, frame - 1, int(sqrt(frame)))) AS low")
+        .selectExpr("*", "least(low + int(sqrt(frame)), frame) AS high")
     )
-    shared = gaps.groupBy("gap").agg(F.min("a").alias("b"), F.count("*").alias("spellings"))
-    near = lookup(gaps, shared.where("spellings > 1"), ["gap"], "inner").select("a", "b")
-    return equal.unionByName(near).where("a != b")
+    # A collision of the short hash only lets a stretch through; links are decided by the long one.
+    candidates = materialize(_agreeing_outside(stretches, "xxhash64").drop("b"))
+    positions = candidates.withColumn("low", F.expr("explode(sequence(low, high - 1))"))
+    near = _agreeing_outside(positions.withColumn("high", F.col("low") + 1), "md5")
+    return equal.unionByName(near.select("a", "b")).where("a != b")
+
+
+def _agreeing_outside(stretches: DataFrame, digest: str) -> DataFrame:
+    """The rows that match another text outside ``[low, high)``, with the least such node as ``b``."""
+    rest = "concat_ws(':', frame, low, length(block), block, left(text, low), right(text, frame - high))"
+    keyed = stretches.selectExpr("*", f"{digest}({rest}) AS rest")
+    shared = keyed.groupBy("rest").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last")
+    return lookup(keyed, shared.drop("last"), ["rest"], "inner").drop("rest")

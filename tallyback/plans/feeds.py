@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyback.functions import csv_text
 from tallyback.functions.months import month_key
-from tallyback.functions.text import snake_case_each
+from tallyback.functions.text import snake_case_each, text_list
 from tallyback.operators.columns import compute_once
 from tallyback.operators.joins import lookup
 from tallyback.plans.layouts import ALIASES, UNKNOWN_NAME
@@ -44,7 +44,10 @@ def screen_files(files: DataFrame) -> DataFrame:
         .selectExpr("file_id", "true AS is_original")
     )
     headed = lookup(files, originals, ["file_id"]).withColumn("header", csv_text.first_record("body"))
-    labelled = compute_once(headed, {"labels": csv_text.split_fields("header")})
+    labelled = compute_once(
+        headed.withColumn("header", csv_text.split_fields("header")),
+        {"labels": F.expr(f"transform(header, field -> {csv_text.unquoted('field')})")},
+    )
     status = (
         F.when(csv_text.has_no_record("body"), "empty")
         .when(~csv_text.is_well_quoted("body"), "broken")
@@ -87,12 +90,12 @@ def file_records(screened: DataFrame) -> DataFrame:
     """The data records of accepted files. ``is_good`` tells whether one is as wide as its header."""
     records = (
         screened.where("status = 'accepted'")
-        .select("file_id", "kind", "received_at", "canonical", F.posexplode(csv_text.split_records("body")))
+        .select("*", F.posexplode(csv_text.split_records("body")))
         .where("pos > 0")
-        .selectExpr("* EXCEPT (pos, col)", "bigint(pos) AS record_no", "col AS record")
+        .selectExpr("* EXCEPT (body, pos, col)", "bigint(pos) AS record_no", "col AS record")
     )
-    split = compute_once(records, {"cells": csv_text.split_fields("record")})
-    return split.withColumn("is_good", F.expr("size(cells) = size(canonical)"))
+    split = compute_once(records, {"fields": csv_text.split_fields("record")})
+    return split.withColumn("is_good", F.expr("size(fields) = size(canonical)"))
 
 
 def file_audit(screened: DataFrame) -> DataFrame:
@@ -115,40 +118,50 @@ def quarantine(screened: DataFrame) -> DataFrame:
     files = screened.where("status != 'accepted'").selectExpr(
         "file_id", "bigint(NULL) AS record_no", "status AS reason", "body AS content"
     )
-    reason = "if(size(cells) < size(canonical), 'too_few_fields', 'too_many_fields')"
+    reason = "if(size(fields) < size(canonical), 'too_few_fields', 'too_many_fields')"
     records = file_records(screened).where("NOT is_good")
     return files.unionByName(
         records.selectExpr("file_id", "record_no", f"{reason} AS reason", "record AS content")
     )
 
 
-def _cleaned_records(files: DataFrame, kind: str, columns: Sequence[str]) -> DataFrame:
-    """The good records of one kind with the given columns cleaned; null where a file lacks one."""
-    records = file_records(screen_files(files.where(F.col("kind") == kind))).where("is_good")
-    picked = (f"get(cells, int(array_position(canonical, '{name}')) - 1) AS {name}" for name in columns)
-    return clean_feed(records.selectExpr("* EXCEPT (record, is_good)", *picked), kind)
+def _field(name: str) -> str:
+    return f"get(fields, int(array_position(canonical, {name})) - 1)"
+
+
+def _good_records(screened: DataFrame, columns: Sequence[str], *more: str) -> DataFrame:
+    """The given columns of the good records, null where a file lacks one, and ``more`` expressions."""
+    records = file_records(screened).where("is_good")
+    picked = records.selectExpr("file_id", "record_no", *(f"{_field(repr(c))} AS {c}" for c in columns), *more)
+    return picked.withColumns({name: F.expr(csv_text.unquoted(name)) for name in columns})
+
+
+def _screen_kind(files: DataFrame, kind: str) -> DataFrame:
+    return screen_files(files.where(F.col("kind") == kind))
 
 
 def conform_rebate_feeds(files: DataFrame) -> DataFrame:
     """The typed lines of all rebate files. ``extra_columns`` maps unknown columns to their cells."""
-    lines = parse_values(_cleaned_records(files, "rebate", REBATE_COLUMNS))
-    has_rebate_date = F.array_contains("canonical", "rebate_date")
-    month = F.when(has_rebate_date, month_key("rebate_date")).otherwise(month_key("tran_date"))
-    cells = F.map_from_arrays("canonical", "cells")
-    return with_integer_ids(lines, "affiliate_id", "partner_id").select(
-        "file_id",
-        "record_no",
-        *REBATE_COLUMNS,
-        month.alias("rebate_month"),
-        F.map_filter(cells, lambda name, _: ~name.isin(*REBATE_COLUMNS)).alias("extra_columns"),
+    unknown = F.expr(f"array_except(canonical, array({text_list(REBATE_COLUMNS)}))")
+    values = f"transform(transform(unknown, name -> {_field('name')}), f -> {csv_text.unquoted('f')})"
+    records = _good_records(
+        _screen_kind(files, "rebate").withColumn("unknown", unknown),
+        REBATE_COLUMNS,
+        "array_contains(canonical, 'rebate_date') AS has_rebate_date",
+        f"map_from_arrays(unknown, {values}) AS extra_columns",
     )
+    lines = with_integer_ids(parse_values(clean_feed(records, "rebate")), "affiliate_id", "partner_id")
+    dated = lines.withColumn("counted_on", F.expr("if(has_rebate_date, rebate_date, tran_date)"))
+    month = month_key("counted_on").alias("rebate_month")
+    return dated.select("file_id", "record_no", *REBATE_COLUMNS, month, "extra_columns")
 
 
 def conform_affiliate_feeds(files: DataFrame) -> DataFrame:
     """The typed rows of all roster files. ``carried`` lists the columns that a row's file has."""
-    shops = with_unified_parent(_cleaned_records(files, "affiliate", AFFILIATE_COLUMNS))
-    shops = with_integer_ids(shops, "affiliate_id", "parent_id", "unified_parent_id", "program_tier")
-    return shops.drop("cells").withColumnRenamed("canonical", "carried")
+    screened = _screen_kind(files, "affiliate")
+    records = _good_records(screened, AFFILIATE_COLUMNS, "received_at", "canonical AS carried")
+    shops = with_unified_parent(clean_feed(records, "affiliate"))
+    return with_integer_ids(shops, "affiliate_id", "parent_id", "unified_parent_id", "program_tier")
 
 
 def conform_dimension_feeds(files: DataFrame) -> DataFrame:
@@ -156,7 +169,7 @@ def conform_dimension_feeds(files: DataFrame) -> DataFrame:
     shops = conform_affiliate_feeds(files).selectExpr(
         "file_id",
         "record_no",
-        "kind",
+        "'affiliate' AS kind",
         "affiliate_id AS entity_id",
         f"if(array_contains(carried, 'affiliate_name'), affiliate_name, '{UNKNOWN_NAME}') AS entity_name",
         "parent_id",
@@ -164,11 +177,11 @@ def conform_dimension_feeds(files: DataFrame) -> DataFrame:
         "state",
         "program_tier",
     )
-    partners = with_integer_ids(_cleaned_records(files, "partner", PARTNER_COLUMNS), "partner_id")
-    suppliers = partners.selectExpr(
+    partners = clean_feed(_good_records(_screen_kind(files, "partner"), PARTNER_COLUMNS), "partner")
+    suppliers = with_integer_ids(partners, "partner_id").selectExpr(
         "file_id",
         "record_no",
-        "kind",
+        "'partner' AS kind",
         "partner_id AS entity_id",
         "partner_name AS entity_name",
         "partner_type",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyback.functions.text import lower_case
 from tallyback.operators.graph import connected_components, find_roots
-from tallyback.operators.joins import lookup
+from tallyback.operators.joins import with_group_size
 from tallyback.operators.similarity import one_edit_links
 from tallyback.workspace import materialize
 
@@ -38,11 +38,11 @@ def ownership_roots(roster: DataFrame) -> DataFrame:
     """Each shop's ultimate owner, to any depth, or the mark that its ownership is circular."""
     shops = roster.where("affiliate_id IS NOT NULL")
     roots = find_roots(shops.selectExpr("affiliate_id AS node", "parent_id AS parent"))
-    return lookup(roots, roots.groupBy("root").count(), ["root"]).selectExpr(
+    return with_group_size(roots, "root", "group_size").selectExpr(
         "node AS affiliate_id",
         "root AS root_id",
         "int(depth) AS depth",
-        "count AS group_size",
+        "group_size",
         "root IS NULL AS is_circular",
     )
 
@@ -58,10 +58,10 @@ def duplicate_shop_clusters(roster: DataFrame) -> DataFrame:
         .toDF("node", "block", "text")
     )
     members = connected_components(one_edit_links(names))
-    sized = lookup(members, members.groupBy("component").count(), ["component"], "inner")
+    sized = with_group_size(members, "component", "cluster_size")
     return sized.join(names, "node").selectExpr(
         "node AS affiliate_id",
         "text AS normalized_name",
         "component AS cluster_id",
-        "count AS cluster_size",
+        "cluster_size",
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyback.functions.money import MART_TOTAL, MONITORING_TOTAL, total
 from tallyback.functions.months import month_key
-from tallyback.operators.joins import lookup
+from tallyback.operators.joins import lookup, with_group_size
 from tallyback.plans.marts import (
     CLAIM_KEY,
     IS_AMOUNT_EXCEPTION,
@@ -57,24 +57,25 @@ def rebate_decomposition(claims: DataFrame) -> DataFrame:
 
 def conflicting_claims(staged: DataFrame) -> DataFrame:
     """The claims made for several shops, one row per shop, marking the shop that gets the money."""
-    per_shop = materialize(
-        staged.where("transaction_id IS NOT NULL")
-        .groupBy(*CLAIM_KEY, "affiliate_id")
-        .agg(F.count("*").alias("row_count"), F.max("transaction_date").alias("transaction_date"))
-    )
+    lines = staged.where("transaction_id IS NOT NULL")
     # As a struct, the key matches itself even where a part of it is null.
     claim = F.struct(*CLAIM_KEY).alias("claim")
-    contested = (
-        dedupe_latest(per_shop, F.count("affiliate_id").alias("shop_count"))
-        .where("shop_count > 1")
-        .select(claim, "shop_count", F.col("affiliate_id").alias("credited_id"))
+    contested = materialize(
+        dedupe_latest(lines, F.expr("min(affiliate_id) < max(affiliate_id) AS is_contested"))
+        .where("is_contested")
+        .select(claim, F.col("affiliate_id").alias("credited_id"))
+    )
+    named = lines.where("affiliate_id IS NOT NULL").select(claim, "affiliate_id", "transaction_date")
+    claimants = materialize(
+        lookup(named, contested, ["claim"], "inner")
+        .groupBy("claim", "affiliate_id", "credited_id")
+        .agg(F.count("*").alias("row_count"), F.max("transaction_date").alias("last_date"))
     )
-    claimants = per_shop.where("affiliate_id IS NOT NULL").select(claim, "*")
-    return lookup(claimants, contested, ["claim"], "inner").selectExpr(
+    return with_group_size(claimants, "claim", "shop_count").selectExpr(
         "claim.*",
         "affiliate_id",
         "row_count",
-        "transaction_date AS last_date",
+        "last_date",
         "shop_count",
         "affiliate_id <=> credited_id AS is_credited",
     )

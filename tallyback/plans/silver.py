@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyback.functions.keys import amount_text, row_id
 from tallyback.functions.months import audit_stamp, month_key, month_literal
 from tallyback.functions.parsing import parse_date, parse_money, parse_number
-from tallyback.functions.text import NULL_WORDS, clean_id, lower_case, quoted
+from tallyback.functions.text import NULL_WORDS, clean_id, lower_case, quoted, text_list
 from tallyback.operators.columns import (
     compute_once,
     ensure_columns,
@@ -34,6 +34,7 @@ _PARSERS = {
 }
 _MONTH_OF = {"rebate_date": "rebate_month", "tran_date": "tran_month"}
 _REQUIRED_IN_LINES = ("transaction_id", "affiliate_id", "partner_id", "net_amount")
+_MAX_INLINE_PARTNERS = 1000
 
 
 def clean_feed(raw: DataFrame, kind: str, null_words: tuple[str, ...] = NULL_WORDS) -> DataFrame:
@@ -106,6 +107,17 @@ def dimension_exceptions(raw: DataFrame, kind: str, detected_at: Column) -> Data
     return record_exceptions(rows, rules, kind, F.lit(None).cast("string"), detected_at)
 
 
+def _mark_unlisted(lines: DataFrame, partners: DataFrame) -> DataFrame:
+    """Add ``_unlisted``. A supplier list of the usual size is tested in place, without a join."""
+    listed = ensure_columns(partners, {"partner_id": "string"}).select("partner_id").dropna()
+    ids = [row.partner_id for row in listed.take(_MAX_INLINE_PARTNERS + 1)]
+    if len(ids) > _MAX_INLINE_PARTNERS:
+        found = lookup(lines, listed.distinct().withColumn("_unlisted", F.lit(False)), ["partner_id"])
+        return found.withColumn("_unlisted", F.expr("partner_id IS NOT NULL AND _unlisted IS NULL"))
+    unlisted = f"partner_id NOT IN ({text_list(sorted(set(ids)))})" if ids else "false"
+    return lines.withColumn("_unlisted", F.expr(unlisted))
+
+
 class CheckedLines:
     """Raw rebate lines, in a batch or a stream, held against the quality rules.
 
@@ -117,11 +129,8 @@ class CheckedLines:
     def __init__(self, raw: DataFrame, partners: DataFrame):
         lines = ensure_columns(clean_feed(raw, "rebate"), dict.fromkeys(_REQUIRED_IN_LINES, "string"))
         dates = [name for name in _MONTH_OF if name in lines.columns]
-        listed = ensure_columns(partners, {"partner_id": "string"}).select("partner_id").dropna()
-        evidence = lookup(lines, listed.distinct().withColumn("_listed", F.lit(True)), ["partner_id"])
-        evidence = evidence.withColumns(
-            {"_any_listed": listed.exists()}
-            | {f"_has_{name}": F.expr(f"{name} != ''") for name in dates}
+        evidence = _mark_unlisted(lines, partners).withColumns(
+            {f"_has_{name}": F.expr(f"{name} != ''") for name in dates}
         )
         self._columns = lines.columns
         self._evidence = parse_values(evidence)
@@ -130,12 +139,7 @@ class CheckedLines:
             _missing_key("partner_id"),
             *(Rule("bad_date", "HIGH", name, f"_has_{name} AND {name} IS NULL") for name in dates),
             Rule("negative_amount", "MEDIUM", "net_amount", "net_amount < 0"),
-            Rule(
-                "unrecognized_partner",
-                "MEDIUM",
-                "partner_id",
-                "_any_listed AND partner_id IS NOT NULL AND _listed IS NULL",
-            ),
+            Rule("unrecognized_partner", "MEDIUM", "partner_id", "_unlisted"),
         ]
 
     def flagged(self) -> DataFrame:

@@ -32,7 +32,8 @@ def standard_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standard_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    shops = silver.silver_affiliate(read_table(spark, data_dir, "bronze_affiliates"))
+    """The standardized roster. Keeping the first row per integer id makes silver's own pass needless."""
+    shops = silver.clean_feed(read_table(spark, data_dir, "bronze_affiliates"), "affiliate")
     return standardize.standardize_affiliate(shops)
 
 

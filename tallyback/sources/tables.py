@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyback.workspace import is_small
+from tallyback.workspace import spread
 
 SCHEMAS = {
     "bronze_rebates": (
@@ -42,12 +42,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``read_table`` for text that is costly to parse.
-
-    A small table is a single file split, which would leave all cores but one idle, so its rows are
-    dealt out first. A large table has splits enough and is not shuffled.
-    """
-    table = read_table(spark, data_dir, name)
-    if is_small(table):
-        return table.repartition(spark.sparkContext.defaultParallelism, "_metadata.row_index")
-    return table
+    """``read_table`` for text that is costly to parse, which should keep all cores busy."""
+    return spread(read_table(spark, data_dir, name), "_metadata.row_index")

@@ -58,6 +58,15 @@ def is_small(df: DataFrame) -> bool:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def spread(df: DataFrame, by: str) -> DataFrame:
+    """Deal a small table out to all cores ahead of costly work on each row.
+
+    A small table is a single file split, which would leave all cores but one idle. A large table
+    has splits enough and is not shuffled.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, by) if is_small(df) else df
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable]) -> list:
     """Run independent Spark actions side by side; raise the first failure once all have ended."""
     with ThreadPoolExecutor() as pool:

@@ -30,8 +30,8 @@ def test_every_unicode_space_is_trimmed_and_nothing_else(spark):
 
 def test_null_words_match_exactly_and_before_trimming(spark):
     assert_maps(spark, text.clean_cell, dict.fromkeys(text.NULL_WORDS) | {" NA": "NA", "na": "na", " ": ""})
-    custom = {"it's": None, "\\N": None, "NA": "NA"}
-    assert_maps(spark, lambda name: text.clean_cell(name, ("it's", "\\N")), custom)
+    custom = ("it's", "\\N", "${spark.master}")
+    assert_maps(spark, lambda name: text.clean_cell(name, custom), dict.fromkeys(custom) | {"NA": "NA"})
 
 
 def test_clean_id(spark):

@@ -34,7 +34,7 @@ def test_a_bad_date_and_a_missing_date_are_different_lines(spark):
     assert bag(checked.distinct(), "rebate_date", "bad_data_flag") == Counter([(None, True), (None, False)])
 
 
-@pytest.mark.parametrize(("listed", "unknown"), [(["7"], 2), ([None], 0), ([], 0)])
+@pytest.mark.parametrize(("listed", "unknown"), [(["7", "it's"], 2), (["7", *range(100, 1200)], 2), ([None], 0), ([], 0)])
 def test_suppliers_are_compared_as_text_and_only_if_any_is_listed(spark, listed, unknown):
     lines = [line(n, partner=partner) for n, partner in enumerate(["7", "7.0", "007", "9", None])]
     assert bag(check(spark, lines, listed).exceptions(F.lit(0)), "error_type")["unrecognized_partner",] == unknown
