@@ -7,6 +7,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import datetime
 from decimal import Decimal
 
@@ -55,6 +56,7 @@ _ARGUMENTS = {
     "--decline-share": {"type": Decimal, "default": DEFAULT_POLICY.decline_share},
     "--partial-feed-share": {"type": Decimal, "default": DEFAULT_POLICY.partial_feed_share},
     "--fence-factor": {"type": Decimal, "default": DEFAULT_POLICY.fence_factor},
+    "--date-format": {"action": "append", "default": [], "help": "a further date pattern, as dd.MM.yyyy"},
     "--append-findings": {"action": "store_true", "help": "keep the findings of earlier gold runs"},
     "--database": {"default": "rebates", "help": "catalog database (default: %(default)s)"},
     "--tables": {"help": "folder with the input tables as <name>.parquet"},
@@ -78,7 +80,8 @@ def _show(report: DataFrame) -> None:
 
 
 def _policy(args: argparse.Namespace) -> Policy:
-    return Policy(args.decline_share, args.partial_feed_share, args.fence_factor)
+    thresholds = {field.name: getattr(args, field.name) for field in fields(Policy) if field.name in args}
+    return Policy(**thresholds, date_formats=tuple(getattr(args, "date_format", ())))
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -90,7 +93,8 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn the three raw CSV feeds into silver tables and a fresh exception ledger."""
-    _show(monitoring.silver_manifest(monitoring.run_silver(spark, args.bronze, args.silver, args.run_time)))
+    stored = monitoring.run_silver(spark, args.bronze, args.silver, args.run_time, _policy(args))
+    _show(monitoring.silver_manifest(stored))
 
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -203,9 +207,9 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
         subparser.set_defaults(run=run, run_time=datetime.now())
 
-    command("silver", _silver, "bronze", "silver", "--run-time")
+    command("silver", _silver, "bronze", "silver", "--run-time", "--date-format")
     command("gold", _gold, "silver", "gold", "--run-time", "--append-findings", *_THRESHOLDS)
-    command("monitor", _monitor, "bronze", "silver", "gold", "--run-time", *_THRESHOLDS)
+    command("monitor", _monitor, "bronze", "silver", "gold", "--run-time", "--date-format", *_THRESHOLDS)
     command("deliveries", _deliveries, "tables", "output")
     command("load", _load, "bronze", "warehouse", "--database")
     command("marts", _marts, "warehouse", "--database", "--tables", "--gated", "--check", "--dashboard")

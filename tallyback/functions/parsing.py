@@ -1,9 +1,11 @@
 """Typed values from trimmed text. The tolerant parsers give null for whatever they cannot read."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyback.functions.text import WHITE_SPACE, quoted
+from tallyback.functions.text import WHITE_SPACE, quoted, text_list
 
 _MANTISSA = r"^[+-]?(?:\d++\.?\d*+|\.\d++)"
 _PLAIN_NUMBER = rf"{_MANTISSA}\z"
@@ -45,18 +47,18 @@ def parse_integer_id(name: str) -> Column:
     )
 
 
-def parse_date(name: str) -> Column:
+def parse_date(name: str, more_formats: Sequence[str] = ()) -> Column:
     """A real day written ``yyyy-MM-dd``, with an optional ``HH:mm:ss``, or ``M/d/yyyy``.
 
-    The result has no time zone and does not depend on the session's.
+    Failing those, the Spark date patterns in ``more_formats`` are tried in order. The result has no
+    time zone and does not depend on the session's.
     """
     text = quoted(name)
-    return F.expr(
-        f"""try_cast(CASE WHEN {text} RLIKE r'{_ISO_DATE}' THEN {text}
-                          WHEN {text} RLIKE r'{_MONTH_FIRST_DATE}'
-                          THEN regexp_replace({text}, r'{_MONTH_FIRST_DATE}', '$3-$1-$2')
-                     END AS timestamp_ntz)"""
-    )
+    usual = f"""CASE WHEN {text} RLIKE r'{_ISO_DATE}' THEN {text}
+                     WHEN {text} RLIKE r'{_MONTH_FIRST_DATE}'
+                     THEN regexp_replace({text}, r'{_MONTH_FIRST_DATE}', '$3-$1-$2') END"""
+    readings = [usual, *(f"try_to_date({text}, {text_list([pattern])})" for pattern in more_formats)]
+    return F.coalesce(*(F.expr(f"try_cast({reading} AS timestamp_ntz)") for reading in readings))
 
 
 def strict_cast(name: str, data_type: str) -> Column:

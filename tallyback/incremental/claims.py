@@ -19,7 +19,7 @@ class ClaimStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = VersionedTable(spark, folder, _SCHEMA, CLAIM_KEY)
+        self._table = VersionedTable(spark, folder, _SCHEMA, CLAIM_KEY, bucketed=True)
 
     def merge(self, load: DataFrame, load_no: int) -> None:
         """Insert the new claims of a load of source rows and update those that it repeats.

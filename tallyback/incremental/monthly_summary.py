@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyback.functions.text import quoted
 from tallyback.operators.joins import lookup, match_rows
 from tallyback.plans import gold
 from tallyback.plans.silver import CheckedLines, with_months
@@ -32,7 +33,15 @@ class SummaryStore:
         writes, the summary catches up on its lines as well.
         """
         arrived = with_months(delivery.distinct())
-        lines = VersionedTable(arrived.sparkSession, self._lines_folder, arrived.schema)
+        lines = VersionedTable(
+            arrived.sparkSession,
+            self._lines_folder,
+            ", ".join(f"{quoted(name)} {data_type}" for name, data_type in arrived.dtypes),
+            keys=sorted(arrived.columns),
+            bucketed=True,
+            insert_only=True,
+            sort_by="rebate_month",
+        )
         self._store_new_lines(lines, arrived)
         version, summarized = lines.next_version() - 1, self._summary.next_version() - 1
         if summarized < 0:
@@ -48,13 +57,11 @@ class SummaryStore:
     def _store_new_lines(lines: VersionedTable, arrived: DataFrame) -> None:
         if lines.versions():
             arrived = materialize(arrived)
-            stored = _in_months_of(lines.read(), arrived)
-            # Asking in this direction streams the history past the delivery instead of shuffling it.
-            known = materialize(match_rows(stored, arrived, arrived.columns, "semi"))
-            arrived = match_rows(arrived, known, arrived.columns, "anti")
+            known = _in_months_of(lines.read(only=arrived), arrived)
+            arrived = materialize(match_rows(arrived, known, lines.keys, "anti"))
             if arrived.isEmpty():
                 return
-        lines.upsert(lines.next_version(), arrived.sortWithinPartitions("rebate_month"))
+        lines.upsert(lines.next_version(), arrived)
 
     def read(self) -> DataFrame:
         return self._summary.read()

@@ -56,6 +56,7 @@ def run_silver(
     bronze_dir: str,
     silver_dir: str,
     run_time: datetime,
+    policy: Policy = DEFAULT_POLICY,
     on_stored: Callable[[str], None] = log_stored,
 ) -> Stored:
     """Replace the three silver tables and the whole exception ledger, and return them as stored.
@@ -69,7 +70,7 @@ def run_silver(
         for name, path in paths.items()
     )
     feeds = dict(zip(paths, run_together(spark, reads)))
-    return store_silver(spark, feeds, silver_dir, run_time, on_stored)
+    return store_silver(spark, feeds, silver_dir, run_time, policy, on_stored)
 
 
 def store_silver(
@@ -77,11 +78,12 @@ def store_silver(
     feeds: Mapping[str, DataFrame],
     silver_dir: str,
     run_time: datetime,
+    policy: Policy = DEFAULT_POLICY,
     on_stored: Callable[[str], None] = log_stored,
 ) -> Stored:
     """``run_silver`` for feeds that are tables already, given by their bronze names."""
     raw_rebates, raw_affiliates, raw_partners = (feeds[name] for name in BRONZE_TABLES)
-    lines = silver.CheckedLines(raw_rebates, silver.clean_feed(raw_partners, "partner"))
+    lines = silver.CheckedLines(raw_rebates, silver.clean_feed(raw_partners, "partner"), policy.date_formats)
     store = partial(_store, Layer(spark, silver_dir), on_stored)
 
     def store_ledger() -> Stored:
@@ -167,7 +169,7 @@ def run_monitoring(
     on_stored: Callable[[str], None] = log_stored,
 ) -> Stored:
     """Run silver and, only if that succeeds, gold. Returns all ten outputs as stored."""
-    cleaned = run_silver(spark, bronze_dir, silver_dir, run_time, on_stored)
+    cleaned = run_silver(spark, bronze_dir, silver_dir, run_time, policy, on_stored)
     del cleaned["silver_exception_ledger"]
     return cleaned | run_gold(spark, silver_dir, gold_dir, run_time, policy, on_stored=on_stored)
 

@@ -45,7 +45,7 @@ def ensure_columns(
     return df.withColumns(absent) if absent else df
 
 
-def trim_strings(df: DataFrame, null_words: tuple[str, ...] = NULL_WORDS) -> DataFrame:
+def trim_strings(df: DataFrame, null_words: Sequence[str] = NULL_WORDS) -> DataFrame:
     """Turn null words into nulls and strip white space from all other text cells."""
     return df.withColumns({name: clean_cell(name, null_words) for name in text_columns(df)})
 

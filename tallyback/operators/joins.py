@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyback.functions.text import quoted
 from tallyback.workspace import is_small, materialize
 
+KEY_HASH = "_key_hash"
+
 _PIECES_PER_PARTITION = 4
 
 
@@ -31,14 +33,14 @@ def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
     so the broadcast list of hot keys is shorter than the number of pieces, whatever the data.
     """
     pieces = _PIECES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
-    counts = facts.groupBy(key_hash.alias("_hot_key")).count()
+    hashed = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType.simpleString()) for key in keys))
+    counts = facts.groupBy(hashed.alias("_hot_key")).count()
     all_rows = counts.agg(F.sum("count")).scalar()
     hot = counts.select("_hot_key", F.ceil(F.col("count") * pieces / all_rows).alias("_salts"))
-    hot = F.broadcast(hot.where("_salts > 1"))
+    hot = F.broadcast(materialize(hot.where("_salts > 1")))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.withColumn("_hot_key", key_hash).join(hot, "_hot_key", "left")
+        marked = side.withColumn("_hot_key", hashed).join(hot, "_hot_key", "left")
         return marked.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_salts")
 
     # The partition that a row comes from is the same when a lost task is run again.
@@ -60,8 +62,18 @@ def enrich_with_dimension(
     return joined.withColumns({name: F.coalesce(name, other) for name, other in defaults.items()})
 
 
+def key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*map(quoted, keys))
+
+
 def match_rows(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A ``semi`` or ``anti`` join in which nulls equal each other."""
-    probe = other.selectExpr(*(f"{quoted(key)} AS _key_{i}" for i, key in enumerate(keys)))
-    same = " AND ".join(f"{quoted(key)} <=> _key_{i}" for i, key in enumerate(keys))
-    return df.join(probe, F.expr(same), how)
+    """A ``semi`` or ``anti`` join in which nulls equal each other. Key types must be the same.
+
+    If ``df`` is bucketed on a stored ``KEY_HASH`` column, only ``other`` is shuffled.
+    """
+    key = F.struct(*map(quoted, keys))
+    wanted = other.select(*map(quoted, keys)).distinct()
+    probe = wanted.select(key_hash(keys).alias("_probe_hash"), F.array(key).alias("_probe"))
+    own_hash = F.col(KEY_HASH) if KEY_HASH in df.columns else key_hash(keys)
+    # Written as an equality, the exact test would join the keys that Spark partitions by.
+    return df.join(probe, (own_hash == F.col("_probe_hash")) & F.array_contains("_probe", key), how)

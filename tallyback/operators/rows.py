@@ -17,7 +17,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
     """A few constant rows as a table. Unlike ``createDataFrame``, it needs no Python worker."""
     parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
-    return spark.range(0, 1, 1, 1).select(F.inline(parsed))
+    table = spark.range(0, 1, 1, 1).select(F.inline(parsed))
+    # The limit tells the optimizer that an empty table is empty.
+    return table if rows else table.limit(0)
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

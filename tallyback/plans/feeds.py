@@ -37,13 +37,12 @@ def screen_files(files: DataFrame) -> DataFrame:
 
     The status is the first that applies of empty, broken, header_clash, resent and accepted.
     """
-    # Bodies are compared by digest, so they are never grouped or sorted themselves.
-    originals = (
-        files.groupBy("kind", F.sha2("body", 256))
-        .agg(F.min_by("file_id", F.struct("received_at", "file_id")).alias("file_id"))
-        .selectExpr("file_id", "true AS is_original")
+    # Bodies are compared by digest, and only the short list of copies is joined back to them.
+    originals = files.groupBy("kind", F.sha2("body", 256)).agg(
+        F.min_by("file_id", F.struct("received_at", "file_id")).alias("file_id")
     )
-    headed = lookup(files, originals, ["file_id"]).withColumn("header", csv_text.first_record("body"))
+    copies = files.selectExpr("file_id", "true AS is_copy").join(originals, "file_id", "anti")
+    headed = lookup(files, copies, ["file_id"]).withColumn("header", csv_text.first_record("body"))
     labelled = compute_once(
         headed.withColumn("header", csv_text.split_fields("header")),
         {"labels": F.expr(f"transform(header, field -> {csv_text.unquoted('field')})")},
@@ -52,12 +51,12 @@ def screen_files(files: DataFrame) -> DataFrame:
         F.when(csv_text.has_no_record("body"), "empty")
         .when(~csv_text.is_well_quoted("body"), "broken")
         .when(F.expr("size(array_distinct(normalized)) < size(normalized)"), "header_clash")
-        .when(F.col("is_original").isNull(), "resent")
+        .when(F.col("is_copy"), "resent")
         .otherwise("accepted")
     )
     normalized = labelled.withColumn("normalized", snake_case_each("labels"))
     screened = compute_once(normalized, {"status": status, "canonical": _canonical_names()})
-    return screened.drop("header", "is_original")
+    return screened.drop("header", "is_copy")
 
 
 def _canonical_names() -> Column:

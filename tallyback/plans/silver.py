@@ -4,6 +4,7 @@ Bad rows are flagged and kept. Rules run before repeats are removed, so the ledg
 copy that was received.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -26,26 +27,26 @@ from tallyback.operators.rules import Rule, flag_failures, record_exceptions
 from tallyback.plans.layouts import ALIASES, ID_COLUMNS
 from tallyback.sources.tables import FILE_METADATA
 
-_PARSERS = {
-    "tran_date": parse_date,
-    "net_amount": parse_money,
-    "rebate_date": parse_date,
-    "gross_sales": parse_number,
-}
 _MONTH_OF = {"rebate_date": "rebate_month", "tran_date": "tran_month"}
 _REQUIRED_IN_LINES = ("transaction_id", "affiliate_id", "partner_id", "net_amount")
 _MAX_INLINE_PARTNERS = 1000
 
 
-def clean_feed(raw: DataFrame, kind: str, null_words: tuple[str, ...] = NULL_WORDS) -> DataFrame:
+def clean_feed(raw: DataFrame, kind: str, null_words: Sequence[str] = NULL_WORDS) -> DataFrame:
     """Give a raw rebate, affiliate or partner feed its canonical column names and clean cells."""
     cells = trim_strings(resolve_aliases(normalize_columns(raw), ALIASES[kind]), null_words)
     return cells.withColumns({name: clean_id(name) for name in ID_COLUMNS if name in cells.columns})
 
 
-def parse_values(cleaned: DataFrame) -> DataFrame:
+def parse_values(cleaned: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Type the dates and amounts that a cleaned rebate feed has. No value fails the job."""
-    present = {name: parse(name) for name, parse in _PARSERS.items() if name in cleaned.columns}
+    parsed = {
+        "tran_date": parse_date("tran_date", date_formats),
+        "net_amount": parse_money("net_amount"),
+        "rebate_date": parse_date("rebate_date", date_formats),
+        "gross_sales": parse_number("gross_sales"),
+    }
+    present = {name: value for name, value in parsed.items() if name in cleaned.columns}
     return compute_once(cleaned, present) if present else cleaned
 
 
@@ -124,16 +125,17 @@ class CheckedLines:
     Args:
         raw: the rebate feed as text. Unknown columns are kept.
         partners: the cleaned supplier list. If it has no id at all, every supplier is accepted.
+        date_formats: Spark date patterns to accept besides the usual ones.
     """
 
-    def __init__(self, raw: DataFrame, partners: DataFrame):
+    def __init__(self, raw: DataFrame, partners: DataFrame, date_formats: Sequence[str] = ()):
         lines = ensure_columns(clean_feed(raw, "rebate"), dict.fromkeys(_REQUIRED_IN_LINES, "string"))
         dates = [name for name in _MONTH_OF if name in lines.columns]
         evidence = _mark_unlisted(lines, partners).withColumns(
             {f"_has_{name}": F.expr(f"{name} != ''") for name in dates}
         )
         self._columns = lines.columns
-        self._evidence = parse_values(evidence)
+        self._evidence = parse_values(evidence, date_formats)
         self._rules = [
             _missing_key("affiliate_id"),
             _missing_key("partner_id"),

@@ -25,6 +25,7 @@ class Policy:
         min_peers: the fewest shops that can be compared with each other.
         tier_rates: contracted rate per program tier.
         default_rate: the rate of shops whose tier is unknown or has no rate.
+        date_formats: Spark date patterns that raw feeds may use besides ISO and ``M/d/yyyy``.
     """
 
     decline_share: Decimal = Decimal("0.30")
@@ -33,6 +34,7 @@ class Policy:
     min_peers: int = 4
     tier_rates: Mapping[int, Decimal] = field(default_factory=TIER_RATES.copy)
     default_rate: Decimal = TIER_RATES[1]
+    date_formats: tuple[str, ...] = ()
 
 
 DEFAULT_POLICY = Policy()

@@ -13,6 +13,11 @@ def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_deliveries(read_for_parsing(spark, data_dir, "feed_files"), new_folder(spark, "feeds"))
 
 
+def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refused files and bad records, each with its reason and full text, to send back."""
+    return feeds.quarantine(feeds.screen_files(read_for_parsing(spark, data_dir, "feed_files")))
+
+
 def feed_header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each header label of the accepted files, normalized and resolved to its canonical name."""
     return feeds.header_mapping(feeds.screen_files(read_for_parsing(spark, data_dir, "feed_files")))

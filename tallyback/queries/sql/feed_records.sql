@@ -14,7 +14,7 @@ records AS (
             IF NOT regexp_full_match(line, '\r?\n')] AS records
     FROM lines
 )
-SELECT file_id, is_broken,
+SELECT file_id, is_broken, records AS texts,
        [[CASE WHEN field[1] = '"' THEN replace(field[2:-3], '""', '"') ELSE field[:-2] END
          FOR field IN regexp_extract_all(record || ',', @csv_field() || ',')]
         FOR record IN records] AS records

@@ -1,17 +1,28 @@
-"""The Spark session of the command line."""
+"""The Spark session of the command line. Results do not depend on any of these settings."""
 
 from pyspark.sql import SparkSession
 
-# Applied unless the cluster or spark-submit sets them. Results do not depend on any of them.
+# Fixed once a session exists. A run uses several hundred generated classes, and each one that
+# drops out of the cache has to be compiled and warmed up again.
+_STARTUP_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+}
+
+# Applied unless the cluster or spark-submit sets them.
 _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
-    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # The JVM never compiles a longer method, which a feed with many columns would generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
-def get_session(app_name: str = "tallyback") -> SparkSession:
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+def get_session(builder: SparkSession.Builder | None = None) -> SparkSession:
+    """The session of ``builder``, by default whatever spark-submit has set up, tuned for these jobs."""
+    spark = (builder or SparkSession.builder.appName("tallyback")).config(map=_STARTUP_SETTINGS).getOrCreate()
     for name, value in _DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

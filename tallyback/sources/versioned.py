@@ -2,14 +2,30 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
-from tallyback.operators.joins import match_rows
-from tallyback.operators.rows import keep_first
+from tallyback.operators.joins import KEY_HASH, key_hash, match_rows
+from tallyback.operators.rows import keep_first, literal_rows, union_all
+from tallyback.sources.bucketed import read_bucketed, write_bucketed
 from tallyback.sources.filesystem import matching
 
+_MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+
+class _Part(NamedTuple):
+    """A folder of rows. Parts sort in the order in which they apply."""
+
+    version: int
+    kind: str
+    buckets: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.version}-{self.kind}-{self.buckets}"
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -20,19 +36,25 @@ class VersionedTable:
     may be one writer at a time. Versions before the newest snapshot can be expired from storage.
 
     Attributes:
-        keys: a changed row replaces the stored row with equal keys, nulls equal. Without keys,
-            changed rows are appended.
+        keys: a changed row replaces the stored row with equal keys, nulls equal.
+        bucketed: store the rows bucketed by key, so that looking up a batch shuffles the batch
+            alone. Worth it for a table with a row per line.
+        insert_only: the writer never repeats a key, so reading has nothing to resolve.
+        sort_by: the column that a bucketed table is sorted on, for scans to skip by.
         compact_after: the number of change versions after which a new snapshot is written.
     """
 
     spark: SparkSession
     folder: str
-    schema: StructType | str
-    keys: Sequence[str] = ()
+    schema: str
+    keys: Sequence[str]
+    bucketed: bool = False
+    insert_only: bool = False
+    sort_by: str = KEY_HASH
     compact_after: int = 24
 
     def versions(self) -> list[int]:
-        return sorted({*self._complete("snapshots"), *self._complete("changes")})
+        return sorted({part.version for part in self._parts()})
 
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
@@ -41,7 +63,7 @@ class VersionedTable:
         """Make ``rows`` the whole table. Returns false if the version was stored already."""
         if version in self.versions():
             return False
-        self._write("snapshots", version, rows)
+        self._write(version, "snapshot", rows)
         return True
 
     def upsert(self, version: int, rows: DataFrame) -> bool:
@@ -49,49 +71,63 @@ class VersionedTable:
         stored = self.versions()
         if not stored or version in stored:
             return self.replace(version, rows)
-        self._write("changes", version, rows)
-        if self.keys and len(self._in_force(None)[1]) >= self.compact_after:
-            self._write("snapshots", version, self.read())
+        self._write(version, "changes", rows)
+        if len(self._in_force()) > self.compact_after:
+            self._write(version, "snapshot", self.read())
         return True
 
     def read(self, as_of: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table after version ``as_of``, or now; with ``only``, just the rows with its keys."""
-        snapshot, later = self._in_force(as_of)
-        base, changes = self._scan("snapshots", snapshot), self._scan("changes", later)
+        scans = [self._scan(part) for part in self._in_force(as_of)] or [self._no_rows()]
         if only is not None:
-            wanted = only.select(*self.keys).distinct()
-            base, changes = (match_rows(part, wanted, self.keys, "semi") for part in (base, changes))
-        if self.keys and len(later) > 1:
-            changes = keep_first(changes.withColumn("version", -changes.version), self.keys, "version")
-        if self.keys and snapshot and later:
-            base = match_rows(base, changes, self.keys, "anti")
-        return base.unionByName(changes).drop("version")
+            scans = [match_rows(scan, only, self.keys, "semi") for scan in scans]
+        if self.insert_only or len(scans) == 1:
+            rows = union_all(scans)
+        elif only is not None:
+            rows = self._newest(scans)
+        else:
+            snapshot, *changes = scans
+            unchanged = match_rows(snapshot, union_all(changes), self.keys, "anti")
+            rows = unchanged.unionByName(self._newest(changes))
+        return rows.drop(KEY_HASH)
 
     def changes_after(self, version: int) -> DataFrame:
         """The rows that were upserted by all later versions."""
-        later = [found for found in self._complete("changes") if found > version]
-        return self._scan("changes", later).drop("version")
-
-    def _in_force(self, as_of: int | None) -> tuple[list[int], list[int]]:
-        snapshots, changes = (
-            [found for found in self._complete(kind) if as_of is None or found <= as_of]
-            for kind in ("snapshots", "changes")
-        )
-        return snapshots[-1:], [found for found in changes if found > max(snapshots, default=-1)]
-
-    def _complete(self, kind: str) -> list[int]:
-        markers = matching(self.spark, f"{self.folder}/{kind}/version=*/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].removeprefix("version=")) for marker in markers)
-
-    def _scan(self, kind: str, versions: list[int]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        if not versions:
-            return reader.parquet().selectExpr("*", "0 AS version").limit(0)
-        folders = [f"{self.folder}/{kind}/version={version}" for version in versions]
-        return reader.option("basePath", f"{self.folder}/{kind}").parquet(*folders)
-
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        if version < self.next_version() - 1:
-            raise ValueError(f"Version {version} is older than what {self.folder} already holds.")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(f"{self.folder}/{kind}/version={version}")
+        later = [part for part in self._parts() if part.kind == "changes" and part.version > version]
+        return union_all(map(self._scan, later)).drop(KEY_HASH) if later else self._no_rows()
+
+    def _newest(self, scans: Sequence[DataFrame]) -> DataFrame:
+        if len(scans) == 1:
+            return scans[0]
+        aged = union_all(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(scans)))
+        return keep_first(aged, self.keys, "_age").drop("_age")
+
+    def _parts(self) -> list[_Part]:
+        markers = matching(self.spark, f"{self.folder}/*-{{changes,snapshot}}-*/_SUCCESS")
+        names = (marker.split("/")[-2].split("-") for marker in markers)
+        return sorted(_Part(int(version), kind, int(buckets)) for version, kind, buckets in names)
+
+    def _in_force(self, as_of: int | None = None) -> list[_Part]:
+        """The newest snapshot and the changes since."""
+        parts = [part for part in self._parts() if as_of is None or part.version <= as_of]
+        return parts[max((i for i, part in enumerate(parts) if part.kind == "snapshot"), default=0) :]
+
+    def _no_rows(self) -> DataFrame:
+        return literal_rows(self.spark, [], self.schema)
+
+    def _scan(self, part: _Part) -> DataFrame:
+        folder = f"{self.folder}/{part.name}"
+        if part.buckets:
+            return read_bucketed(self.spark, folder, f"{self.schema}, {KEY_HASH} bigint", KEY_HASH, part.buckets)
+        return self.spark.read.schema(self.schema).parquet(folder)
+
+    def _write(self, version: int, kind: str, rows: DataFrame) -> None:
+        if version < max(self.versions(), default=0):
+            raise ValueError(f"Version {version} is older than what {self.folder} can hold.")
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions")) if self.bucketed else 0
+        folder = f"{self.folder}/{_Part(version, kind, buckets).name}"
+        if buckets:
+            hashed = rows.withColumn(KEY_HASH, key_hash(self.keys))
+            write_bucketed(hashed, folder, KEY_HASH, buckets, self.sort_by, **_MARK_WHEN_COMPLETE)
+        else:
+            rows.write.options(**_MARK_WHEN_COMPLETE).parquet(folder, "overwrite")

@@ -45,7 +45,7 @@ def start_ledger_stream(raw: DataFrame, partners: DataFrame, target: StreamTarge
 
 
 def feed_health_table(target: StreamTarget) -> VersionedTable:
-    return VersionedTable(target.spark, target.table_folder, _HEALTH_SCHEMA)
+    return VersionedTable(target.spark, target.table_folder, _HEALTH_SCHEMA, ["partner_id", "rebate_month"])
 
 
 def start_feed_health_stream(

@@ -16,13 +16,14 @@ from tallyback.queries import monitoring
 from tallyback.queries.inputs import cleaned_partners, shop_activity, standard_roster
 from tallyback.sources.tables import SCHEMAS, read_table
 from tallyback.sources.versioned import VersionedTable
-from tests.support import bag, frame, load, rows
+from tests.support import bag, frame, load, plan_of, rows
 
 PAIR = "key int, value string"
 
 
-def test_upserts_replace_by_key_and_survive_compaction(spark, tmp_path):
-    table, expected = VersionedTable(spark, str(tmp_path), PAIR, ["key"], compact_after=2), {}
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_upserts_replace_by_key_and_survive_compaction(spark, tmp_path, bucketed):
+    table, expected = VersionedTable(spark, str(tmp_path), PAIR, ["key"], bucketed, compact_after=2), {}
     assert rows(table.read()) == []
     for version, changes in enumerate([{1: "a", None: "b", 2: "c"}, {1: "d"}, {None: None}, {3: "e"}, {}, {3: "f"}]):
         assert table.upsert(version, frame(spark, PAIR, changes.items()))
@@ -31,14 +32,29 @@ def test_upserts_replace_by_key_and_survive_compaction(spark, tmp_path):
     assert not table.upsert(1, frame(spark, PAIR, [(1, "replayed")]))
     assert dict(rows(table.read(as_of=1))) == {1: "d", None: "b", 2: "c"}
     assert dict(rows(table.read(only=frame(spark, "key int", [(None,), (3,), (3,)])))) == {None: None, 3: "f"}
-    assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"version=4", "version=5"}
+    in_use = {file.split("/")[-2].rpartition("-")[0] for file in table.read().inputFiles()}
+    assert in_use == {"4-snapshot", "5-changes"}
+
+
+def test_a_bucketed_history_is_never_shuffled(large_spark, tmp_path):
+    table = VersionedTable(large_spark, str(tmp_path), PAIR, ["key"], bucketed=True)
+    table.upsert(0, large_spark.range(5000).selectExpr("int(id) AS key", "'old' AS value"))
+    batch = frame(large_spark, PAIR, [(7, "new"), (None, "new")])
+    looked_up = table.read(only=batch)
+    table.upsert(1, batch)
+    for plan in map(plan_of, (looked_up, table.read())):
+        above_history = plan[: plan.index("FileScan")]
+        assert "Join" in above_history and "Exchange" not in above_history
+    assert rows(looked_up) == [(7, "old")]
+    assert bag(table.read(), "value") == {("old",): 4999, ("new",): 2}
+    assert large_spark.catalog.listTables(pattern="tallyback_*") == []
 
 
 def test_a_half_written_version_is_invisible_and_can_be_written_again(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), PAIR, ["key"])
     table.upsert(3, frame(spark, PAIR, [(1, "a")]))
     unfinished = frame(spark, PAIR, [(1, "half"), (9, "half")]).write
-    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{tmp_path}/changes/version=4")
+    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{tmp_path}/4-changes-0")
     assert rows(table.read()) == [(1, "a")]
     table.upsert(4, frame(spark, PAIR, [(1, "b")]))
     assert rows(table.read()) == [(1, "b")]

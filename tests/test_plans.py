@@ -40,6 +40,13 @@ def test_suppliers_are_compared_as_text_and_only_if_any_is_listed(spark, listed,
     assert bag(check(spark, lines, listed).exceptions(F.lit(0)), "error_type")["unrecognized_partner",] == unknown
 
 
+def test_further_date_formats_are_accepted_on_request(spark):
+    dates = ["5.1.2024", "1/5/2024", "31.2.2024", "5.1.2024 or so", "5.1.24"]
+    raw = frame(spark, SCHEMAS["bronze_rebates"], [line(1, rebate_date=text) for text in dates])
+    flagged = silver.CheckedLines(raw, spark.range(0), ["d.M.yyyy"]).flagged()
+    assert rows(flagged, "rebate_date", "bad_data_flag") == [(datetime(2024, 1, 5), False)] * 2 + [(None, True)] * 3
+
+
 def test_a_bare_feed_gains_required_columns_and_keeps_unknown_ones(spark):
     raw = spark.range(1).selectExpr("' 1/6/2024' AS TranDate", "' x ' AS `P.O. Number`")
     (stored,) = silver.CheckedLines(raw, spark.range(0)).silver(RUN_TIME).toArrow().to_pylist()
