@@ -13,15 +13,20 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyback.incremental.claims import ClaimStore
+from tallyback.incremental.monthly_summary import SummaryStore
+from tallyback.incremental.roster import RosterStore
+from tallyback.incremental.silent_cases import CaseStore
 from tallyback.jobs import feeds, landing, marts, monitoring
 from tallyback.policy import DEFAULT_POLICY, Policy
 from tallyback.queries.directory import find_queries
+from tallyback.queries.inputs import checked_lines, shop_activity, standard_roster
 from tallyback.session import get_session
 from tallyback.sources import synthetic
 from tallyback.sources.catalog import Warehouse
 from tallyback.sources.csv_files import write_csv
 from tallyback.sources.layer import Layer
-from tallyback.sources.tables import read_for_parsing
+from tallyback.sources.tables import read_for_parsing, read_table
 from tallyback.streaming import monitoring as line_streams
 from tallyback.streaming import payouts, spells
 from tallyback.streaming.runtime import StreamTarget, read_landing
@@ -49,6 +54,8 @@ _ARGUMENTS = {
     "tables": {"help": "folder with the input tables as <name>.parquet"},
     "output": {"help": "folder to write to"},
     "warehouse": {"help": "folder of the catalog tables"},
+    "store": {"help": "folder of the table that is kept current"},
+    "number": {"type": int, "help": "number of the load, greater than those of earlier loads"},
     "landing": {"help": "folder in which Parquet files arrive"},
     "stream": {"choices": [*_LINE_STREAMS, *_LOAD_STREAMS]},
     "query": {"nargs": "?", "help": "name of the query; leave it out to list them"},
@@ -158,6 +165,32 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(marts.dashboard_manifest(marts.refresh_dashboard(_warehouse(spark, args), args.output)))
 
 
+def _merge_load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge one numbered warehouse load into the stored claims. Repeating it changes nothing."""
+    ClaimStore(spark, args.store).merge(read_table(spark, args.tables, "source_rebates"), args.number)
+
+
+def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply newly arrived raw lines to the stored shop-month summary."""
+    lines, roster = checked_lines(spark, args.tables), standard_roster(spark, args.tables)
+    log.info("The summary is at version %d.", SummaryStore(spark, args.store).apply(lines, roster))
+
+
+def _upsert_roster(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply delivered roster files to the stored roster, which starts as the bronze roster."""
+    store = RosterStore(spark, args.store)
+    store.start(standard_roster(spark, args.tables))
+    store.apply(read_for_parsing(spark, args.tables, "feed_files"))
+    _show(store.compared_with_start().groupBy("change_type").count())
+
+
+def _track_cases(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Open, extend and resolve the stored silent-shop cases up to the latest month."""
+    store = CaseStore(spark, args.store)
+    store.catch_up(*shop_activity(spark, args.tables))
+    _show(store.read().groupBy("status").count())
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from landing files, resuming where the last run stopped."""
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
@@ -215,6 +248,10 @@ def _parser() -> argparse.ArgumentParser:
     command("marts", _marts, "warehouse", "--database", "--tables", "--gated", "--check", "--dashboard")
     command("check", _check, "warehouse", "--database", "--tables")
     command("dashboard", _dashboard, "warehouse", "output", "--database")
+    command("merge-load", _merge_load, "tables", "store", "number")
+    command("restate", _restate, "tables", "store")
+    command("upsert-roster", _upsert_roster, "tables", "store")
+    command("track-cases", _track_cases, "tables", "store")
     command("stream", _stream, "stream", "landing", "output", "--silver", "--every", "--files-per-batch")
     command("query", _query, "query", "--tables", "--output")
     command("generate", _generate, "bronze", "--shops", "--partners", "--purchases", "--seed")

@@ -16,6 +16,7 @@ _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
 
 
 def has_no_record(body: str) -> Column:
+    """Whether a file is null or has nothing but a byte-order mark and empty lines."""
     text = quoted(body)
     return F.expr(rf"{text} IS NULL OR {text} RLIKE r'\A{_BYTE_ORDER_MARK}(?:\r?\n)*+\z'")
 
@@ -26,6 +27,7 @@ def is_well_quoted(body: str) -> Column:
 
 
 def first_record(body: str) -> Column:
+    """The header of a well-quoted file, found without reading the rest."""
     return F.regexp_extract(body, rf"\A{_BYTE_ORDER_MARK}(?:\r?\n)*+({_RECORD})", 1)
 
 

@@ -39,6 +39,7 @@ def month_literal(month: str | None) -> Column:
 
 
 def month_start(month: str) -> Column:
+    """The first instant of a month, as a constant without time zone."""
     return F.expr(f"TIMESTAMP_NTZ '{month}-01'")
 
 
@@ -48,8 +49,9 @@ def to_month_number(month: str) -> int:
     return year * 12 + calendar_month - 1
 
 
-def previous_month(month: str) -> str:
-    year, index = divmod(to_month_number(month) - 1, 12)
+def to_month_key(number: int) -> str:
+    """``month_of_number`` for a single value."""
+    year, index = divmod(number, 12)
     return f"{year:04}-{index + 1:02}"
 
 

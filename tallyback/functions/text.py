@@ -35,14 +35,11 @@ def _trimmed(cell: str) -> str:
 
 
 def _is_null_word(cell: str, null_words: Sequence[str]) -> str:
+    if not null_words:
+        return "false"
     # An IN list would generate so much code that the JVM no longer compiles the cleaning stage.
-    longest = max((len(word.encode()) for word in null_words), default=-1)
-    return f"octet_length({cell}) <= {longest} AND array_contains(array({text_list(null_words or [''])}), {cell})"
-
-
-def trim_white_space(name: str) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.expr(_trimmed(quoted(name)))
+    longest = max(len(word.encode()) for word in null_words)
+    return f"octet_length({cell}) <= {longest} AND array_contains(array({text_list(null_words)}), {cell})"
 
 
 def is_null_word(name: str, null_words: Sequence[str] = NULL_WORDS) -> Column:

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyback.functions.months import month_literal, month_number, month_of_number, to_month_number
+from tallyback.functions.months import (
+    month_literal,
+    month_number,
+    month_of_number,
+    to_month_key,
+    to_month_number,
+)
 from tallyback.plans.findings import silent_shops
 from tallyback.plans.gold import keyed_months
 from tallyback.sources.versioned import VersionedTable
@@ -74,5 +80,16 @@ class CaseStore:
         )
         self._table.upsert(number, changed)
 
+    def catch_up(self, months: DataFrame, roster: DataFrame, latest: str | None) -> None:
+        """Merge all months up to ``latest``. A new store starts from the history before that month."""
+        if latest is None:
+            return
+        last = to_month_number(latest)
+        if not self._table.versions():
+            first = months.agg(F.min("rebate_month")).first()[0]
+            self.start(months, roster, first, to_month_key(last - 1))
+        for number in range(self._table.next_version(), last + 1):
+            self.merge_month(months, roster, to_month_key(number))
+
     def read(self) -> DataFrame:
         return self._table.read()

@@ -20,6 +20,8 @@ from tallyback.workspace import materialize, run_together
 
 @dataclass(frozen=True)
 class Model:
+    """A named view or table, built by calling ``build`` on the rows of its ``inputs``."""
+
     name: str
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
@@ -134,6 +136,8 @@ def marts_manifest(warehouse: Warehouse) -> DataFrame:
 
 @dataclass(frozen=True)
 class CheckRun:
+    """The stored report of a run of the data checks, and whether all of them passed."""
+
     report: DataFrame
 
     @property

@@ -38,6 +38,7 @@ def log_stored(name: str) -> None:
 
 
 def ledger_of(spark: SparkSession, silver_dir: str) -> ExceptionLedger:
+    """The ledger that both stages write to. It is kept with the silver tables."""
     return ExceptionLedger(spark, f"{silver_dir}/exception_ledger")
 
 

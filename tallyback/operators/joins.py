@@ -63,6 +63,7 @@ def enrich_with_dimension(
 
 
 def key_hash(keys: Sequence[str]) -> Column:
+    """The value of a ``KEY_HASH`` column."""
     return F.xxhash64(*map(quoted, keys))
 
 

@@ -130,8 +130,8 @@ def _field(name: str) -> str:
 
 def _good_records(screened: DataFrame, columns: Sequence[str], *more: str) -> DataFrame:
     """The given columns of the good records, null where a file lacks one, and ``more`` expressions."""
-    records = file_records(screened).where("is_good")
-    picked = records.selectExpr("file_id", "record_no", *(f"{_field(repr(c))} AS {c}" for c in columns), *more)
+    fields = (f"{_field(text_list([name]))} AS {name}" for name in columns)
+    picked = file_records(screened).where("is_good").selectExpr("file_id", "record_no", *fields, *more)
     return picked.withColumns({name: F.expr(csv_text.unquoted(name)) for name in columns})
 
 

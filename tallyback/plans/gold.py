@@ -44,6 +44,7 @@ def keyed_months(months: DataFrame) -> DataFrame:
 
 
 def latest_month(df: DataFrame) -> str | None:
+    """The greatest rebate month of lines or of their aggregate, keyless rows included."""
     return df.agg(F.max("rebate_month")).first()[0]
 
 

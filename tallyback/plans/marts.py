@@ -43,24 +43,29 @@ def stg_transactions(source: DataFrame, *carry: str) -> DataFrame:
 
 
 def stg_affiliates(source: DataFrame) -> DataFrame:
+    """Every roster row, with all columns as text."""
     return _as_text(source, "affiliate_id", "affiliate_name", "parent_id", "state", "program_tier")
 
 
 def stg_partners(source: DataFrame) -> DataFrame:
+    """Every supplier row, with all columns as text."""
     return _as_text(source, "partner_id", "partner_name", "partner_type")
 
 
 def int_affiliates(staged: DataFrame) -> DataFrame:
+    """The roster with its labels trimmed and in upper case. Repeated rows stay."""
     labels = ("affiliate_name", "state", "program_tier")
     return staged.withColumns({name: standard_label(name) for name in labels})
 
 
 def int_partners(staged: DataFrame) -> DataFrame:
+    """The suppliers with their labels trimmed and in upper case. Repeated rows stay."""
     labels = ("partner_name", "partner_type")
     return staged.withColumns({name: standard_label(name) for name in labels})
 
 
 def dim_partners(partners: DataFrame) -> DataFrame:
+    """The columns of the standardized suppliers that reports may rely on."""
     return partners.select("partner_id", "partner_name", "partner_type")
 
 

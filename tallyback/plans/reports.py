@@ -8,6 +8,7 @@ from tallyback.functions.months import month_key
 
 
 def total_payouts(payouts: DataFrame) -> DataFrame:
+    """The sum of all payouts in one row, those of unknown shops included."""
     return payouts.agg(total("rebate_amount", MART_TOTAL).alias("total_payouts"))
 
 

@@ -96,6 +96,7 @@ def with_unified_parent(shops: DataFrame) -> DataFrame:
 
 
 def with_normalized_name(shops: DataFrame) -> DataFrame:
+    """Add ``normalized_name``, the lower-case name by which shops are matched."""
     if "affiliate_name" not in shops.columns:
         return ensure_columns(shops, {"normalized_name": "string"})
     return shops.withColumn("normalized_name", lower_case("affiliate_name"))

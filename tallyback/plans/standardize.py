@@ -37,6 +37,7 @@ _LINE_TYPES = {
 
 
 def with_integer_ids(df: DataFrame, *names: str) -> DataFrame:
+    """Read the named columns as integer ids; what is no number becomes null."""
     return compute_once(df, {name: parse_integer_id(name) for name in names})
 
 

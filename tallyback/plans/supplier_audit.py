@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyback.functions.money import ratio, total
+from tallyback.functions.money import ratio
 from tallyback.functions.months import month_key, month_literal, month_number, month_of_number
 from tallyback.functions.text import quoted
 from tallyback.operators.ranking import exact_quantiles, rank_within

@@ -5,7 +5,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyback.queries import builds, cleaning, estimates, feeds, follow_up, marts, monitoring, reports, upkeep
+from tallyback.queries import (
+    builds,
+    cleaning,
+    estimates,
+    feeds,
+    follow_up,
+    marts,
+    monitoring,
+    reports,
+    upkeep,
+)
 
 _MODULES = (cleaning, feeds, monitoring, follow_up, marts, reports, builds, upkeep, estimates)
 

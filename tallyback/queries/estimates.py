@@ -11,7 +11,8 @@ from tallyback.sources.tables import BRONZE_TABLES, read_for_parsing
 
 def profile_bronze_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and padded cells, lengths and approximate cardinality of every raw column."""
-    return estimates.profile_columns({name: read_for_parsing(spark, data_dir, name) for name in BRONZE_TABLES})
+    tables = {name: read_for_parsing(spark, data_dir, name) for name in BRONZE_TABLES}
+    return estimates.profile_columns(tables)
 
 
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyback.functions.months import month_key, month_start, previous_month
+from tallyback.functions.months import month_key, month_start
 from tallyback.incremental.claims import ClaimStore
 from tallyback.incremental.monthly_summary import SummaryStore
 from tallyback.incremental.roster import RosterStore
@@ -38,7 +38,8 @@ def restate_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop-months that the latest month's deliveries insert or restate in the stored summary."""
     partners = cleaned_partners(spark, data_dir)
     roster = materialize(standard_roster(spark, data_dir))
-    history, *recent = _split_by_arrival(read_for_parsing(spark, data_dir, "bronze_rebates"), "received_at", 1)
+    raw = read_for_parsing(spark, data_dir, "bronze_rebates")
+    history, *recent = _split_by_arrival(raw, "received_at", 1)
     store = SummaryStore(spark, new_folder(spark, "summary"))
     before = store.apply(CheckedLines(history, partners), roster)
     for delivery in recent:
@@ -56,10 +57,6 @@ def roster_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silent_shop_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored silent-shop cases after the latest month is merged into those of its history."""
-    months, roster, latest = shop_activity(spark, data_dir)
     store = CaseStore(spark, new_folder(spark, "cases"))
-    if latest is not None:
-        first = months.agg(F.min("rebate_month")).first()[0]
-        store.start(months, roster, first, previous_month(latest))
-        store.merge_month(months, roster, latest)
+    store.catch_up(*shop_activity(spark, data_dir))
     return store.read()

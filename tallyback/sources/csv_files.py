@@ -22,6 +22,7 @@ _DIALECT = {
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", **options) -> None:
+    """Write a folder of CSV files, each with a header."""
     df.write.mode(mode).options(**_DIALECT, **options).csv(path)
 
 

@@ -30,6 +30,7 @@ def _pick(choices: Sequence, draw: Column) -> Column:
 
 
 def generate_partners(spark: SparkSession, count: int, seed: int = 0) -> DataFrame:
+    """Suppliers with the ids 1 to ``count``."""
     return spark.range(1, count + 1).select(
         F.col("id").alias("partner_id"),
         F.format_string("%s Supply %d", _pick(_PLACES, _draw(seed, "name", "id")), "id").alias(

@@ -11,6 +11,7 @@ from tallyback.operators.joins import KEY_HASH, key_hash, match_rows
 from tallyback.operators.rows import keep_first, literal_rows, union_all
 from tallyback.sources.bucketed import read_bucketed, write_bucketed
 from tallyback.sources.filesystem import matching
+from tallyback.workspace import is_small
 
 _MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -37,8 +38,8 @@ class VersionedTable:
 
     Attributes:
         keys: a changed row replaces the stored row with equal keys, nulls equal.
-        bucketed: store the rows bucketed by key, so that looking up a batch shuffles the batch
-            alone. Worth it for a table with a row per line.
+        bucketed: store large versions bucketed by key, so that looking up a batch shuffles the
+            batch alone. Worth it for a table with a row per line.
         insert_only: the writer never repeats a key, so reading has nothing to resolve.
         sort_by: the column that a bucketed table is sorted on, for scans to skip by.
         compact_after: the number of change versions after which a new snapshot is written.
@@ -118,13 +119,15 @@ class VersionedTable:
     def _scan(self, part: _Part) -> DataFrame:
         folder = f"{self.folder}/{part.name}"
         if part.buckets:
-            return read_bucketed(self.spark, folder, f"{self.schema}, {KEY_HASH} bigint", KEY_HASH, part.buckets)
+            schema = f"{self.schema}, {KEY_HASH} bigint"
+            return read_bucketed(self.spark, folder, schema, KEY_HASH, part.buckets)
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
         if version < max(self.versions(), default=0):
             raise ValueError(f"Version {version} is older than what {self.folder} can hold.")
-        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions")) if self.bucketed else 0
+        needs_buckets = self.bucketed and not is_small(rows)
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions")) if needs_buckets else 0
         folder = f"{self.folder}/{_Part(version, kind, buckets).name}"
         if buckets:
             hashed = rows.withColumn(KEY_HASH, key_hash(self.keys))

@@ -45,6 +45,7 @@ def start_ledger_stream(raw: DataFrame, partners: DataFrame, target: StreamTarge
 
 
 def feed_health_table(target: StreamTarget) -> VersionedTable:
+    """The table that ``start_feed_health_stream`` maintains."""
     return VersionedTable(target.spark, target.table_folder, _HEALTH_SCHEMA, ["partner_id", "rebate_month"])
 
 

@@ -24,8 +24,9 @@ _RATE_SCHEMA = (
 
 
 def payout_table(target: StreamTarget) -> VersionedTable:
+    """The table that ``start_payout_stream`` maintains."""
     keys = ["transaction_id", "partner_id", "memo", "rebate_amount"]
-    return VersionedTable(target.spark, target.table_folder, _PAYOUT_SCHEMA, keys)
+    return VersionedTable(target.spark, target.table_folder, _PAYOUT_SCHEMA, keys, bucketed=True)
 
 
 def start_payout_stream(loads: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -37,6 +38,7 @@ def start_payout_stream(loads: DataFrame, target: StreamTarget) -> StreamingQuer
 
 
 def exception_rate_table(target: StreamTarget) -> VersionedTable:
+    """The table that ``start_exception_rate_stream`` maintains."""
     return VersionedTable(target.spark, target.table_folder, _RATE_SCHEMA, ["partner_id", "period_start"])
 
 

@@ -1,6 +1,8 @@
 """What all streams share: the landing-folder source and the way a query is started."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,23 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
+
+
+@contextmanager
+def _settings_in_force(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Lend settings to the session just long enough for a starting query to copy them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def read_landing(
@@ -32,13 +51,19 @@ def read_landing(
 class StreamTarget:
     """Where a stream keeps its table and its progress, both on shared storage, and when it runs.
 
-    Starting a stream on the same folder again resumes it. By default it stops once it has caught
-    up; pass ``trigger={"processingTime": "1 minute"}`` to keep it running.
+    Starting a stream on the same folder again resumes it.
+
+    Attributes:
+        trigger: by default the stream stops once it has caught up; ``{"processingTime": "1 minute"}``
+            keeps it running.
+        partitions: the number of state partitions, if not the session's shuffle partitions. Spark
+            never adapts it, and the first run fixes it for good.
     """
 
     spark: SparkSession
     folder: str
     trigger: dict = field(default_factory=lambda: {"availableNow": True})
+    partitions: int | None = None
 
     @property
     def table_folder(self) -> str:
@@ -46,17 +71,14 @@ class StreamTarget:
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query with state on disk, unless the session has state settings of its own."""
-        conf = self.spark.conf
-        unset = [name for name in _STATE_SETTINGS if conf.get(name, None) is None]
-        for name in unset:
-            conf.set(name, _STATE_SETTINGS[name])
-        try:
-            resumable = writer.option("checkpointLocation", f"{self.folder}/progress")
-            return resumable.trigger(**self.trigger).start()
-        finally:
-            # The query has copied the settings by now.
-            for name in unset:
-                conf.unset(name)
+        resumable = writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**self.trigger)
+        with _starting:
+            conf = self.spark.conf
+            settings = {name: value for name, value in _STATE_SETTINGS.items() if not conf.get(name, None)}
+            if self.partitions:
+                settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+            with _settings_in_force(self.spark, settings):
+                return resumable.start()
 
     def append(self, rows: DataFrame) -> StreamingQuery:
         """Append a stream to a Parquet table, each row exactly once."""

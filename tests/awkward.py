@@ -41,7 +41,9 @@ ODD_AMOUNTS = [
     "99999999999999999999.99",
     "100000000000000000000",
 ]
-MEMOS = ["Base", "Base", "Base", "base", "Bonus", 'say "hi", twice', "a|b", "back\\slash\\", "two\nlines", "é再"]
+MEMOS = [
+    "Base", "Base", "Base", "base", "Bonus", 'say "hi", twice', "a|b", "back\\slash\\", "two\nlines", "é再"
+]
 NAMES = ["Alder Body", "alder body", "Alder Bodi", "Alder Bod", "Birch Auto", "Bírch Auto", "Cedar", "板金"]
 STATES = ["TX", "tx", "OH", "OH", " OH"]
 MONTHS = ["2023-11", "2023-12", "2024-01", "2024-03", "2024-04", "2024-05"]
@@ -129,7 +131,9 @@ class _Maker(random.Random):
         return kind, body[: self.randint(0, len(body))] if self.random() < 0.2 else body
 
     def source_rebate(self) -> list:
-        amounts = ["10", "10.004", "25.5", "0", "0.004", "0.005", "-0.005", "-3", f"{self.random() * 500:.8f}"]
+        amounts = [
+            "10", "10.004", "25.5", "0", "0.004", "0.005", "-0.005", "-3", f"{self.random() * 500:.8f}"
+        ]
         return [
             self.maybe(f"T{self.hot(300)}"),
             self.maybe(self.hot(110)),
@@ -145,7 +149,11 @@ def awkward_tables(seed: int = 11) -> dict[str, list]:
     lines = [make.rebate_cells() for _ in range(1200)] + [[None] * 8, [None, "3", *[None] * 6]]
     lines += make.choices(lines, k=150) + lines[:1] * 400
     files = [make.delivery() for _ in range(90)]
-    files += make.choices(files, k=12) + [("partner", files[0][1]), ("rebate", None), ("rebate", f"{BOM}\r\n")]
+    files += make.choices(files, k=12) + [
+        ("partner", files[0][1]),
+        ("rebate", None),
+        ("rebate", f"{BOM}\r\n"),
+    ]
     files += [("rebate", 'Memo,Amount\n"a"b,1\n'), ("rebate", 'Memo,Amount\na"b,1\n"",2\n""\n \n"c')]
     files += [("rebate", 'Memo,Amount\na"b,1\n"",2\n""\n \nx\ry,3\r')]
     loads = [make.source_rebate() for _ in range(1200)] + [[None] * 6]

@@ -1,8 +1,11 @@
 import pytest
 
 from tallyback.cli import CHECKS_FAILED, JOB_FAILED, main
+from tallyback.incremental.claims import ClaimStore
+from tallyback.incremental.monthly_summary import SummaryStore
+from tallyback.incremental.silent_cases import CaseStore
 from tallyback.sources.tables import read_table
-from tests.support import RUN_TIME, rows
+from tests.support import RUN_TIME, line, load, rows, write_tables
 
 
 @pytest.fixture
@@ -15,7 +18,9 @@ def test_generated_feeds_run_through_monitoring(spark, run, tmp_path):
     assert run("silver", bronze, silver) == JOB_FAILED
     assert run("generate", bronze, "--shops", 40, "--purchases", 2000) == 0
     assert run("monitor", bronze, silver, gold, "--run-time", RUN_TIME.isoformat()) == 0
-    assert rows(spark.read.parquet(f"{gold}/kpi_summary"), "total_affiliates", "as_of_timestamp") == [(40, RUN_TIME)]
+    assert rows(spark.read.parquet(f"{gold}/kpi_summary"), "total_affiliates", "as_of_timestamp") == [
+        (40, RUN_TIME)
+    ]
     trading = spark.read.parquet(f"{silver}/silver_rebate").select("affiliate_id").distinct().count()
     never_active = spark.read.parquet(f"{gold}/missing_recent_activity").where("last_active_month IS NULL")
     assert never_active.count() == 40 - trading > 0
@@ -37,6 +42,23 @@ def test_deliveries_and_streams(spark, run, awkward_dir, tmp_path):
     assert run("stream", "silver", tmp_path / "landing", tmp_path / "silver") == JOB_FAILED
 
 
+def test_stored_tables_are_kept_current_from_run_to_run(spark, run, tmp_path):
+    shops = [{"line_no": 1, "affiliate_id": "1"}]
+    for number, month in enumerate(["2024-01", "2024-04"]):
+        lines = [line(0, month="2024-01"), line(0, month=month)]
+        tables = write_tables(
+            tmp_path / month, source_rebates=[load(0)], bronze_rebates=lines, bronze_affiliates=shops
+        )
+        assert run("merge-load", tables, tmp_path / "claims", number) == 0
+        for command in ("restate", "upsert-roster", "track-cases"):
+            assert run(command, tables, tmp_path / command) == 0
+    assert rows(ClaimStore(spark, f"{tmp_path}/claims").read(), "times_seen") == [(2,)]
+    assert rows(SummaryStore(spark, f"{tmp_path}/restate").read(), "transaction_count") == [(1,), (1,)]
+    assert rows(CaseStore(spark, f"{tmp_path}/track-cases").read()) == [
+        (1, "2024-02", "2024-04", 2, "resolved")
+    ]
+
+
 def test_queries_are_listed_and_stored(spark, run, awkward_dir, tmp_path, capsys):
     assert run("query") == 0
     assert "top_partners: The ten suppliers" in capsys.readouterr().out

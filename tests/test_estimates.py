@@ -34,7 +34,9 @@ def test_peeled_volume_outliers(spark, data_dir):
 
 def test_duplicate_shop_clusters(spark, data_dir):
     roster = rows(cleaning.standardize_affiliate(spark, data_dir), "affiliate_id", "normalized_name", "state")
-    shops = {shop: (name, state.lower()) for shop, name, state in roster if shop is not None and name and state}
+    shops = {
+        shop: (name, state.lower()) for shop, name, state in roster if shop is not None and name and state
+    }
     clusters = brute_force.components(
         (a, b)
         for a, b in itertools.combinations(shops, 2)
@@ -58,7 +60,9 @@ def test_column_profile(spark, data_dir):
 
 
 def assert_fences_within_bounds(fences, months):
-    totals = {month: [*map(float, values)] for month, values in totals_by_month(months).items() if len(values) >= 4}
+    totals = {
+        month: [*map(float, values)] for month, values in totals_by_month(months).items() if len(values) >= 4
+    }
     found = rows(fences)
     assert sorted(row[0] for row in found) == list(totals)
     for month, count, q1, q3, lower, upper, outliers in found:
@@ -83,7 +87,9 @@ def test_approximate_fences_of_a_month_larger_than_the_sketch(spark):
 
 def test_approximate_reach(spark, data_dir):
     shops = defaultdict(list)
-    for partner, day, shop in rows(marts.fact_rebate_payouts(spark, data_dir), "partner_id", "transaction_date", "affiliate_id"):
+    for partner, day, shop in rows(
+        marts.fact_rebate_payouts(spark, data_dir), "partner_id", "transaction_date", "affiliate_id"
+    ):
         if day and shop:
             shops[partner, to_month_number(f"{day:%Y-%m}")].append(shop)
     reach = rows(estimates.approx_partner_reach(spark, data_dir))
@@ -97,7 +103,9 @@ def test_approximate_reach(spark, data_dir):
 
 def test_approximate_payout_quantiles(spark, data_dir):
     amounts = defaultdict(list)
-    for partner, year, amount in rows(marts.fact_rebate_payouts(spark, data_dir), "partner_id", "transaction_year", "rebate_amount"):
+    for partner, year, amount in rows(
+        marts.fact_rebate_payouts(spark, data_dir), "partner_id", "transaction_year", "rebate_amount"
+    ):
         for group in [(partner, year), (partner, None), (None, None)] if year else []:
             amounts[group].append(amount)
     found = rows(estimates.approx_payout_quantiles(spark, data_dir))

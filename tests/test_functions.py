@@ -25,7 +25,8 @@ def test_every_unicode_space_is_trimmed_and_nothing_else(spark):
     separators = [chr(c) for c in range(sys.maxunicode) if unicodedata.category(chr(c)).startswith("Z")]
     padded = {f"{space}a b{space}": "a b" for space in [*separators, *"\t\n\v\f\r\x85"]}
     kept = ["\N{ZERO WIDTH SPACE}a", "é", "~", "à", "a\x00", "", None]
-    assert_maps(spark, text.trim_white_space, padded | {"a\xa0": "a", " ": ""} | dict(zip(kept, kept)))
+    expected = padded | {"a\xa0": "a", " ": ""} | dict(zip(kept, kept))
+    assert_maps(spark, lambda name: text.clean_cell(name, null_words=()), expected)
 
 
 def test_null_words_match_exactly_and_before_trimming(spark):
@@ -105,7 +106,9 @@ def test_parse_date(either_spark):
         "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30),
         "2024-03-09T23:59:59": datetime(2024, 3, 9, 23, 59, 59),
     }
-    junk = ["2024-02-30", "13/1/2024", "2024-1-5", "2024", "2024-01-05 24:00:00", "0000-01-01", "1/6/24", "now"]
+    junk = [
+        "2024-02-30", "13/1/2024", "2024-1-5", "2024", "2024-01-05 24:00:00", "0000-01-01", "1/6/24", "now"
+    ]
     assert_maps(either_spark, parsing.parse_date, expected | dict.fromkeys(junk))
 
 
@@ -120,7 +123,7 @@ def test_months(spark):
     keyed = frame(spark, "later string, earlier string", pairs)
     assert rows(keyed.select(months.month_distance("later", "earlier"))) == [(2.0,), (1.0,), (None,), (None,)]
     assert_maps(spark, months.month_of_number, {months.to_month_number("0999-12"): "0999-12"}, "int")
-    assert months.previous_month("2024-01") == "2023-12"
+    assert months.to_month_key(months.to_month_number("2024-01") - 1) == "2023-12"
 
 
 def test_amount_text(either_spark):
@@ -129,7 +132,9 @@ def test_amount_text(either_spark):
 
 
 def test_row_id_hashes_the_first_choice_that_has_a_value(spark):
-    cells = frame(spark, "a string, b string, c bigint", [("x", "y", 1), ("", "y", 1), (None, "", 1), ("", "", None)])
+    cells = frame(
+        spark, "a string, b string, c bigint", [("x", "y", 1), ("", "y", 1), (None, "", 1), ("", "", None)]
+    )
     hashed = [f"shop_{hashlib.sha256(joined).hexdigest()[:16]}" for joined in (b"x|y", b"y", b"1")]
     assert [found for (found,) in rows(cells.select(keys.row_id("shop", "ab", "c")))] == [*hashed, None]
 

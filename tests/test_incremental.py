@@ -21,11 +21,12 @@ from tests.support import bag, frame, load, plan_of, rows
 PAIR = "key int, value string"
 
 
-@pytest.mark.parametrize("bucketed", [False, True])
-def test_upserts_replace_by_key_and_survive_compaction(spark, tmp_path, bucketed):
-    table, expected = VersionedTable(spark, str(tmp_path), PAIR, ["key"], bucketed, compact_after=2), {}
+def test_upserts_replace_by_key_and_survive_compaction(either_spark, tmp_path):
+    spark, expected = either_spark, {}
+    table = VersionedTable(spark, str(tmp_path), PAIR, ["key"], bucketed=True, compact_after=2)
     assert rows(table.read()) == []
-    for version, changes in enumerate([{1: "a", None: "b", 2: "c"}, {1: "d"}, {None: None}, {3: "e"}, {}, {3: "f"}]):
+    batches = [{1: "a", None: "b", 2: "c"}, {1: "d"}, {None: None}, {3: "e"}, {}, {3: "f"}]
+    for version, changes in enumerate(batches):
         assert table.upsert(version, frame(spark, PAIR, changes.items()))
         expected |= changes
         assert bag(table.read()) == Counter(expected.items())
@@ -53,8 +54,9 @@ def test_a_bucketed_history_is_never_shuffled(large_spark, tmp_path):
 def test_a_half_written_version_is_invisible_and_can_be_written_again(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), PAIR, ["key"])
     table.upsert(3, frame(spark, PAIR, [(1, "a")]))
-    unfinished = frame(spark, PAIR, [(1, "half"), (9, "half")]).write
-    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{tmp_path}/4-changes-0")
+    unfinished = frame(spark, PAIR, [(1, "half"), (9, "half")])
+    unmarked = unfinished.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked.parquet(f"{tmp_path}/4-changes-0")
     assert rows(table.read()) == [(1, "a")]
     table.upsert(4, frame(spark, PAIR, [(1, "b")]))
     assert rows(table.read()) == [(1, "b")]
@@ -78,7 +80,8 @@ def test_the_restated_summary_equals_a_rebuild_despite_a_stop_and_a_repeat(spark
     raw, partners = read_table(spark, awkward_dir, "bronze_rebates"), cleaned_partners(spark, awkward_dir)
     roster, store = standard_roster(spark, awkward_dir), SummaryStore(spark, str(tmp_path))
     first, second, third = (
-        CheckedLines(raw.where(f"month(received_at) IN {months}"), partners) for months in [(1, 2), (5, 6), (3, 4)]
+        CheckedLines(raw.where(f"month(received_at) IN {months}"), partners)
+        for months in [(1, 2), (5, 6), (3, 4)]
     )
     store.apply(first, roster)
     with patch.object(gold, "shop_months", side_effect=InterruptedError), pytest.raises(InterruptedError):

@@ -31,6 +31,10 @@ def sized_dir(request, sample_root):
     return str(sample_root / request.param)
 
 
+def per_shop(df):
+    return df.toArrow().to_pandas().set_index("affiliate_id").sort_index()
+
+
 def monthly_payouts(spark, data_dir):
     """The dated payouts of known shops in pandas, with their ``age`` in months before the latest."""
     payouts = fact_rebate_payouts(spark, data_dir).dropna(subset=["affiliate_id", "transaction_date"])
@@ -49,19 +53,29 @@ def test_predictions_are_in_range_on_odd_rows_and_absent_without_rows(spark, awk
 
 
 def test_models_fall_back_without_history(spark, tmp_path):
-    loads = [load(1, 1, "2024-01-05"), load(2, 2, "2024-01-06"), load(3, 3, "2024-01-07"), load(4, 3, "2024-04-05")]
+    loads = [
+        load(1, 1, "2024-01-05"),
+        load(2, 2, "2024-01-06"),
+        load(3, 3, "2024-01-07"),
+        load(4, 3, "2024-04-05"),
+    ]
     lines = [line(1), line(2, gross_sales="1000")]
     data_dir = write_tables(tmp_path, source_rebates=loads, bronze_rebates=lines)
     assert bag(estimates.dormancy_risk(spark, data_dir), "risk") == {(0.5,): 3}
     assert bag(estimates.shop_payout_forecast(spark, data_dir), "forecast_amount") == {(10.0,): 3}
-    assert dict(rows(estimates.shop_segments(spark, data_dir), "affiliate_id", "segment")) == {"1": 0, "2": 0, "3": 1}
+    assert dict(rows(estimates.shop_segments(spark, data_dir), "affiliate_id", "segment")) == {
+        "1": 0,
+        "2": 0,
+        "3": 1,
+    }
     assert bag(estimates.gross_sales_imputation(spark, data_dir), "estimated_gross") == {(200.0,): 2}
 
 
 def test_dormancy_risk_is_calibrated_and_ranks_well(spark, sized_dir):
     payouts = monthly_payouts(spark, sized_dir)
-    scored = estimates.dormancy_risk(spark, sized_dir).toArrow().to_pandas().set_index("affiliate_id")
-    assert scored.recent_payouts.to_dict() == payouts[payouts.age.between(3, 5)].affiliate_id.value_counts().to_dict()
+    scored = per_shop(estimates.dormancy_risk(spark, sized_dir))
+    recent = payouts[payouts.age.between(3, 5)]
+    assert scored.recent_payouts.to_dict() == recent.affiliate_id.value_counts().to_dict()
     assert (scored.went_dormant != scored.index.isin(payouts[payouts.age < 3].affiliate_id)).all()
     assert scored.risk.mean() == pytest.approx(scored.went_dormant.mean(), abs=0.03)
     by_count = area_under_roc(-scored.recent_payouts, scored.went_dormant)
@@ -70,10 +84,12 @@ def test_dormancy_risk_is_calibrated_and_ranks_well(spark, sized_dir):
 
 def test_the_forecast_beats_the_historical_mean(spark, sized_dir):
     payouts = monthly_payouts(spark, sized_dir)
-    shops = estimates.shop_payout_forecast(spark, sized_dir).toArrow().to_pandas().set_index("affiliate_id")
+    shops = per_shop(estimates.shop_payout_forecast(spark, sized_dir))
     earlier = payouts[payouts.age > 0].groupby("affiliate_id")
     means = earlier.rebate_amount.sum().astype(float) / earlier.age.nunique()
-    actual = payouts[payouts.age == 0].groupby("affiliate_id").rebate_amount.sum().reindex(means.index, fill_value=0)
+    actual = payouts[payouts.age == 0].groupby("affiliate_id").rebate_amount.sum().reindex(
+        means.index, fill_value=0
+    )
     assert shops.baseline_amount.to_dict() == pytest.approx(means.to_dict())
     assert shops.actual_amount.to_dict() == actual.to_dict()
     errors = shops[["forecast_amount", "baseline_amount"]].sub(actual.astype(float), axis=0).abs().sum()
@@ -82,8 +98,10 @@ def test_the_forecast_beats_the_historical_mean(spark, sized_dir):
 
 def test_segments_are_compact(spark, sized_dir):
     by_shop = monthly_payouts(spark, sized_dir).groupby("affiliate_id")
-    shops = estimates.shop_segments(spark, sized_dir).toArrow().to_pandas().set_index("affiliate_id").sort_index()
-    traits = np.column_stack([by_shop.rebate_amount.sum(), by_shop.size(), by_shop.age.nunique(), by_shop.age.min()])
+    shops = per_shop(estimates.shop_segments(spark, sized_dir))
+    traits = np.column_stack(
+        [by_shop.rebate_amount.sum(), by_shop.size(), by_shop.age.nunique(), by_shop.age.min()]
+    )
     assert (shops.drop(columns="segment").to_numpy() == traits).all()
     points = traits.astype(float)
     points[:, :2] = np.log(points[:, :2])
@@ -97,21 +115,28 @@ def test_segments_are_compact(spark, sized_dir):
 
 
 @pytest.mark.parametrize(
-    ("model", "column", "held_out_months"), [(dormancy_risk, "risk", 3), (shop_payout_forecast, "forecast_amount", 1)]
+    ("model", "column", "held_out_months"),
+    [(dormancy_risk, "risk", 3), (shop_payout_forecast, "forecast_amount", 1)],
 )
 def test_held_out_payouts_do_not_inform_predictions(spark, sample_dir, model, column, held_out_months):
     payouts = fact_rebate_payouts(spark, sample_dir)
-    start = payouts.select(F.add_months(F.trunc(F.max("transaction_date"), "month"), 1 - held_out_months)).first()[0]
+    start = payouts.select(
+        F.add_months(F.trunc(F.max("transaction_date"), "month"), 1 - held_out_months)
+    ).first()[0]
     thinned = payouts.where((F.col("transaction_date") < start) | (F.col("rebate_amount") > 500))
     whole, other = (dict(rows(model(table), "affiliate_id", column)) for table in (payouts, thinned))
     assert other == pytest.approx(whole, abs=2e-6)
 
 
 def test_imputed_sales_beat_the_contracted_rate(spark, sized_dir):
-    tiers = dict(rows(standard_roster(spark, sized_dir).dropna(subset="affiliate_id"), "affiliate_id", "program_tier"))
+    tiers = dict(
+        rows(standard_roster(spark, sized_dir).dropna(subset="affiliate_id"), "affiliate_id", "program_tier")
+    )
     held_out = estimates.gross_sales_imputation(spark, sized_dir).where("is_holdout")
     learned = contracted = 0
-    for shop, paid, gross, estimate in rows(held_out, "affiliate_id", "net_amount", "gross_sales", "estimated_gross"):
+    for shop, paid, gross, estimate in rows(
+        held_out, "affiliate_id", "net_amount", "gross_sales", "estimated_gross"
+    ):
         learned += abs(math.log(estimate / float(gross)))
         contracted += abs(math.log(paid / TIER_RATES.get(tiers.get(shop), TIER_RATES[1]) / gross))
     assert 0 < learned <= 0.9 * contracted
@@ -121,10 +146,15 @@ def test_imputation_covers_the_right_lines_and_ignores_held_out_sales(spark, sam
     lines, roster = standard_lines(spark, sample_dir), standard_roster(spark, sample_dir)
     is_latest = F.col("rebate_month") == lines.agg(F.max("rebate_month")).first()[0]
     estimated = gross_sales_imputation(lines, roster)
-    wanted = lines.where("net_amount > 0").where(F.col("gross_sales").isNull() | is_latest & (F.col("gross_sales") > 0))
+    wanted = lines.where("net_amount > 0").where(
+        F.col("gross_sales").isNull() | is_latest & (F.col("gross_sales") > 0)
+    )
     assert bag(estimated, *estimated.columns[:7]) == bag(wanted, *estimated.columns[:7])
-    inflated = lines.withColumn("gross_sales", F.col("gross_sales") * F.when(is_latest, 9).otherwise(1).cast("decimal(1)"))
-    assert bag(gross_sales_imputation(inflated, roster).drop("gross_sales")) == bag(estimated.drop("gross_sales"))
+    inflated = lines.withColumn(
+        "gross_sales", F.col("gross_sales") * F.when(is_latest, 9).otherwise(1).cast("decimal(1)")
+    )
+    from_inflated = gross_sales_imputation(inflated, roster)
+    assert bag(from_inflated.drop("gross_sales")) == bag(estimated.drop("gross_sales"))
 
 
 def test_miskeyed_amounts_stand_out(spark, sample_dir):

@@ -62,7 +62,9 @@ def test_a_malformed_source_fails_the_build_and_replaces_nothing(warehouse, atta
 
 def test_gates_publish_what_passed_and_leave_the_rest_in_place(warehouse, attach):
     def not_passed() -> dict:
-        return dict(rows(marts.build_marts_gated(warehouse).where("status != 'passed'"), "table_name", "status"))
+        return dict(
+            rows(marts.build_marts_gated(warehouse).where("status != 'passed'"), "table_name", "status")
+        )
 
     attach()
     assert not_passed() == {}

@@ -21,7 +21,9 @@ HEADER = "TransactionID,Affiliate ID,PartnerID,TranDate,NetAmount,PONumber\n"
 CLEAN_FEEDS = {
     "bronze_partners": "Partner ID,Name\n7,First\n7.0,Second\n",
     "bronze_affiliates": "ID,CompanyName,Parent,sponsor-tier\n001,Alder,,3\n1,Later,,1\n2,Birch,9.0,2\n",
-    "bronze_rebates": HEADER + 'T1,1,7,1/5/2024,"$1,000",a\nT1,1,7,2024-01-05,1000,a\nT2,1,7,2024-02-05,10,b\n',
+    "bronze_rebates": (
+        HEADER + 'T1,1,7,1/5/2024,"$1,000",a\nT1,1,7,2024-01-05,1000,a\nT2,1,7,2024-02-05,10,b\n'
+    ),
 }
 DIRTY_FEEDS = CLEAN_FEEDS | {
     "bronze_partners": CLEAN_FEEDS["bronze_partners"] + "N/A,Nameless\n",
@@ -48,7 +50,11 @@ def exported(folder: str) -> list[dict]:
 def test_padding_quotes_and_line_breaks_survive_csv(spark, tmp_path):
     draw = random.Random(6)
     cells = ["".join(draw.choices('a,"\\\n\r\t #é😀', k=draw.randint(1, 6))) for _ in range(3000)]
-    table = frame(spark, "a string, b string", [("\rfirst", "a"), *zip(cells, reversed(cells)), (None, None), ("x" * 99_999, None)])
+    table = frame(
+        spark,
+        "a string, b string",
+        [("\rfirst", "a"), *zip(cells, reversed(cells)), (None, None), ("x" * 99_999, None)],
+    )
     write_csv(table, str(tmp_path / "cells"))
     assert bag(read_csv(spark, str(tmp_path / "cells"), "a string, b string")) == bag(table)
 
@@ -92,7 +98,9 @@ def test_a_run_over_provider_layouts_and_its_ledger_over_time(spark, folders):
         return exported(f"{silver}/exception_ledger")
 
     entries = {entry["error_type"]: entry for entry in ledger()}
-    assert set(entries) == {"null_partner_id", "bad_date", "negative_amount", "unrecognized_partner", "silent_shop"}
+    assert set(entries) == {
+        "null_partner_id", "bad_date", "negative_amount", "unrecognized_partner", "silent_shop"
+    }
     assert {entry["detected_at"] for entry in ledger()} == {"2025-08-01T06:30:15"}
     assert uuid.UUID(entries["null_partner_id"]["row_id"])
 
@@ -166,7 +174,9 @@ def test_feeds_are_landed_untrimmed_and_replaced_on_reload(spark, awkward_dir, f
 
 def test_refused_files_and_bad_records_are_quarantined(spark, tmp_path):
     bodies = ["a,b\n1,2\n1\n\n1,2,3\n", "a,b\n1,2\n1\n\n1,2,3\n", None, 'a\n"open', "Net Amount,NetAmount\n"]
-    files = frame(spark, SCHEMAS["feed_files"], [(n, "rebate", "f", RUN_TIME, body) for n, body in enumerate(bodies)])
+    files = frame(
+        spark, SCHEMAS["feed_files"], [(n, "rebate", "f", RUN_TIME, body) for n, body in enumerate(bodies)]
+    )
     assert sorted(rows(feeds.audit_deliveries(files, str(tmp_path))))[0] == (0, "rebate", "accepted", 1, 2)
     assert sorted(rows(spark.read.parquet(str(tmp_path / "feed_quarantine")))) == [
         (0, 2, "too_few_fields", "1"),

@@ -43,7 +43,9 @@ def test_a_filter_does_not_repeat_what_is_computed_once(spark):
 
 
 def test_keep_first_keeps_whole_rows_and_one_null_key(spark):
-    table = frame(spark, "n int, id int, name string", [(2, 1, "b"), (1, 1, None), (4, None, "d"), (3, None, "c")])
+    table = frame(
+        spark, "n int, id int, name string", [(2, 1, "b"), (1, 1, None), (4, None, "d"), (3, None, "c")]
+    )
     assert bag(keep_first(table.repartition(3), ["id"], "n")) == Counter([(1, 1, None), (3, None, "c")])
 
 
@@ -59,7 +61,9 @@ def test_lookup_equals_a_plain_join(either_spark, how):
     facts = either_spark.range(0, 900, 1, 6).selectExpr(
         "id", "int(CASE WHEN id % 3 = 0 THEN 1 WHEN id % 7 > 0 THEN id % 50 END) AS key"
     )
-    dimension = frame(either_spark, "key bigint, tag int", [(key, 0) for key in range(40)] + [(1, 1), (None, 2)])
+    dimension = frame(
+        either_spark, "key bigint, tag int", [(key, 0) for key in range(40)] + [(1, 1), (None, 2)]
+    )
     assert bag(lookup(facts, dimension, ["key"], how)) == bag(facts.join(dimension, "key", how))
 
 
@@ -80,7 +84,9 @@ def test_ranks_equal_sorting_each_group(either_spark):
     for row in sorted(table, key=lambda row: (-row[1], row[2])):
         groups[row[0]].append(row)
     expected = [(*row, rank, len(group)) for group in groups.values() for rank, row in enumerate(group, 1)]
-    ranked = rank_within(frame(either_spark, "key int, value int, n int", table), ["key"], [F.desc("value"), "n"])
+    ranked = rank_within(
+        frame(either_spark, "key int, value int, n int", table), ["key"], [F.desc("value"), "n"]
+    )
     assert bag(ranked) == Counter(expected)
 
 
@@ -94,10 +100,14 @@ def test_ranking_slices_a_single_group_of_equal_values(large_spark):
 
 def test_quantiles_are_exact(either_spark):
     draw = random.Random(2)
-    groups = {size: [Decimal(draw.randint(-9, 99)) / 4 for _ in range(size)] for size in (1, 2, 3, 4, 5, 2000)}
+    groups = {
+        size: [Decimal(draw.randint(-9, 99)) / 4 for _ in range(size)] for size in (1, 2, 3, 4, 5, 2000)
+    }
     table = [(key, value) for key, values in groups.items() for value in [*values, None]]
     fractions = {"low": 0.25, "middle": 0.5, "high": 0.99}
-    found = exact_quantiles(frame(either_spark, "key int, value decimal(9,2)", table), ["key"], "value", fractions)
+    found = exact_quantiles(
+        frame(either_spark, "key int, value decimal(9,2)", table), ["key"], "value", fractions
+    )
     assert bag(found) == Counter(
         (key, len(values), *(brute_force.quantile(values, fraction) for fraction in fractions.values()))
         for key, values in groups.items()
@@ -105,8 +115,12 @@ def test_quantiles_are_exact(either_spark):
 
 
 def test_fences_are_strict_and_skip_small_groups(spark):
-    groups = {1: [1, 2, 4, 100], 2: [1, 2, 1000], 3: [0, 1, 2, 3, 6], 4: [0, 1, 2, 3, "6.00000001"], 5: [5] * 9}
-    table = frame(spark, "key int, value decimal(38,8)", [(k, v) for k, values in groups.items() for v in values])
+    groups = {
+        1: [1, 2, 4, 100], 2: [1, 2, 1000], 3: [0, 1, 2, 3, 6], 4: [0, 1, 2, 3, "6.00000001"], 5: [5] * 9
+    }
+    table = frame(
+        spark, "key int, value decimal(38,8)", [(k, v) for k, values in groups.items() for v in values]
+    )
     found = fence_outliers(table, "key", "value", Decimal("1.5"), 4)
     assert sorted(rows(found, "key", "value", "q1", "q3", "upper_fence")) == [
         (1, 100, 1.75, 28, 67.375),
@@ -116,17 +130,24 @@ def test_fences_are_strict_and_skip_small_groups(spark):
 
 def test_peeling_equals_repeating_the_test(either_spark):
     draw = random.Random(3)
-    groups = {key: [round(draw.gauss(0, 3) ** 3) for _ in range(size)] for key, size in enumerate((3, 4, 9, 300))}
+    groups = {
+        key: [round(draw.gauss(0, 3) ** 3) for _ in range(size)] for key, size in enumerate((3, 4, 9, 300))
+    }
     groups |= {7: [1, 2, 4, 100], 8: [5] * 6, 9: [4**power for power in range(14)], 10: [5] * 8 + [6, 4]}
-    table = frame(either_spark, "key int, value bigint", [(k, v) for k, values in groups.items() for v in values])
-    expected = Counter((key, *removed) for key, values in groups.items() for removed in brute_force.peel(values))
+    table = frame(
+        either_spark, "key int, value bigint", [(k, v) for k, values in groups.items() for v in values]
+    )
+    expected = Counter(
+        (key, *removed) for key, values in groups.items() for removed in brute_force.peel(values)
+    )
     assert max(number for _, _, number, _ in expected) > 3
     assert bag(peel_outliers(table, "key", "value", Decimal("1.5"), 4)) == expected
 
 
 def test_roots_of_long_chains_and_circles(either_spark):
     parents = {node: node - 1 for node in range(1, 70)} | {100: None, 101: 101, 102: 101}
-    parents |= {200: 201, 201: 200, 202: 200, 300: 301, 301: 302, 302: 300} | dict.fromkeys(range(400, 500), 5)
+    parents |= {200: 201, 201: 200, 202: 200, 300: 301, 301: 302, 302: 300}
+    parents |= dict.fromkeys(range(400, 500), 5)
     found = find_roots(frame(either_spark, "node bigint, parent bigint", parents.items()))
     assert bag(found) == Counter((node, *brute_force.root_and_depth(parents, node)) for node in parents)
 
@@ -161,7 +182,9 @@ def test_many_near_equal_names_give_linearly_many_links(spark):
 
 
 def test_checks_return_their_violations(spark):
-    table = frame(spark, "id int, tag string", [(1, ""), (1, None), (1, None), (None, "a"), (None, "b"), (2, "a")])
+    table = frame(
+        spark, "id int, tag string", [(1, ""), (1, None), (1, None), (None, "a"), (None, "b"), (2, "a")]
+    )
     assert checks.check_not_null(table, "id").count() == 2
     assert rows(checks.check_unique(table, "id")) == [(1, 3)]
     assert rows(checks.check_unique_combination(table, ["id", "tag"])) == [(1, None, 2)]

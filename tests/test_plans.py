@@ -30,27 +30,34 @@ def test_rules_run_before_repeats_are_removed(spark):
 
 
 def test_a_bad_date_and_a_missing_date_are_different_lines(spark):
-    checked = check(spark, [line(1, rebate_date="2024-02-30"), line(1, rebate_date=" "), line(1, rebate_date=None)])
+    checked = check(
+        spark, [line(1, rebate_date="2024-02-30"), line(1, rebate_date=" "), line(1, rebate_date=None)]
+    )
     assert bag(checked.distinct(), "rebate_date", "bad_data_flag") == Counter([(None, True), (None, False)])
 
 
-@pytest.mark.parametrize(("listed", "unknown"), [(["7", "it's"], 2), (["7", *range(100, 1200)], 2), ([None], 0), ([], 0)])
+@pytest.mark.parametrize(
+    ("listed", "unknown"), [(["7", "it's"], 2), (["7", *range(100, 1200)], 2), ([None], 0), ([], 0)]
+)
 def test_suppliers_are_compared_as_text_and_only_if_any_is_listed(spark, listed, unknown):
     lines = [line(n, partner=partner) for n, partner in enumerate(["7", "7.0", "007", "9", None])]
-    assert bag(check(spark, lines, listed).exceptions(F.lit(0)), "error_type")["unrecognized_partner",] == unknown
+    ledger = check(spark, lines, listed).exceptions(F.lit(0))
+    assert ledger.where("error_type = 'unrecognized_partner'").count() == unknown
 
 
 def test_further_date_formats_are_accepted_on_request(spark):
     dates = ["5.1.2024", "1/5/2024", "31.2.2024", "5.1.2024 or so", "5.1.24"]
     raw = frame(spark, SCHEMAS["bronze_rebates"], [line(1, rebate_date=text) for text in dates])
     flagged = silver.CheckedLines(raw, spark.range(0), ["d.M.yyyy"]).flagged()
-    assert rows(flagged, "rebate_date", "bad_data_flag") == [(datetime(2024, 1, 5), False)] * 2 + [(None, True)] * 3
+    read, refused = (datetime(2024, 1, 5), False), (None, True)
+    assert rows(flagged, "rebate_date", "bad_data_flag") == [read, read, refused, refused, refused]
 
 
 def test_a_bare_feed_gains_required_columns_and_keeps_unknown_ones(spark):
     raw = spark.range(1).selectExpr("' 1/6/2024' AS TranDate", "' x ' AS `P.O. Number`")
     (stored,) = silver.CheckedLines(raw, spark.range(0)).silver(RUN_TIME).toArrow().to_pylist()
-    assert stored == dict.fromkeys(["transaction_id", "affiliate_id", "partner_id", "net_amount", "rebate_month"]) | {
+    added = dict.fromkeys(["transaction_id", "affiliate_id", "partner_id", "net_amount", "rebate_month"])
+    assert stored == added | {
         "tran_date": datetime(2024, 1, 6),
         "p.o._number": "x",
         "bad_data_flag": True,
@@ -82,10 +89,14 @@ def test_months_fall_back_on_the_purchase_date_only_for_a_whole_table(spark, mor
 
 def test_foreign_silver_is_conformed(spark):
     schema = "affiliate_id double, amount string, total_sales int, bad_data_flag string"
-    lines = standardize.standardize_rebate(frame(spark, schema, [(12345678.0, "1.5", 9, "True"), (None, "$1", 0, None)]))
+    lines = standardize.standardize_rebate(
+        frame(spark, schema, [(12345678.0, "1.5", 9, "True"), (None, "$1", 0, None)])
+    )
     conformed = rows(lines, "affiliate_id", "net_amount", "gross_sales", "bad_data_flag")
     assert conformed == [(12345678, 1.5, 9, True), (None, None, 0, False)]
-    shops = frame(spark, "id int, parent string, sponsor_tier string", [(1, "5001.0", "3"), (2, None, "gold")])
+    shops = frame(
+        spark, "id int, parent string, sponsor_tier string", [(1, "5001.0", "3"), (2, None, "gold")]
+    )
     assert sorted(rows(standardize.standardize_affiliate(shops))) == [
         (1, "Unknown", None, 5001, 5001, None, 3),
         (2, "Unknown", None, None, 2, None, None),
@@ -110,7 +121,9 @@ def test_a_feed_is_partial_strictly_below_the_mean_of_its_other_months(spark, tm
         for n in range(size)
     ]
     health = monitoring.partner_feed_health(spark, write_tables(tmp_path, bronze_rebates=lines))
-    judged = rows(health.orderBy("partner_id", "rebate_month"), "partner_hist_avg_transactions", "is_complete_feed")
+    judged = rows(
+        health.orderBy("partner_id", "rebate_month"), "partner_hist_avg_transactions", "is_complete_feed"
+    )
     assert judged == [(8.5, True), (10, False), (8.5, True), (9, True), (10, True), (9, True), (None, True)]
 
 
@@ -136,21 +149,36 @@ def claims_of(spark, loads):
 
 
 def test_the_latest_date_wins_then_the_least_shop_as_text(spark):
-    loads = [load(1, 5), load(1, None, "2024-03-01"), load(2, 9), load(2, 10), load(2, None), load(2, 1, None)]
+    loads = [
+        load(1, 5), load(1, None, "2024-03-01"), load(2, 9), load(2, 10), load(2, None), load(2, 1, None)
+    ]
     kept = rows(claims_of(spark, loads).orderBy("transaction_id"), "affiliate_id", "transaction_date")
     assert kept == [(None, date(2024, 3, 1)), ("10", date(2024, 1, 5))]
 
 
 def test_a_claim_gets_its_first_exception_type_after_rounding(spark):
-    loads = [load(1, amount="-1", memo=None), load(2, amount="0.004"), load(3, partner=None, memo=None), load(4, memo="")]
+    loads = [
+        load(1, amount="-1", memo=None),
+        load(2, amount="0.004"),
+        load(3, partner=None, memo=None),
+        load(4, memo=""),
+    ]
     types = rows(claims_of(spark, loads).orderBy("transaction_id"), "exception_type")
     assert types == [("negative_amount",), ("zero_amount",), ("null_memo",), (None,)]
 
 
 @pytest.mark.parametrize(("strict", "silent"), [(False, "12"), (True, "2")])
 def test_both_meanings_of_a_silent_shop_in_the_mart(spark, strict, silent):
-    loads = [load(1, 1), load(2, 1, amount="-5"), load(3, 2, amount="0"), load(4, 2, amount="-5"), load(5, 3, memo=None)]
-    shops = marts.stg_affiliates(frame(spark, SCHEMAS["source_affiliates"], [{"affiliate_id": n} for n in "1234"]))
+    loads = [
+        load(1, 1),
+        load(2, 1, amount="-5"),
+        load(3, 2, amount="0"),
+        load(4, 2, amount="-5"),
+        load(5, 3, memo=None),
+    ]
+    shops = marts.stg_affiliates(
+        frame(spark, SCHEMAS["source_affiliates"], [{"affiliate_id": n} for n in "1234"])
+    )
     partners = marts.stg_partners(frame(spark, SCHEMAS["source_partners"], []))
     mart = marts.mart_affiliate_summary(claims_of(spark, loads), shops, partners, strict)
     assert dict(rows(mart, "affiliate_id", "is_silent_shop")) == {shop: shop in silent for shop in "1234"}
@@ -162,7 +190,11 @@ def test_the_declared_checks():
 
 
 def deliveries(spark, *bodies):
-    return frame(spark, SCHEMAS["feed_files"], [(n, "rebate", "f.csv", RUN_TIME, body) for n, body in enumerate(bodies)])
+    return frame(
+        spark,
+        SCHEMAS["feed_files"],
+        [(n, "rebate", "f.csv", RUN_TIME, body) for n, body in enumerate(bodies)],
+    )
 
 
 def test_a_long_delivery_with_a_long_cell_is_read_whole(spark):

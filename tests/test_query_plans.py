@@ -38,7 +38,9 @@ def test_large_tables_are_shuffled_only_to_remove_repeats(large_spark, sample_di
 
 
 def test_exceptions_are_filtered_out_at_the_scan(spark, sample_dir):
-    assert re.search(r"PushedFilters: \[[^\]]*IsNotNull\(memo\)", plan_of(marts.fact_rebate_payouts(spark, sample_dir)))
+    assert re.search(
+        r"PushedFilters: \[[^\]]*IsNotNull\(memo\)", plan_of(marts.fact_rebate_payouts(spark, sample_dir))
+    )
 
 
 def test_generated_methods_are_short_enough_to_be_compiled(spark, sample_dir):

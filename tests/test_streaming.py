@@ -38,7 +38,9 @@ class Landing:
 
     def deliver(self, *files: list) -> StreamTarget:
         for lines in files:
-            pq.write_table(arrow_table(SCHEMAS[self.table], lines), self.folder / f"{next(self.numbers)}.parquet")
+            pq.write_table(
+                arrow_table(SCHEMAS[self.table], lines), self.folder / f"{next(self.numbers)}.parquet"
+            )
         stream = read_landing(self.target.spark, str(self.folder), self.table, files_per_batch=1)
         self.start(stream, target=self.target).awaitTermination()
         return self.target
@@ -58,7 +60,9 @@ def raw_landing(spark, awkward_dir, tmp_path):
 
 def test_silver_stream(spark, awkward_dir, raw_landing):
     target = raw_landing(monitoring.start_silver_stream).deliver_awkward_table()
-    assert bag(target.read_appended()) == bag(cleaning.silver_rebate(spark, awkward_dir).drop("load_timestamp"))
+    assert bag(target.read_appended()) == bag(
+        cleaning.silver_rebate(spark, awkward_dir).drop("load_timestamp")
+    )
     assert "RocksDB" in Path(target.folder, "progress/offsets/0").read_text()
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
@@ -66,7 +70,9 @@ def test_silver_stream(spark, awkward_dir, raw_landing):
 def test_ledger_stream(spark, awkward_dir, raw_landing):
     stored = raw_landing(monitoring.start_ledger_stream).deliver_awkward_table().read_appended()
     assert stored.where("row_id IS NULL").isEmpty()
-    assert bag(without_generated_ids(stored)) == bag(checked_lines(spark, awkward_dir).exceptions(F.col("received_at")))
+    assert bag(without_generated_ids(stored)) == bag(
+        checked_lines(spark, awkward_dir).exceptions(F.col("received_at"))
+    )
 
 
 def test_feed_health_stream(spark, awkward_dir, raw_landing):
@@ -113,11 +119,18 @@ def test_a_late_day_unites_two_spells(spark, tmp_path):
         return date(2024, 1, 1) + timedelta(days=number)
 
     landing = Landing(spark, tmp_path, "source_rebates", spells.start_spell_stream)
-    early = [load(0, 1, day(n)) for n in (0, 0, 30, 61)] + [load(0, 2, day(31)), load(0, None, day(900)), load(0, 3, None)]
+    early = [load(0, 1, day(n)) for n in (0, 0, 30, 61)] + [
+        load(0, 2, day(31)),
+        load(0, None, day(900)),
+        load(0, 3, None),
+    ]
     assert sorted(rows(spells.read_spells(landing.deliver(early)))) == [
         (1, day(0), day(30), 2, True),
         (1, day(61), day(61), 1, False),
         (2, day(31), day(31), 1, False),
     ]
     late = landing.deliver([load(0, 1, day(45)), load(0, 1, day(30))], [load(0, 1, day(62), amount=None)])
-    assert sorted(rows(spells.read_spells(late))) == [(1, day(0), day(62), 5, False), (2, day(31), day(31), 1, True)]
+    assert sorted(rows(spells.read_spells(late))) == [
+        (1, day(0), day(62), 5, False),
+        (2, day(31), day(31), 1, True),
+    ]
