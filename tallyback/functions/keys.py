@@ -30,9 +30,3 @@ def surrogate_key(*names: str) -> Column:
     """The hex MD5 of hyphen-joined text columns, with null as empty text."""
     values = ", ".join(f"coalesce({quoted(name)}, '')" for name in names)
     return F.expr(f"md5(concat_ws('-', {values}))")
-
-
-def fingerprint(*names: str) -> Column:
-    """32 bytes that stand in for the values of many or long columns when rows are compared."""
-    values = ", ".join(map(quoted, names))
-    return F.expr(f"unhex(sha2(to_json(struct({values})), 256))")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyback.functions.keys import fingerprint
 from tallyback.functions.money import total
 from tallyback.plans import gold
 from tallyback.plans.silver import CheckedLines, with_months
@@ -18,7 +17,9 @@ from tallyback.sources.ledger import with_generated_ids
 from tallyback.sources.tables import FILE_METADATA
 from tallyback.sources.versioned import VersionedTable
 from tallyback.streaming.runtime import StreamTarget
+from tallyback.streaming.sightings import first_sightings
 
+_FEED = ["partner_id", "rebate_month"]
 _HEALTH_SCHEMA = (
     "partner_id bigint, partner_name string, rebate_month string, transaction_count bigint,"
     " total_rebate_amount decimal(38,8), distinct_affiliate_count bigint,"
@@ -26,16 +27,15 @@ _HEALTH_SCHEMA = (
 )
 
 
-def _fingerprinted_lines(raw: DataFrame, partners: DataFrame) -> DataFrame:
-    """Flagged lines with the digest that the state remembers instead of the line itself."""
-    lines = CheckedLines(raw, partners).flagged().drop(*FILE_METADATA)
-    return lines.withColumn("_fingerprint", fingerprint(*lines.columns))
+def _flagged_lines(raw: DataFrame, partners: DataFrame) -> DataFrame:
+    return CheckedLines(raw, partners).flagged().drop(*FILE_METADATA)
 
 
 def start_silver_stream(raw: DataFrame, partners: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Append each distinct line once, cleaned and flagged."""
-    first_sightings = _fingerprinted_lines(raw, partners).dropDuplicates(["_fingerprint"])
-    return target.append(with_months(first_sightings.drop("_fingerprint")))
+    lines = _flagged_lines(raw, partners)
+    new_lines = with_months(first_sightings(lines, lines.columns))
+    return target.for_each_batch(new_lines, "update", target.append_batch)
 
 
 def start_ledger_stream(raw: DataFrame, partners: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -46,7 +46,7 @@ def start_ledger_stream(raw: DataFrame, partners: DataFrame, target: StreamTarge
 
 def feed_health_table(target: StreamTarget) -> VersionedTable:
     """The table that ``start_feed_health_stream`` maintains."""
-    return VersionedTable(target.spark, target.table_folder, _HEALTH_SCHEMA, ["partner_id", "rebate_month"])
+    return VersionedTable(target.spark, target.table_folder, _HEALTH_SCHEMA, _FEED)
 
 
 def start_feed_health_stream(
@@ -57,27 +57,33 @@ def start_feed_health_stream(
     One late line moves the baseline of all its supplier's months, so the table, which has a row
     per supplier and month, is replaced as a whole.
     """
-    lines = with_integer_ids(with_months(_fingerprinted_lines(raw, partners)), "affiliate_id", "partner_id")
-    # Streams cannot count distinct values. So each line makes two statements, "this line came" and
-    # "this shop traded"; one deduplication keeps the first of each, and plain counts do the rest.
-    statements = gold.keyed_feeds(lines).selectExpr(
-        "partner_id",
-        "rebate_month",
-        "stack(2, _fingerprint, net_amount, NULL, NULL, NULL, affiliate_id) AS (line, amount, shop)",
-    )
-    feeds = (
-        statements.dropDuplicates(["partner_id", "rebate_month", "line", "shop"])
-        .groupBy("partner_id", "rebate_month")
-        .agg(
-            F.count("line").alias("transaction_count"),
-            total("amount").alias("total_rebate_amount"),
-            F.count("shop").alias("distinct_affiliate_count"),
-        )
-    )
+    lines = _flagged_lines(raw, partners).withColumn("line", F.struct("*"))
+    keyed = gold.keyed_feeds(with_integer_ids(with_months(lines), "affiliate_id", "partner_id"))
+    # Streams cannot count distinct values, but the first sightings of lines and of shops add up.
+    sightings = first_sightings(keyed, [*_FEED, "line"], [*_FEED, "affiliate_id"])
     names, table = standardize_partner(partners), feed_health_table(target)
 
     def publish(batch_id: int, batch: DataFrame) -> bool:
-        named = gold.partner_monthly_summary(batch, names)
+        named = gold.partner_monthly_summary(_add_sightings(table.read(), batch), names)
         return table.replace(batch_id, gold.partner_feed_health(named, policy))
 
-    return target.for_each_batch(feeds, "complete", publish)
+    return target.for_each_batch(sightings, "update", publish)
+
+
+def _add_sightings(stored: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The stored figures per supplier and month, plus the lines and shops that are new."""
+    added = sightings.select(
+        *_FEED,
+        F.col("line").isNotNull().cast("bigint").alias("transaction_count"),
+        F.col("line.net_amount").alias("total_rebate_amount"),
+        F.col("affiliate_id").isNotNull().cast("bigint").alias("distinct_affiliate_count"),
+    )
+    return (
+        added.unionByName(stored.select(*added.columns))
+        .groupBy(*_FEED)
+        .agg(
+            F.sum("transaction_count").alias("transaction_count"),
+            total("total_rebate_amount").alias("total_rebate_amount"),
+            F.sum("distinct_affiliate_count").alias("distinct_affiliate_count"),
+        )
+    )

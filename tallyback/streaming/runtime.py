@@ -18,6 +18,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_BATCH_COLUMN = "stream_batch"
 _starting = threading.Lock()
 
 
@@ -84,6 +85,11 @@ class StreamTarget:
         """Append a stream to a Parquet table, each row exactly once."""
         return self.start(rows.writeStream.format("parquet").option("path", self.table_folder))
 
+    def append_batch(self, batch_id: int, batch: DataFrame) -> bool:
+        """A ``write`` that gives each batch a folder of its own, which a replay fills anew."""
+        batch.write.parquet(f"{self.table_folder}/{_BATCH_COLUMN}={batch_id}", "overwrite")
+        return True
+
     def for_each_batch(
         self, rows: DataFrame, mode: str, write: Callable[[int, DataFrame], bool]
     ) -> StreamingQuery:
@@ -97,5 +103,5 @@ class StreamTarget:
         return self.start(rows.writeStream.outputMode(mode).foreachBatch(handle))
 
     def read_appended(self) -> DataFrame:
-        """The rows of all batches that ``append`` has committed."""
-        return self.spark.read.parquet(self.table_folder)
+        """The rows of all batches that ``append`` or ``append_batch`` has stored."""
+        return self.spark.read.parquet(self.table_folder).drop(_BATCH_COLUMN)

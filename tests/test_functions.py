@@ -144,13 +144,6 @@ def test_surrogate_key_keeps_the_place_of_a_null(spark):
     assert rows(cells.select(keys.surrogate_key(*"abc"))) == [(hashlib.md5(b"T1--m").hexdigest(),)]
 
 
-def test_fingerprint_tells_shifted_and_missing_values_apart(spark):
-    pairs = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc"), (None, None), ("", "")]
-    pairs += [("1:a", None), ("a,", "b"), ("a", ",b"), ("null", None), (None, "null"), ("-", None)]
-    cells = frame(spark, "a string, b string", pairs * 2)
-    assert len(set(rows(cells.select(keys.fingerprint("a", "b"))))) == len(pairs)
-
-
 def test_tier_rate(spark):
     expected = {1: "0.05", 2: "0.07", 3: "0.10", 4: "0.12", 5: "0.15", 7: "0.05", None: "0.05"}
     assert_maps(spark, money.tier_rate, {tier: Decimal(rate) for tier, rate in expected.items()}, "bigint")

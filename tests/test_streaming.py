@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -24,7 +25,7 @@ from tallyback.sources.versioned import VersionedTable
 from tallyback.streaming import monitoring, payouts, spells
 from tallyback.streaming.runtime import StreamTarget, read_landing
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, bag, load, rows
+from tests.support import arrow_table, bag, line, load, rows
 
 
 class Landing:
@@ -114,6 +115,41 @@ def test_a_crash_between_storing_a_batch_and_saving_progress_doubles_nothing(spa
     assert bag(stored, "row_count", "exception_rate") == {(4, 25.0): 4}
 
 
+@pytest.mark.parametrize("stored_first", [False, True])
+@pytest.mark.parametrize("stream", ["silver", "feed-health"])
+def test_a_replayed_batch_keeps_its_new_lines_and_adds_no_old_ones(raw_landing, stream, stored_first):
+    start, owner, method = {
+        "silver": (monitoring.start_silver_stream, StreamTarget, "append_batch"),
+        "feed-health": (monitoring.start_feed_health_stream, VersionedTable, "replace"),
+    }[stream]
+    landing, store = raw_landing(start), getattr(owner, method)
+
+    def crash(*arguments):
+        if stored_first:
+            store(*arguments)
+        raise InterruptedError
+
+    landing.deliver([line(1), line(1)])
+    with patch.object(owner, method, crash), pytest.raises(StreamingQueryException):
+        landing.deliver([line(1), line(2, shop="2")])
+    target = landing.deliver([line(2, shop="2"), line(3)])
+    if stream == "silver":
+        assert sorted(rows(target.read_appended(), "transaction_id")) == [("T1",), ("T2",), ("T3",)]
+    else:
+        figures = ("transaction_count", "total_rebate_amount", "distinct_affiliate_count")
+        assert rows(monitoring.feed_health_table(target).read(), *figures) == [(3, 30, 2)]
+
+
+def test_copies_in_a_stream_are_merged_before_they_are_shuffled(spark, raw_landing, capsys):
+    landing = raw_landing(monitoring.start_silver_stream)
+    pq.write_table(arrow_table(SCHEMAS[landing.table], [line(1)] * 500), landing.folder / "copies.parquet")
+    query = landing.start(read_landing(spark, str(landing.folder), landing.table), target=landing.target)
+    query.awaitTermination()
+    query.explain()
+    assert re.search(r"Exchange hashpartitioning.*\n.*Aggregate.*partial_", capsys.readouterr().out)
+    assert landing.target.read_appended().count() == 1
+
+
 def test_a_late_day_unites_two_spells(spark, tmp_path):
     def day(number: int) -> date:
         return date(2024, 1, 1) + timedelta(days=number)
