@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
+from functools import cache, partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -52,10 +52,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def materialize_together(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` for independent tables, side by side."""
+    return run_together(frames[0].sparkSession, (partial(materialize, df) for df in frames))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes: how much it trusts a single task to hold."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_small(df: DataFrame) -> bool:
     """Whether Spark sizes ``df`` within the session's broadcast threshold. Runs no job."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= broadcast_limit(df.sparkSession)
 
 
 def spread(df: DataFrame, by: str) -> DataFrame:
