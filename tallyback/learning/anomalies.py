@@ -6,30 +6,29 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyback.learning.norms import learn_norms, priced_lines, with_norm
+from tallyback.learning.norms import Norm, priced_lines
 from tallyback.policy import DEFAULT_POLICY, Policy
 from tallyback.workspace import run_together
 
-_MIN_EXAMPLES = 12
-
 
 @dataclass(frozen=True)
 class _View:
-    """One way to compare a line: a logarithm, its peers, and the least spread that is assumed.
+    """One way to compare a line, and the least spread that is assumed for it.
 
     Many groups pay one rate exactly. Without a least spread, a cent would look like a scandal.
     """
 
     name: str
-    value: str
-    hierarchy: tuple[str, ...]
+    norm: Norm
     min_spread: float
 
 
+_RATE = partial(Norm, "log_paid_share", step=0.001, min_examples=12)
+_AMOUNT = partial(Norm, "log_amount", step=0.05, min_examples=12)
 _VIEWS = (
-    _View("rate", "log_paid_share", ("contract_rate", "program", "partner_id"), 0.1),
-    _View("shop_amount", "log_amount", ("program", "affiliate_id"), 0.75),
-    _View("supplier_amount", "log_amount", ("program", "partner_id"), 0.75),
+    _View("rate", _RATE(("contract_rate", "program", "partner_id")), 0.1),
+    _View("shop_amount", _AMOUNT(("program", "affiliate_id")), 0.75),
+    _View("supplier_amount", _AMOUNT(("program", "partner_id")), 0.75),
 )
 
 
@@ -45,14 +44,11 @@ def rebate_anomaly_scores(
     to compare scores 0.
     """
     lines = priced_lines(rebates, roster, policy)
-    learned = run_together(
-        lines.sparkSession,
-        (partial(learn_norms, lines, view.value, view.hierarchy, _MIN_EXAMPLES) for view in _VIEWS),
-    )
+    learned = run_together(lines.sparkSession, (partial(view.norm.learn, lines) for view in _VIEWS))
     for view, norms in zip(_VIEWS, learned):
-        deviation = f"round(({view.value} - usual.centre) / greatest(usual.spread, {view.min_spread}), 3)"
-        compared = with_norm(lines, norms, view.hierarchy, "usual")
-        lines = compared.withColumn(f"{view.name}_deviation", F.expr(deviation)).drop("usual")
+        deviation = (F.col(view.norm.value) - F.col("centre")) / F.greatest("spread", F.lit(view.min_spread))
+        compared = view.norm.apply(lines, norms).withColumn(f"{view.name}_deviation", deviation)
+        lines = compared.drop("centre", "spread")
 
     sizes = {view.name: f"abs({view.name}_deviation)" for view in _VIEWS}
     reasons = " ".join(f"WHEN {size} THEN '{name}'" for name, size in sizes.items())

@@ -1,7 +1,7 @@
 """The risk that a trading shop is about to go silent."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +48,9 @@ def dormancy_risk(payouts: DataFrame) -> DataFrame:
     if min(dormant, count - dormant) < _MIN_EXAMPLES_PER_OUTCOME:
         risk = F.lit((dormant + 1) / (count + 2))
     else:
-        scored = LogisticRegression(regParam=0.001, maxIter=50, tol=1e-4).fit(training).transform(scored)
+        # With so few features, Newton steps need far fewer passes over the data than gradient steps.
+        regression = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-4)
+        scored = regression.fit(training).transform(scored)
         # The last digits depend on the order in which partitions were summed.
-        risk = F.round(vector_to_array("probability")[1], 6)
+        risk = F.round("prediction", 6)
     return scored.select("affiliate_id", "recent_payouts", "went_dormant", risk.alias("risk"))

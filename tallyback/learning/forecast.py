@@ -39,16 +39,17 @@ def shop_payout_forecast(payouts: DataFrame) -> DataFrame:
             F.expr(
                 "try_divide(double(sum(amount) FILTER (WHERE age > 0)), count_if(age > 0))"
             ).alias("baseline_amount"),
-            F.expr(f"try_divide(sum(amount * {weight}), {all_weights}) AS level"),
+            F.expr(f"try_divide(sum(dollars * {weight}), {all_weights}) AS level"),
             F.expr(habit).alias("habit"),
         )
         .where("baseline_amount IS NOT NULL")
     )
     factors = (
         examples.where(F.col("cutoff") < history.last)
+        .withColumn("actual", F.col("actual_amount").cast("double"))
         .withColumn("factor", F.explode(F.lit(_FACTORS)))
         .groupBy("habit", "factor")
-        .agg(F.expr("sum(abs(factor * level - actual_amount)) AS error"), F.count("*").alias("examples"))
+        .agg(F.expr("sum(abs(factor * level - actual)) AS error"), F.count("*").alias("examples"))
         .where(F.col("examples") >= _MIN_EXAMPLES)
         .groupBy("habit")
         .agg(F.expr("min_by(factor, struct(round(error, 2), factor)) AS factor"))

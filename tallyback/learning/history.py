@@ -11,7 +11,10 @@ from tallyback.workspace import materialize
 
 @dataclass(frozen=True)
 class History:
-    """Payouts as ``(affiliate_id, month, payouts, amount)``, with months as consecutive numbers."""
+    """Payouts as ``(affiliate_id, month, payouts, amount, dollars)``, with months as consecutive numbers.
+
+    ``amount`` is exact, for reporting; ``dollars`` is the same as a double, for the models' arithmetic.
+    """
 
     months: DataFrame
     first: int
@@ -23,6 +26,7 @@ class History:
             payouts.where("affiliate_id IS NOT NULL AND transaction_date IS NOT NULL")
             .groupBy("affiliate_id", F.expr("transaction_year * 12 + transaction_month - 1 AS month"))
             .agg(F.count("*").alias("payouts"), F.sum("rebate_amount").alias("amount"))
+            .withColumn("dollars", F.col("amount").cast("double"))
         )
         first, last = months.agg(F.min("month"), F.max("month")).first()
         return cls(months, first or 0, last or 0)

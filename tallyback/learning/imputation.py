@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyback.functions.months import month_literal
-from tallyback.learning.norms import learn_norms, priced_lines, with_norm
+from tallyback.learning.norms import Norm, priced_lines
 from tallyback.plans.gold import latest_month
 from tallyback.policy import DEFAULT_POLICY, Policy
 
-_HIERARCHY = ("contract_rate", "program", "partner_id")
-_MIN_EXAMPLES = 5
+_PAID_SHARE = Norm("log_paid_share", ("contract_rate", "program", "partner_id"), step=0.001, min_examples=5)
 
 
 def gross_sales_imputation(
@@ -25,9 +24,9 @@ def gross_sales_imputation(
     is_latest = F.coalesce(F.col("rebate_month") == month_literal(latest_month(lines)), F.lit(False))
     is_reported = F.expr("coalesce(gross_sales > 0, false)")
     credits = lines.where("net_amount > 0").withColumn("is_holdout", is_reported & is_latest)
-    norms = learn_norms(credits.where(is_reported & ~is_latest), "log_paid_share", _HIERARCHY, _MIN_EXAMPLES)
+    norms = _PAID_SHARE.learn(credits.where(is_reported & ~is_latest))
     wanted = credits.where("gross_sales IS NULL OR is_holdout")
-    return with_norm(wanted, norms, _HIERARCHY, "usual").selectExpr(
+    return _PAID_SHARE.apply(wanted, norms).selectExpr(
         "transaction_id",
         "affiliate_id",
         "partner_id",
@@ -36,5 +35,5 @@ def gross_sales_imputation(
         "net_amount",
         "gross_sales",
         "is_holdout",
-        "double(net_amount) / contract_rate / exp(coalesce(usual.centre, 0)) AS estimated_gross",
+        "double(net_amount) / contract_rate / exp(coalesce(centre, 0)) AS estimated_gross",
     )

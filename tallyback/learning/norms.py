@@ -1,8 +1,9 @@
 """What is usual for a rebate line, learned from the narrowest group of peers that is large enough."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyback.functions.text import lower_case
@@ -11,6 +12,9 @@ from tallyback.plans.gold import with_contract_rate
 from tallyback.policy import Policy
 from tallyback.workspace import materialize
 
+# The interquartile range of normal data, in standard deviations.
+_NORMAL_IQR = 1.349
+
 
 def priced_lines(rebates: DataFrame, roster: DataFrame, policy: Policy) -> DataFrame:
     """Lines with the traits that the line models use, stored because each model reads them twice.
@@ -19,46 +23,69 @@ def priced_lines(rebates: DataFrame, roster: DataFrame, policy: Policy) -> DataF
     over the contracted rate: 0 for a line paid as agreed, and null without usable amounts.
     """
     rated = with_contract_rate(rebates.drop("tran_date", "rebate_date"), roster, policy)
-    return materialize(rated).withColumns(
-        {
-            "program": F.xxhash64(lower_case("memo")),
-            "log_amount": F.expr("ln(abs(net_amount))"),
-            "log_paid_share": F.expr("ln(try_divide(double(net_amount), gross_sales * contract_rate))"),
-        }
-    )
+    paid, sold, rate = (F.col(name).cast("double") for name in ("net_amount", "gross_sales", "contract_rate"))
+    traits = {
+        "contract_rate": rate,
+        "program": F.xxhash64(lower_case("memo")),
+        "log_amount": F.ln(F.abs(paid)).cast("float"),
+        "log_paid_share": F.ln(F.try_divide(paid, sold * rate)).cast("float"),
+    }
+    return materialize(rated.withColumns(traits).drop("program_tier"))
 
 
-def learn_norms(examples: DataFrame, value: str, hierarchy: Sequence[str], min_examples: int) -> DataFrame:
-    """The median and spread of a logarithm, for every prefix of ``hierarchy`` down to the empty one.
+@dataclass(frozen=True)
+class Norm:
+    """The usual value of a logarithm among a line's peers.
 
-    Values are counted in steps of 0.001. That bounds the size of a group's histogram whatever its
-    number of lines, and makes the result independent of their order. The spread is the
-    interquartile range, scaled to equal the standard deviation of normal data.
+    Attributes:
+        value: the column that is judged.
+        hierarchy: the columns that peers share, the most general first. A line whose group is too
+            small is compared within the next wider one, and in the end with all lines.
+        step: values are counted in steps of this size. That bounds a group's histogram whatever its
+            number of lines, and makes the result independent of their order.
+        min_examples: the fewest lines that make a group.
     """
-    histogram = (
-        examples.where(F.col(value).isNotNull())
-        .groupBy(*hierarchy, F.expr(f"rint({value} * 1000) / 1000 AS step"))
-        .count()
-    )
-    quartiles = F.percentile("step", [0.25, 0.5, 0.75], F.col("count"))
-    norm = F.struct(quartiles[1].alias("centre"), ((quartiles[2] - quartiles[0]) / 1.349).alias("spread"))
-    return materialize(
-        histogram.rollup(*hierarchy)
-        .agg(
-            (len(hierarchy) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.sum("count").alias("examples"),
-            norm.alias("norm"),
+
+    value: str
+    hierarchy: Sequence[str]
+    step: float
+    min_examples: int
+
+    def learn(self, examples: DataFrame) -> DataFrame:
+        """The median ``centre`` and the quartile-based ``spread`` of each ``peer_group``, stored."""
+        histograms = (
+            examples.where(F.col(self.value).isNotNull())
+            .groupBy(*self.hierarchy, F.rint(F.col(self.value) / self.step).alias("steps"))
+            .count()
+            .select("steps", "count", F.posexplode(F.array(*self._groups())).alias("depth", "peer_group"))
+        )
+        quartiles = F.percentile("steps", [0.25, 0.5, 0.75], F.col("count"))
+        return materialize(
+            histograms.groupBy("peer_group", "depth")
+            .agg(
+                F.sum("count").alias("examples"),
+                (quartiles[1] * self.step).alias("centre"),
+                ((quartiles[2] - quartiles[0]) * self.step / _NORMAL_IQR).alias("spread"),
+            )
+            .where((F.col("depth") == 0) | (F.col("examples") >= self.min_examples))
         )
-        .where(f"examples >= {min_examples} OR depth = 0")
-    )
 
+    def apply(self, lines: DataFrame, learned: DataFrame) -> DataFrame:
+        """Add the ``centre`` and ``spread`` of each line's narrowest learned group; null without any."""
+        narrower = {name: f"narrower_{name}" for name in ("centre", "spread")}
+        overall = learned.where("depth = 0").select(F.struct(*narrower)).scalar()
+        lines = lines.withColumn("overall", overall).select("*", "overall.*").drop("overall")
+        for depth, group in enumerate(self._groups()[1:], 1):
+            level = learned.where(F.col("depth") == depth).select("peer_group", *narrower)
+            grouped = lines.withColumn("peer_group", group)
+            lines = (
+                lookup(grouped, level.withColumnsRenamed(narrower), ["peer_group"])
+                .withColumns({name: F.coalesce(found, name) for name, found in narrower.items()})
+                .drop("peer_group", *narrower.values())
+            )
+        return lines
 
-def with_norm(lines: DataFrame, norms: DataFrame, hierarchy: Sequence[str], name: str) -> DataFrame:
-    """Add the struct ``name`` with the centre and spread of each line's narrowest learned group."""
-    lines = lines.withColumn(name, norms.where("depth = 0").select("norm").scalar())
-    for depth in range(1, len(hierarchy) + 1):
-        group = F.struct(*hierarchy[:depth]).alias("_group")
-        level = norms.where(F.col("depth") == depth).select(group, "norm")
-        narrowed = lookup(lines.select("*", group), level, ["_group"])
-        lines = narrowed.withColumn(name, F.coalesce("norm", name)).drop("_group", "norm")
-    return lines
+    def _groups(self) -> list[Column]:
+        """An id for each group that a line belongs to, from all lines down to the narrowest."""
+        depths = range(len(self.hierarchy) + 1)
+        return [F.xxhash64(F.lit(depth), *self.hierarchy[:depth]) for depth in depths]
