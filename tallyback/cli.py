@@ -20,7 +20,7 @@ from tallyback.incremental.silent_cases import CaseStore
 from tallyback.jobs import feeds, landing, marts, monitoring
 from tallyback.policy import DEFAULT_POLICY, Policy
 from tallyback.queries.directory import find_queries
-from tallyback.queries.inputs import checked_lines, shop_activity, standard_roster
+from tallyback.queries.inputs import active_months, checked_lines, standard_roster, stored_activity
 from tallyback.session import get_session
 from tallyback.sources import synthetic
 from tallyback.sources.catalog import Warehouse
@@ -187,7 +187,7 @@ def _upsert_roster(spark: SparkSession, args: argparse.Namespace) -> None:
 def _track_cases(spark: SparkSession, args: argparse.Namespace) -> None:
     """Open, extend and resolve the stored silent-shop cases up to the latest month."""
     store = CaseStore(spark, args.store)
-    store.catch_up(*shop_activity(spark, args.tables))
+    store.catch_up(*stored_activity(spark, args.tables, active_months))
     _show(store.read().groupBy("status").count())
 
 

@@ -20,12 +20,30 @@ from tallyback.workspace import materialize, run_together
 
 @dataclass(frozen=True)
 class Model:
-    """A named view or table, built by calling ``build`` on the rows of its ``inputs``."""
+    """A named view or table.
+
+    Attributes:
+        build: called with the rows of ``inputs`` and then those of ``shortcuts``.
+        shortcuts: stored models that hold part of the work already. Their checks do not gate this one.
+    """
 
     name: str
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     is_table: bool = False
+    shortcuts: tuple[str, ...] = ()
+
+    def plan(self, tables: Mapping[str, DataFrame], use_shortcuts: bool = False) -> DataFrame:
+        names = self.inputs + self.shortcuts if use_shortcuts else self.inputs
+        return self.build(*(tables[name] for name in names))
+
+
+def _shop_mart(
+    claims: DataFrame, affiliates: DataFrame, partners: DataFrame, payouts: DataFrame | None = None
+) -> DataFrame:
+    if payouts is not None:
+        claims = marts.reuse_payouts(claims, payouts)
+    return marts.mart_affiliate_summary(claims, affiliates, partners)
 
 
 # The models in layers; each is built from sources and from earlier layers only.
@@ -40,14 +58,17 @@ LAYERS = (
         Model("int_affiliates", marts.int_affiliates, ("stg_affiliates",)),
         Model("int_partners", marts.int_partners, ("stg_partners",)),
     ),
-    (Model("dim_partners", marts.dim_partners, ("int_partners",), is_table=True),),
     (
+        Model("dim_partners", marts.dim_partners, ("int_partners",), is_table=True),
         Model("fact_rebate_payouts", marts.fact_rebate_payouts, ("int_rebates",), is_table=True),
+    ),
+    (
         Model(
             "mart_affiliate_summary",
-            marts.mart_affiliate_summary,
+            _shop_mart,
             ("int_rebates", "int_affiliates", "dim_partners"),
             is_table=True,
+            shortcuts=("fact_rebate_payouts",),
         ),
     ),
 )
@@ -85,7 +106,7 @@ def plan_models(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The sources and all nine models by name, with nothing stored or published."""
     tables = dict(sources)
     for model in MODELS:
-        tables[model.name] = model.build(*(tables[name] for name in model.inputs))
+        tables[model.name] = model.plan(tables)
     return tables
 
 
@@ -95,7 +116,7 @@ def _prepare(
     """Plan independent models from ``tables`` and stage those that are stored, side by side."""
 
     def prepare(model: Model) -> tuple[str, DataFrame]:
-        rows = model.build(*(tables[name] for name in model.inputs))
+        rows = model.plan(tables, use_shortcuts=True)
         return model.name, warehouse.stage_table(model.name, build, rows) if model.is_table else rows
 
     return dict(run_together(warehouse.spark, (partial(prepare, model) for model in models)))
@@ -166,7 +187,7 @@ def build_marts_gated(warehouse: Warehouse) -> DataFrame:
             verdicts[model.name] = {"table_name": model.name, "status": "skipped"}
             if layer is not LAYERS[-1]:
                 # Planned all the same, as it may be the parent in another table's check.
-                tables[model.name] = model.build(*(tables[name] for name in model.inputs))
+                tables[model.name] = model.plan(tables)
         if ready:
             tables |= _prepare(warehouse, build, ready, tables)
             verdicts |= _judge(tables, [model.name for model in ready])

@@ -140,7 +140,6 @@ def run_gold(
     )
     latest = gold.latest_month(months)
     log.info("Latest rebate month: %s", latest)
-    declines = gold.decline_flags(months, roster, latest, policy)
 
     def store_findings() -> Stored:
         ledger = ledger_of(spark, silver_dir)
@@ -154,8 +153,8 @@ def run_gold(
         store_findings,
         lambda: store("affiliate_monthly_summary", gold.affiliate_monthly_summary(months, roster)),
         lambda: store("missing_recent_activity", gold.missing_recent_activity(months, roster, latest)),
-        lambda: store("decline_flags", declines),
-        lambda: store("kpi_summary", gold.kpi_summary(months, roster, declines, latest, run_time)),
+        lambda: store("decline_flags", gold.decline_flags(months, roster, latest, policy)),
+        lambda: store("kpi_summary", gold.kpi_summary(months, roster, latest, run_time, policy)),
     )
     return health | reconciled | by_shop
 

@@ -13,20 +13,28 @@ KEY_HASH = "_key_hash"
 _PIECES_PER_PARTITION = 4
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how="left") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", one_plan: bool = False
+) -> DataFrame:
     """A left or inner equi-join in which one key, null included, may hold most of ``facts``.
 
     Spark broadcasts a side that fits the session's threshold. A dimension that only might fit is
     computed and measured first, which can spare the facts a shuffle. A large one is joined salted.
+
+    Args:
+        one_plan: find the hot keys within the join's own plan, so that Spark reuses the shuffles
+            behind ``facts`` instead of running them twice. Chained, such plans would multiply.
     """
     if not (facts.isStreaming or is_small(dimension) or is_small(facts)):
         dimension = materialize(dimension)
         if not is_small(dimension):
-            return salted_join(facts, dimension, keys, how)
+            return _salted_join(facts, dimension, keys, how, one_plan)
     return facts.join(dimension, list(keys), how)
 
 
-def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _salted_join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, one_plan: bool
+) -> DataFrame:
     """A shuffle join that cuts each hot key of ``facts`` into pieces smaller than a partition.
 
     Only the dimension rows of hot keys are copied. A key is hot if it fills more than one piece,
@@ -36,8 +44,9 @@ def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
     hashed = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType.simpleString()) for key in keys))
     counts = facts.groupBy(hashed.alias("_hot_key")).count()
     all_rows = counts.agg(F.sum("count")).scalar()
-    hot = counts.select("_hot_key", F.ceil(F.col("count") * pieces / all_rows).alias("_salts"))
-    hot = F.broadcast(materialize(hot.where("_salts > 1")))
+    salts = counts.select("_hot_key", F.ceil(F.col("count") * pieces / all_rows).alias("_salts"))
+    hot = salts.where("_salts > 1")
+    hot = F.broadcast(hot if one_plan else materialize(hot))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         marked = side.withColumn("_hot_key", hashed).join(hot, "_hot_key", "left")

@@ -12,7 +12,7 @@ from tallyback.plans import gold
 from tallyback.plans.findings import volume_outliers
 from tallyback.plans.layouts import UNKNOWN_NAME
 from tallyback.policy import DEFAULT_POLICY, Policy
-from tallyback.workspace import materialize
+from tallyback.workspace import materialize, materialize_together
 
 
 def shop_anomaly_detail(
@@ -136,22 +136,24 @@ def _supplier_reliance(trade: DataFrame, latest: str | None, policy: Policy) ->
 
 
 def unrecovered_rebate_estimate(
-    months: DataFrame, roster: DataFrame, latest: str | None, policy: Policy = DEFAULT_POLICY
+    missing: DataFrame, current: DataFrame, roster: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """What each silent shop may be leaving unclaimed: the median latest month of its active peers.
 
     Peers share the shop's tier and state. With too few of those, the whole network stands in.
+
+    Args:
+        missing: the output of ``gold.missing_recent_activity``.
+        current: the shop-months of the latest month.
     """
-    shops = roster.where("affiliate_id IS NOT NULL")
     peer_group = F.struct("program_tier", lower_case("state").alias("state")).alias("peer_group")
-    groups = shops.select("affiliate_id", peer_group)
+    groups = roster.select("affiliate_id", peer_group)
     # Every active shop is listed twice: in its own group, and in the null group of the network.
-    peers = materialize(
-        months.where(F.col("rebate_month") == month_literal(latest))
-        .join(groups, "affiliate_id")
-        .selectExpr(
-            "explode(array(peer_group, NULL)) AS peer_group", "double(total_rebate_amount) AS amount"
-        )
+    listed_twice = current.join(groups, "affiliate_id").selectExpr(
+        "explode(array(peer_group, NULL)) AS peer_group", "double(total_rebate_amount) AS amount"
+    )
+    peers, silent = materialize_together(
+        listed_twice, missing.select("affiliate_id", "activity_status").join(groups, "affiliate_id")
     )
     medians = exact_quantiles(peers, ["peer_group"], "amount", {"estimated_monthly_rebate": 0.5})
     estimates = materialize(
@@ -161,7 +163,6 @@ def unrecovered_rebate_estimate(
     )
     local = estimates.where(f"peer_group IS NOT NULL AND estimate.peer_count >= {policy.min_peers}")
     network = estimates.where("peer_group IS NULL").select("estimate").scalar()
-    silent = gold.missing_recent_activity(months, shops, latest).join(groups, "affiliate_id")
     return (
         lookup(silent, local, ["peer_group"])
         .withColumn("peer_basis", F.expr("if(estimate IS NULL, 'network', 'tier_state')"))

@@ -6,7 +6,7 @@ other. ``latest`` is the latest month in the data, never the clock's, or ``None`
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyback.functions.money import is_below_share_of_mean, ratio, tier_rate, total
@@ -24,7 +24,7 @@ COMPLETE_FEED = "Complete"
 PARTIAL_FEED = "Possible Partial Feed."
 
 
-def shop_months(rebates: DataFrame) -> DataFrame:
+def shop_months(rebates: DataFrame, *aggregates: Column) -> DataFrame:
     """The lines reduced to one row per shop and month, which is all that most detectors need.
 
     Lines without a shop or a month form groups too, so every line is accounted for.
@@ -35,6 +35,7 @@ def shop_months(rebates: DataFrame) -> DataFrame:
         F.count("net_amount").alias("amount_count"),
         F.count_if("bad_data_flag").alias("flagged_lines"),
         F.count_distinct("partner_id").alias("distinct_partner_count"),
+        *aggregates,
     )
 
 
@@ -88,19 +89,35 @@ def missing_recent_activity(months: DataFrame, roster: DataFrame, latest: str |
     )
 
 
+def _is_decline(amount: str, policy: Policy) -> Column:
+    fell = is_below_share_of_mean(amount, policy.decline_share, "earlier_total", "earlier_months")
+    return (F.col("earlier_total") > 0) & fell
+
+
 def keep_declines(history: DataFrame, amount: str, policy: Policy) -> DataFrame:
     """The rows whose ``amount`` collapsed, given their ``earlier_total`` and ``earlier_months``.
 
     Adds ``historical_avg`` and ``decline_pct``, which exceeds 100 for a negative month.
     """
-    fell = is_below_share_of_mean(amount, policy.decline_share, "earlier_total", "earlier_months")
     return (
-        history.where((F.col("earlier_total") > 0) & fell)
+        history.where(_is_decline(amount, policy))
         .withColumn("historical_avg", ratio("earlier_total", "earlier_months"))
         .withColumn("decline_pct", F.expr(f"100 * (historical_avg - {amount}) / historical_avg"))
     )
 
 
+def _latest_and_earlier(months: DataFrame, latest: str | None) -> DataFrame:
+    """One row per shop: its ``latest_amount``, null if it was absent, beside its earlier months."""
+    amount = F.col("total_rebate_amount")
+    is_latest = F.col("rebate_month") == month_literal(latest)
+    is_earlier = F.col("rebate_month") < month_literal(latest)
+    return months.groupBy("affiliate_id").agg(
+        F.sum(F.when(is_latest, amount)).alias("latest_amount"),
+        F.sum(F.when(is_earlier, amount)).alias("earlier_total"),
+        F.count_if(is_earlier).alias("earlier_months"),
+    )
+
+
 def decline_flags(
     months: DataFrame, roster: DataFrame, latest: str | None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -108,23 +125,12 @@ def decline_flags(
 
     Months without lines are not zeros, so a shop that is absent is silent rather than declining.
     """
-    history = (
-        keyed_months(months)
-        .withColumn("latest_month", month_literal(latest))
-        .groupBy("affiliate_id", "latest_month")
-        .agg(
-            F.expr("sum(total_rebate_amount) FILTER (WHERE rebate_month = latest_month)"),
-            F.expr("sum(total_rebate_amount) FILTER (WHERE rebate_month < latest_month)"),
-            F.expr("count_if(rebate_month < latest_month)"),
-        )
-        .toDF("affiliate_id", "latest_month", "latest_amount", "earlier_total", "earlier_months")
-    )
-    declines = keep_declines(history, "latest_amount", policy)
+    declines = keep_declines(_latest_and_earlier(keyed_months(months), latest), "latest_amount", policy)
     defaults = {"affiliate_name": F.lit(UNKNOWN_NAME)}
     return enrich_with_dimension(declines, roster, "affiliate_id", defaults).select(
         "affiliate_id",
         "affiliate_name",
-        "latest_month",
+        month_literal(latest).alias("latest_month"),
         "latest_amount",
         "historical_avg",
         "decline_pct",
@@ -178,20 +184,18 @@ def partner_feed_health(feeds: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
 def kpi_summary(
     months: DataFrame,
     roster: DataFrame,
-    declines: DataFrame,
     latest: str | None,
     run_time: datetime,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """The headline figures of the latest month, always one row."""
-    current = months.where(F.col("rebate_month") == month_literal(latest)).agg(
-        F.count("affiliate_id").alias("active_latest_month"),
-        total("total_rebate_amount").alias("total_latest_month_rebates"),
+    """The headline figures of the latest month, always one row. Lines without a shop add dollars only."""
+    is_active = F.col("affiliate_id").isNotNull() & F.col("latest_amount").isNotNull()
+    figures = _latest_and_earlier(months, latest).agg(
+        F.count_if(is_active).alias("active_latest_month"),
+        F.count_if(is_active & _is_decline("latest_amount", policy)).alias("decline_alert_count"),
+        total("latest_amount").alias("total_latest_month_rebates"),
     )
-    counts = {
-        "total_affiliates": roster.agg(F.count("affiliate_id")).scalar(),
-        "decline_alert_count": declines.agg(F.count("*")).scalar(),
-    }
-    return current.withColumns(counts).select(
+    return figures.withColumn("total_affiliates", roster.agg(F.count("affiliate_id")).scalar()).select(
         "total_affiliates",
         "active_latest_month",
         F.expr("greatest(total_affiliates - active_latest_month, 0) AS inactive_latest_month"),
@@ -206,7 +210,7 @@ def with_contract_rate(
     lines: DataFrame, roster: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Add the ``program_tier`` of each line's shop and the ``contract_rate`` of that tier."""
-    tiered = lookup(lines, roster.select("affiliate_id", "program_tier"), ["affiliate_id"])
+    tiered = lookup(lines, roster.select("affiliate_id", "program_tier"), ["affiliate_id"], one_plan=True)
     return tiered.withColumn("contract_rate", tier_rate("program_tier", policy))
 
 

@@ -1,17 +1,21 @@
 """The data checks that guard the warehouse sources and the mart models.
 
-``tables`` maps the name of each source and model to its rows. Checks of one kind share a single
-aggregation, so a report costs a few stages rather than a job per check.
+``tables`` maps the name of each source and model to its rows. All checks share a single aggregation,
+so a report reads each table, and computes each view, once.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyback.functions.text import text_list
 from tallyback.operators import checks as table_checks
-from tallyback.operators.rows import literal_rows, union_all
+from tallyback.operators.rows import union_all
 
 Tables = Mapping[str, DataFrame]
 
@@ -82,17 +86,26 @@ def of_kind(kind: str, checks: Sequence[Check] = CHECKS) -> list[Check]:
 
 
 def null_counts(tables: Tables, checks: Sequence[Check] = CHECKS) -> DataFrame:
-    """The required columns that hold nulls, with ``null_rows`` and ``table_rows``."""
-    cells = union_all(
-        tables[check.table].select(*check.labels(), F.expr(f"{check.column} IS NULL AS is_null"))
-        for check in of_kind("not_null", checks)
-    )
+    """The required columns that hold nulls, with ``null_rows`` and ``table_rows``.
+
+    Each table is read once, and not at all if its schema rules the nulls out.
+    """
+    required = defaultdict(list)
+    for check in of_kind("not_null", checks):
+        required[check.table].append(check)
+    cells = union_all(_required_cells(tables[name], columns) for name, columns in required.items())
     counts = cells.groupBy("table_name", "column_name").agg(
         F.count_if("is_null").alias("null_rows"), F.count("*").alias("table_rows")
     )
     return counts.where("null_rows > 0")
 
 
+def _required_cells(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    cells = (F.struct(*check.labels(), F.isnull(check.column).alias("is_null")) for check in checks)
+    may_fail = any(table.schema[check.column].nullable for check in checks)
+    return table.where(F.lit(may_fail)).select(F.inline(F.array(*cells)))
+
+
 def repeated_keys(tables: Tables, checks: Sequence[Check] = CHECKS) -> DataFrame:
     """The key values that occur more than once, with their ``row_count``."""
     keys = union_all(
@@ -112,27 +125,68 @@ def orphan_keys(tables: Tables, checks: Sequence[Check] = CHECKS) -> DataFrame:
     )
 
 
+class _Evidence(NamedTuple):
+    """What a check needs to know about the rows of one table, as SQL.
+
+    The rows that meet ``when`` are grouped by ``keys``. One row that ``clears`` lets its group pass.
+    """
+
+    table: str
+    when: str = "true"
+    keys: Sequence[str] = ()
+    clears: str = "false"
+
+
+def _evidence(check: Check) -> list[_Evidence]:
+    values = _Evidence(check.table, f"{check.column} IS NOT NULL", [check.column])
+    return {
+        "not_null": [_Evidence(check.table, f"{check.column} IS NULL")],
+        "unique": [values],
+        "unique_combination": [_Evidence(check.table, keys=check.column.split(","))],
+        "relationship": [values, values._replace(table=check.parent, clears="true")],
+        "detector_alive": [_Evidence(check.table, clears=check.column)],
+    }[check.kind]
+
+
+def _evidence_groups(tables: Tables, checks: Sequence[Check]) -> DataFrame:
+    """The groups of all checks, as ``check_no``, ``rows`` and ``cleared``, from one scan per table."""
+    width = max(len(evidence.keys) for check in checks for evidence in _evidence(check))
+    keys = [f"key_{index}" for index in range(width)]
+    observed = defaultdict(list)
+    for number, check in enumerate(checks):
+        for table, when, columns, clears in _evidence(check):
+            padded = zip_longest(keys, columns, fillvalue="NULL")
+            values = (f"string({value}) AS {key}" for key, value in padded)
+            fields = [f"{number} AS check_no", f"{when} AS matters", f"{clears} AS clears", *values]
+            observed[table].append(f"struct({', '.join(fields)})")
+    rows = union_all(
+        tables[name].selectExpr(f"inline(array({', '.join(structs)}))") for name, structs in observed.items()
+    )
+    groups = rows.where("matters").groupBy("check_no", *keys)
+    return groups.agg(F.count("*").alias("rows"), (F.count_if("clears") > 0).alias("cleared"))
+
+
 def contract_report(tables: Tables, checks: Sequence[Check] = CHECKS) -> DataFrame:
     """One row per check, passing or not, with its number of ``failures``."""
-    key = ["check_name", "table_name", "column_name"]
-    spark = tables[checks[0].table].sparkSession
-    declared = [dict(zip(key, (check.kind, check.table, check.column))) for check in checks]
-    schema = ", ".join(f"{name} string" for name in key)
-    counts = [literal_rows(spark, declared, schema).selectExpr("*", "bigint(0) AS failures")]
-
-    shared = {
-        "not_null": (null_counts, "null_rows"),
-        "unique": (repeated_keys, "1"),
-        "relationship": (orphan_keys, "row_count"),
-    }
-    for kind in dict.fromkeys(check.kind for check in checks):
-        find, weight = shared.get(kind, (_violation_labels, "1"))
-        found = find(tables, of_kind(kind, checks))
-        counts.append(found.selectExpr(f"'{kind}' AS check_name", *key[1:], f"{weight} AS failures"))
-
-    report = union_all(counts).groupBy(*key).agg(F.sum("failures").alias("failures"))
-    return report.withColumn("passed", F.col("failures") == 0)
-
-
-def _violation_labels(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    return union_all(check.violations(tables).select(*check.labels()) for check in checks)
+
+    def of_check(attribute: str) -> Column:
+        return F.expr(f"array({text_list(getattr(check, attribute) for check in checks)})[check_no]")
+
+    kind = of_check("kind")
+    failures = (
+        F.when(F.col("cleared"), 0)
+        .when(kind.isin("unique", "unique_combination"), (F.col("rows") > 1).cast("bigint"))
+        .when(kind == "detector_alive", 1)
+        .otherwise(F.col("rows"))
+    )
+    found = _evidence_groups(tables, checks).select("check_no", failures.alias("failures"))
+    numbers = found.sparkSession.range(len(checks), numPartitions=1)
+    declared = numbers.selectExpr("int(id) AS check_no", "0 AS failures")
+    report = found.unionByName(declared).groupBy("check_no").agg(F.sum("failures").alias("failures"))
+    return report.select(
+        kind.alias("check_name"),
+        of_check("table").alias("table_name"),
+        of_check("column").alias("column_name"),
+        "failures",
+        (F.col("failures") == 0).alias("passed"),
+    )

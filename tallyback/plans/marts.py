@@ -26,6 +26,16 @@ EXCEPTION_TYPES = {
 }
 IS_AMOUNT_EXCEPTION = "exception_type IN ('null_amount', 'negative_amount', 'zero_amount')"
 
+# The counts of the shop mart, with the claims that each one counts.
+_LINE_COUNTS = {
+    "total_transactions": "true",
+    "clean_transactions": "NOT is_exception",
+    "exception_count": "is_exception",
+    "zero_amount_count": "exception_type = 'zero_amount'",
+    "null_partner_count": "exception_type = 'null_partner'",
+}
+_PAYOUT_NAMES = {"unique_key": "rebate_payout_id", "net_amount": "rebate_amount"}
+
 
 def _as_text(source: DataFrame, *names: str) -> DataFrame:
     return source.selectExpr(*(f"string({name}) AS {name}" for name in names))
@@ -121,7 +131,18 @@ def int_rebates(staged: DataFrame) -> DataFrame:
 def fact_rebate_payouts(claims: DataFrame) -> DataFrame:
     """The claims that are cleared for payment."""
     cleared = claims.where("NOT is_exception").drop("exception_type", "is_exception")
-    return cleared.withColumnsRenamed({"unique_key": "rebate_payout_id", "net_amount": "rebate_amount"})
+    return cleared.withColumnsRenamed(_PAYOUT_NAMES)
+
+
+def reuse_payouts(claims: DataFrame, payouts: DataFrame) -> DataFrame:
+    """The rows of ``claims``, with the cleared ones read from their stored payout fact.
+
+    Being an exception depends on a claim's key alone, so only exceptions are deduplicated again.
+    """
+    cleared = payouts.withColumnsRenamed({new: old for old, new in _PAYOUT_NAMES.items()})
+    return claims.where("is_exception").unionByName(
+        cleared.withColumn("is_exception", F.lit(False)), allowMissingColumns=True
+    )
 
 
 def classify_silent_shop(lines: str, amount_exceptions: str, strict: bool = False) -> Column:
@@ -130,32 +151,36 @@ def classify_silent_shop(lines: str, amount_exceptions: str, strict: bool = Fals
     return some & (F.col(amount_exceptions) == F.col(lines)) if strict else some
 
 
+def claim_totals(claims: DataFrame) -> DataFrame:
+    """Line counts and the ``rebate_amount`` paid, per shop and supplier. Every claim is counted."""
+    return claims.groupBy("affiliate_id", "partner_id").agg(
+        *(F.expr(f"count_if({test}) AS {name}") for name, test in _LINE_COUNTS.items()),
+        F.expr(f"count_if({IS_AMOUNT_EXCEPTION}) AS amount_exceptions"),
+        total("net_amount", MART_TOTAL, where="NOT is_exception").alias("rebate_amount"),
+    )
+
+
 def mart_affiliate_summary(
     claims: DataFrame, affiliates: DataFrame, partners: DataFrame, strict: bool = False
 ) -> DataFrame:
-    """Line counts, payouts and the silent mark for each distinct roster entry.
+    """Line counts, payouts and the silent mark for each distinct roster entry."""
+    return summarize_shops(claim_totals(claims), affiliates, partners, strict)
+
+
+def summarize_shops(
+    totals: DataFrame, affiliates: DataFrame, partners: DataFrame, strict: bool = False
+) -> DataFrame:
+    """The shop mart, from the output of ``claim_totals``.
 
     The figures are those of joining roster, claims and suppliers row by row, in which repeated
     dimension rows multiply. They are reached by weighting counts, so no repeat is ever expanded.
     """
-    counted = {
-        "total_transactions": "true",
-        "clean_transactions": "NOT is_exception",
-        "exception_count": "is_exception",
-        "zero_amount_count": "exception_type = 'zero_amount'",
-        "null_partner_count": "exception_type = 'null_partner'",
-    }
-    per_supplier = claims.groupBy("affiliate_id", "partner_id").agg(
-        *(F.expr(f"count_if({test}) AS {name}") for name, test in counted.items()),
-        F.expr(f"count_if({IS_AMOUNT_EXCEPTION}) AS amount_exceptions"),
-        total("net_amount", MART_TOTAL, where="NOT is_exception").alias("paid"),
-    )
     suppliers = partners.groupBy("partner_id").agg(
         F.count("*").alias("copies"), F.max("partner_name").alias("partner_name")
     )
-    weighted = [*counted, "amount_exceptions", "paid"]
+    weighted = [*_LINE_COUNTS, "amount_exceptions", "rebate_amount"]
     per_shop = (
-        lookup(per_supplier, suppliers, ["partner_id"])
+        lookup(totals, suppliers, ["partner_id"])
         .groupBy("affiliate_id")
         .agg(
             F.max("partner_name").alias("partner_name"),
@@ -167,7 +192,7 @@ def mart_affiliate_summary(
     return lookup(entries, per_shop, ["affiliate_id"]).select(
         *entry,
         "partner_name",
-        *(F.expr(f"coalesce({name} * copies, 0) AS {name}") for name in counted),
-        F.expr(f"cast(coalesce(paid * copies, 0) AS {MART_TOTAL}) AS total_rebate_amount"),
+        *(F.expr(f"coalesce({name} * copies, 0) AS {name}") for name in _LINE_COUNTS),
+        F.expr(f"cast(coalesce(rebate_amount * copies, 0) AS {MART_TOTAL}) AS total_rebate_amount"),
         classify_silent_shop("total_transactions", "amount_exceptions", strict).alias("is_silent_shop"),
     )

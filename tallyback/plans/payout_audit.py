@@ -108,23 +108,33 @@ def silent_shop_definitions(claims: DataFrame, affiliates: DataFrame) -> DataFra
 
 
 def path_reconciliation(silver: DataFrame) -> DataFrame:
-    """Per month of purchase, the same lines counted by the monitoring rules and by the mart rules."""
-    claims = (
-        silver.withColumn("net_amount", F.round("net_amount", 2))
-        .groupBy(*CLAIM_KEY)
-        .agg(F.max("tran_date").alias("tran_date"))
+    """Per month of purchase, the same lines counted by the monitoring rules and by the mart rules.
+
+    One pass groups the lines both ways: by month for monitoring, and by claim for the marts.
+    """
+    lines = silver.withColumns(
+        {
+            "exact_amount": F.col("net_amount"),
+            "net_amount": F.round("net_amount", 2),
+            "month": F.trunc(F.col("tran_date").cast("date"), "month"),
+        }
     )
-    paid = classify_exception(claims).where("NOT is_exception")
-    sides = silver.selectExpr("tran_date", "net_amount", "false AS is_mart").unionByName(
-        paid.selectExpr("tran_date", "net_amount", "true AS is_mart")
+    is_mart = F.grouping("month") == 1
+    grouped = lines.groupingSets([CLAIM_KEY, ["month"]], *CLAIM_KEY, "month").agg(
+        is_mart.alias("is_mart"),
+        F.max("tran_date").alias("tran_date"),
+        F.count("*").alias("lines"),
+        F.sum("exact_amount").alias("exact_amount"),
     )
     return (
-        sides.withColumn("signed_amount", F.expr("if(is_mart, -net_amount, net_amount)"))
+        classify_exception(grouped)
+        .where("NOT (is_mart AND is_exception)")
+        .withColumn("signed_amount", F.expr("if(is_mart, -net_amount, exact_amount)"))
         .groupBy(month_key("tran_date").alias("tran_month"))
         .agg(
-            F.expr("count_if(NOT is_mart) AS monitoring_rows"),
-            F.expr("count_if(is_mart) AS mart_rows"),
-            total("net_amount", MONITORING_TOTAL, where="NOT is_mart").alias("monitoring_total"),
+            total("lines", "bigint", where="NOT is_mart").alias("monitoring_rows"),
+            F.count_if("is_mart").alias("mart_rows"),
+            total("exact_amount", MONITORING_TOTAL, where="NOT is_mart").alias("monitoring_total"),
             total("net_amount", MONITORING_TOTAL, where="is_mart").alias("mart_total"),
             total("signed_amount").alias("difference"),
         )

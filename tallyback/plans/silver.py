@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyback.functions.keys import amount_text, row_id
 from tallyback.functions.months import audit_stamp, month_key, month_literal
 from tallyback.functions.parsing import parse_date, parse_money, parse_number
-from tallyback.functions.text import NULL_WORDS, clean_id, lower_case, quoted, text_list
+from tallyback.functions.text import NULL_WORDS, clean_cell, clean_id, lower_case, quoted, text_list
 from tallyback.operators.columns import (
     compute_once,
     ensure_columns,
@@ -39,7 +39,10 @@ def clean_feed(raw: DataFrame, kind: str, null_words: Sequence[str] = NULL_WORDS
 
 
 def parse_values(cleaned: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
-    """Type the dates and amounts that a cleaned rebate feed has. No value fails the job."""
+    """Type the dates and amounts that a cleaned rebate feed has. No value fails the job.
+
+    All of them are parsed, used or not, so drop the ones that are not needed first.
+    """
     parsed = {
         "tran_date": parse_date("tran_date", date_formats),
         "net_amount": parse_money("net_amount"),
@@ -65,6 +68,12 @@ def typed_rebate_lines(raw: DataFrame) -> DataFrame:
     return with_months(parse_values(clean_feed(raw, "rebate")))
 
 
+def credited_in(raw: DataFrame, month: str) -> DataFrame:
+    """The raw lines whose ``rebate_date`` lies in a month. No other column is parsed to find them."""
+    dated = compute_once(raw.withColumn("_day", clean_cell("rebate_date")), {"_day": parse_date("_day")})
+    return dated.where(month_key("_day") == month).drop("_day")
+
+
 def _missing_key(key: str) -> Rule:
     return Rule(f"null_{key}", "HIGH", key, f"{key} IS NULL")
 
@@ -132,11 +141,11 @@ class CheckedLines:
     def __init__(self, raw: DataFrame, partners: DataFrame, date_formats: Sequence[str] = ()):
         lines = ensure_columns(clean_feed(raw, "rebate"), dict.fromkeys(_REQUIRED_IN_LINES, "string"))
         dates = [name for name in _MONTH_OF if name in lines.columns]
-        evidence = _mark_unlisted(lines, partners).withColumns(
+        self._evidence = _mark_unlisted(lines, partners).withColumns(
             {f"_has_{name}": F.expr(f"{name} != ''") for name in dates}
         )
         self._columns = lines.columns
-        self._evidence = parse_values(evidence, date_formats)
+        self._date_formats = date_formats
         self._rules = [
             _missing_key("affiliate_id"),
             _missing_key("partner_id"),
@@ -147,21 +156,26 @@ class CheckedLines:
 
     def flagged(self) -> DataFrame:
         """Every line as received, typed, with ``bad_data_flag``."""
-        flagged = flag_failures(self._evidence, self._rules)
+        flagged = flag_failures(parse_values(self._evidence, self._date_formats), self._rules)
         return flagged.selectExpr(*map(quoted, dict.fromkeys([*self._columns, "bad_data_flag"])))
 
     def distinct(self) -> DataFrame:
         """The flagged lines without repeats. When or where a line arrived plays no role."""
         return self.flagged().drop(*FILE_METADATA).distinct()
 
+    def counted(self) -> DataFrame:
+        """``distinct`` with ``times_received``, the number of copies of each line."""
+        lines = self.flagged().drop(*FILE_METADATA)
+        return lines.groupBy(*map(quoted, lines.columns)).agg(F.count("*").alias("times_received"))
+
     def silver(self, run_time: datetime) -> DataFrame:
         """The silver rebate table: the distinct lines with their months and the load time."""
         return with_months(self.distinct()).withColumn("load_timestamp", audit_stamp(run_time))
 
     def exceptions(self, detected_at: Column) -> DataFrame:
         """A ledger entry for each line and failed rule, repeats included."""
-        lines = ensure_columns(self._evidence, {"memo": "string"})
-        lines = lines.withColumn("_amount", amount_text("net_amount"))
+        parsed = parse_values(self._evidence.drop("gross_sales"), self._date_formats)
+        lines = ensure_columns(parsed, {"memo": "string"}).withColumn("_amount", amount_text("net_amount"))
         line_id = row_id("rebate", ["transaction_id", "partner_id", "memo", "_amount"], ["affiliate_id"])
         return record_exceptions(lines, self._rules, "rebate", line_id, detected_at)
 

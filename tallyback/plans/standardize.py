@@ -70,8 +70,8 @@ def standardize_partner(silver: DataFrame) -> DataFrame:
     return _first_per_id(with_integer_ids(partners, "partner_id"), columns)
 
 
-def standardize_rebate(silver: DataFrame) -> DataFrame:
-    """Every silver line, flagged or not, with integer ids and the month that it counts in."""
+def standardize_rebate(silver: DataFrame, *carry: str) -> DataFrame:
+    """Every silver line with integer ids and the month that it counts in, then the ``carry`` columns."""
     named = resolve_aliases(silver, ALIASES["rebate"])
     retyped = {
         name: _retype(name, found, _LINE_TYPES[name])
@@ -85,7 +85,7 @@ def standardize_rebate(silver: DataFrame) -> DataFrame:
         "bad_data_flag": F.expr("coalesce(bad_data_flag, false)"),
         "rebate_month": _rebate_month(named),
     }
-    return compute_once(lines, conformed).selectExpr(*_LINE_TYPES, "rebate_month")
+    return compute_once(lines, conformed).selectExpr(*_LINE_TYPES, "rebate_month", *carry)
 
 
 def _retype(name: str, found: str, wanted: str) -> Column:

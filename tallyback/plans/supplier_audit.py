@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyback.functions.money import ratio
+from tallyback.functions.money import ratio, total
 from tallyback.functions.months import month_key, month_literal, month_number, month_of_number
 from tallyback.functions.text import quoted
 from tallyback.operators.ranking import exact_quantiles, rank_within
@@ -94,27 +94,27 @@ def partner_quality_scorecard(flagged: DataFrame, late_after_days: int = 30) ->
     """Bad, repeated and late lines per supplier and month of arrival.
 
     ``flagged`` holds every line as received. The earliest copy of a line is its original, so the
-    repeats of a month are its lines less the originals among them.
+    repeats of a month are its lines less the originals among them. One pass groups the lines both
+    ways: by content to find the originals, and by arrival to count what was received.
     """
     content = [quoted(name) for name in flagged.columns if name not in FILE_METADATA]
-    originals = flagged.groupBy(*content).agg(F.min("received_at").alias("received_at"))
-    received = flagged.selectExpr(
-        "partner_id",
-        "received_at",
-        "bad_data_flag",
-        "datediff(date(received_at), date(rebate_date)) AS delay",
-        "1 AS repeats",
-    )
-    credits = originals.selectExpr("partner_id", "received_at", "-1 AS repeats")
-    return (
-        received.unionByName(credits, allowMissingColumns=True)
-        .groupBy("partner_id", month_key("received_at").alias("received_month"))
+    arrival = ["partner_id", "bad_data_flag", "received_on", "delay"]
+    grouped = (
+        flagged.withColumn("received_on", F.col("received_at").cast("date"))
+        .withColumn("delay", F.datediff("received_on", F.col("rebate_date").cast("date")))
+        .groupingSets([content, arrival], *content, "received_on", "delay")
         .agg(
-            F.expr("count_if(repeats > 0) AS received_rows"),
-            F.count_if("bad_data_flag").alias("flagged_rows"),
-            F.sum("repeats").alias("repeated_rows"),
-            F.count_if(F.col("delay") > late_after_days).alias("late_rows"),
-            F.avg("delay").alias("mean_delay_days"),
-            F.max("delay").alias("max_delay_days"),
+            F.min("received_at").alias("received_at"),
+            F.when(F.grouping("received_on") == 0, F.count("*")).alias("lines"),
         )
     )
+    received = total("lines", "bigint")
+    dated = total("lines", "bigint", where="delay IS NOT NULL")
+    return grouped.groupBy("partner_id", month_key("received_at").alias("received_month")).agg(
+        received.alias("received_rows"),
+        total("lines", "bigint", where="bad_data_flag").alias("flagged_rows"),
+        (received - F.count_if(F.col("lines").isNull())).alias("repeated_rows"),
+        total("lines", "bigint", where=f"delay > {late_after_days}").alias("late_rows"),
+        F.try_divide(F.sum(F.col("delay") * F.col("lines")), dated).alias("mean_delay_days"),
+        F.max("delay").alias("max_delay_days"),
+    )

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyback.learning import anomalies, dormancy, forecast, imputation, segments
 from tallyback.plans import estimates
-from tallyback.queries.inputs import standard_lines, standard_roster, stored_shop_months
+from tallyback.queries.inputs import shop_months, standard_lines, standard_roster
 from tallyback.queries.marts import fact_rebate_payouts
 from tallyback.sources.tables import BRONZE_TABLES, read_for_parsing
+from tallyback.workspace import materialize
 
 
 def profile_bronze_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +18,7 @@ def profile_bronze_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly outlier fences from approximate quartiles, which need no sort."""
-    return estimates.approx_outlier_fences(stored_shop_months(spark, data_dir))
+    return estimates.approx_outlier_fences(materialize(shop_months(spark, data_dir)))
 
 
 def approx_partner_reach(spark: SparkSession, data_dir: str) -> DataFrame:

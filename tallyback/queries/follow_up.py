@@ -4,25 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyback.plans import follow_up, gold, ownership, supplier_audit
 from tallyback.queries.inputs import (
+    active_months,
     checked_lines,
+    latest_month,
     shop_activity,
+    shop_months,
     standard_lines,
     standard_roster,
-    stored_shop_months,
+    stored_activity,
 )
 from tallyback.queries.monitoring import rebate_reconciliation
-from tallyback.workspace import materialize
 
 
 def shop_anomaly_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings of all detectors, one row per shop that has any."""
-    return follow_up.shop_anomaly_detail(*shop_activity(spark, data_dir))
+    return follow_up.shop_anomaly_detail(*stored_activity(spark, data_dir))
 
 
 def decline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decline alerts of every past month, and whether the shop recovered the month after."""
-    months = stored_shop_months(spark, data_dir)
-    return follow_up.decline_backtest(months, gold.latest_month(months))
+    return follow_up.decline_backtest(shop_months(spark, data_dir), latest_month(spark, data_dir))
 
 
 def alerts_explained_by_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,9 @@ def alerts_explained_by_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unrecovered_rebate_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly rebate that each silent shop may be missing, judged by comparable shops."""
-    return follow_up.unrecovered_rebate_estimate(*shop_activity(spark, data_dir))
+    activity = shop_activity(spark, data_dir, active_months)
+    missing, current = gold.missing_recent_activity(*activity), shop_months(spark, data_dir, activity.latest)
+    return follow_up.unrecovered_rebate_estimate(missing, current, activity.roster)
 
 
 def underpayment_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +52,8 @@ def effective_rebate_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_feed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which a supplier sent nothing at all."""
-    feeds = materialize(gold.partner_months(standard_lines(spark, data_dir)).drop("distinct_affiliate_count"))
-    return supplier_audit.missing_feed_months(feeds, gold.latest_month(feeds))
+    feeds = gold.partner_months(standard_lines(spark, data_dir))
+    return supplier_audit.missing_feed_months(feeds, latest_month(spark, data_dir))
 
 
 def partner_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

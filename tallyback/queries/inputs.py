@@ -1,17 +1,30 @@
 """The steps from a folder of bronze tables that many queries have in common."""
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyback.plans import gold, silver, standardize
 from tallyback.sources.tables import read_for_parsing, read_table
-from tallyback.workspace import materialize, run_together
+from tallyback.workspace import materialize_together, run_together
 
 # Stamped on results unless a run time is given, so that reading the same tables twice gives the
 # same rows.
 DEFAULT_RUN_TIME = datetime(2026, 1, 1)
 
+Reader = Callable[[SparkSession, str], DataFrame]
+
+
+class Activity(NamedTuple):
+    """What the shop detectors take, in the order of their arguments."""
+
+    months: DataFrame
+    roster: DataFrame
+    latest: str | None
+
 
 def raw_dimensions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "bronze_affiliates"), read_table(spark, data_dir, "bronze_partners")
@@ -21,14 +34,32 @@ def cleaned_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.clean_feed(read_table(spark, data_dir, "bronze_partners"), "partner")
 
 
-def checked_lines(spark: SparkSession, data_dir: str) -> silver.CheckedLines:
+def checked_lines(spark: SparkSession, data_dir: str, month: str | None = None) -> silver.CheckedLines:
+    """The raw lines under the quality rules: all of them, or those that count in ``month``."""
     raw = read_for_parsing(spark, data_dir, "bronze_rebates")
-    return silver.CheckedLines(raw, cleaned_partners(spark, data_dir))
+    wanted = silver.credited_in(raw, month) if month else raw
+    return silver.CheckedLines(wanted, cleaned_partners(spark, data_dir))
 
 
-def standard_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def standard_lines(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     """The standardized silver lines, without storing silver on the way."""
-    return standardize.standardize_rebate(checked_lines(spark, data_dir).distinct())
+    return standardize.standardize_rebate(checked_lines(spark, data_dir, month).distinct())
+
+
+def latest_month(spark: SparkSession, data_dir: str) -> str | None:
+    """The latest month of all lines. Reads one column, and parses each of its spellings once."""
+    dates = read_table(spark, data_dir, "bronze_rebates").select("rebate_date").distinct()
+    return gold.latest_month(silver.typed_rebate_lines(dates))
+
+
+def active_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which each shop has a line.
+
+    Repeats cannot change these, so two columns are read and the lines are not deduplicated.
+    """
+    raw = read_for_parsing(spark, data_dir, "bronze_rebates").select("affiliate_id", "rebate_date")
+    lines = standardize.with_integer_ids(silver.typed_rebate_lines(raw), "affiliate_id")
+    return lines.select("affiliate_id", "rebate_month").distinct()
 
 
 def standard_roster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,17 +68,18 @@ def standard_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardize.standardize_affiliate(shops)
 
 
-def stored_shop_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shop-months, computed once for detectors that read them several times."""
-    months = gold.shop_months(standard_lines(spark, data_dir))
-    # No detector needs the distinct count, which would cost a shuffle of its own.
-    return materialize(months.drop("distinct_partner_count"))
+def shop_months(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    """The shop-months without their supplier count, which no detector needs and costs a shuffle."""
+    return gold.shop_months(standard_lines(spark, data_dir, month)).drop("distinct_partner_count")
+
+
+def shop_activity(spark: SparkSession, data_dir: str, months: Reader = shop_months) -> Activity:
+    """The input of a detector that reads the shop-months once, so that nothing has to be stored."""
+    steps = (partial(read, spark, data_dir) for read in (months, standard_roster, latest_month))
+    return Activity(*run_together(spark, steps))
 
 
-def shop_activity(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, str | None]:
-    """What the shop detectors take: the shop-months, the roster and the latest month."""
-    months, roster = run_together(
-        spark,
-        [lambda: stored_shop_months(spark, data_dir), lambda: materialize(standard_roster(spark, data_dir))],
-    )
-    return months, roster, gold.latest_month(months)
+def stored_activity(spark: SparkSession, data_dir: str, months: Reader = shop_months) -> Activity:
+    """``shop_activity`` for several detectors, with the shop-months and the roster computed once."""
+    stored, roster = materialize_together(months(spark, data_dir), standard_roster(spark, data_dir))
+    return Activity(stored, roster, gold.latest_month(stored))

@@ -8,12 +8,14 @@ from tallyback.plans import findings, gold
 from tallyback.queries.cleaning import silver_exception_ledger, standardize_partner
 from tallyback.queries.inputs import (
     DEFAULT_RUN_TIME,
+    active_months,
     checked_lines,
     raw_dimensions,
     shop_activity,
+    shop_months,
     standard_lines,
     standard_roster,
-    stored_shop_months,
+    stored_activity,
 )
 from tallyback.sources.ledger import ExceptionLedger, without_generated_ids
 from tallyback.workspace import materialize, new_folder, run_together
@@ -27,12 +29,12 @@ def affiliate_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_active_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest month in which each shop, listed or not, has a line."""
-    return gold.last_active_month(standard_lines(spark, data_dir))
+    return gold.last_active_month(active_months(spark, data_dir))
 
 
 def missing_recent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roster shops without rebates in the latest month, as dormant or never active."""
-    return gold.missing_recent_activity(*shop_activity(spark, data_dir))
+    return gold.missing_recent_activity(*shop_activity(spark, data_dir, active_months))
 
 
 def decline_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +55,7 @@ def partner_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """The headline figures of the latest month in one row."""
-    months, roster, latest = shop_activity(spark, data_dir)
-    declines = gold.decline_flags(months, roster, latest)
-    return gold.kpi_summary(months, roster, declines, latest, run_time)
+    return gold.kpi_summary(*shop_activity(spark, data_dir), run_time)
 
 
 def rebate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,12 +66,12 @@ def rebate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shop-months outside the interquartile fences of their month."""
-    return findings.volume_outliers(stored_shop_months(spark, data_dir))
+    return findings.volume_outliers(materialize(shop_months(spark, data_dir)))
 
 
 def peeled_volume_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume outliers, including those that only show once larger ones are set aside."""
-    return findings.peeled_volume_outliers(stored_shop_months(spark, data_dir))
+    return findings.peeled_volume_outliers(materialize(shop_months(spark, data_dir)))
 
 
 def propagate_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def detect_silent_shops(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """A ledger finding for each roster shop without a line in the latest month."""
-    return findings.detect_silent_shops(*shop_activity(spark, data_dir), run_time)
+    return findings.detect_silent_shops(*shop_activity(spark, data_dir, active_months), run_time)
 
 
 def exception_ledger(
@@ -96,7 +96,7 @@ def exception_ledger(
     activity, _ = run_together(
         spark,
         [
-            lambda: shop_activity(spark, data_dir),
+            lambda: stored_activity(spark, data_dir),
             lambda: ledger.start_over(silver_exception_ledger(spark, data_dir, run_time)),
         ],
     )
@@ -108,6 +108,4 @@ def exception_ledger(
 
 def quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data-quality counts of a monitoring run, one row per metric."""
-    return findings.quality_counts(
-        checked_lines(spark, data_dir), *raw_dimensions(spark, data_dir), *shop_activity(spark, data_dir)
-    )
+    return findings.quality_counts(checked_lines(spark, data_dir), *raw_dimensions(spark, data_dir))

@@ -2,14 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyback.plans import reports
-from tallyback.queries.marts import dim_partners, fact_rebate_payouts, mart_affiliate_summary
+from tallyback.plans import marts, reports
+from tallyback.queries.marts import (
+    dim_partners,
+    fact_rebate_payouts,
+    int_affiliates,
+    int_rebates,
+    mart_affiliate_summary,
+)
+from tallyback.workspace import materialize
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total payouts, active shops, silent shops and the exception rate in one row."""
-    shops = mart_affiliate_summary(spark, data_dir)
-    return reports.executive_kpis(fact_rebate_payouts(spark, data_dir), shops)
+    totals = materialize(marts.claim_totals(int_rebates(spark, data_dir)))
+    shops = marts.summarize_shops(totals, int_affiliates(spark, data_dir), dim_partners(spark, data_dir))
+    return reports.executive_kpis(totals, shops)
 
 
 def monthly_payout_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tallyback.incremental.monthly_summary import SummaryStore
 from tallyback.incremental.roster import RosterStore
 from tallyback.incremental.silent_cases import CaseStore
 from tallyback.plans.silver import CheckedLines
-from tallyback.queries.inputs import cleaned_partners, shop_activity, standard_roster
+from tallyback.queries.inputs import active_months, cleaned_partners, standard_roster, stored_activity
 from tallyback.sources.tables import read_for_parsing, read_table
 from tallyback.workspace import materialize, new_folder
 
@@ -58,5 +58,5 @@ def roster_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def silent_shop_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored silent-shop cases after the latest month is merged into those of its history."""
     store = CaseStore(spark, new_folder(spark, "cases"))
-    store.catch_up(*shop_activity(spark, data_dir))
+    store.catch_up(*stored_activity(spark, data_dir, active_months))
     return store.read()
