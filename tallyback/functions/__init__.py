@@ -1 +1,5 @@
-"""Column expressions. Each takes column names and runs inside the JVM."""
+"""Column expressions, all of which run inside the JVM.
+
+Those that are applied to every column of a feed are written as SQL text. Each operator on a
+``Column`` is a call into the JVM, and several hundred of them would delay every query by a second.
+"""

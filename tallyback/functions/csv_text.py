@@ -7,47 +7,40 @@ have their own layout and must be refused when their quoting is bad, so they are
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyback.functions.text import quoted
-
 # Every repetition is possessive: matching takes linear time and no stack, however long the file.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
 
 
-def has_no_record(body: str) -> Column:
+def has_no_record(body: Column) -> Column:
     """Whether a file is null or has nothing but a byte-order mark and empty lines."""
-    text = quoted(body)
-    return F.expr(rf"{text} IS NULL OR {text} RLIKE r'\A{_BYTE_ORDER_MARK}(?:\r?\n)*+\z'")
+    return body.isNull() | body.rlike(rf"\A{_BYTE_ORDER_MARK}(?:\r?\n)*+\z")
 
 
-def is_well_quoted(body: str) -> Column:
+def is_well_quoted(body: Column) -> Column:
     """False if a quoted field is never closed or is followed by other text."""
-    return F.expr(rf"{quoted(body)} RLIKE r'\A{_BYTE_ORDER_MARK}{_RECORD}(?:\r?\n{_RECORD})*+\z'")
+    return body.rlike(rf"\A{_BYTE_ORDER_MARK}{_RECORD}(?:\r?\n{_RECORD})*+\z")
 
 
-def first_record(body: str) -> Column:
+def first_record(body: Column) -> Column:
     """The header of a well-quoted file, found without reading the rest."""
     return F.regexp_extract(body, rf"\A{_BYTE_ORDER_MARK}(?:\r?\n)*+({_RECORD})", 1)
 
 
-def split_records(body: str) -> Column:
+def split_records(body: Column) -> Column:
     """The records of a well-quoted file, header first, without empty lines."""
     pattern = rf"\G{_BYTE_ORDER_MARK}({_RECORD})(?:\r?\n|\z)"
-    return F.expr(f"array_remove(regexp_extract_all({quoted(body)}, r'{pattern}', 1), '')")
+    return F.array_remove(F.regexp_extract_all(body, F.lit(pattern), 1), "")
 
 
-def split_fields(record: str) -> Column:
+def split_fields(record: Column) -> Column:
     """The fields of a record, still quoted."""
-    text = quoted(record)
-    return F.expr(
-        f"""if(contains({text}, '"'),
-               regexp_extract_all(concat({text}, ','), r'({_FIELD}),', 1),
-               split({text}, ','))"""
-    )
-
-
-def unquoted(field: str) -> str:
-    """SQL for the value of a field, given SQL for the field."""
-    inside = f"substr({field}, 2, length({field}) - 2)"
-    return f"""if(startswith({field}, '"'), replace({inside}, '""', '"'), {field})"""
+    by_pattern = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(record.contains('"'), by_pattern).otherwise(F.split(record, ","))
+
+
+def unquoted(field: Column) -> Column:
+    """The value of a field."""
+    inside = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -1,25 +1,17 @@
 """Loading delivered CSV files. A bad file or record is set aside and never stops the load."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from tallyback.plans import feeds
 from tallyback.sources.layer import replace_parquet
-from tallyback.workspace import run_together
+from tallyback.workspace import materialize
 
 
 def audit_deliveries(files: DataFrame, output_dir: str) -> DataFrame:
     """Store ``feed_file_audit`` and ``feed_quarantine``, and return the stored audit."""
-    screened = feeds.screen_files(files)
-    audit, _ = run_together(
-        files.sparkSession,
-        [
-            partial(replace_parquet, feeds.file_audit(screened), output_dir, "feed_file_audit"),
-            partial(replace_parquet, feeds.quarantine(screened), output_dir, "feed_quarantine"),
-        ],
-    )
-    return audit
+    inspected = materialize(feeds.inspect_files(feeds.screen_files(files)))
+    replace_parquet(feeds.quarantine(inspected), output_dir, "feed_quarantine")
+    return replace_parquet(inspected.drop("rejected"), output_dir, "feed_file_audit")
 
 
 def load_rebate_deliveries(files: DataFrame, output_dir: str) -> DataFrame:

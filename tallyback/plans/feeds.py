@@ -42,14 +42,13 @@ def screen_files(files: DataFrame) -> DataFrame:
         F.min_by("file_id", F.struct("received_at", "file_id")).alias("file_id")
     )
     copies = files.selectExpr("file_id", "true AS is_copy").join(originals, "file_id", "anti")
-    headed = lookup(files, copies, ["file_id"]).withColumn("header", csv_text.first_record("body"))
-    labelled = compute_once(
-        headed.withColumn("header", csv_text.split_fields("header")),
-        {"labels": F.expr(f"transform(header, field -> {csv_text.unquoted('field')})")},
-    )
+    body = F.col("body")
+    headed = lookup(files, copies, ["file_id"]).withColumn("header", csv_text.first_record(body))
+    labels = F.transform(csv_text.split_fields(F.col("header")), csv_text.unquoted)
+    labelled = compute_once(headed, {"labels": labels})
     status = (
-        F.when(csv_text.has_no_record("body"), "empty")
-        .when(~csv_text.is_well_quoted("body"), "broken")
+        F.when(csv_text.has_no_record(body), "empty")
+        .when(~csv_text.is_well_quoted(body), "broken")
         .when(F.expr("size(array_distinct(normalized)) < size(normalized)"), "header_clash")
         .when(F.col("is_copy"), "resent")
         .otherwise("accepted")
@@ -64,8 +63,7 @@ def _canonical_names() -> Column:
     cases = []
     for kind, aliases in ALIASES.items():
         for canonical, choices in aliases.items():
-            names = ", ".join(f"'{name}'" for name in (canonical, *choices))
-            best = f"get(array_intersect(array({names}), normalized), 0)"
+            best = f"get(array_intersect(array({text_list([canonical, *choices])}), normalized), 0)"
             cases.append(f"WHEN kind = '{kind}' AND name = {best} THEN '{canonical}'")
     return F.expr(f"transform(normalized, name -> CASE {' '.join(cases)} ELSE name END)")
 
@@ -85,54 +83,71 @@ def header_mapping(screened: DataFrame) -> DataFrame:
     )
 
 
-def file_records(screened: DataFrame) -> DataFrame:
-    """The data records of accepted files. ``is_good`` tells whether one is as wide as its header."""
-    records = (
-        screened.where("status = 'accepted'")
-        .select("*", F.posexplode(csv_text.split_records("body")))
-        .where("pos > 0")
-        .selectExpr("* EXCEPT (body, pos, col)", "bigint(pos) AS record_no", "col AS record")
-    )
-    split = compute_once(records, {"fields": csv_text.split_fields("record")})
-    return split.withColumn("is_good", F.expr("size(fields) = size(canonical)"))
+def inspect_files(screened: DataFrame) -> DataFrame:
+    """One row per file: its status, its record counts if accepted, and what of it is ``rejected``.
+
+    A record is good if it has as many fields as its header. ``rejected`` lists the bad records, or
+    else the whole of a refused file with no record number.
+    """
+
+    def measured(record: Column, index: Column) -> Column:
+        surplus = F.size(csv_text.split_fields(record)) - F.size("labels")
+        return F.struct(index.alias("number"), surplus.alias("surplus"), record.alias("text"))
+
+    def rejection(number: Column, reason: Column, content: Column) -> Column:
+        return F.struct(
+            number.cast("bigint").alias("record_no"), reason.alias("reason"), content.alias("content")
+        )
 
+    def bad_record(misfit: Column) -> Column:
+        reason = F.when(misfit["surplus"] < 0, "too_few_fields").otherwise("too_many_fields")
+        return rejection(misfit["number"], reason, misfit["text"])
 
-def file_audit(screened: DataFrame) -> DataFrame:
-    """One row per file with its status and, if accepted, its counts of good and bad records."""
-    accepted = F.col("status") == "accepted"
-    records = F.posexplode_outer(F.when(accepted, csv_text.split_records("body")))
+    records = F.when(F.col("status") == "accepted", csv_text.split_records(F.col("body")))
+    misfits = F.filter(F.transform("records", measured), lambda record: record["surplus"] != 0)
+    whole_file = F.array(rejection(F.lit(None), F.col("status"), F.col("body")))
     return (
-        screened.select("file_id", "kind", "status", F.size("labels").alias("width"), records)
-        .withColumn("is_good", F.size(csv_text.split_fields("col")) == F.col("width"))
-        .groupBy("file_id", "kind", "status")
-        .agg(
-            F.when(accepted, F.expr("count_if(pos > 0 AND is_good)")).alias("good_records"),
-            F.when(accepted, F.expr("count_if(pos > 0 AND NOT is_good)")).alias("bad_records"),
+        screened.withColumn("records", records)
+        .withColumn("misfits", misfits)
+        .select(
+            "file_id",
+            "kind",
+            "status",
+            (F.array_size("records") - 1 - F.array_size("misfits")).cast("bigint").alias("good_records"),
+            F.array_size("misfits").cast("bigint").alias("bad_records"),
+            F.coalesce(F.transform("misfits", bad_record), whole_file).alias("rejected"),
         )
     )
 
 
-def quarantine(screened: DataFrame) -> DataFrame:
-    """The full text of what is not loaded: refused files, with no record number, and bad records."""
-    files = screened.where("status != 'accepted'").selectExpr(
-        "file_id", "bigint(NULL) AS record_no", "status AS reason", "body AS content"
-    )
-    reason = "if(size(fields) < size(canonical), 'too_few_fields', 'too_many_fields')"
-    records = file_records(screened).where("NOT is_good")
-    return files.unionByName(
-        records.selectExpr("file_id", "record_no", f"{reason} AS reason", "record AS content")
-    )
+def quarantine(inspected: DataFrame) -> DataFrame:
+    """The full text of what is not loaded, one row per refused file or bad record."""
+    return inspected.select("file_id", F.inline("rejected"))
+
 
+def _index_of(name: Column | str) -> Column:
+    """Where a file has a column, counted from 0; -1 if it lacks it."""
+    return F.array_position("canonical", name).cast("int") - 1
 
-def _field(name: str) -> str:
-    return f"get(fields, int(array_position(canonical, {name})) - 1)"
 
+def _good_records(screened: DataFrame, columns: Sequence[str], *more: Column | str) -> DataFrame:
+    """The given columns of the good records, null where a file lacks one, and ``more``.
 
-def _good_records(screened: DataFrame, columns: Sequence[str], *more: str) -> DataFrame:
-    """The given columns of the good records, null where a file lacks one, and ``more`` expressions."""
-    fields = (f"{_field(text_list([name]))} AS {name}" for name in columns)
-    picked = file_records(screened).where("is_good").selectExpr("file_id", "record_no", *fields, *more)
-    return picked.withColumns({name: F.expr(csv_text.unquoted(name)) for name in columns})
+    Columns are located once per file. ``more`` may use the file's columns and a record's ``fields``.
+    """
+    accepted = screened.where("status = 'accepted'")
+    indexes = F.transform(F.lit(list(columns)), _index_of)
+    located = compute_once(accepted, {"indexes": indexes, "width": F.size("canonical")})
+    numbered = F.posexplode(csv_text.split_records(F.col("body"))).alias("record_no", "record")
+    records = located.select("*", numbered).where("record_no > 0")
+    split = compute_once(records, {"fields": csv_text.split_fields(F.col("record"))})
+    picked = split.where("size(fields) = width").select(
+        "file_id",
+        F.col("record_no").cast("bigint"),
+        *(F.expr(f"get(fields, indexes[{number}]) AS {name}") for number, name in enumerate(columns)),
+        *more,
+    )
+    return picked.withColumns({name: csv_text.unquoted(F.col(name)) for name in columns})
 
 
 def _screen_kind(files: DataFrame, kind: str) -> DataFrame:
@@ -141,14 +156,14 @@ def _screen_kind(files: DataFrame, kind: str) -> DataFrame:
 
 def conform_rebate_feeds(files: DataFrame) -> DataFrame:
     """The typed lines of all rebate files. ``extra_columns`` maps unknown columns to their cells."""
-    unknown = F.expr(f"array_except(canonical, array({text_list(REBATE_COLUMNS)}))")
-    values = f"transform(transform(unknown, name -> {_field('name')}), f -> {csv_text.unquoted('f')})"
-    records = _good_records(
-        _screen_kind(files, "rebate").withColumn("unknown", unknown),
-        REBATE_COLUMNS,
-        "array_contains(canonical, 'rebate_date') AS has_rebate_date",
-        f"map_from_arrays(unknown, {values}) AS extra_columns",
-    )
+    unknown = F.array_except("canonical", F.lit(list(REBATE_COLUMNS)))
+    layout = {
+        "unknown": F.map_from_arrays(unknown, F.transform(unknown, _index_of)),
+        "has_rebate_date": F.array_contains("canonical", "rebate_date"),
+    }
+    extras = F.transform_values("unknown", lambda _, index: csv_text.unquoted(F.get("fields", index)))
+    screened = _screen_kind(files, "rebate").withColumns(layout)
+    records = _good_records(screened, REBATE_COLUMNS, "has_rebate_date", extras.alias("extra_columns"))
     lines = with_integer_ids(parse_values(clean_feed(records, "rebate")), "affiliate_id", "partner_id")
     dated = lines.withColumn("counted_on", F.expr("if(has_rebate_date, rebate_date, tran_date)"))
     month = month_key("counted_on").alias("rebate_month")
@@ -158,7 +173,7 @@ def conform_rebate_feeds(files: DataFrame) -> DataFrame:
 def conform_affiliate_feeds(files: DataFrame) -> DataFrame:
     """The typed rows of all roster files. ``carried`` lists the columns that a row's file has."""
     screened = _screen_kind(files, "affiliate")
-    records = _good_records(screened, AFFILIATE_COLUMNS, "received_at", "canonical AS carried")
+    records = _good_records(screened, AFFILIATE_COLUMNS, "received_at", F.col("canonical").alias("carried"))
     shops = with_unified_parent(clean_feed(records, "affiliate"))
     return with_integer_ids(shops, "affiliate_id", "parent_id", "unified_parent_id", "program_tier")
 

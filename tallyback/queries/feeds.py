@@ -15,7 +15,8 @@ def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refused files and bad records, each with its reason and full text, to send back."""
-    return feeds.quarantine(feeds.screen_files(read_for_parsing(spark, data_dir, "feed_files")))
+    screened = feeds.screen_files(read_for_parsing(spark, data_dir, "feed_files"))
+    return feeds.quarantine(feeds.inspect_files(screened))
 
 
 def feed_header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
