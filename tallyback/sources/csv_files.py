@@ -1,7 +1,4 @@
-"""UTF-8 header CSV in which padding, commas, quotes, backslashes and line breaks survive.
-
-The one character that does not is NUL, which Spark's CSV reader drops from quoted cells.
-"""
+"""UTF-8 header CSV in which padding, commas, quotes, backslashes and line breaks survive."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +8,12 @@ from tallyback.operators.ranking import rank_within
 from tallyback.sources.filesystem import exists, first_existing
 from tallyback.sources.tables import BRONZE_TABLES, FILE_METADATA
 
-# Spark's defaults escape with a backslash and trim cells on writing.
+# Spark's defaults escape with a backslash, trim cells on writing and drop NUL from quoted cells.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

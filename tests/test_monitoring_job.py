@@ -49,7 +49,7 @@ def exported(folder: str) -> list[dict]:
 
 def test_padding_quotes_and_line_breaks_survive_csv(spark, tmp_path):
     draw = random.Random(6)
-    cells = ["".join(draw.choices('a,"\\\n\r\t #é😀', k=draw.randint(1, 6))) for _ in range(3000)]
+    cells = ["".join(draw.choices('a,"\\\n\r\t\0 #é😀', k=draw.randint(1, 6))) for _ in range(3000)]
     table = frame(
         spark,
         "a string, b string",
