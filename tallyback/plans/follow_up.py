@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyback.functions.money import is_below_share_of_mean, ratio, total
-from tallyback.functions.months import month_distance, month_literal
+from tallyback.functions.months import (
+    month_distance,
+    month_literal,
+    month_number,
+    month_of_number,
+    to_month_number,
+)
 from tallyback.functions.text import lower_case
 from tallyback.operators.joins import lookup
 from tallyback.operators.ranking import exact_quantiles
@@ -79,6 +85,51 @@ def decline_backtest(months: DataFrame, latest: str | None, policy: Policy = DEF
     )
 
 
+def rebate_movement(months: DataFrame, latest: str | None) -> DataFrame:
+    """Why each month's total differs from the month before, by what its shops did.
+
+    A shop is new, returned, grew, shrank, steady or silent. The ``change`` of a month's rows adds
+    up to the difference between the two months' totals.
+    """
+    # Each shop-month is also entered under the month after it, which is how silent shops appear.
+    entered = (
+        gold.keyed_months(months)
+        .withColumn("month", month_number("rebate_month"))
+        .withColumn("first_month", F.min("month").over(Window.partitionBy("affiliate_id")))
+        .selectExpr(
+            "affiliate_id",
+            "first_month",
+            """stack(2, month, total_rebate_amount, NULL, month + 1, NULL, total_rebate_amount)
+               AS (month, amount, previous)""",
+        )
+    )
+    shops = entered.groupBy("affiliate_id", "first_month", "month").agg(
+        F.max("amount").alias("amount"),
+        F.max("previous").alias("previous"),
+        F.sum(F.coalesce("amount", -F.col("previous"))).alias("change"),
+    )
+    movement = (
+        F.when(F.col("month") == F.col("first_month"), "new")
+        .when(F.col("previous").isNull(), "returned")
+        .when(F.col("amount").isNull(), "silent")
+        .when(F.col("change") > 0, "grew")
+        .when(F.col("change") < 0, "shrank")
+        .otherwise("steady")
+    )
+    return (
+        shops.groupBy("month", movement.alias("movement"))
+        .agg(
+            F.count("*").alias("shop_count"),
+            total("previous").alias("previous_amount"),
+            total("amount").alias("current_amount"),
+            total("change").alias("change"),
+        )
+        .where(F.col("month") <= (to_month_number(latest) if latest else None))
+        .select(month_of_number("month").alias("rebate_month"), "*")
+        .drop("month")
+    )
+
+
 def alerts_explained_by_feeds(
     rebates: DataFrame, roster: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -87,11 +138,7 @@ def alerts_explained_by_feeds(
     A feed is impaired if it is partial or absent in the latest month. When such suppliers carry
     most of a shop's history, the alert is more likely a reporting gap than lost business.
     """
-    trade = materialize(
-        rebates.groupBy("affiliate_id", "partner_id", "rebate_month").agg(
-            F.count("*").alias("lines"), total("net_amount").alias("amount")
-        )
-    )
+    trade = materialize(gold.trade_months(rebates))
     latest = gold.latest_month(trade)
     months = trade.groupBy("affiliate_id", "rebate_month").agg(total("amount").alias("total_rebate_amount"))
     declining = gold.decline_flags(months, roster, latest, policy)

@@ -39,6 +39,13 @@ def shop_months(rebates: DataFrame, *aggregates: Column) -> DataFrame:
     )
 
 
+def trade_months(rebates: DataFrame) -> DataFrame:
+    """The ``lines`` and their ``amount`` per shop, supplier and month, the null ones included."""
+    return rebates.groupBy("affiliate_id", "partner_id", "rebate_month").agg(
+        F.count("*").alias("lines"), total("net_amount").alias("amount")
+    )
+
+
 def keyed_months(months: DataFrame) -> DataFrame:
     """The rows that have both a shop and a month."""
     return months.where("affiliate_id IS NOT NULL AND rebate_month IS NOT NULL")

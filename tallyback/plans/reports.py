@@ -54,7 +54,7 @@ def silent_shop_ledger(shops: DataFrame) -> DataFrame:
     """All silent shops, the most flagged first."""
     return (
         shops.where("is_silent_shop")
-        .orderBy(F.desc("exception_count"), "affiliate_id")
+        .orderBy(F.desc("exception_count"), "affiliate_id", "affiliate_name", "state", "program_tier")
         .selectExpr(
             "affiliate_name",
             "state",

@@ -159,14 +159,16 @@ class CheckedLines:
         flagged = flag_failures(parse_values(self._evidence, self._date_formats), self._rules)
         return flagged.selectExpr(*map(quoted, dict.fromkeys([*self._columns, "bad_data_flag"])))
 
-    def distinct(self) -> DataFrame:
-        """The flagged lines without repeats. When or where a line arrived plays no role."""
-        return self.flagged().drop(*FILE_METADATA).distinct()
-
-    def counted(self) -> DataFrame:
-        """``distinct`` with ``times_received``, the number of copies of each line."""
-        lines = self.flagged().drop(*FILE_METADATA)
-        return lines.groupBy(*map(quoted, lines.columns)).agg(F.count("*").alias("times_received"))
+    def distinct(self, *aggregates: Column) -> DataFrame:
+        """The flagged lines without repeats, with any ``aggregates`` over the copies of each.
+
+        When or where a line arrived plays no role in whether it is a repeat.
+        """
+        lines = self.flagged()
+        content = [quoted(name) for name in lines.columns if name not in FILE_METADATA]
+        if aggregates:
+            return lines.groupBy(*content).agg(*aggregates)
+        return lines.selectExpr(*content).distinct()
 
     def silver(self, run_time: datetime) -> DataFrame:
         """The silver rebate table: the distinct lines with their months and the load time."""

@@ -11,13 +11,14 @@ from tallyback.queries import (
     estimates,
     feeds,
     follow_up,
+    leakage,
     marts,
     monitoring,
     reports,
     upkeep,
 )
 
-_MODULES = (cleaning, feeds, monitoring, follow_up, marts, reports, builds, upkeep, estimates)
+_MODULES = (cleaning, feeds, monitoring, follow_up, leakage, marts, reports, builds, upkeep, estimates)
 
 
 def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

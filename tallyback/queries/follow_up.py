@@ -26,6 +26,11 @@ def decline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return follow_up.decline_backtest(shop_months(spark, data_dir), latest_month(spark, data_dir))
 
 
+def rebate_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in rebates, split into shops that came, grew, shrank or fell silent."""
+    return follow_up.rebate_movement(shop_months(spark, data_dir), latest_month(spark, data_dir))
+
+
 def alerts_explained_by_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each alerted shop, whether a partial or missing supplier feed could be the cause."""
     roster = standard_roster(spark, data_dir)
