@@ -79,11 +79,14 @@ def key_hash(keys: Sequence[str]) -> Column:
 def match_rows(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A ``semi`` or ``anti`` join in which nulls equal each other. Key types must be the same.
 
-    If ``df`` is bucketed on a stored ``KEY_HASH`` column, only ``other`` is shuffled.
+    A side that is bucketed on a stored ``KEY_HASH`` column is not shuffled.
     """
+
+    def hash_of(side: DataFrame) -> Column:
+        return F.col(KEY_HASH) if KEY_HASH in side.columns else key_hash(keys)
+
     key = F.struct(*map(quoted, keys))
-    wanted = other.select(*map(quoted, keys)).distinct()
-    probe = wanted.select(key_hash(keys).alias("_probe_hash"), F.array(key).alias("_probe"))
-    own_hash = F.col(KEY_HASH) if KEY_HASH in df.columns else key_hash(keys)
+    wanted = other.select(hash_of(other).alias("_probe_hash"), *map(quoted, keys)).distinct()
+    probe = wanted.select("_probe_hash", F.array(key).alias("_probe"))
     # Written as an equality, the exact test would join the keys that Spark partitions by.
-    return df.join(probe, (own_hash == F.col("_probe_hash")) & F.array_contains("_probe", key), how)
+    return df.join(probe, (hash_of(df) == F.col("_probe_hash")) & F.array_contains("_probe", key), how)

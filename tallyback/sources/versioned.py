@@ -101,7 +101,12 @@ class VersionedTable:
         if len(scans) == 1:
             return scans[0]
         aged = union_all(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(scans)))
-        return keep_first(aged, self.keys, "_age").drop("_age")
+        if not self.bucketed:
+            return keep_first(aged, self.keys, "_age").drop("_age")
+        # Grouping by the hash as well changes no group and spares the shuffle. Spark sees that the
+        # parts of a union share their buckets only if the column has shed its table's name.
+        newest = keep_first(aged.withColumnRenamed(KEY_HASH, "_bucket"), ["_bucket", *self.keys], "_age")
+        return newest.withColumnRenamed("_bucket", KEY_HASH).drop("_age")
 
     def _parts(self) -> list[_Part]:
         markers = matching(self.spark, f"{self.folder}/*-{{changes,snapshot}}-*/_SUCCESS")
@@ -121,7 +126,11 @@ class VersionedTable:
         if part.buckets:
             schema = f"{self.schema}, {KEY_HASH} bigint"
             return read_bucketed(self.spark, folder, schema, KEY_HASH, part.buckets)
-        return self.spark.read.schema(self.schema).parquet(folder)
+        rows = self.spark.read.schema(self.schema).parquet(folder)
+        return self._with_hash(rows) if self.bucketed else rows
+
+    def _with_hash(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(KEY_HASH, key_hash(self.keys))
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
         if version < max(self.versions(), default=0):
@@ -130,7 +139,7 @@ class VersionedTable:
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions")) if needs_buckets else 0
         folder = f"{self.folder}/{_Part(version, kind, buckets).name}"
         if buckets:
-            hashed = rows.withColumn(KEY_HASH, key_hash(self.keys))
+            hashed = self._with_hash(rows)
             write_bucketed(hashed, folder, KEY_HASH, buckets, self.sort_by, **_MARK_WHEN_COMPLETE)
         else:
             rows.write.options(**_MARK_WHEN_COMPLETE).parquet(folder, "overwrite")

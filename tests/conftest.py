@@ -38,6 +38,14 @@ def large_spark(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def middling_spark(spark):
+    """A session to which the sample's lines are large, but its dimensions and recent deliveries are not."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "60k")
+    return session
+
+
 @pytest.fixture(params=["spark", "large_spark"])
 def either_spark(request):
     """Runs a test with the strategies for small tables and with those for large ones."""

@@ -51,6 +51,27 @@ def test_a_bucketed_history_is_never_shuffled(large_spark, tmp_path):
     assert large_spark.catalog.listTables(pattern="tallyback_*") == []
 
 
+@pytest.mark.parametrize("insert_only", [False, True])
+def test_large_and_small_versions_are_read_together(spark, large_spark, tmp_path, insert_only):
+    expected = {}
+    for version, session in enumerate([large_spark, spark, large_spark, spark]):
+        changes = {version + 1: "own"} if insert_only else {version + 1: "own", None: str(version)}
+        table = VersionedTable(session, str(tmp_path), PAIR, ["key"], bucketed=True, insert_only=insert_only)
+        table.upsert(version, frame(session, PAIR, changes.items()))
+        expected |= changes
+        assert bag(table.read()) == Counter(expected.items())
+    assert rows(table.read(only=frame(spark, "key int", [(2,)]))) == [(2, "own")]
+    assert table.changes_after(0).where("key IS NOT NULL").count() == 3
+
+
+def test_large_versions_are_resolved_without_a_shuffle(large_spark, tmp_path):
+    table = VersionedTable(large_spark, str(tmp_path), PAIR, ["key"], bucketed=True)
+    for version, size in enumerate([300, 200, 100]):
+        table.upsert(version, large_spark.range(size).selectExpr("int(id) AS key", f"'{version}' AS value"))
+    assert "Exchange" not in plan_of(table.read())
+    assert bag(table.read(), "value") == {("0",): 100, ("1",): 100, ("2",): 100}
+
+
 def test_a_half_written_version_is_invisible_and_can_be_written_again(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), PAIR, ["key"])
     table.upsert(3, frame(spark, PAIR, [(1, "a")]))
