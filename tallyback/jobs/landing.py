@@ -6,12 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyback.functions.text import is_null_word
+from tallyback.functions.text import is_null_word, quoted, text_list
 from tallyback.operators.columns import text_columns
 from tallyback.operators.rows import union_all
 from tallyback.sources.catalog import Warehouse
-from tallyback.sources.csv_files import locate_feeds, read_csv
-from tallyback.sources.tables import BRONZE_TABLES, SCHEMAS
+from tallyback.sources.csv_files import feed_schema, locate_feeds, read_csv
+from tallyback.sources.tables import BRONZE_TABLES
 from tallyback.workspace import run_together
 
 
@@ -21,8 +21,8 @@ def load_feeds(warehouse: Warehouse, bronze_dir: str) -> None:
     paths = locate_feeds(spark, bronze_dir)
 
     def stage(name: str) -> DataFrame:
-        feed = read_csv(spark, paths[name], SCHEMAS[name])
-        cells = {cell: F.when(~is_null_word(cell), F.col(cell)) for cell in text_columns(feed)}
+        feed = read_csv(spark, paths[name], feed_schema(spark, paths[name]))
+        cells = {cell: F.when(~is_null_word(cell), F.col(quoted(cell))) for cell in text_columns(feed)}
         return warehouse.stage_table(name, build, feed.withColumns(cells))
 
     for name, staged in zip(paths, run_together(spark, (partial(stage, name) for name in paths))):
@@ -35,9 +35,9 @@ def load_audit(warehouse: Warehouse) -> DataFrame:
     for name in BRONZE_TABLES:
         table = warehouse.read(name)
         counts = ", ".join(
-            f"""struct('{name}' AS table_name, '{cell}' AS column_name, count(*) AS row_count,
-                       count_if({cell} IS NULL) AS null_count,
-                       coalesce(sum(length({cell})), 0) AS char_count)"""
+            f"""struct('{name}' AS table_name, {text_list([cell])} AS column_name, count(*) AS row_count,
+                       count_if({quoted(cell)} IS NULL) AS null_count,
+                       coalesce(sum(length({quoted(cell)})), 0) AS char_count)"""
             for cell in text_columns(table)
         )
         audits.append(table.selectExpr(f"array({counts}) AS counts").select(F.inline("counts")))

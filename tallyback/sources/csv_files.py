@@ -1,12 +1,19 @@
 """UTF-8 header CSV in which padding, commas, quotes, backslashes and line breaks survive."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyback.functions.csv_text import is_well_quoted
 from tallyback.functions.parsing import strict_cast
+from tallyback.functions.text import quoted
 from tallyback.operators.ranking import rank_within
 from tallyback.sources.filesystem import exists, first_existing
 from tallyback.sources.tables import BRONZE_TABLES, FILE_METADATA
+from tallyback.workspace import estimated_bytes, split_size
+
+log = logging.getLogger(__name__)
 
 # Spark's defaults escape with a backslash, trim cells on writing and drop NUL from quoted cells.
 _DIALECT = {
@@ -28,14 +35,32 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     """Read a CSV file or folder, with a declared schema or else with every column as text.
 
     A file whose header differs from the schema fails the read instead of shifting its columns.
-    Cells may hold line breaks, so files are not split: deliver large feeds as many files.
     """
     if not exists(spark, path):
         raise FileNotFoundError(f"CSV input not found: {path}")
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+    reader = spark.read.options(**_DIALECT, multiLine=not _should_split(spark, path), enforceSchema=False)
     return reader.csv(path, schema=schema)
 
 
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether a file is too large for one task, and cutting at line ends would tear no cell apart."""
+    lines, limit = spark.read.text(path), split_size(spark)
+    if estimated_bytes(lines) <= limit:
+        return False
+    if spark.read.format("binaryFile").load(path).where(F.col("length") > limit).isEmpty():
+        return False
+    if lines.where(F.col("value").contains('"') & ~is_well_quoted(F.col("value"))).isEmpty():
+        return True
+    log.warning("%s has large files whose cells hold line breaks; each is read by a single task.", path)
+    return False
+
+
+def feed_schema(spark: SparkSession, path: str) -> str:
+    """The schema for a feed's header: feed columns as text, file metadata with its types."""
+    labels = spark.read.options(**_DIALECT, multiLine=True).csv(path).columns
+    return ", ".join(f"{quoted(label)} {FILE_METADATA.get(label, 'string')}" for label in labels)
+
+
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Read a feed of any layout: feed columns as text, file metadata with its types."""
     feed = read_csv(spark, path)
@@ -48,13 +73,13 @@ def read_numbered_feed(spark: SparkSession, path: str) -> DataFrame:
     feed = read_feed(spark, path)
     if "line_no" in feed.columns:
         return feed
-    placed = feed.withColumns(
-        {"_file": F.col("_metadata.file_path"), "_position": F.monotonically_increasing_id()}
-    )
-    numbered = rank_within(
-        placed.select(F.struct("*").alias("_cells"), "_file", "_position"), [], ["_file", "_position"]
-    )
-    return numbered.selectExpr("rank AS line_no", "_cells.*").drop("_file", "_position")
+    place = {
+        "_file": F.col("_metadata.file_path"),
+        "_split": F.col("_metadata.file_block_start"),
+        "_position": F.monotonically_increasing_id(),
+    }
+    placed = feed.select(F.struct("*").alias("_cells"), *(value.alias(name) for name, value in place.items()))
+    return rank_within(placed, [], list(place)).selectExpr("rank AS line_no", "_cells.*")
 
 
 def locate_feeds(spark: SparkSession, folder: str) -> dict[str, str]:

@@ -57,15 +57,29 @@ def materialize_together(*frames: DataFrame) -> list[DataFrame]:
     return run_together(frames[0].sparkSession, (partial(materialize, df) for df in frames))
 
 
+def _sql_settings(spark: SparkSession):
+    """The session's settings as Spark has parsed them, with sizes such as ``10m`` in bytes."""
+    return spark._jsparkSession.sessionState().conf()
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes: how much it trusts a single task to hold."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _sql_settings(spark).autoBroadcastJoinThreshold()
+
+
+def split_size(spark: SparkSession) -> int:
+    """The number of bytes of a file that the session wants a single task to read."""
+    return _sql_settings(spark).filesMaxPartitionBytes()
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's own estimate, which for a plain scan is the size of its files. Runs no job."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def is_small(df: DataFrame) -> bool:
-    """Whether Spark sizes ``df`` within the session's broadcast threshold. Runs no job."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= broadcast_limit(df.sparkSession)
+    """Whether Spark sizes ``df`` within the session's broadcast threshold."""
+    return estimated_bytes(df) <= broadcast_limit(df.sparkSession)
 
 
 def spread(df: DataFrame, by: str) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyback.jobs import feeds, landing, monitoring
 from tallyback.sources.catalog import Warehouse
@@ -79,6 +80,19 @@ def test_lines_are_numbered_by_file_name_and_position(either_spark, tmp_path):
     assert sorted(rows(read_numbered_feed(either_spark, str(tmp_path)))) == list(enumerate("zyxwvu", 1))
 
 
+@pytest.mark.parametrize(("last_cell", "is_split"), [('say "hi", twice', True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_a_cell_holds_a_line_break(spark, tmp_path, last_cell, is_split):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    records = [*((f"#{n}", f' a,"{n}\\') for n in range(2000)), ("end", last_cell)]
+    with open(tmp_path / "large.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([("id", "memo"), *records])
+    tasks = bag(read_csv(session, str(tmp_path)).select(F.spark_partition_id()))
+    assert (len(tasks) > 1) == is_split
+    numbered = sorted(rows(read_numbered_feed(session, str(tmp_path))))
+    assert numbered == [(number, *record) for number, record in enumerate(records, 1)]
+
+
 def test_nothing_is_written_if_a_feed_is_missing(spark, folders):
     deliver(folders[0], {"bronze_rebates": HEADER})
     with pytest.raises(FileNotFoundError, match="bronze_affiliates, bronze_partners"):
