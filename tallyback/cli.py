@@ -7,9 +7,10 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,26 +61,31 @@ _ARGUMENTS = {
     "stream": {"choices": [*_LINE_STREAMS, *_LOAD_STREAMS]},
     "query": {"nargs": "?", "help": "name of the query; leave it out to list them"},
     "--run-time": {"type": datetime.fromisoformat, "help": "time to stamp on the outputs (default: now)"},
-    "--decline-share": {"type": Decimal, "default": DEFAULT_POLICY.decline_share},
-    "--partial-feed-share": {"type": Decimal, "default": DEFAULT_POLICY.partial_feed_share},
-    "--fence-factor": {"type": Decimal, "default": DEFAULT_POLICY.fence_factor},
+    "--policy": {"type": Path, "help": "JSON file with tier rates and thresholds; options override it"},
+    "--decline-share": {"type": Decimal, "help": "share of its usual month below which a shop declines"},
+    "--partial-feed-share": {"type": Decimal, "help": "share of its usual lines below which a feed is thin"},
+    "--fence-factor": {"type": Decimal, "help": "interquartile ranges from a quartile to its outlier fence"},
     "--date-format": {"action": "append", "default": [], "help": "a further date pattern, as dd.MM.yyyy"},
     "--append-findings": {"action": "store_true", "help": "keep the findings of earlier gold runs"},
     "--database": {"default": "rebates", "help": "catalog database (default: %(default)s)"},
     "--tables": {"help": "folder with the input tables as <name>.parquet"},
+    "--bronze": {"help": "folder with CSV feeds to land first and to build from"},
     "--gated": {"action": "store_true", "help": "publish only models that pass their checks"},
     "--check": {"action": "store_true", "help": "run the data checks afterwards"},
     "--dashboard": {"help": "folder in which to refresh the dashboard reports afterwards"},
     "--silver": {"help": "silver folder with the supplier list, for streams of raw lines"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
-    "--files-per-batch": {"type": int},
+    "--files-per-batch": {"type": int, "help": "most files in one batch (default: all that are new)"},
     "--output": {"help": "new Parquet folder for the result (default: print its first rows)"},
     "--shops": {"type": int, "default": 150},
     "--partners": {"type": int, "default": 5},
     "--purchases": {"type": int, "default": 5000},
     "--seed": {"type": int, "default": 0},
 }
+_RUN = ("--run-time", "--policy")
 _THRESHOLDS = ("--decline-share", "--partial-feed-share", "--fence-factor")
+_BUILD = ("--tables", "--bronze", "--gated", "--check", "--dashboard")
+_PACE = ("--every", "--files-per-batch")
 
 
 def _show(report: DataFrame) -> None:
@@ -87,8 +93,10 @@ def _show(report: DataFrame) -> None:
 
 
 def _policy(args: argparse.Namespace) -> Policy:
-    thresholds = {field.name: getattr(args, field.name) for field in fields(Policy) if field.name in args}
-    return Policy(**thresholds, date_formats=tuple(getattr(args, "date_format", ())))
+    policy = Policy.from_json(args.policy.read_text(encoding="utf-8")) if args.policy else DEFAULT_POLICY
+    options = {field.name: getattr(args, field.name, None) for field in fields(Policy)}
+    given = {name: value for name, value in options.items() if value is not None}
+    return replace(policy, **given, date_formats=(*policy.date_formats, *getattr(args, "date_format", ())))
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -138,6 +146,9 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 def _marts(spark: SparkSession, args: argparse.Namespace) -> int | None:
     """Build and publish the payout star schema."""
     warehouse = _warehouse(spark, args)
+    if args.bronze:
+        landing.load_feeds(warehouse, args.bronze)
+        marts.attach_landed_feeds(warehouse)
     if args.gated:
         verdicts = marts.build_marts_gated(warehouse)
         _show(verdicts)
@@ -200,7 +211,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         query = _LOAD_STREAMS[args.stream](loads, target)
     elif args.silver:
         raw = read_landing(spark, args.landing, "bronze_rebates", args.files_per_batch)
-        query = _LINE_STREAMS[args.stream](raw, Layer(spark, args.silver).read("silver_partner"), target)
+        partners = Layer(spark, args.silver).read("silver_partner")
+        query = _LINE_STREAMS[args.stream](raw, partners, target, _policy(args))
     else:
         raise ValueError(f"The {args.stream} stream needs --silver for its supplier list.")
     query.awaitTermination()
@@ -240,19 +252,19 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
         subparser.set_defaults(run=run, run_time=datetime.now())
 
-    command("silver", _silver, "bronze", "silver", "--run-time", "--date-format")
-    command("gold", _gold, "silver", "gold", "--run-time", "--append-findings", *_THRESHOLDS)
-    command("monitor", _monitor, "bronze", "silver", "gold", "--run-time", "--date-format", *_THRESHOLDS)
+    command("silver", _silver, "bronze", "silver", *_RUN, "--date-format")
+    command("gold", _gold, "silver", "gold", *_RUN, "--append-findings", *_THRESHOLDS)
+    command("monitor", _monitor, "bronze", "silver", "gold", *_RUN, "--date-format", *_THRESHOLDS)
     command("deliveries", _deliveries, "tables", "output")
     command("load", _load, "bronze", "warehouse", "--database")
-    command("marts", _marts, "warehouse", "--database", "--tables", "--gated", "--check", "--dashboard")
+    command("marts", _marts, "warehouse", "--database", *_BUILD)
     command("check", _check, "warehouse", "--database", "--tables")
     command("dashboard", _dashboard, "warehouse", "output", "--database")
     command("merge-load", _merge_load, "tables", "store", "number")
     command("restate", _restate, "tables", "store")
     command("upsert-roster", _upsert_roster, "tables", "store")
     command("track-cases", _track_cases, "tables", "store")
-    command("stream", _stream, "stream", "landing", "output", "--silver", "--every", "--files-per-batch")
+    command("stream", _stream, "stream", "landing", "output", "--silver", "--policy", *_PACE)
     command("query", _query, "query", "--tables", "--output")
     command("generate", _generate, "bronze", "--shops", "--partners", "--purchases", "--seed")
     return parser

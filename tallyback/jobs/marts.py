@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyback.functions.money import MART_TOTAL
 from tallyback.jobs.manifest import manifest
+from tallyback.operators.columns import normalize_columns, resolve_aliases
 from tallyback.operators.rows import literal_rows
 from tallyback.plans import marts, reports
+from tallyback.plans.layouts import ALIASES
 from tallyback.plans.mart_checks import CHECKS, contract_report
 from tallyback.sources.catalog import Warehouse
 from tallyback.sources.layer import replace_parquet
@@ -102,6 +104,16 @@ def attach_sources(warehouse: Warehouse, data_dir: str) -> None:
         warehouse.publish_view(name, source)
 
 
+def attach_landed_feeds(warehouse: Warehouse) -> None:
+    """Let the feeds that ``landing.load_feeds`` stored be the sources, whatever their column labels.
+
+    Their cells are not cleaned, so a date or an amount that is not plainly written fails the build.
+    """
+    for kind, aliases in ALIASES.items():
+        feed = resolve_aliases(normalize_columns(warehouse.read(f"bronze_{kind}s")), aliases)
+        warehouse.publish_view(f"source_{kind}s", resolve_aliases(feed, {"transaction_date": ["tran_date"]}))
+
+
 def plan_models(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The sources and all nine models by name, with nothing stored or published."""
     tables = dict(sources)

@@ -1,5 +1,6 @@
 """The commercial terms and alert thresholds that the monitoring plans apply."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from decimal import Decimal
@@ -36,5 +37,20 @@ class Policy:
     default_rate: Decimal = TIER_RATES[1]
     date_formats: tuple[str, ...] = ()
 
+    def __post_init__(self):
+        shares = (self.decline_share, self.partial_feed_share, self.default_rate, *self.tier_rates.values())
+        if not all(0 <= share <= 1 for share in shares):
+            raise ValueError(f"Shares and rates are fractions from 0 to 1, not percentages: {self}")
+        if self.fence_factor < 0 or self.min_peers < 1:
+            raise ValueError(f"fence_factor must be at least 0, and min_peers at least 1: {self}")
+
+    @classmethod
+    def from_json(cls, text: str) -> "Policy":
+        """A policy from a JSON object with any of the fields, such as ``{"tier_rates": {"1": 0.04}}``."""
+        settings = json.loads(text, parse_float=Decimal)
+        rates = {int(tier): rate for tier, rate in settings.pop("tier_rates", TIER_RATES).items()}
+        date_formats = tuple(settings.pop("date_formats", ()))
+        return cls(**settings, tier_rates=rates, date_formats=date_formats)
+
 
 DEFAULT_POLICY = Policy()

@@ -27,20 +27,24 @@ _HEALTH_SCHEMA = (
 )
 
 
-def _flagged_lines(raw: DataFrame, partners: DataFrame) -> DataFrame:
-    return CheckedLines(raw, partners).flagged().drop(*FILE_METADATA)
+def _flagged_lines(raw: DataFrame, partners: DataFrame, policy: Policy) -> DataFrame:
+    return CheckedLines(raw, partners, policy.date_formats).flagged().drop(*FILE_METADATA)
 
 
-def start_silver_stream(raw: DataFrame, partners: DataFrame, target: StreamTarget) -> StreamingQuery:
+def start_silver_stream(
+    raw: DataFrame, partners: DataFrame, target: StreamTarget, policy: Policy = DEFAULT_POLICY
+) -> StreamingQuery:
     """Append each distinct line once, cleaned and flagged."""
-    lines = _flagged_lines(raw, partners)
+    lines = _flagged_lines(raw, partners, policy)
     new_lines = with_months(first_sightings(lines, lines.columns))
     return target.for_each_batch(new_lines, "update", target.append_batch)
 
 
-def start_ledger_stream(raw: DataFrame, partners: DataFrame, target: StreamTarget) -> StreamingQuery:
+def start_ledger_stream(
+    raw: DataFrame, partners: DataFrame, target: StreamTarget, policy: Policy = DEFAULT_POLICY
+) -> StreamingQuery:
     """Append a ledger entry for each arriving line and failed rule, dated by its arrival."""
-    entries = CheckedLines(raw, partners).exceptions(detected_at=F.col("received_at"))
+    entries = CheckedLines(raw, partners, policy.date_formats).exceptions(detected_at=F.col("received_at"))
     return target.append(with_generated_ids(entries))
 
 
@@ -57,7 +61,7 @@ def start_feed_health_stream(
     One late line moves the baseline of all its supplier's months, so the table, which has a row
     per supplier and month, is replaced as a whole.
     """
-    lines = _flagged_lines(raw, partners).withColumn("line", F.struct("*"))
+    lines = _flagged_lines(raw, partners, policy).withColumn("line", F.struct("*"))
     keyed = gold.keyed_feeds(with_integer_ids(with_months(lines), "affiliate_id", "partner_id"))
     # Streams cannot count distinct values, but the first sightings of lines and of shops add up.
     sightings = first_sightings(keyed, [*_FEED, "line"], [*_FEED, "affiliate_id"])

@@ -4,8 +4,9 @@ from tallyback.cli import CHECKS_FAILED, JOB_FAILED, main
 from tallyback.incremental.claims import ClaimStore
 from tallyback.incremental.monthly_summary import SummaryStore
 from tallyback.incremental.silent_cases import CaseStore
-from tallyback.sources.tables import read_table
-from tests.support import RUN_TIME, line, load, rows, write_tables
+from tallyback.sources.csv_files import read_csv
+from tallyback.sources.tables import SCHEMAS, read_table
+from tests.support import RUN_TIME, frame, line, load, rows, write_tables
 
 
 @pytest.fixture
@@ -26,6 +27,27 @@ def test_generated_feeds_run_through_monitoring(spark, run, tmp_path):
     assert never_active.count() == 40 - trading > 0
 
 
+def test_marts_are_built_from_csv_feeds(spark, run, tmp_path):
+    bronze = tmp_path / "bronze"
+    assert run("generate", bronze, "--shops", 40, "--purchases", 500) == 0
+    assert run("marts", tmp_path / "warehouse", "--bronze", bronze, "--database", "from_feeds") == 0
+    credits = read_csv(spark, f"{bronze}/bronze_rebates").where("double(net_amount) > 0")
+    assert spark.table("from_feeds.fact_rebate_payouts").count() == credits.count() > 0
+    assert spark.table("from_feeds.mart_affiliate_summary").count() == 40
+
+
+def test_a_policy_file_sets_the_terms_and_options_override_it(spark, run, tmp_path):
+    lines = [line(0, amount="100", gross_sales="1000"), line(0, month="2024-02", amount="60")]
+    frame(spark, SCHEMAS["bronze_rebates"], lines).write.parquet(f"{tmp_path}/silver/silver_rebate")
+    policy = tmp_path / "policy.json"
+    policy.write_text('{"default_rate": 0.125, "decline_share": 0.1, "tier_rates": {"2": 0.2}}')
+    gold = ("gold", tmp_path / "silver", tmp_path / "gold", "--policy", policy)
+    assert run(*gold, "--decline-share", "70") == JOB_FAILED
+    assert run(*gold, "--decline-share", "0.7") == 0
+    assert spark.read.parquet(f"{tmp_path}/gold/decline_flags").count() == 1
+    assert (25,) in rows(spark.read.parquet(f"{tmp_path}/gold/rebate_reconciliation"), "gap_amount")
+
+
 def test_failing_checks_show_in_the_exit_status(run, awkward_dir, tmp_path):
     build = ("marts", tmp_path / "warehouse", "--tables", awkward_dir, "--database", "command_line")
     assert run(*build, "--gated") == CHECKS_FAILED

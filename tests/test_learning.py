@@ -71,6 +71,13 @@ def test_models_fall_back_without_history(spark, tmp_path):
     assert bag(estimates.gross_sales_imputation(spark, data_dir), "estimated_gross") == {(200.0,): 2}
 
 
+def test_shops_that_look_alike_get_the_observed_dormancy_rate(spark, tmp_path):
+    trading = {"2024-01-05": 60, "2024-04-05": 45, "2024-09-05": 1}
+    loads = [load(f"{day}/{shop}", shop, day) for day, shops in trading.items() for shop in range(shops)]
+    risks = rows(estimates.dormancy_risk(spark, write_tables(tmp_path, source_rebates=loads)), "risk")
+    assert [risk for (risk,) in risks] == pytest.approx([0.25] * 45, abs=0.01)
+
+
 def test_dormancy_risk_is_calibrated_and_ranks_well(spark, sized_dir):
     payouts = monthly_payouts(spark, sized_dir)
     scored = per_shop(estimates.dormancy_risk(spark, sized_dir))
