@@ -1,9 +1,13 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from tallyback.cli import CHECKS_FAILED, JOB_FAILED, main
 from tallyback.incremental.claims import ClaimStore
 from tallyback.incremental.monthly_summary import SummaryStore
 from tallyback.incremental.silent_cases import CaseStore
+from tallyback.queries.directory import find_queries
 from tallyback.sources.csv_files import read_csv
 from tallyback.sources.tables import SCHEMAS, read_table
 from tests.support import RUN_TIME, frame, line, load, rows, write_tables
@@ -81,6 +85,11 @@ def test_stored_tables_are_kept_current_from_run_to_run(spark, run, tmp_path):
     ]
 
 
+def test_every_query_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", documented, re.MULTILINE) == list(find_queries())
+
+
 def test_queries_are_listed_and_stored(spark, run, awkward_dir, tmp_path, capsys):
     assert run("query") == 0
     assert "top_partners: The ten suppliers" in capsys.readouterr().out

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tallyback.plans import feeds
-from tallyback.queries import cleaning, marts, monitoring, reports
+from tallyback.queries import cleaning, follow_up, leakage, marts, monitoring, reports
 from tallyback.sources.tables import read_table
 from tests.support import plan_of
 
@@ -37,6 +37,30 @@ def test_large_tables_are_shuffled_only_to_remove_repeats(large_spark, sample_di
     assert plan.count("Exchange") == len(re.findall(r"Exchange.*\n.*Aggregate", plan)) == shuffles
 
 
+@pytest.mark.parametrize("query", [monitoring.missing_recent_activity, monitoring.detect_silent_shops])
+def test_silence_is_found_from_two_columns_of_the_lines(large_spark, sample_dir, query):
+    scans = columns_read(plan_of(query(large_spark, sample_dir)))
+    assert [columns for columns in scans if "rebate_date" in columns] == [{"affiliate_id", "rebate_date"}]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        monitoring.decline_flags,
+        monitoring.kpi_summary,
+        follow_up.partner_quality_scorecard,
+        follow_up.rebate_movement,
+        leakage.late_rebate_accrual,
+        leakage.tier_mismatches,
+        marts.path_reconciliation,
+    ],
+)
+def test_the_lines_are_parsed_once_and_never_paired(large_spark, sample_dir, query):
+    plan = plan_of(query(large_spark, sample_dir))
+    assert sum("net_amount" in columns for columns in columns_read(plan)) == 1
+    assert not re.search("Cartesian|NestedLoop|Python", plan)
+
+
 def test_exceptions_are_filtered_out_at_the_scan(spark, sample_dir):
     assert re.search(
         r"PushedFilters: \[[^\]]*IsNotNull\(memo\)", plan_of(marts.fact_rebate_payouts(spark, sample_dir))
