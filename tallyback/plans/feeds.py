@@ -17,6 +17,7 @@ from tallyback.operators.joins import lookup
 from tallyback.plans.layouts import ALIASES, UNKNOWN_NAME
 from tallyback.plans.silver import clean_feed, parse_values, with_unified_parent
 from tallyback.plans.standardize import with_integer_ids
+from tallyback.workspace import split_size
 
 REBATE_COLUMNS = (
     "transaction_id",
@@ -31,6 +32,9 @@ REBATE_COLUMNS = (
 AFFILIATE_COLUMNS = ("affiliate_id", "affiliate_name", "parent_id", "state", "program_tier")
 PARTNER_COLUMNS = ("partner_id", "partner_name", "partner_type")
 
+# A file of up to this many bytes is parsed sooner than its records could be shuffled.
+_MIN_SHARE = 2**19
+
 
 def screen_files(files: DataFrame) -> DataFrame:
     """Add each file's ``status`` and its header as ``labels``, ``normalized`` and ``canonical``.
@@ -130,16 +134,41 @@ def _index_of(name: Column | str) -> Column:
     return F.array_position("canonical", name).cast("int") - 1
 
 
-def _good_records(screened: DataFrame, columns: Sequence[str], *more: Column | str) -> DataFrame:
-    """The given columns of the good records, null where a file lacks one, and ``more``.
+def _outsized_above(files: DataFrame) -> int | None:
+    """The size in bytes beyond which a file is more than one task's share; ``None`` if none is."""
+    spark, size = files.sparkSession, F.octet_length("body")
+    largest, all_bytes = files.agg(F.zeroifnull(F.max(size)), F.zeroifnull(F.sum(size))).first()
+    share = min(split_size(spark), max(all_bytes // spark.sparkContext.defaultParallelism, _MIN_SHARE))
+    return share if largest > share else None
+
+
+def _data_records(files: DataFrame, outsized_above: int | None) -> DataFrame:
+    """One row per ``record`` after the header. Only those of outsized files are dealt out to other tasks."""
+
+    def records(part: DataFrame) -> DataFrame:
+        numbered = F.posexplode(csv_text.split_records(F.col("body"))).alias("record_no", "record")
+        return part.select("*", numbered).drop("body").where("record_no > 0")
+
+    if outsized_above is None:
+        return records(files)
+    is_outsized = F.octet_length("body") > outsized_above
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    dealt_out = records(files.where(is_outsized)).repartition(tasks, "file_id", "record_no")
+    return records(files.where(~is_outsized)).unionByName(dealt_out)
 
-    Columns are located once per file. ``more`` may use the file's columns and a record's ``fields``.
+
+def _good_records(
+    files: DataFrame, kind: str, columns: Sequence[str], *more: Column | str, **per_file: Column
+) -> DataFrame:
+    """The given columns of one kind's good records, null where a file lacks one, and ``more``.
+
+    Columns are located, and ``per_file`` is computed, once per file. ``more`` may use those, the
+    columns of ``screen_files`` and a record's ``fields``.
     """
-    accepted = screened.where("status = 'accepted'")
-    indexes = F.transform(F.lit(list(columns)), _index_of)
-    located = compute_once(accepted, {"indexes": indexes, "width": F.size("canonical")})
-    numbered = F.posexplode(csv_text.split_records(F.col("body"))).alias("record_no", "record")
-    records = located.select("*", numbered).where("record_no > 0")
+    of_kind = files.where(F.col("kind") == kind)
+    accepted = screen_files(of_kind).where("status = 'accepted'")
+    layout = {"indexes": F.transform(F.lit(list(columns)), _index_of), "width": F.size("canonical")}
+    records = _data_records(compute_once(accepted, layout | per_file), _outsized_above(of_kind))
     split = compute_once(records, {"fields": csv_text.split_fields(F.col("record"))})
     picked = split.where("size(fields) = width").select(
         "file_id",
@@ -150,10 +179,6 @@ def _good_records(screened: DataFrame, columns: Sequence[str], *more: Column | s
     return picked.withColumns({name: csv_text.unquoted(F.col(name)) for name in columns})
 
 
-def _screen_kind(files: DataFrame, kind: str) -> DataFrame:
-    return screen_files(files.where(F.col("kind") == kind))
-
-
 def conform_rebate_feeds(files: DataFrame) -> DataFrame:
     """The typed lines of all rebate files. ``extra_columns`` maps unknown columns to their cells."""
     unknown = F.array_except("canonical", F.lit(list(REBATE_COLUMNS)))
@@ -162,8 +187,8 @@ def conform_rebate_feeds(files: DataFrame) -> DataFrame:
         "has_rebate_date": F.array_contains("canonical", "rebate_date"),
     }
     extras = F.transform_values("unknown", lambda _, index: csv_text.unquoted(F.get("fields", index)))
-    screened = _screen_kind(files, "rebate").withColumns(layout)
-    records = _good_records(screened, REBATE_COLUMNS, "has_rebate_date", extras.alias("extra_columns"))
+    more = ("has_rebate_date", extras.alias("extra_columns"))
+    records = _good_records(files, "rebate", REBATE_COLUMNS, *more, **layout)
     lines = with_integer_ids(parse_values(clean_feed(records, "rebate")), "affiliate_id", "partner_id")
     dated = lines.withColumn("counted_on", F.expr("if(has_rebate_date, rebate_date, tran_date)"))
     month = month_key("counted_on").alias("rebate_month")
@@ -172,8 +197,8 @@ def conform_rebate_feeds(files: DataFrame) -> DataFrame:
 
 def conform_affiliate_feeds(files: DataFrame) -> DataFrame:
     """The typed rows of all roster files. ``carried`` lists the columns that a row's file has."""
-    screened = _screen_kind(files, "affiliate")
-    records = _good_records(screened, AFFILIATE_COLUMNS, "received_at", F.col("canonical").alias("carried"))
+    carried = F.col("canonical").alias("carried")
+    records = _good_records(files, "affiliate", AFFILIATE_COLUMNS, "received_at", carried)
     shops = with_unified_parent(clean_feed(records, "affiliate"))
     return with_integer_ids(shops, "affiliate_id", "parent_id", "unified_parent_id", "program_tier")
 
@@ -191,7 +216,7 @@ def conform_dimension_feeds(files: DataFrame) -> DataFrame:
         "state",
         "program_tier",
     )
-    partners = clean_feed(_good_records(_screen_kind(files, "partner"), PARTNER_COLUMNS), "partner")
+    partners = clean_feed(_good_records(files, "partner", PARTNER_COLUMNS), "partner")
     suppliers = with_integer_ids(partners, "partner_id").selectExpr(
         "file_id",
         "record_no",

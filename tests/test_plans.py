@@ -204,6 +204,15 @@ def test_a_long_delivery_with_a_long_cell_is_read_whole(spark):
     assert bag(lines, "memo", "net_amount") == {(memo, 1): 1, ("x", 2): 50_000}
 
 
+def test_the_records_of_an_outsized_delivery_are_parsed_by_several_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    lines = feeds.conform_rebate_feeds(deliveries(session, "Amount\n" + "1\n" * 4000, "Amount\n2\n"))
+    assert sorted(rows(lines, "file_id", "record_no")) == [*((0, n) for n in range(1, 4001)), (1, 1)]
+    per_task = bag(lines.select(F.spark_partition_id()))
+    assert max(per_task.values()) < 1.5 * 4000 / session.sparkContext.defaultParallelism
+
+
 def test_unknown_columns_and_unchosen_aliases_are_kept_beside_a_line(spark):
     lines = feeds.conform_rebate_feeds(deliveries(spark, "Amount,net-amt,PONumber\n5,,77\n"))
     assert rows(lines, "net_amount", "extra_columns") == [(None, [("amount", "5"), ("po_number", "77")])]
