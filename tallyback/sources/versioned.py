@@ -40,6 +40,7 @@ class VersionedTable:
         keys: a changed row replaces the stored row with equal keys, nulls equal.
         bucketed: store large versions bucketed by key, so that looking up a batch shuffles the
             batch alone. Worth it for a table with a row per line.
+        bucket_count: the number of buckets, if not the session's shuffle partitions.
         insert_only: the writer never repeats a key, so reading has nothing to resolve.
         sort_by: the column that a bucketed table is sorted on, for scans to skip by.
         compact_after: the number of change versions after which a new snapshot is written.
@@ -50,6 +51,7 @@ class VersionedTable:
     schema: str
     keys: Sequence[str]
     bucketed: bool = False
+    bucket_count: int | None = None
     insert_only: bool = False
     sort_by: str = KEY_HASH
     compact_after: int = 24
@@ -135,8 +137,9 @@ class VersionedTable:
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
         if version < max(self.versions(), default=0):
             raise ValueError(f"Version {version} is older than what {self.folder} can hold.")
-        needs_buckets = self.bucketed and not is_small(rows)
-        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions")) if needs_buckets else 0
+        buckets = 0
+        if self.bucketed and not is_small(rows):
+            buckets = self.bucket_count or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         folder = f"{self.folder}/{_Part(version, kind, buckets).name}"
         if buckets:
             hashed = self._with_hash(rows)

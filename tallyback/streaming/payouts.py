@@ -26,7 +26,9 @@ _RATE_SCHEMA = (
 def payout_table(target: StreamTarget) -> VersionedTable:
     """The table that ``start_payout_stream`` maintains."""
     keys = ["transaction_id", "partner_id", "memo", "rebate_amount"]
-    return VersionedTable(target.spark, target.table_folder, _PAYOUT_SCHEMA, keys, bucketed=True)
+    return VersionedTable(
+        target.spark, target.table_folder, _PAYOUT_SCHEMA, keys, bucketed=True, bucket_count=target.partitions
+    )
 
 
 def start_payout_stream(loads: DataFrame, target: StreamTarget) -> StreamingQuery:

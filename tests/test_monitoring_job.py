@@ -84,8 +84,10 @@ def test_lines_are_numbered_by_file_name_and_position(either_spark, tmp_path):
 def test_a_large_file_is_split_unless_a_cell_holds_a_line_break(spark, tmp_path, last_cell, is_split):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
-    records = [*((f"#{n}", f' a,"{n}\\') for n in range(2000)), ("end", last_cell)]
-    with open(tmp_path / "large.csv", "w", newline="") as file:
+    draw = random.Random(8)
+    cells = ["".join(draw.choices('a,"\\\t\x85 #é😀', k=draw.randint(1, 6))) for _ in range(2000)]
+    records = [*zip(cells, reversed(cells)), ("end", last_cell)]
+    with open(tmp_path / "large.csv", "w", encoding="utf-8", newline="") as file:
         csv.writer(file, lineterminator="\n").writerows([("id", "memo"), *records])
     tasks = bag(read_csv(session, str(tmp_path)).select(F.spark_partition_id()))
     assert (len(tasks) > 1) == is_split
