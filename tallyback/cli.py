@@ -100,9 +100,17 @@ def _policy(args: argparse.Namespace) -> Policy:
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    warehouse = Warehouse(spark, args.database, args.warehouse)
-    if getattr(args, "tables", None):
+    return Warehouse(spark, args.database, args.warehouse)
+
+
+def _warehouse_with_sources(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    """The sources are those that the options name, else the warehouse's own, else its landed feeds."""
+    warehouse = _warehouse(spark, args)
+    if args.tables:
         marts.attach_sources(warehouse, args.tables)
+    elif warehouse.has_table("bronze_rebates"):
+        if getattr(args, "bronze", None) or not warehouse.has_table("source_rebates"):
+            marts.attach_landed_feeds(warehouse)
     return warehouse
 
 
@@ -145,10 +153,9 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _marts(spark: SparkSession, args: argparse.Namespace) -> int | None:
     """Build and publish the payout star schema."""
-    warehouse = _warehouse(spark, args)
     if args.bronze:
-        landing.load_feeds(warehouse, args.bronze)
-        marts.attach_landed_feeds(warehouse)
+        landing.load_feeds(_warehouse(spark, args), args.bronze)
+    warehouse = _warehouse_with_sources(spark, args)
     if args.gated:
         verdicts = marts.build_marts_gated(warehouse)
         _show(verdicts)
@@ -164,7 +171,7 @@ def _marts(spark: SparkSession, args: argparse.Namespace) -> int | None:
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> int | None:
     """Run all data checks on the published marts."""
-    warehouse = _warehouse(spark, args)
+    warehouse = _warehouse_with_sources(spark, args)
     marts.publish_views(warehouse)
     checked = marts.check_marts(warehouse)
     _show(checked.report.orderBy("passed", "table_name", "check_name"))

@@ -26,6 +26,9 @@ class Warehouse:
         """The table of that name in this database, or else the session's view."""
         return self.spark.table(self._resolve(name))
 
+    def has_table(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+
     def is_view(self, name: str) -> bool:
         return self.spark.catalog.getTable(self._resolve(name)).isTemporary
 
@@ -56,5 +59,4 @@ class Warehouse:
         return json.loads(details)["location"].rstrip("/").rsplit("/", 1)[-1]
 
     def _resolve(self, name: str) -> str:
-        table = f"{self.database}.{name}"
-        return table if self.spark.catalog.tableExists(table) else name
+        return f"{self.database}.{name}" if self.has_table(name) else name

@@ -38,6 +38,7 @@ def test_marts_are_built_from_csv_feeds(spark, run, tmp_path):
     credits = read_csv(spark, f"{bronze}/bronze_rebates").where("double(net_amount) > 0")
     assert spark.table("from_feeds.fact_rebate_payouts").count() == credits.count() > 0
     assert spark.table("from_feeds.mart_affiliate_summary").count() == 40
+    assert main(["check", f"{tmp_path}/warehouse", "--database", "from_feeds"], spark.newSession()) == 0
 
 
 def test_a_policy_file_sets_the_terms_and_options_override_it(spark, run, tmp_path):
