@@ -1,5 +1,6 @@
 """Column expressions that the corpus operators share."""
 
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -20,12 +21,15 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def running_totals(numbers: Column) -> Column:
-    """The cumulative sums of an array. Doubling the reach avoids copying the array per element."""
+def running(numbers: Column, combine: Callable[[Column, Column], Column] = operator.add) -> Column:
+    """The cumulative sums, or maxima, of an array of numbers that are not negative.
 
-    def widen(sums: Column, step: Column) -> Column:
+    Each step doubles the reach. Appending the results one by one would copy the array each time.
+    """
+
+    def widen(totals: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(sums, lambda own, i: own + F.coalesce(F.get(sums, i - reach), F.lit(0)))
+        return F.transform(totals, lambda own, i: combine(own, at(totals, i - reach)))
 
     def all_steps(values: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int")), values, widen)
@@ -33,6 +37,17 @@ def running_totals(numbers: Column) -> Column:
     return bind(numbers, all_steps)
 
 
+def at(numbers: Column, index: Column) -> Column:
+    """An array's element, counted from 0, or 0 outside the array."""
+    return F.coalesce(F.get(numbers, index), F.lit(0))
+
+
+def between(values: Column, start: Column, end: Column) -> Column:
+    """The elements from ``start`` up to ``end``. Inside a lambda, ``slice`` would copy the whole array."""
+    part = F.transform(F.sequence(start, end - 1), lambda i: F.get(values, i))
+    return F.when(start < end, part).otherwise(F.array())
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """A variant of ``name`` for a working column that clashes with no column of ``df``."""
     taken = {column.lower() for column in df.columns}

@@ -3,16 +3,51 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyback.llm.decontamination import find_contamination
+from tallyback.llm.jaccard import near_duplicate_groups
 from tallyback.llm.language import fit_languages, identify_languages
 from tallyback.llm.licenses import COMMON_NOTICES, scan_licenses
+from tallyback.llm.packing import pack_documents
+from tallyback.llm.pii import find_personal_data
 from tallyback.llm.substring_dedup import remove_repeated_passages
 from tallyback.llm.suffix_dedup import remove_repeated_bytes
+from tallyback.llm.urls import judge_urls, rule_table
+
+URL_RULES = {"allow": ("example.net/en/", "org/fr/"), "block": ("net/", "example.com/de/")}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts and a digest of the spans that are certain, and all spans to redact."""
+    found = find_personal_data(read_table(spark, data_dir).select("doc_id", "text"))
+    found = found.withColumn("base", F.filter("spans", lambda span: span["certain"]))
+    counts = (
+        F.expr(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}")
+        for kind in ("email", "ip", "card", "phone")
+    )
+    return found.select(
+        "doc_id", *counts, F.sha2(_spelled_out("base"), 256).alias("base_sha256"), _spelled_out("spans").alias("spans")
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that quotes a benchmark item, with the item, their similarity and the place."""
+    return find_contamination(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark")).drop("text_hash")
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the sequences of 1024 tokens, with a checksum of its ids."""
+    return piece_manifest(pack_documents(read_table(spark, data_dir)))
+
+
+def piece_manifest(pieces: DataFrame, *more: str) -> DataFrame:
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "curve_key", *more)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in 50-word passages of earlier ones, and a digest of the rest."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir))
@@ -38,6 +73,16 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of 5-word shingles and its group of texts that share 80% of them."""
+    return near_duplicate_groups(read_table(spark, data_dir)).drop("text_key")
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, and by which of the ``URL_RULES``."""
+    return judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, **URL_RULES)).drop("url")
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the common licence phrases that it has intact, all labels, and its best score."""
     common = [notice.phrase for notice in COMMON_NOTICES]
@@ -57,3 +102,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _listed(labels: str) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+
+def _spelled_out(spans: str) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")

@@ -55,3 +55,11 @@ def odd_rows() -> list[tuple]:
 
 def in_any_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def runs_python(df) -> bool:
+    return any(word in plan_of(df) for word in ("Python", "Pandas", "Arrow"))
