@@ -147,7 +147,7 @@ def _linkable_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame,
         .select("text_key")
     )
     release(probed)
-    distinct_texts = texts.select("text_key", "text").distinct()
+    distinct_texts = texts.select("text_key", "text").dropDuplicates(["text_key"])
     sets = map_rows(
         distinct_texts.join(linkable, "text_key"), whole_set, "text_key binary, size bigint, shingles array<bigint>"
     )

@@ -1,6 +1,7 @@
 """Token ids for many texts, asking the tokenizer only once about each distinct word."""
 
 import json
+import os
 import string
 from collections.abc import Sequence
 from functools import cache
@@ -80,6 +81,8 @@ class Encoder:
 @cache
 def load_encoder(path: str) -> Encoder:
     """One encoder per process, so that its words outlast a task."""
+    # Spark runs a task on every core already.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(path)
 
 
