@@ -60,7 +60,8 @@ def pack_documents(
             sequence_id, offset = divmod(position + start, sequence_length)
             yield doc_id, start, end - start, len(ids), sequence_id, offset, curve_key, ids[start:end].tobytes()
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(text_or_empty()), text_or_empty().cast("binary"))
+    text = F.make_valid_utf8(text_or_empty())
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(text), text.cast("binary"))
     schema = "doc_id bigint, text_hash bigint, curve_key bigint, doc_tokens bigint, ids binary"
     tokenized = store(map_partitions(texts, tokenize, schema).withColumn("row", F.monotonically_increasing_id()))
     return map_rows(

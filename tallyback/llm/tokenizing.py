@@ -3,17 +3,21 @@
 import json
 import os
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-_REMEMBERED_WORDS = 500_000
+from tallyback.llm.tasks import bundles
+
+_REMEMBERED_WORDS = 650_000
 _REMEMBERED_WORD_BYTES = 48
-_WORDS_PER_CALL = 4096
+_WORDS_PER_RUN = 256
+_BYTES_PER_CALL = 1 << 15
 
 _VISIBLE, _LETTER, _SPACE, _STOP, _LINE_FEED, _TWO_BYTE_LEAD = (1 << bit for bit in range(6))
 
@@ -46,19 +50,25 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._by_word = _splits_at_words(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
-        self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
-        self.id_type = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
+        vocabulary = self._tokenizer.get_vocab()
+        # A byte-level token is spelled with one character for each of its bytes.
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.id_type = np.dtype("<u2" if len(self._token_bytes) <= 1 << 16 else "<u4")
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         """The ids of each UTF-8 text."""
+        if not self._by_word:
+            return [np.array(ids, self.id_type) for ids in self._tokenize(texts)]
         data = b"".join(texts)
         edges = np.cumsum([0, *map(len, texts)])
-        cuts = _safe_cuts(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        cuts = _safe_cuts(data)
         cuts[edges] = True
         offsets = np.flatnonzero(cuts)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
-        encoded = pa.array(self._ids_of(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = pa.array(self._ids_of(distinct), pa.large_binary()).take(words.indices)
         _, id_offsets, ids = encoded.buffers()
         bounds = np.frombuffer(id_offsets, np.int64)[np.searchsorted(offsets, edges)].tolist()
         return [np.frombuffer(ids[start:end], self.id_type) for start, end in zip(bounds, bounds[1:])]
@@ -68,15 +78,28 @@ class Encoder:
         missing = [index for index, known in enumerate(ids) if known is None]
         if len(self._known) > _REMEMBERED_WORDS:
             self._known = {word: known for word, known in zip(words, ids) if known is not None}
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            indexes = missing[start : start + _WORDS_PER_CALL]
-            texts = [words[index].decode(errors="replace") for index in indexes]
-            for index, tokens in zip(indexes, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                ids[index] = np.array(tokens.ids, self.id_type).tobytes()
-                if len(words[index]) <= _REMEMBERED_WORD_BYTES:
-                    self._known[words[index]] = ids[index]
+        for index, learned in zip(missing, self._learn([words[index] for index in missing])):
+            ids[index] = learned
+            if len(words[index]) <= _REMEMBERED_WORD_BYTES:
+                self._known[words[index]] = learned
         return ids
 
+    def _learn(self, words: list[bytes]) -> list[bytes]:
+        """The ids of new words. A call costs more than a word, so they are strung together where that is safe."""
+        data, edges = b"".join(words), np.cumsum([0, *map(len, words)])
+        apart = ~_safe_cuts(data)[edges]
+        apart[::_WORDS_PER_RUN] = True
+        runs = [data[start:end] for start, end in pairwise(edges[apart].tolist())]
+        ids = np.fromiter(chain.from_iterable(self._tokenize(runs)), self.id_type)
+        bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), edges, "right") * ids.itemsize
+        packed = ids.tobytes()
+        return [packed[start:end] for start, end in pairwise(bounds.tolist())]
+
+    def _tokenize(self, texts: Sequence[bytes]) -> Iterator[list[int]]:
+        for bundle in bundles(texts, len, _BYTES_PER_CALL):
+            for tokens in self._tokenizer.encode_batch_fast([text.decode() for text in bundle], add_special_tokens=False):
+                yield tokens.ids
+
 
 @cache
 def load_encoder(path: str) -> Encoder:
@@ -87,20 +110,21 @@ def load_encoder(path: str) -> Encoder:
 
 
 def _splits_at_words(definition: dict) -> bool:
+    def is_plain(token: dict) -> bool:
+        looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
+        return token["content"].isascii() and not (looks_around or _safe_cuts(token["content"].encode()).any())
+
     splitter = definition.get("pre_tokenizer") or {}
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not (splitter["add_prefix_space"] or definition.get("normalizer") or definition["model"].get("dropout"))
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or _safe_cuts(token["content"].encode()).any()
-            for token in definition.get("added_tokens", ())
-        )
+        and all(map(is_plain, definition.get("added_tokens", ())))
     )
 
 
 def _safe_cuts(data: bytes) -> np.ndarray:
-    """For each place between bytes, whether the split pattern cuts there whatever else surrounds it."""
+    """For each place between bytes, whether both sides split alone as they do together."""
     classes = np.frombuffer(b"\0\0" + data.translate(_CLASSES) + b"\0", np.uint8)
 
     def has(offset: int, wanted: int) -> np.ndarray:
