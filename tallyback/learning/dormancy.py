@@ -2,43 +2,48 @@
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyback.learning.history import History
+from tallyback.learning.history import History, over_months
 from tallyback.workspace import materialize
 
 _PERIOD = 3
-_TRAINING_PERIODS = 8
 _MIN_EXAMPLES_PER_OUTCOME = 10
 
-_FEATURES = (
-    f"ln(sum(payouts) FILTER (WHERE age BETWEEN 1 AND {_PERIOD}))",
-    "log1p(sum(if(age = 1, payouts, 0)))",
-    f"log1p(sum(if(age BETWEEN {_PERIOD + 1} AND {2 * _PERIOD}, payouts, 0)))",
-    "ln(sum(payouts) FILTER (WHERE age > 0) / max(age))",
-    "min(age) FILTER (WHERE age > 0)",
-)
+
+def _payouts(start: int, end: int) -> Column:
+    return F.zeroifnull(over_months(F.sum("payouts"), start, end))
+
+
+def _features() -> Column:
+    return F.array(
+        F.ln(_payouts(-_PERIOD, -1)),
+        F.log1p(_payouts(-1, -1)),
+        F.log1p(_payouts(-2 * _PERIOD, -_PERIOD - 1)),
+        F.ln(over_months(F.avg(F.zeroifnull("payouts")))),
+        History.quiet_months(),
+    )
 
 
 def dormancy_risk(payouts: DataFrame) -> DataFrame:
     """Score the shops that traded in the second-last quarter for having no payout in the last.
 
-    A logistic regression learns from the same question asked about earlier quarters. The last
-    quarter informs only ``went_dormant``, against which the scores can be judged.
+    A logistic regression learns from the same question asked about all earlier quarters. The
+    last quarter informs only ``went_dormant``, against which the scores can be judged.
     """
     history = History.of(payouts)
     test_start = history.last - _PERIOD + 1
-    earlier = range(test_start - _PERIOD, history.first + _PERIOD - 1, -_PERIOD)[:_TRAINING_PERIODS]
     examples = materialize(
-        history.seen_from([test_start, *earlier])
-        .where(F.col("age") > -_PERIOD)
-        .groupBy("affiliate_id", "cutoff")
-        .agg(
-            F.expr(f"sum(payouts) FILTER (WHERE age BETWEEN 1 AND {_PERIOD}) AS recent_payouts"),
-            F.expr("min(age) > 0 AS went_dormant"),
-            F.array(*map(F.expr, _FEATURES)).alias("features"),
+        history.every_month()
+        .select(
+            "affiliate_id",
+            F.col("month").alias("cutoff"),
+            _payouts(-_PERIOD, -1).alias("recent_payouts"),
+            (_payouts(0, _PERIOD - 1) == 0).alias("went_dormant"),
+            _features().alias("features"),
         )
+        .where(F.col("cutoff").isin(test_start, *range(test_start, history.first + _PERIOD - 1, -_PERIOD)))
         .where("recent_payouts > 0")
     ).withColumns({"features": array_to_vector("features"), "label": F.expr("double(went_dormant)")})
     training = examples.where(F.col("cutoff") < test_start)

@@ -1,17 +1,16 @@
 """What each shop should earn in the latest month."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyback.functions.money import MART_TOTAL, total
+from tallyback.functions.money import MART_TOTAL
 from tallyback.functions.months import month_of_number
-from tallyback.learning.history import History
+from tallyback.learning.history import History, over_months
 from tallyback.operators.joins import lookup
 from tallyback.workspace import materialize
 
-_TRAINING_MONTHS = 12
 _MONTHLY_DECAY = 0.85
-_FACTORS = [step / 20 for step in range(31)]
+_FACTOR_STEP = 0.02
 _MIN_EXAMPLES = 10
 
 
@@ -20,44 +19,57 @@ def shop_payout_forecast(payouts: DataFrame) -> DataFrame:
 
     A shop's level is its mean month, with recent months weighted more and quiet ones as zeros. Its
     habit is how long it has been quiet and how often it trades. For each habit, the model learns
-    the multiple of the level that had the least absolute error in earlier months. A habit with too
-    few examples falls back on ``baseline_amount``, the plain mean of the shop's active months.
+    the multiple of the level that had the least absolute error in all earlier months. A habit with
+    too few examples falls back on ``baseline_amount``, the plain mean of the shop's active months.
     """
     history = History.of(payouts)
-    cutoffs = range(history.last, history.first, -1)[: _TRAINING_MONTHS + 1] or [history.last]
-    weight = f"if(age > 0, pow({_MONTHLY_DECAY}, age - 1), 0)"
-    all_weights = f"((1 - pow({_MONTHLY_DECAY}, max(age))) / (1 - {_MONTHLY_DECAY}))"
-    habit = f"""struct(
-        least(min(age) FILTER (WHERE age > 0), 4) AS quiet_months,
-        least(floor(log2(1 + try_divide(sum(payouts * {weight}), {all_weights})) * 2), 8) AS pace)"""
+    weight = F.pow(_MONTHLY_DECAY, history.last - F.col("month"))
+
+    def recent_mean(name: str) -> Column:
+        return F.try_divide(over_months(F.sum(F.col(name) * weight)), over_months(F.sum(weight)))
+
+    habit = F.struct(
+        F.least(History.quiet_months(), F.lit(4)).alias("quiet_months"),
+        # Rounded, so that a steady shop gets the same pace in every month.
+        F.least(F.floor(F.round(F.log2(1 + recent_mean("payouts")) * 2, 9)), F.lit(8)).alias("pace"),
+    )
+    baseline = F.try_divide(over_months(F.sum("amount")).cast("double"), over_months(F.count("amount")))
     examples = materialize(
-        history.seen_from(cutoffs)
-        .where("age >= 0")
-        .groupBy("affiliate_id", "cutoff")
-        .agg(
-            total("amount", MART_TOTAL, where="age = 0").alias("actual_amount"),
-            F.expr(
-                "try_divide(double(sum(amount) FILTER (WHERE age > 0)), count_if(age > 0))"
-            ).alias("baseline_amount"),
-            F.expr(f"try_divide(sum(dollars * {weight}), {all_weights}) AS level"),
-            F.expr(habit).alias("habit"),
+        history.every_month()
+        .select(
+            "affiliate_id",
+            "month",
+            F.zeroifnull("amount").cast(MART_TOTAL).alias("actual_amount"),
+            baseline.alias("baseline_amount"),
+            recent_mean("dollars").alias("level"),
+            habit.alias("habit"),
         )
         .where("baseline_amount IS NOT NULL")
     )
-    factors = (
-        examples.where(F.col("cutoff") < history.last)
-        .withColumn("actual", F.col("actual_amount").cast("double"))
-        .withColumn("factor", F.explode(F.lit(_FACTORS)))
-        .groupBy("habit", "factor")
-        .agg(F.expr("sum(abs(factor * level - actual)) AS error"), F.count("*").alias("examples"))
-        .where(F.col("examples") >= _MIN_EXAMPLES)
-        .groupBy("habit")
-        .agg(F.expr("min_by(factor, struct(round(error, 2), factor)) AS factor"))
-    )
-    return lookup(examples.where(F.col("cutoff") == history.last), factors, ["habit"]).select(
+    factors = _best_factors(examples.where(F.col("month") < history.last))
+    return lookup(examples.where(F.col("month") == history.last), factors, ["habit"]).select(
         "affiliate_id",
-        month_of_number("cutoff").alias("period"),
+        month_of_number("month").alias("period"),
         "actual_amount",
         "baseline_amount",
         F.expr("coalesce(round(factor * level, 2), baseline_amount) AS forecast_amount"),
     )
+
+
+def _best_factors(examples: DataFrame) -> DataFrame:
+    """Absolute error is least at the median of actual to level, weighted by level.
+
+    The ratios are counted in logarithmic steps, so the windows see few rows however large they are.
+    """
+    step = F.round(F.log1p(F.col("actual_amount") / F.col("level")) / _FACTOR_STEP).alias("step")
+    habit = Window.partitionBy("habit")
+    return (
+        examples.where("level > 0")
+        .groupBy("habit", step)
+        .agg(F.sum("level").alias("weight"), F.count("*").alias("examples"))
+        .withColumn("share", F.sum("weight").over(habit.orderBy("step")) / F.sum("weight").over(habit))
+        .withColumn("examples", F.sum("examples").over(habit))
+        .where(f"round(share, 9) >= 0.5 AND examples >= {_MIN_EXAMPLES}")
+        .groupBy("habit")
+        .agg(F.expm1(F.min("step") * _FACTOR_STEP).alias("factor"))
+    )

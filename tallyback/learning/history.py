@@ -1,9 +1,8 @@
 """The monthly payout history that the shop models learn from."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyback.workspace import materialize
@@ -31,11 +30,21 @@ class History:
         first, last = months.agg(F.min("month"), F.max("month")).first()
         return cls(months, first or 0, last or 0)
 
-    def seen_from(self, cutoffs: Sequence[int]) -> DataFrame:
-        """Each row once per ``cutoff`` month, with its ``age``: 1 just before the cutoff, 0 in it.
+    def every_month(self) -> DataFrame:
+        """Each shop's months from its first to the last of all. In a quiet month the figures are null."""
+        until = F.lead("month", default=self.last + 1).over(Window.partitionBy("affiliate_id").orderBy("month"))
+        spans = self.months.withColumn("until", until).withColumnRenamed("month", "active")
+        figures = (f"if(month = active, {name}, NULL) AS {name}" for name in ("payouts", "amount", "dollars"))
+        return spans.selectExpr("*", "explode(sequence(active, until - 1)) AS month").selectExpr(
+            "affiliate_id", "month", *figures
+        )
+
+    @staticmethod
+    def quiet_months() -> Column:
+        """On ``every_month``, how long ago the shop's last payout before this month was."""
+        return F.col("month") - over_months(F.max(F.expr("if(payouts > 0, month, NULL)")))
+
 
-        A model predicts from the ages above 0. Earlier cutoffs, whose outcomes are known by now,
-        supply its training examples.
-        """
-        replayed = self.months.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
-        return replayed.withColumn("age", F.col("cutoff") - F.col("month"))
+def over_months(aggregate: Column, start: int = Window.unboundedPreceding, end: int = -1) -> Column:
+    """On ``History.every_month``, an aggregate of the shop's months around this one: by default, all before it."""
+    return aggregate.over(Window.partitionBy("affiliate_id").orderBy("month").rowsBetween(start, end))

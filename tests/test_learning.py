@@ -78,6 +78,30 @@ def test_shops_that_look_alike_get_the_observed_dormancy_rate(spark, tmp_path):
     assert [risk for (risk,) in risks] == pytest.approx([0.25] * 45, abs=0.01)
 
 
+def trading_on(folder, shops_by_day_and_amount: dict) -> str:
+    trades = shops_by_day_and_amount.items()
+    loads = [load(f"{day}/{shop}", shop, day, amount) for (day, amount), shops in trades for shop in shops]
+    return write_tables(folder, source_rebates=loads)
+
+
+def test_outcomes_of_long_ago_reach_both_models(spark, tmp_path):
+    # All there is to learn from lies five years back: 15 of 60 new shops left at once, the others soon after.
+    past = {("2019-10-05", 10): [99], ("2019-12-05", 10): range(60), ("2020-01-05", 10): range(45)}
+
+    def newcomer(model, first_day: str):
+        folder = trading_on(tmp_path / first_day, past | {(first_day, 10): [100], ("2025-03-05", 10): [101]})
+        return per_shop(model(spark, folder)).loc["100"]
+
+    assert newcomer(estimates.shop_payout_forecast, "2025-02-05").forecast_amount == 0
+    assert newcomer(estimates.dormancy_risk, "2024-12-05").risk == pytest.approx(0.25, abs=0.02)
+
+
+def test_the_forecast_follows_growth_of_any_size(spark, tmp_path):
+    trades = {("2024-01-05", 10): range(20), ("2024-02-05", 90): range(21), ("2024-03-05", 1): [0]}
+    shops = per_shop(estimates.shop_payout_forecast(spark, trading_on(tmp_path, trades)))
+    assert shops.forecast_amount["20"] == pytest.approx(9 * 90, rel=0.02)
+
+
 def test_dormancy_risk_is_calibrated_and_ranks_well(spark, sized_dir):
     payouts = monthly_payouts(spark, sized_dir)
     scored = per_shop(estimates.dormancy_risk(spark, sized_dir))
