@@ -128,20 +128,20 @@ def test_fences_are_strict_and_skip_small_groups(spark):
     ]
 
 
-def test_peeling_equals_repeating_the_test(either_spark):
+@pytest.mark.parametrize(("session", "block_size"), [("large_spark", 1000), ("spark", 3)])
+def test_peeling_equals_repeating_the_test(request, session, block_size):
+    spark = request.getfixturevalue(session)
     draw = random.Random(3)
     groups = {
         key: [round(draw.gauss(0, 3) ** 3) for _ in range(size)] for key, size in enumerate((3, 4, 9, 300))
     }
     groups |= {7: [1, 2, 4, 100], 8: [5] * 6, 9: [4**power for power in range(14)], 10: [5] * 8 + [6, 4]}
-    table = frame(
-        either_spark, "key int, value bigint", [(k, v) for k, values in groups.items() for v in values]
-    )
+    table = frame(spark, "key int, value bigint", [(k, v) for k, values in groups.items() for v in values])
     expected = Counter(
         (key, *removed) for key, values in groups.items() for removed in brute_force.peel(values)
     )
     assert max(number for _, _, number, _ in expected) > 3
-    assert bag(peel_outliers(table, "key", "value", Decimal("1.5"), 4)) == expected
+    assert bag(peel_outliers(table, "key", "value", Decimal("1.5"), 4, block_size)) == expected
 
 
 def test_roots_of_long_chains_and_circles(either_spark):
