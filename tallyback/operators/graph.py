@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyback.operators.joins import lookup
-from tallyback.workspace import materialize
+from tallyback.workspace import materialize, release
 
 
 def find_roots(parents: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def find_roots(parents: DataFrame) -> DataFrame:
     # While any walk can still end, the shortest of them ends in the next pass.
     before, unfinished = math.inf, None
     while unfinished not in (0, before):
-        onward = walks.toDF("reached", "next", "next_depth", "next_ended")
+        shorter, onward = walks, walks.toDF("reached", "next", "next_depth", "next_ended")
         walks = materialize(
             lookup(walks.where("NOT ended"), onward, ["reached"])
             .selectExpr(
@@ -37,6 +37,7 @@ def find_roots(parents: DataFrame) -> DataFrame:
             )
             .unionByName(walks.where("ended"))
         )
+        release(shorter)
         before, unfinished = unfinished, walks.where("NOT ended").count()
     return walks.selectExpr("node", "if(ended, reached, NULL) AS root", "if(ended, depth, NULL) AS depth")
 
@@ -58,7 +59,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         else:
             components = materialize(_replace_by_root(components, "component", roots))
         shrunk = _replace_by_root(_replace_by_root(edges, "a", roots), "b", roots)
-        edges = materialize(shrunk.where("a != b").distinct())
+        spent, edges = edges, materialize(shrunk.where("a != b").distinct())
+        release(spent)
         if edges.isEmpty():
             return components
 

@@ -2,7 +2,15 @@ from unittest.mock import Mock
 
 import pytest
 
-from tallyback.workspace import SHARED_FOLDER_SETTING, is_small, materialize, run_together, shared_folder
+from tallyback.sources.filesystem import exists
+from tallyback.workspace import (
+    SHARED_FOLDER_SETTING,
+    is_small,
+    materialize,
+    release,
+    run_together,
+    shared_folder,
+)
 from tests.support import rows
 
 
@@ -12,6 +20,16 @@ def test_intermediate_results_are_files_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())
 
 
+def test_only_a_stored_step_itself_can_be_released(spark):
+    stored = materialize(spark.range(3).coalesce(1))
+    (file,) = stored.inputFiles()
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(file))
+    assert exists(spark, file)
+    release(stored)
+    assert not exists(spark, file)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(conf={})
     cluster.sparkContext.master = "yarn"
