@@ -55,6 +55,8 @@ def either_spark(request):
 
 @pytest.fixture(scope="session")
 def sample_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
