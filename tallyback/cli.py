@@ -18,10 +18,20 @@ from tallyback.incremental.claims import ClaimStore
 from tallyback.incremental.monthly_summary import SummaryStore
 from tallyback.incremental.roster import RosterStore
 from tallyback.incremental.silent_cases import CaseStore
+from tallyback.incremental.tier_history import TierHistory
 from tallyback.jobs import feeds, landing, marts, monitoring
+from tallyback.jobs.policy_impact import policy_impact
+from tallyback.jobs.remediation import remediate_and_build
+from tallyback.plans.feeds import screen_files
 from tallyback.policy import DEFAULT_POLICY, Policy
 from tallyback.queries.directory import find_queries
-from tallyback.queries.inputs import active_months, checked_lines, standard_roster, stored_activity
+from tallyback.queries.inputs import (
+    active_months,
+    checked_lines,
+    standard_lines,
+    standard_roster,
+    stored_activity,
+)
 from tallyback.session import get_session
 from tallyback.sources import synthetic
 from tallyback.sources.catalog import Warehouse
@@ -31,6 +41,7 @@ from tallyback.sources.tables import read_for_parsing, read_table
 from tallyback.streaming import monitoring as line_streams
 from tallyback.streaming import payouts, spells
 from tallyback.streaming.runtime import StreamTarget, read_landing
+from tallyback.workspace import materialize
 
 log = logging.getLogger("tallyback")
 
@@ -70,10 +81,11 @@ _ARGUMENTS = {
     "--database": {"default": "rebates", "help": "catalog database (default: %(default)s)"},
     "--tables": {"help": "folder with the input tables as <name>.parquet"},
     "--bronze": {"help": "folder with CSV feeds to land first and to build from"},
+    "--any-layout": {"action": "store_true", "help": "take the feeds' own columns, not the declared ones"},
     "--gated": {"action": "store_true", "help": "publish only models that pass their checks"},
     "--check": {"action": "store_true", "help": "run the data checks afterwards"},
     "--dashboard": {"help": "folder in which to refresh the dashboard reports afterwards"},
-    "--silver": {"help": "silver folder with the supplier list, for streams of raw lines"},
+    "--silver": {"help": "silver folder: a query's input, or the supplier list of a stream of raw lines"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "most files in one batch (default: all that are new)"},
     "--output": {"help": "new Parquet folder for the result (default: print its first rows)"},
@@ -84,7 +96,7 @@ _ARGUMENTS = {
 }
 _RUN = ("--run-time", "--policy")
 _THRESHOLDS = ("--decline-share", "--partial-feed-share", "--fence-factor")
-_BUILD = ("--tables", "--bronze", "--gated", "--check", "--dashboard")
+_BUILD = ("--tables", "--bronze", "--any-layout", "--gated", "--check", "--dashboard")
 _PACE = ("--every", "--files-per-batch")
 
 
@@ -92,6 +104,13 @@ def _show(report: DataFrame) -> None:
     report.show(100, truncate=False)
 
 
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        _show(result)
+
+
 def _policy(args: argparse.Namespace) -> Policy:
     policy = Policy.from_json(args.policy.read_text(encoding="utf-8")) if args.policy else DEFAULT_POLICY
     options = {field.name: getattr(args, field.name, None) for field in fields(Policy)}
@@ -104,13 +123,16 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 
 
 def _warehouse_with_sources(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    """The sources are those that the options name, else the warehouse's own, else its landed feeds."""
+    """The sources are those that the options name, else those of the last build, else landed feeds."""
     warehouse = _warehouse(spark, args)
+    if args.bronze:
+        landing.load_feeds(warehouse, args.bronze, args.any_layout)
     if args.tables:
         marts.attach_sources(warehouse, args.tables)
-    elif warehouse.has_table("bronze_rebates"):
-        if getattr(args, "bronze", None) or not warehouse.has_table("source_rebates"):
-            marts.attach_landed_feeds(warehouse)
+    elif args.bronze or not (warehouse.notes or warehouse.has_table("source_rebates")):
+        marts.attach_landed_feeds(warehouse)
+    else:
+        marts.reattach_sources(warehouse)
     return warehouse
 
 
@@ -122,10 +144,13 @@ def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run all detectors on stored silver, publish the gold tables and add findings to the ledger."""
-    stored = monitoring.run_gold(
-        spark, args.silver, args.gold, args.run_time, _policy(args), args.append_findings
-    )
-    _show(monitoring.gold_manifest(stored))
+    run = monitoring.run_gold(spark, args.silver, args.gold, args.run_time, _policy(args), args.append_findings)
+    _show(monitoring.gold_manifest(run.stored))
+
+
+def _policy_impact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the findings that other rates and thresholds would raise, clear or reprice."""
+    _deliver(policy_impact(spark, args.silver, _policy(args)), args)
 
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,24 +162,29 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
     """Screen the delivered files, quarantine what is unfit and load the rest in one schema."""
-    files = read_for_parsing(spark, args.tables, "feed_files")
+    files = materialize(screen_files(read_for_parsing(spark, args.tables, "feed_files")))
     audit = feeds.audit_deliveries(files, args.output)
     feeds.load_rebate_deliveries(files, args.output)
     feeds.load_dimension_deliveries(files, args.output)
     _show(audit.groupBy("kind", "status").count().orderBy("kind", "status"))
 
 
+def _deliveries_to_gold(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the gold tables from stored silver together with the delivered files."""
+    files = read_for_parsing(spark, args.tables, "feed_files")
+    run = feeds.run_deliveries_to_gold(files, args.silver, args.gold, args.run_time, _policy(args))
+    _show(monitoring.gold_manifest(run.stored))
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the three raw CSV feeds as catalog tables."""
     warehouse = _warehouse(spark, args)
-    landing.load_feeds(warehouse, args.bronze)
+    landing.load_feeds(warehouse, args.bronze, args.any_layout)
     _show(landing.load_audit(warehouse))
 
 
 def _marts(spark: SparkSession, args: argparse.Namespace) -> int | None:
     """Build and publish the payout star schema."""
-    if args.bronze:
-        landing.load_feeds(_warehouse(spark, args), args.bronze)
     warehouse = _warehouse_with_sources(spark, args)
     if args.gated:
         verdicts = marts.build_marts_gated(warehouse)
@@ -169,18 +199,24 @@ def _marts(spark: SparkSession, args: argparse.Namespace) -> int | None:
     return _check(spark, args) if args.check else None
 
 
+def _remediate(spark: SparkSession, args: argparse.Namespace) -> int | None:
+    """Quarantine the source rows that break the data checks, and build the marts from the rest."""
+    account = remediate_and_build(_warehouse(spark, args), marts.read_sources(spark, args.tables))
+    _show(account.orderBy("table_name", "outcome"))
+    return None if account.where("outcome = 'published'").count() == len(marts.MART_TABLES) else CHECKS_FAILED
+
+
 def _check(spark: SparkSession, args: argparse.Namespace) -> int | None:
     """Run all data checks on the published marts."""
-    warehouse = _warehouse_with_sources(spark, args)
-    marts.publish_views(warehouse)
-    checked = marts.check_marts(warehouse)
+    checked = marts.check_marts(marts.reopen(spark, args.database, args.warehouse))
     _show(checked.report.orderBy("passed", "table_name", "check_name"))
     return None if checked.passed else CHECKS_FAILED
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the dashboard's reports from the published marts."""
-    _show(marts.dashboard_manifest(marts.refresh_dashboard(_warehouse(spark, args), args.output)))
+    warehouse = marts.reopen(spark, args.database, args.warehouse)
+    _show(marts.dashboard_manifest(marts.refresh_dashboard(warehouse, args.output)))
 
 
 def _merge_load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -209,6 +245,14 @@ def _track_cases(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(store.read().groupBy("status").count())
 
 
+def _track_tiers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Extend the stored tier history by delivered roster files, and reconcile the lines against it."""
+    history = TierHistory(spark, args.store)
+    history.start(standard_roster(spark, args.tables))
+    history.apply(read_for_parsing(spark, args.tables, "feed_files"))
+    _deliver(history.reconcile(standard_lines(spark, args.tables), _policy(args)), args)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from landing files, resuming where the last run stopped."""
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
@@ -226,17 +270,19 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run one of the ready-made queries on a folder of input tables, or list them."""
+    """Run one of the ready-made queries on input tables or stored silver, or list them."""
     queries = find_queries()
     if args.query is None:
         for name, query in queries.items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
-    elif args.query not in queries or args.tables is None:
-        raise ValueError("Give the name of a listed query and --tables.")
-    elif args.output:
-        queries[args.query](spark, args.tables).write.parquet(args.output)
-    else:
-        _show(queries[args.query](spark, args.tables))
+        return
+    if args.query not in queries or not (args.tables or args.silver):
+        raise ValueError("Give the name of a listed query, and --tables or --silver.")
+    query, policy = queries[args.query], _policy(args)
+    options = {"policy": policy} if "policy" in inspect.signature(query).parameters else {}
+    if policy != DEFAULT_POLICY and not options:
+        raise ValueError(f"{args.query} takes no rates or thresholds.")
+    _deliver(query(spark, args.silver or args.tables, **options), args)
 
 
 def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -262,17 +308,21 @@ def _parser() -> argparse.ArgumentParser:
     command("silver", _silver, "bronze", "silver", *_RUN, "--date-format")
     command("gold", _gold, "silver", "gold", *_RUN, "--append-findings", *_THRESHOLDS)
     command("monitor", _monitor, "bronze", "silver", "gold", *_RUN, "--date-format", *_THRESHOLDS)
+    command("policy-impact", _policy_impact, "silver", "--policy", *_THRESHOLDS, "--output")
     command("deliveries", _deliveries, "tables", "output")
-    command("load", _load, "bronze", "warehouse", "--database")
+    command("deliveries-to-gold", _deliveries_to_gold, "tables", "silver", "gold", *_RUN, *_THRESHOLDS)
+    command("load", _load, "bronze", "warehouse", "--database", "--any-layout")
     command("marts", _marts, "warehouse", "--database", *_BUILD)
-    command("check", _check, "warehouse", "--database", "--tables")
+    command("remediate", _remediate, "tables", "warehouse", "--database")
+    command("check", _check, "warehouse", "--database")
     command("dashboard", _dashboard, "warehouse", "output", "--database")
     command("merge-load", _merge_load, "tables", "store", "number")
     command("restate", _restate, "tables", "store")
     command("upsert-roster", _upsert_roster, "tables", "store")
     command("track-cases", _track_cases, "tables", "store")
+    command("track-tiers", _track_tiers, "tables", "store", "--policy", "--output")
     command("stream", _stream, "stream", "landing", "output", "--silver", "--policy", *_PACE)
-    command("query", _query, "query", "--tables", "--output")
+    command("query", _query, "query", "--tables", "--silver", "--policy", *_THRESHOLDS, "--output")
     command("generate", _generate, "bronze", "--shops", "--partners", "--purchases", "--seed")
     return parser
 

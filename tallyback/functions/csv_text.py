@@ -23,6 +23,16 @@ def is_well_quoted(body: Column) -> Column:
     return body.rlike(rf"\A{_BYTE_ORDER_MARK}{_RECORD}(?:\r?\n{_RECORD})*+\z")
 
 
+def is_record(text: Column) -> Column:
+    """Whether a text is exactly one well-quoted record, perhaps with the CR of its line end."""
+    return text.rlike(rf"\A{_RECORD}\r?\z")
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the first line of a record stops within a quoted field."""
+    return line.rlike(rf'\A(?:{_FIELD},)*+"(?:[^"]++|"")*+\z')
+
+
 def first_record(body: Column) -> Column:
     """The header of a well-quoted file, found without reading the rest."""
     return F.regexp_extract(body, rf"\A{_BYTE_ORDER_MARK}(?:\r?\n)*+({_RECORD})", 1)

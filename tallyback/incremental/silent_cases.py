@@ -1,95 +1,79 @@
 """Silent-shop findings as cases, which open when a shop stops reporting and close when it returns."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyback.functions.months import (
-    month_literal,
-    month_number,
-    month_of_number,
-    to_month_key,
-    to_month_number,
-)
-from tallyback.plans.findings import silent_shops
-from tallyback.plans.gold import keyed_months
+from tallyback.functions.months import month_literal, month_number, month_of_number, to_month_number
+from tallyback.operators.rows import literal_rows
 from tallyback.sources.versioned import VersionedTable
+from tallyback.workspace import materialize, release
 
 _SCHEMA = (
-    "affiliate_id bigint, opened_month string, resolved_month string, silent_months int,"
-    " status string"
+    "affiliate_id bigint, listed boolean, active array<int>,"
+    " cases array<struct<opened: int, resolved: int, silent_months: int>>"
 )
 
 
-def silent_runs(months: DataFrame, roster: DataFrame, first: str, last: str) -> DataFrame:
-    """One case per roster shop and run of months without a line, from ``first`` to ``last``.
+class CaseStore:
+    """One case per roster shop and run of months without a line.
 
-    Runs are the gaps between a shop's active months, so silent months are never listed one by one.
+    A shop's cases are stored in one row with the months in which it was active. A late line can
+    therefore shorten, split or remove a case of any age. The row without a shop holds the months of
+    lines that name none, which still count for the span of the calendar.
     """
-    shops = roster.select("affiliate_id").dropna()
-    active = (
-        keyed_months(months)
-        .where(F.col("rebate_month").between(first, last))
-        .join(shops, "affiliate_id", "semi")
-        .select("affiliate_id", month_number("rebate_month").alias("active"))
-    )
-    before_first = shops.withColumn("active", F.lit(to_month_number(first) - 1))
-    returned = F.lead("active").over(Window.partitionBy("affiliate_id").orderBy("active"))
-    gaps = active.unionByName(before_first).select(
-        "affiliate_id", (F.col("active") + 1).alias("opened"), returned.alias("resolved")
-    )
-    cases = gaps.select(
-        "affiliate_id",
-        month_of_number("opened").alias("opened_month"),
-        month_of_number("resolved").alias("resolved_month"),
-        F.expr(f"coalesce(resolved, {to_month_number(last) + 1}) - opened AS silent_months"),
-        F.expr("if(resolved IS NULL, 'open', 'resolved') AS status"),
-    )
-    return cases.where("silent_months > 0")
-
-
-class CaseStore:
-    """The case table. Its versions are month numbers, so it knows which months it has seen."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = VersionedTable(spark, folder, _SCHEMA, ["affiliate_id", "opened_month"])
+        self._table = VersionedTable(spark, folder, _SCHEMA, ["affiliate_id"])
 
-    def start(self, months: DataFrame, roster: DataFrame, first: str, last: str) -> None:
-        """Store the cases of a whole history, as they stood at the end of ``last``."""
-        self._table.replace(to_month_number(last), silent_runs(months, roster, first, last))
+    def catch_up(self, months: DataFrame, roster: DataFrame, latest: str | None) -> None:
+        """Merge the shop-months up to ``latest``, and store the shops whose row changes as a new version.
 
-    def merge_month(self, months: DataFrame, roster: DataFrame, month: str) -> None:
-        """Open, extend and resolve cases by the next month's activity. A repeat changes nothing."""
-        number, merged = to_month_number(month), self._table.versions()
-        if merged and number <= merged[-1]:
+        ``months`` may be the newest deliveries or all of them, so a repeat changes nothing. ``roster``
+        is the whole roster as it stands now.
+        """
+        arrived = months.where(F.col("rebate_month") <= month_literal(latest))
+        if arrived.isEmpty():
             return
-        if merged and number > merged[-1] + 1:
-            raise ValueError(f"The months before {month} must be merged first.")
-        silent = silent_shops(months, roster, month).where("affiliate_id IS NOT NULL")
-        still_silent = F.col("rebate_month").isNotNull()
-        changed = (
-            self.read()
-            .where("status = 'open'")
-            .join(silent, "affiliate_id", "full")
-            .select(
-                "affiliate_id",
-                F.coalesce("opened_month", "rebate_month").alias("opened_month"),
-                F.when(~still_silent, month_literal(month)).alias("resolved_month"),
-                (F.zeroifnull("silent_months") + still_silent.cast("int")).alias("silent_months"),
-                F.when(still_silent, "open").otherwise("resolved").alias("status"),
+        stored = self._table.read()
+        facts = [
+            arrived.select("affiliate_id", month_number("rebate_month").alias("month")),
+            literal_rows(stored.sparkSession, [{"month": to_month_number(latest)}], "month int"),
+            roster.where("affiliate_id IS NOT NULL").selectExpr("affiliate_id", "true AS listed"),
+        ]
+        known = stored.selectExpr("affiliate_id", "struct(listed, active, cases) AS before")
+        for more in facts:
+            known = known.unionByName(more, allowMissingColumns=True)
+        shops = materialize(
+            known.groupBy("affiliate_id")
+            .agg(
+                F.expr("count(listed) > 0 AS listed"),
+                F.collect_set("month").alias("active"),
+                F.max("before").alias("before"),
             )
+            .withColumn("active", F.expr("sort_array(array_union(active, coalesce(before.active, array())))"))
         )
-        self._table.upsert(number, changed)
+        first, last = shops.agg(F.min(F.array_min("active")), F.max(F.array_max("active"))).first()
+        current = shops.withColumn("cases", _gaps(first, last))
+        changed = current.where("struct(listed, active, cases) IS DISTINCT FROM before")
+        if not changed.isEmpty():
+            self._table.upsert(self._table.next_version(), changed.drop("before"))
+        release(shops)
 
-    def catch_up(self, months: DataFrame, roster: DataFrame, latest: str | None) -> None:
-        """Merge all months up to ``latest``. A new store starts from the history before that month."""
-        if latest is None:
-            return
-        last = to_month_number(latest)
-        if not self._table.versions():
-            first = months.agg(F.min("rebate_month")).first()[0]
-            self.start(months, roster, first, to_month_key(last - 1))
-        for number in range(self._table.next_version(), last + 1):
-            self.merge_month(months, roster, to_month_key(number))
+    def versions(self) -> list[int]:
+        return self._table.versions()
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().select("affiliate_id", F.inline("cases")).select(
+            "affiliate_id",
+            month_of_number("opened").alias("opened_month"),
+            month_of_number("resolved").alias("resolved_month"),
+            "silent_months",
+            F.expr("if(resolved IS NULL, 'open', 'resolved') AS status"),
+        )
+
+
+def _gaps(first: int, last: int) -> Column:
+    """A listed shop's cases are the gaps between its active months, so silent months are never listed."""
+    gaps = f"""zip_with(array_prepend(active, {first - 1}), active, (seen, back) ->
+        struct(seen + 1 AS opened, back AS resolved, coalesce(back, {last + 1}) - seen - 1 AS silent_months))"""
+    return F.expr(f"filter({gaps}, gap -> listed AND gap.silent_months > 0)")

@@ -1,10 +1,16 @@
 """Loading delivered CSV files. A bad file or record is set aside and never stops the load."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyback.incremental.roster import RosterStore
+from tallyback.jobs.monitoring import GoldRun, read_silver, store_gold
 from tallyback.plans import feeds
+from tallyback.policy import DEFAULT_POLICY, Policy
 from tallyback.sources.layer import replace_parquet
-from tallyback.workspace import materialize
+from tallyback.workspace import materialize, new_folder, release, run_together
 
 
 def audit_deliveries(files: DataFrame, output_dir: str) -> DataFrame:
@@ -22,3 +28,35 @@ def load_rebate_deliveries(files: DataFrame, output_dir: str) -> DataFrame:
 def load_dimension_deliveries(files: DataFrame, output_dir: str) -> DataFrame:
     """Store and return ``conformed_dimensions``, the rows of all roster and supplier files."""
     return replace_parquet(feeds.conform_dimension_feeds(files), output_dir, "conformed_dimensions")
+
+
+def run_deliveries_to_gold(
+    files: DataFrame, silver_dir: str, gold_dir: str, run_time: datetime, policy: Policy = DEFAULT_POLICY
+) -> GoldRun:
+    """Replace the six gold tables by those of stored silver together with the delivered files.
+
+    Also stores the audit and the quarantine, the combined ``rebate_lines`` and the updated ``roster``.
+    A delivered line counts once however often it came, and not at all if silver has it. It is flagged
+    if it lacks a shop or supplier or has a negative amount.
+    """
+    spark, screened = files.sparkSession, materialize(feeds.screen_files(files))
+    silver = read_silver(spark, silver_dir)
+
+    def store_lines() -> DataFrame:
+        shared = [*feeds.REBATE_COLUMNS, "rebate_month"]
+        new = feeds.conform_rebate_feeds(screened).select(*shared).subtract(silver.rebates.select(*shared))
+        flag = F.expr("(affiliate_id IS NULL OR partner_id IS NULL OR net_amount < 0) IS TRUE")
+        combined = silver.rebates.unionByName(new.withColumn("bad_data_flag", flag))
+        return replace_parquet(combined, gold_dir, "rebate_lines")
+
+    def store_roster() -> DataFrame:
+        shops = RosterStore(spark, new_folder(spark, "roster"))
+        shops.start(silver.roster)
+        shops.apply(screened)
+        owned = shops.read().withColumn("unified_parent_id", F.coalesce("parent_id", "affiliate_id"))
+        return replace_parquet(owned, gold_dir, "roster")
+
+    lines, roster, _ = run_together(spark, [store_lines, store_roster, lambda: audit_deliveries(screened, gold_dir)])
+    release(screened)
+    stored, warnings = store_gold(silver._replace(rebates=lines, roster=roster), gold_dir, run_time, policy)
+    return GoldRun({"rebate_lines": lines, "roster": roster} | stored, warnings)

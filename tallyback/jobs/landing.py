@@ -10,23 +10,28 @@ from tallyback.functions.text import is_null_word, quoted, text_list
 from tallyback.operators.columns import text_columns
 from tallyback.operators.rows import union_all
 from tallyback.sources.catalog import Warehouse
-from tallyback.sources.csv_files import feed_schema, locate_feeds, read_csv
-from tallyback.sources.tables import BRONZE_TABLES
+from tallyback.sources.csv_files import locate_feeds, read_csv, read_feed
+from tallyback.sources.tables import BRONZE_TABLES, SCHEMAS
 from tallyback.workspace import run_together
 
 
-def load_feeds(warehouse: Warehouse, bronze_dir: str) -> None:
-    """Create or replace one table per feed. Null words become nulls; nothing else changes."""
+def load_feeds(warehouse: Warehouse, bronze_dir: str, any_layout: bool = False) -> None:
+    """Create or replace one table per feed. Null words become nulls; nothing else changes.
+
+    A header that differs from the feed's declared schema fails the load, and nothing is replaced.
+    With ``any_layout``, each table takes the columns that its feed has.
+    """
     spark, build = warehouse.spark, uuid.uuid4().hex
     paths = locate_feeds(spark, bronze_dir)
 
     def stage(name: str) -> DataFrame:
-        feed = read_csv(spark, paths[name], feed_schema(spark, paths[name]))
+        feed = read_feed(spark, paths[name]) if any_layout else read_csv(spark, paths[name], SCHEMAS[name])
         cells = {cell: F.when(~is_null_word(cell), F.col(quoted(cell))) for cell in text_columns(feed)}
         return warehouse.stage_table(name, build, feed.withColumns(cells))
 
     for name, staged in zip(paths, run_together(spark, (partial(stage, name) for name in paths))):
         warehouse.publish_table(name, build, staged)
+    warehouse.save()
 
 
 def load_audit(warehouse: Warehouse) -> DataFrame:

@@ -15,6 +15,7 @@ from tallyback.plans import marts, reports
 from tallyback.plans.layouts import ALIASES
 from tallyback.plans.mart_checks import CHECKS, contract_report
 from tallyback.sources.catalog import Warehouse
+from tallyback.sources.filesystem import qualified
 from tallyback.sources.layer import replace_parquet
 from tallyback.sources.tables import SOURCE_TABLES, read_table
 from tallyback.workspace import materialize, run_together
@@ -102,6 +103,16 @@ def attach_sources(warehouse: Warehouse, data_dir: str) -> None:
     """Name the sources in a folder, for a warehouse that does not hold them as tables."""
     for name, source in read_sources(warehouse.spark, data_dir).items():
         warehouse.publish_view(name, source)
+    warehouse.notes["sources"] = {"folder": qualified(warehouse.spark, data_dir)}
+
+
+def store_sources(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> None:
+    """Copy the sources into the warehouse, whose folder then holds all that its models rest on."""
+    build = uuid.uuid4().hex
+    writes = (partial(warehouse.stage_table, name, build, rows) for name, rows in sources.items())
+    for name, staged in zip(sources, run_together(warehouse.spark, writes)):
+        warehouse.publish_table(name, build, staged)
+    warehouse.notes["sources"] = {}
 
 
 def attach_landed_feeds(warehouse: Warehouse) -> None:
@@ -112,6 +123,16 @@ def attach_landed_feeds(warehouse: Warehouse) -> None:
     for kind, aliases in ALIASES.items():
         feed = resolve_aliases(normalize_columns(warehouse.read(f"bronze_{kind}s")), aliases)
         warehouse.publish_view(f"source_{kind}s", resolve_aliases(feed, {"transaction_date": ["tran_date"]}))
+    warehouse.notes["sources"] = {"landed": True}
+
+
+def reattach_sources(warehouse: Warehouse) -> None:
+    """Name the sources of the last build again, unless they are the warehouse's own tables."""
+    sources = warehouse.notes.get("sources", {})
+    if "folder" in sources:
+        attach_sources(warehouse, sources["folder"])
+    elif "landed" in sources:
+        attach_landed_feeds(warehouse)
 
 
 def plan_models(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -149,18 +170,24 @@ def build_marts(warehouse: Warehouse) -> None:
         tables |= _prepare(warehouse, build, layer, tables)
     for model in MODELS:
         _publish(warehouse, build, model, tables[model.name])
+    warehouse.save()
 
 
-def publish_views(warehouse: Warehouse) -> None:
-    """Define the six views in a session that did not run the build itself."""
+def reopen(spark: SparkSession, database: str, folder: str) -> Warehouse:
+    """Make the sources and all nine models of a built warehouse queryable, from its folder alone."""
+    warehouse = Warehouse(spark, database, folder)
+    if not all(map(warehouse.build_of, MART_TABLES)):
+        raise FileNotFoundError(f"{folder} holds no finished build of the marts.")
+    reattach_sources(warehouse)
     for model in MODELS:
         if not model.is_table:
             warehouse.publish_view(model.name, model.build(*map(warehouse.read, model.inputs)))
+    return warehouse
 
 
-def marts_manifest(warehouse: Warehouse) -> DataFrame:
-    """Kind, rows and dollars of each published model, read by name."""
-    tables = {model.name: warehouse.read(model.name) for model in MODELS}
+def marts_manifest(warehouse: Warehouse, names: Sequence[str] | None = None) -> DataFrame:
+    """Kind, rows and dollars of the named models or of all, read by name."""
+    tables = {name: warehouse.read(name) for name in names or (model.name for model in MODELS)}
     kinds = {name: "view" if warehouse.is_view(name) else "table" for name in tables}
     return manifest(tables, _MODEL_CONTROL_COLUMNS, MART_TOTAL, materialization=kinds).selectExpr(
         "table_name AS model_name", "materialization", "row_count", "control_total AS total_amount"
@@ -206,6 +233,8 @@ def build_marts_gated(warehouse: Warehouse) -> DataFrame:
         for model in ready:
             if verdicts[model.name]["status"] == "passed":
                 _publish(warehouse, build, model, tables[model.name])
+    if any(verdicts[name]["status"] == "passed" for name in MART_TABLES):
+        warehouse.save()
     schema = "table_name string, status string, failed_checks bigint, failures bigint"
     return literal_rows(warehouse.spark, list(verdicts.values()), schema)
 
@@ -231,10 +260,9 @@ def refresh_dashboard(warehouse: Warehouse, output_dir: str) -> dict[str, DataFr
     Refuses marts from different builds, whose totals would not agree with each other.
     """
     builds = {warehouse.build_of(name) for name in MART_TABLES}
-    partners, payouts, shops = map(warehouse.read, MART_TABLES)
-    builds |= {warehouse.build_of(name) for name in MART_TABLES}
     if len(builds) > 1:
-        raise RuntimeError(f"The marts come from different builds: {sorted(builds)}")
+        raise RuntimeError(f"The marts come from different builds: {builds}")
+    partners, payouts, shops = map(warehouse.read, MART_TABLES)
     datasets = {
         "executive_kpis": reports.executive_kpis(payouts, shops),
         "monthly_payout_trend": reports.monthly_payout_trend(payouts),

@@ -8,14 +8,17 @@ import logging
 from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyback.jobs.manifest import manifest
+from tallyback.operators.rows import literal_rows
 from tallyback.plans import findings, gold, silver, standardize
 from tallyback.policy import DEFAULT_POLICY, Policy
 from tallyback.sources.csv_files import locate_feeds, read_feed, read_numbered_feed
-from tallyback.sources.layer import Layer
+from tallyback.sources.layer import Layer, replace_parquet
 from tallyback.sources.ledger import ExceptionLedger
 from tallyback.sources.tables import BRONZE_TABLES
 from tallyback.workspace import materialize, run_together
@@ -25,6 +28,7 @@ log = logging.getLogger(__name__)
 Stored = dict[str, DataFrame]
 
 _GOLD_CONTROL_COLUMNS = {
+    "rebate_lines": "net_amount",
     "affiliate_monthly_summary": "total_rebate_amount",
     "decline_flags": "latest_amount",
     "partner_feed_health": "total_rebate_amount",
@@ -33,6 +37,22 @@ _GOLD_CONTROL_COLUMNS = {
 }
 
 
+class Silver(NamedTuple):
+    """The stored silver tables conformed for analysis, and the names of those that are ``missing``."""
+
+    rebates: DataFrame
+    roster: DataFrame
+    partners: DataFrame
+    missing: list[str]
+
+
+class GoldRun(NamedTuple):
+    """What a gold run stored, and what it had to assume, as ``warning``, ``subject`` and ``affected_rows``."""
+
+    stored: Stored
+    warnings: DataFrame
+
+
 def log_stored(name: str) -> None:
     log.info("Stored %s", name)
 
@@ -62,8 +82,8 @@ def run_silver(
 ) -> Stored:
     """Replace the three silver tables and the whole exception ledger, and return them as stored.
 
-    Nothing is written unless all three feeds are in ``bronze_dir``. ``on_stored`` is told the name
-    of each output as soon as it is complete.
+    Nothing is written unless all three feeds are in ``bronze_dir`` and can be read whole. ``on_stored``
+    is told the name of each output as soon as it is complete.
     """
     paths = locate_feeds(spark, bronze_dir)
     reads = (
@@ -93,10 +113,16 @@ def store_silver(
         on_stored("silver_exception_ledger")
         return {"silver_exception_ledger": ledger.read()}
 
+    def store_dimension(kind: str, rows: DataFrame) -> Stored:
+        # Ids such as 0042 and 42 become one later on, and the one that came first in the file stands.
+        order = rows.select(*(name for name in (f"{kind}_id", "line_no") if name in rows.columns))
+        replace_parquet(order, silver_dir, f"file_order/{kind}")
+        return store(f"silver_{kind}", rows.drop("line_no"))
+
     return _store_together(
         spark,
-        partial(store, "silver_partner", silver.silver_partner(raw_partners)),
-        partial(store, "silver_affiliate", silver.silver_affiliate(raw_affiliates)),
+        partial(store_dimension, "partner", silver.silver_partner(raw_partners)),
+        partial(store_dimension, "affiliate", silver.silver_affiliate(raw_affiliates)),
         partial(store, "silver_rebate", lines.silver(run_time)),
         store_ledger,
     )
@@ -107,6 +133,29 @@ def read_standard_rebates(layer: Layer) -> DataFrame:
     return standardize.standardize_rebate(layer.read("silver_rebate", "transaction_id string"))
 
 
+def read_standard_roster(layer: Layer) -> DataFrame:
+    """The stored silver roster, conformed for analysis; no rows if the table is missing."""
+    return standardize.standardize_affiliate(_read_in_file_order(layer, "affiliate"))
+
+
+def _read_in_file_order(layer: Layer, kind: str) -> DataFrame:
+    key = f"{kind}_id"
+    rows, order = layer.read(f"silver_{kind}", f"{key} string"), layer.read(f"file_order/{kind}", "line_no bigint")
+    if "line_no" in rows.columns or key not in rows.columns or key not in order.columns:
+        return rows
+    return rows.join(order, rows[key].eqNullSafe(order[key]), "left").drop(order[key])
+
+
+def read_silver(spark: SparkSession, silver_dir: str) -> Silver:
+    """A missing table counts as empty, with a warning in the log."""
+    layer = Layer(spark, silver_dir)
+    missing = [name for name in ("silver_partner", "silver_affiliate", "silver_rebate") if not layer.has(name)]
+    for name in missing:
+        log.warning("missing_silver_table: %s is not in %s and counts as empty", name, silver_dir)
+    partners = standardize.standardize_partner(_read_in_file_order(layer, "partner"))
+    return Silver(read_standard_rebates(layer), read_standard_roster(layer), partners, missing)
+
+
 def run_gold(
     spark: SparkSession,
     silver_dir: str,
@@ -115,48 +164,60 @@ def run_gold(
     policy: Policy = DEFAULT_POLICY,
     append_findings: bool = False,
     on_stored: Callable[[str], None] = log_stored,
-) -> Stored:
-    """Replace the six gold tables and this stage's ledger entries, and return them as stored.
+) -> GoldRun:
+    """Replace the six gold tables and this stage's ledger entries. No warning stops the run.
 
-    A missing silver table counts as empty. With ``append_findings``, the findings of earlier gold
-    runs stay in the ledger.
+    With ``append_findings``, the findings of earlier gold runs stay in the ledger.
     """
-    source = Layer(spark, silver_dir)
-    rebates = read_standard_rebates(source)
-    roster = standardize.standardize_affiliate(source.read("silver_affiliate", "affiliate_id string"))
-    partners = standardize.standardize_partner(source.read("silver_partner", "partner_id string"))
-    roster = materialize(roster)
+
+    def store_findings(months: DataFrame, roster: DataFrame, latest: str | None) -> Stored:
+        ledger = ledger_of(spark, silver_dir)
+        ledger.add_findings(findings.all_findings(months, roster, latest, run_time, policy), append_findings)
+        on_stored("exception_ledger")
+        return {"exception_ledger": ledger.read()}
+
+    return store_gold(read_silver(spark, silver_dir), gold_dir, run_time, policy, on_stored, store_findings)
+
+
+def store_gold(
+    tables: Silver,
+    gold_dir: str,
+    run_time: datetime,
+    policy: Policy,
+    on_stored: Callable[[str], None] = log_stored,
+    *more_steps: Callable[[DataFrame, DataFrame, str | None], Stored],
+) -> GoldRun:
+    """Replace the six gold tables. Any ``more_steps`` get the same shop-months, roster and latest month."""
+    rebates, roster, spark = tables.rebates, materialize(tables.roster), tables.rebates.sparkSession
     store = partial(_store, Layer(spark, gold_dir), on_stored)
 
     # First everything that reads the lines. The rest needs only the much smaller shop-months.
-    feeds = gold.partner_monthly_summary(gold.partner_months(rebates), partners)
+    feeds = gold.partner_monthly_summary(gold.partner_months(rebates), tables.partners)
     months, health, reconciled = run_together(
         spark,
         [
-            lambda: materialize(gold.shop_months(rebates)),
+            lambda: materialize(gold.shop_months(rebates, F.count("gross_sales").alias("priced_lines"))),
             lambda: store("partner_feed_health", gold.partner_feed_health(feeds, policy)),
             lambda: store("rebate_reconciliation", gold.rebate_reconciliation(rebates, roster, policy)),
         ],
     )
     latest = gold.latest_month(months)
     log.info("Latest rebate month: %s", latest)
-
-    def store_findings() -> Stored:
-        ledger = ledger_of(spark, silver_dir)
-        found = findings.all_findings(months, roster, latest, run_time, policy)
-        ledger.add_findings(found, append_findings)
-        on_stored("exception_ledger")
-        return {"exception_ledger": ledger.read()}
+    assumed = materialize(findings.reconciliation_warnings(months, roster, policy))
+    for warning in assumed.toLocalIterator():
+        log.warning("%s: %s affects %d rows", *warning)
 
     by_shop = _store_together(
         spark,
-        store_findings,
+        *(partial(step, months, roster, latest) for step in more_steps),
         lambda: store("affiliate_monthly_summary", gold.affiliate_monthly_summary(months, roster)),
         lambda: store("missing_recent_activity", gold.missing_recent_activity(months, roster, latest)),
         lambda: store("decline_flags", gold.decline_flags(months, roster, latest, policy)),
         lambda: store("kpi_summary", gold.kpi_summary(months, roster, latest, run_time, policy)),
     )
-    return health | reconciled | by_shop
+    absent = [{"warning": "missing_silver_table", "subject": name} for name in tables.missing]
+    warnings = literal_rows(spark, absent, "warning string, subject string, affected_rows bigint")
+    return GoldRun(health | reconciled | by_shop, warnings.unionByName(assumed))
 
 
 def run_monitoring(
@@ -171,7 +232,7 @@ def run_monitoring(
     """Run silver and, only if that succeeds, gold. Returns all ten outputs as stored."""
     cleaned = run_silver(spark, bronze_dir, silver_dir, run_time, policy, on_stored)
     del cleaned["silver_exception_ledger"]
-    return cleaned | run_gold(spark, silver_dir, gold_dir, run_time, policy, on_stored=on_stored)
+    return cleaned | run_gold(spark, silver_dir, gold_dir, run_time, policy, on_stored=on_stored).stored
 
 
 def silver_manifest(stored: Mapping[str, DataFrame]) -> DataFrame:

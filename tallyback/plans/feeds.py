@@ -17,7 +17,7 @@ from tallyback.operators.joins import lookup
 from tallyback.plans.layouts import ALIASES, UNKNOWN_NAME
 from tallyback.plans.silver import clean_feed, parse_values, with_unified_parent
 from tallyback.plans.standardize import with_integer_ids
-from tallyback.workspace import split_size
+from tallyback.workspace import materialize, split_size
 
 REBATE_COLUMNS = (
     "transaction_id",
@@ -39,8 +39,11 @@ _MIN_SHARE = 2**19
 def screen_files(files: DataFrame) -> DataFrame:
     """Add each file's ``status`` and its header as ``labels``, ``normalized`` and ``canonical``.
 
-    The status is the first that applies of empty, broken, header_clash, resent and accepted.
+    The status is the first that applies of empty, broken, header_clash, resent and accepted. Files
+    that are screened already stay as they are, so a job can store them once for all its outputs.
     """
+    if "canonical" in files.columns:
+        return files
     # Bodies are compared by digest, and only the short list of copies is joined back to them.
     originals = files.groupBy("kind", F.sha2("body", 256)).agg(
         F.min_by("file_id", F.struct("received_at", "file_id")).alias("file_id")
@@ -205,6 +208,7 @@ def conform_affiliate_feeds(files: DataFrame) -> DataFrame:
 
 def conform_dimension_feeds(files: DataFrame) -> DataFrame:
     """The rows of all roster and supplier files in one schema, repeated and null ids included."""
+    files = materialize(screen_files(files.where("kind IN ('affiliate', 'partner')")))
     shops = conform_affiliate_feeds(files).selectExpr(
         "file_id",
         "record_no",

@@ -24,7 +24,8 @@ def late_rebate_accrual(rebates: DataFrame, as_of: date | None, open_months: int
     settled. A supplier's settled months show the ``usual_share`` of its lines that is in when a
     month is as old as an open one is now. The rest of a typical month is outstanding. That typical
     month is sized from all open months together, so a month of which nothing has come yet gets an
-    estimate too. A supplier without settled months gets none.
+    estimate too. A supplier without settled months gets none. One without a line in any open month
+    is taken to have stopped and has no rows; ``missing_feed_months`` reports it.
 
     ``rebates`` must carry ``received_at``, the first arrival of each line.
     """
@@ -87,7 +88,7 @@ def tier_mismatches(
     A shop is listed if at least ``min_lines`` of its priced lines, and more than half, were paid
     that rate to the cent. Then the roster or the suppliers hold a stale tier, which has to be
     settled before its reconciliation gaps are claimed. A positive ``amount_at_stake`` is underpaid
-    if the roster is right.
+    if the roster is right. ``gap_total`` is the sum of the priced lines' reconciliation gaps.
     """
 
     def evidence(tier: int, rate: Decimal) -> Column:
@@ -101,10 +102,11 @@ def tier_mismatches(
         .groupBy("affiliate_id")
         .agg(
             F.count("*").alias("priced_lines"),
-            total("gross_sales").alias("gross_sales"),
+            # Narrow enough for the gap to fit 38 digits, beyond which Spark would round.
+            *(total(name, "decimal(32,8)").alias(name) for name in ("gross_sales", "net_amount")),
             F.array_max(tiers).alias("best"),
         )
-        .select("affiliate_id", "priced_lines", "gross_sales", "best.*")
+        .select("affiliate_id", "priced_lines", "gross_sales", "net_amount", "best.*")
         .where(f"matching_lines >= {min_lines} AND 2 * matching_lines > priced_lines")
     )
     contract_rate, paid_rate = tier_rate("program_tier", policy), tier_rate("paid_tier", policy)
@@ -121,6 +123,7 @@ def tier_mismatches(
             "priced_lines",
             "matching_lines",
             (F.col("gross_sales").cast("double") * (contract_rate - paid_rate)).alias("amount_at_stake"),
+            (F.col("gross_sales") * contract_rate - F.col("net_amount")).cast("decimal(38,10)").alias("gap_total"),
         )
     )
 

@@ -1,7 +1,8 @@
 """The data checks that guard the warehouse sources and the mart models.
 
 ``tables`` maps the name of each source and model to its rows. All checks share a single aggregation,
-so a report reads each table, and computes each view, once.
+and those on the keys of lines and claims share one pass over the staged lines, in which no memo is
+shuffled and nothing is deduplicated.
 """
 
 from collections import defaultdict
@@ -13,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyback.functions.keys import surrogate_key
 from tallyback.functions.text import text_list
 from tallyback.operators import checks as table_checks
 from tallyback.operators.rows import union_all
@@ -106,13 +108,28 @@ def _required_cells(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return table.where(F.lit(may_fail)).select(F.inline(F.array(*cells)))
 
 
-def repeated_keys(tables: Tables, checks: Sequence[Check] = CHECKS) -> DataFrame:
-    """The key values that occur more than once, with their ``row_count``."""
+def repeated_keys(tables: Tables) -> DataFrame:
+    """The key values that occur more than once, with their ``row_count``.
+
+    The payouts are the claims without an exception, so one count over the claims serves both.
+    """
+    of_claims = (
+        tables["int_rebates"]
+        .groupBy(F.col("unique_key").alias("key_value"))
+        .agg(F.count("*").alias("claims"), F.expr("count_if(NOT is_exception) AS payouts"))
+        .selectExpr(
+            "key_value",
+            """stack(2, 'int_rebates', 'unique_key', claims, 'fact_rebate_payouts', 'rebate_payout_id', payouts)
+               AS (table_name, column_name, row_count)""",
+        )
+    )
     keys = union_all(
         tables[check.table].select(*check.labels(), F.expr(f"string({check.column}) AS key_value"))
-        for check in of_kind("unique", checks)
+        for check in of_kind("unique")
+        if check.table not in ("int_rebates", "fact_rebate_payouts")
     )
-    return table_checks.check_unique_combination(keys.where("key_value IS NOT NULL"), keys.columns)
+    of_dimensions = table_checks.check_unique_combination(keys.where("key_value IS NOT NULL"), keys.columns)
+    return of_dimensions.unionByName(of_claims.where("row_count > 1"))
 
 
 def orphan_keys(tables: Tables, checks: Sequence[Check] = CHECKS) -> DataFrame:
@@ -129,15 +146,39 @@ class _Evidence(NamedTuple):
     """What a check needs to know about the rows of one table, as SQL.
 
     The rows that meet ``when`` are grouped by ``keys``. One row that ``clears`` lets its group pass.
+    Each row counts as so many ``rows``.
     """
 
     table: str
     when: str = "true"
     keys: Sequence[str] = ()
     clears: str = "false"
+    rows: str = "1"
+
+
+def _line_keys(staged: DataFrame) -> DataFrame:
+    """One row per transaction, supplier and memo: its ``lines``, and whether they make ``several_claims``."""
+    parts = ("transaction_id", "partner_id", "memo")
+    # The surrogate key and the lengths of its parts tell the combinations apart.
+    lengths = F.array(*map(F.octet_length, parts)).alias("lengths")
+    return staged.groupBy(surrogate_key(*parts).alias("unique_key"), lengths).agg(
+        F.count("*").alias("lines"),
+        F.expr("min(net_amount) < max(net_amount) OR count(net_amount) NOT IN (0, count(*)) AS several_claims"),
+    )
+
+
+_FROM_LINE_KEYS = {
+    ("unique_combination", "stg_transactions"): _Evidence(
+        "line_keys", "lines > 1", ["unique_key", "lengths"], rows="lines"
+    ),
+    ("unique", "int_rebates"): _Evidence("line_keys", keys=["unique_key"], rows="if(several_claims, 2, 1)"),
+    ("not_null", "int_rebates"): _Evidence("line_keys", "unique_key IS NULL"),
+}
 
 
 def _evidence(check: Check) -> list[_Evidence]:
+    if (check.kind, check.table) in _FROM_LINE_KEYS:
+        return [_FROM_LINE_KEYS[check.kind, check.table]]
     values = _Evidence(check.table, f"{check.column} IS NOT NULL", [check.column])
     return {
         "not_null": [_Evidence(check.table, f"{check.column} IS NULL")],
@@ -149,21 +190,23 @@ def _evidence(check: Check) -> list[_Evidence]:
 
 
 def _evidence_groups(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """The groups of all checks, as ``check_no``, ``rows`` and ``cleared``, from one scan per table."""
+    """The groups of all checks, as ``check_no``, ``rows`` and ``cleared``."""
     width = max(len(evidence.keys) for check in checks for evidence in _evidence(check))
     keys = [f"key_{index}" for index in range(width)]
     observed = defaultdict(list)
     for number, check in enumerate(checks):
-        for table, when, columns, clears in _evidence(check):
+        for table, when, columns, clears, count in _evidence(check):
             padded = zip_longest(keys, columns, fillvalue="NULL")
             values = (f"string({value}) AS {key}" for key, value in padded)
             fields = [f"{number} AS check_no", f"{when} AS matters", f"{clears} AS clears", *values]
-            observed[table].append(f"struct({', '.join(fields)})")
+            observed[table].append(f"struct({', '.join(fields)}, bigint({count}) AS rows)")
+    if "line_keys" in observed:
+        tables = {**tables, "line_keys": _line_keys(tables["stg_transactions"])}
     rows = union_all(
         tables[name].selectExpr(f"inline(array({', '.join(structs)}))") for name, structs in observed.items()
     )
     groups = rows.where("matters").groupBy("check_no", *keys)
-    return groups.agg(F.count("*").alias("rows"), (F.count_if("clears") > 0).alias("cleared"))
+    return groups.agg(F.sum("rows").alias("rows"), (F.count_if("clears") > 0).alias("cleared"))
 
 
 def contract_report(tables: Tables, checks: Sequence[Check] = CHECKS) -> DataFrame:

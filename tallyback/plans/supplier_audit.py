@@ -14,10 +14,12 @@ from tallyback.policy import DEFAULT_POLICY, Policy
 from tallyback.sources.tables import FILE_METADATA
 from tallyback.workspace import materialize
 
+_CENT = Decimal("0.01")
 
-def underpayment_claims(reconciled: DataFrame, tolerance: Decimal = Decimal("0.01")) -> DataFrame:
-    """What each supplier owes each shop after overpayments, ranked per supplier by size."""
-    owed = materialize(
+
+def amounts_owed(reconciled: DataFrame, tolerance: Decimal = _CENT) -> DataFrame:
+    """What each supplier owes each shop after overpayments, if some line is short by over ``tolerance``."""
+    return (
         reconciled.where("partner_id IS NOT NULL AND affiliate_id IS NOT NULL")
         .where("gap_amount IS NOT NULL")
         .groupBy("partner_id", "affiliate_id")
@@ -30,6 +32,11 @@ def underpayment_claims(reconciled: DataFrame, tolerance: Decimal = Decimal("0.0
         )
         .where("underpaid_lines > 0 AND gap_total > 0")
     )
+
+
+def underpayment_claims(reconciled: DataFrame, tolerance: Decimal = _CENT) -> DataFrame:
+    """The ``amounts_owed``, ranked per supplier by size."""
+    owed = materialize(amounts_owed(reconciled, tolerance))
     ranked = rank_within(owed, ["partner_id"], [F.desc("gap_total"), "affiliate_id"])
     return ranked.drop("group_size").withColumnRenamed("rank", "claim_rank")
 

@@ -3,12 +3,17 @@
 Builds go to a scratch database, so they never replace the tables of a production warehouse.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyback.jobs import marts
+from tallyback.jobs.remediation import remediate_and_build
+from tallyback.operators.rows import union_all
 from tallyback.plans import mart_checks
 from tallyback.sources.catalog import Warehouse
-from tallyback.workspace import new_folder
+from tallyback.workspace import new_folder, run_together
 
 SCRATCH_DATABASE = "tallyback_scratch"
 
@@ -45,6 +50,47 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.dashboard_manifest(stored)
 
 
+def mart_remediation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the source rows that break the checks, build from the rest, and account for every row."""
+    warehouse = Warehouse(spark, SCRATCH_DATABASE, new_folder(spark, "warehouse"))
+    return remediate_and_build(warehouse, marts.read_sources(spark, data_dir))
+
+
+def warehouse_reopen_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last month's marts beside the current ones, each checked and reported on from its folder alone."""
+    sources = marts.read_sources(spark, data_dir)
+    lines = sources["source_rebates"]
+    this_month = lines.agg(F.trunc(F.max("loaded_at").cast("date"), "month")).first()[0]
+    contents = {"previous": lines.where(F.col("loaded_at").cast("date") < F.lit(this_month)), "current": lines}
+    places = {name: (f"{SCRATCH_DATABASE}_{name}", new_folder(spark, name)) for name in contents}
+
+    def build(name: str) -> None:
+        warehouse = Warehouse(spark, *places[name])
+        marts.store_sources(warehouse, sources | {"source_rebates": contents[name]})
+        marts.build_marts(warehouse)
+        warehouse.forget()
+
+    def report(name: str) -> DataFrame:
+        warehouse = marts.reopen(spark, *places[name])
+        checks = marts.check_marts(warehouse).report
+        kpis = marts.refresh_dashboard(warehouse, new_folder(spark, "dashboard"))["executive_kpis"]
+        models = {
+            "staged_rows": "stg_transactions",
+            "deduplicated_rows": "int_rebates",
+            "payout_rows": "fact_rebate_payouts",
+        }
+        return kpis.select(
+            F.lit(name).alias("warehouse"),
+            *(warehouse.read(model).agg(F.count("*")).scalar().alias(label) for label, model in models.items()),
+            checks.agg(F.expr("count_if(NOT passed)")).scalar().alias("failed_checks"),
+            checks.agg(F.sum("failures")).scalar().alias("failures"),
+            "*",
+        )
+
+    run_together(spark, (partial(build, name) for name in places))
+    return union_all(run_together(spark, (partial(report, name) for name in places)))
+
+
 def contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of all 27 data checks on the sources and the published models."""
     return marts.check_marts(_built_warehouse(spark, data_dir)).report

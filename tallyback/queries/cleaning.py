@@ -5,8 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyback.jobs.monitoring import read_standard_rebates
-from tallyback.plans import coverage, silver, standardize
-from tallyback.queries.inputs import DEFAULT_RUN_TIME, checked_lines, raw_dimensions, standard_roster
+from tallyback.plans import coverage, silver
+from tallyback.queries.inputs import (
+    DEFAULT_RUN_TIME,
+    checked_lines,
+    raw_dimensions,
+    standard_partners,
+    standard_roster,
+)
 from tallyback.sources.layer import Layer, replace_parquet
 from tallyback.sources.tables import read_for_parsing, read_table
 from tallyback.workspace import new_folder
@@ -48,8 +54,7 @@ def standardize_affiliate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_partner(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suppliers for analysis: one row per integer id."""
-    partners = silver.silver_partner(read_table(spark, data_dir, "bronze_partners"))
-    return standardize.standardize_partner(partners)
+    return standard_partners(spark, data_dir)
 
 
 def standardize_rebate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyback.plans import follow_up, gold, ownership, supplier_audit
+from tallyback.policy import DEFAULT_POLICY, Policy
 from tallyback.queries.inputs import (
     active_months,
     checked_lines,
@@ -16,14 +17,14 @@ from tallyback.queries.inputs import (
 from tallyback.queries.monitoring import rebate_reconciliation
 
 
-def shop_anomaly_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_anomaly_detail(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The findings of all detectors, one row per shop that has any."""
-    return follow_up.shop_anomaly_detail(*stored_activity(spark, data_dir))
+    return follow_up.shop_anomaly_detail(*stored_activity(spark, data_dir), policy)
 
 
-def decline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def decline_backtest(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The decline alerts of every past month, and whether the shop recovered the month after."""
-    return follow_up.decline_backtest(shop_months(spark, data_dir), latest_month(spark, data_dir))
+    return follow_up.decline_backtest(shop_months(spark, data_dir), latest_month(spark, data_dir), policy)
 
 
 def rebate_movement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,28 +32,28 @@ def rebate_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     return follow_up.rebate_movement(shop_months(spark, data_dir), latest_month(spark, data_dir))
 
 
-def alerts_explained_by_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def alerts_explained_by_feeds(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """For each alerted shop, whether a partial or missing supplier feed could be the cause."""
     roster = standard_roster(spark, data_dir)
-    return follow_up.alerts_explained_by_feeds(standard_lines(spark, data_dir), roster)
+    return follow_up.alerts_explained_by_feeds(standard_lines(spark, data_dir), roster, policy)
 
 
-def unrecovered_rebate_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def unrecovered_rebate_estimate(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The monthly rebate that each silent shop may be missing, judged by comparable shops."""
     activity = shop_activity(spark, data_dir, active_months)
     missing, current = gold.missing_recent_activity(*activity), shop_months(spark, data_dir, activity.latest)
-    return follow_up.unrecovered_rebate_estimate(missing, current, activity.roster)
+    return follow_up.unrecovered_rebate_estimate(missing, current, activity.roster, policy)
 
 
-def underpayment_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def underpayment_claims(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """What each supplier owes each shop, ranked per supplier."""
-    return supplier_audit.underpayment_claims(rebate_reconciliation(spark, data_dir))
+    return supplier_audit.underpayment_claims(rebate_reconciliation(spark, data_dir, policy))
 
 
-def effective_rebate_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def effective_rebate_rates(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The rate that each supplier really pays per tier and month, beside the contracted one."""
     roster = standard_roster(spark, data_dir)
-    return supplier_audit.effective_rebate_rates(standard_lines(spark, data_dir), roster)
+    return supplier_audit.effective_rebate_rates(standard_lines(spark, data_dir), roster, policy)
 
 
 def missing_feed_months(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The steps from a folder of bronze tables that many queries have in common."""
+"""The steps that many queries have in common.
+
+A query that needs only the standardized tables takes a silver folder in place of the folder of bronze
+tables, and then neither cleans nor deduplicates anything.
+"""
 
 from collections.abc import Callable
 from datetime import datetime
@@ -6,8 +10,11 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyback.jobs.monitoring import read_silver, read_standard_rebates, read_standard_roster
 from tallyback.plans import gold, silver, standardize
+from tallyback.sources.layer import Layer
 from tallyback.sources.tables import read_for_parsing, read_table
 from tallyback.workspace import materialize_together, run_together
 
@@ -26,6 +33,11 @@ class Activity(NamedTuple):
     latest: str | None
 
 
+def _stored_silver(spark: SparkSession, data_dir: str) -> Layer | None:
+    layer = Layer(spark, data_dir)
+    return layer if layer.has("silver_rebate") else None
+
+
 def raw_dimensions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "bronze_affiliates"), read_table(spark, data_dir, "bronze_partners")
 
@@ -43,11 +55,16 @@ def checked_lines(spark: SparkSession, data_dir: str, month: str | None = None)
 
 def standard_lines(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     """The standardized silver lines, without storing silver on the way."""
+    if layer := _stored_silver(spark, data_dir):
+        lines = read_standard_rebates(layer)
+        return lines.where(F.col("rebate_month") == month) if month else lines
     return standardize.standardize_rebate(checked_lines(spark, data_dir, month).distinct())
 
 
 def latest_month(spark: SparkSession, data_dir: str) -> str | None:
     """The latest month of all lines. Reads one column, and parses each of its spellings once."""
+    if layer := _stored_silver(spark, data_dir):
+        return gold.latest_month(read_standard_rebates(layer))
     dates = read_table(spark, data_dir, "bronze_rebates").select("rebate_date").distinct()
     return gold.latest_month(silver.typed_rebate_lines(dates))
 
@@ -57,6 +74,8 @@ def active_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Repeats cannot change these, so two columns are read and the lines are not deduplicated.
     """
+    if layer := _stored_silver(spark, data_dir):
+        return read_standard_rebates(layer).select("affiliate_id", "rebate_month").distinct()
     raw = read_for_parsing(spark, data_dir, "bronze_rebates").select("affiliate_id", "rebate_date")
     lines = standardize.with_integer_ids(silver.typed_rebate_lines(raw), "affiliate_id")
     return lines.select("affiliate_id", "rebate_month").distinct()
@@ -64,10 +83,18 @@ def active_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardized roster. Keeping the first row per integer id makes silver's own pass needless."""
+    if layer := _stored_silver(spark, data_dir):
+        return read_standard_roster(layer)
     shops = silver.clean_feed(read_table(spark, data_dir, "bronze_affiliates"), "affiliate")
     return standardize.standardize_affiliate(shops)
 
 
+def standard_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+    if _stored_silver(spark, data_dir):
+        return read_silver(spark, data_dir).partners
+    return standardize.standardize_partner(silver.silver_partner(read_table(spark, data_dir, "bronze_partners")))
+
+
 def shop_months(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     """The shop-months without their supplier count, which no detector needs and costs a shuffle."""
     return gold.shop_months(standard_lines(spark, data_dir, month)).drop("distinct_partner_count")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyback.plans import leakage
 from tallyback.plans.standardize import standardize_rebate
+from tallyback.policy import DEFAULT_POLICY, Policy
 from tallyback.queries.inputs import checked_lines, standard_lines, standard_roster
 from tallyback.sources.tables import read_table
 
@@ -20,9 +21,9 @@ def late_rebate_accrual(spark: SparkSession, data_dir: str, as_of: date | None =
     return leakage.late_rebate_accrual(standardize_rebate(originals, "received_at"), as_of)
 
 
-def tier_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_mismatches(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Shops that are consistently paid the rate of another tier than the roster gives them."""
-    return leakage.tier_mismatches(standard_lines(spark, data_dir), standard_roster(spark, data_dir))
+    return leakage.tier_mismatches(standard_lines(spark, data_dir), standard_roster(spark, data_dir), policy)
 
 
 def lapsed_supplier_relationships(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
-"""The gold tables and the detectors' findings, computed from the bronze tables."""
+"""The gold tables and the detectors' findings, computed from the bronze tables or from stored silver."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyback.jobs.monitoring import ledger_of, run_gold, store_silver
 from tallyback.plans import findings, gold
-from tallyback.queries.cleaning import silver_exception_ledger, standardize_partner
+from tallyback.policy import DEFAULT_POLICY, Policy
+from tallyback.queries.cleaning import standardize_partner
 from tallyback.queries.inputs import (
     DEFAULT_RUN_TIME,
     active_months,
@@ -17,8 +19,9 @@ from tallyback.queries.inputs import (
     standard_roster,
     stored_activity,
 )
-from tallyback.sources.ledger import ExceptionLedger, without_generated_ids
-from tallyback.workspace import materialize, new_folder, run_together
+from tallyback.sources.ledger import without_generated_ids
+from tallyback.sources.tables import bronze_tables
+from tallyback.workspace import materialize, new_folder
 
 
 def affiliate_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +40,9 @@ def missing_recent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.missing_recent_activity(*shop_activity(spark, data_dir, active_months))
 
 
-def decline_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def decline_flags(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Shops whose latest month is more than 70% below their usual one."""
-    return gold.decline_flags(*shop_activity(spark, data_dir))
+    return gold.decline_flags(*shop_activity(spark, data_dir), policy)
 
 
 def partner_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,37 +51,39 @@ def partner_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.partner_monthly_summary(feeds, standardize_partner(spark, data_dir))
 
 
-def partner_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def partner_feed_health(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each supplier's months, marked where they have suspiciously few lines."""
-    return gold.partner_feed_health(partner_monthly_summary(spark, data_dir))
+    return gold.partner_feed_health(partner_monthly_summary(spark, data_dir), policy)
 
 
-def kpi_summary(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+def kpi_summary(
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """The headline figures of the latest month in one row."""
-    return gold.kpi_summary(*shop_activity(spark, data_dir), run_time)
+    return gold.kpi_summary(*shop_activity(spark, data_dir), run_time, policy)
 
 
-def rebate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebate_reconciliation(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every line beside what the shop's contracted rate should have paid."""
     roster = standard_roster(spark, data_dir)
-    return gold.rebate_reconciliation(standard_lines(spark, data_dir), roster)
+    return gold.rebate_reconciliation(standard_lines(spark, data_dir), roster, policy)
 
 
-def volume_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_outliers(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Shop-months outside the interquartile fences of their month."""
-    return findings.volume_outliers(materialize(shop_months(spark, data_dir)))
+    return findings.volume_outliers(materialize(shop_months(spark, data_dir)), policy)
 
 
-def peeled_volume_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def peeled_volume_outliers(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Volume outliers, including those that only show once larger ones are set aside."""
-    return findings.peeled_volume_outliers(materialize(shop_months(spark, data_dir)))
+    return findings.peeled_volume_outliers(materialize(shop_months(spark, data_dir)), policy)
 
 
-def propagate_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def propagate_outlier_flags(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every line, flagged also if its shop-month is a volume outlier."""
     lines = materialize(standard_lines(spark, data_dir).drop("tran_date", "rebate_date", "gross_sales"))
     months = materialize(gold.shop_months(lines).drop("distinct_partner_count"))
-    return findings.propagate_outlier_flags(lines, findings.volume_outliers(months))
+    return findings.propagate_outlier_flags(lines, findings.volume_outliers(months, policy))
 
 
 def detect_silent_shops(
@@ -89,23 +94,20 @@ def detect_silent_shops(
 
 
 def exception_ledger(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME, gold_runs: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    gold_runs: int = 2,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The stored ledger after a silver run and ``gold_runs`` gold runs, which replace each other."""
-    ledger = ExceptionLedger(spark, new_folder(spark, "ledger"))
-    activity, _ = run_together(
-        spark,
-        [
-            lambda: stored_activity(spark, data_dir),
-            lambda: ledger.start_over(silver_exception_ledger(spark, data_dir, run_time)),
-        ],
-    )
-    found = materialize(findings.all_findings(*activity, run_time))
+    silver_dir, gold_dir = new_folder(spark, "silver"), new_folder(spark, "gold")
+    store_silver(spark, bronze_tables(spark, data_dir), silver_dir, run_time, policy)
     for _ in range(gold_runs):
-        ledger.add_findings(found)
-    return without_generated_ids(ledger.read())
+        run_gold(spark, silver_dir, gold_dir, run_time, policy)
+    return without_generated_ids(ledger_of(spark, silver_dir).read())
 
 
-def quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_counts(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The data-quality counts of a monitoring run, one row per metric."""
-    return findings.quality_counts(checked_lines(spark, data_dir), *raw_dimensions(spark, data_dir))
+    return findings.quality_counts(checked_lines(spark, data_dir), *raw_dimensions(spark, data_dir), policy)

@@ -3,13 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyback.functions.months import month_key, month_start
+from tallyback.functions.months import month_key, month_start, to_month_key, to_month_number
 from tallyback.incremental.claims import ClaimStore
 from tallyback.incremental.monthly_summary import SummaryStore
 from tallyback.incremental.roster import RosterStore
 from tallyback.incremental.silent_cases import CaseStore
+from tallyback.incremental.tier_history import TierHistory
 from tallyback.plans.silver import CheckedLines
-from tallyback.queries.inputs import active_months, cleaned_partners, standard_roster, stored_activity
+from tallyback.policy import DEFAULT_POLICY, Policy
+from tallyback.queries.inputs import (
+    active_months,
+    cleaned_partners,
+    standard_lines,
+    standard_roster,
+    stored_activity,
+)
 from tallyback.sources.tables import read_for_parsing, read_table
 from tallyback.workspace import materialize, new_folder
 
@@ -58,5 +66,16 @@ def roster_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def silent_shop_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored silent-shop cases after the latest month is merged into those of its history."""
     store = CaseStore(spark, new_folder(spark, "cases"))
-    store.catch_up(*stored_activity(spark, data_dir, active_months))
+    months, roster, latest = stored_activity(spark, data_dir, active_months)
+    if latest:
+        store.catch_up(months, roster, to_month_key(to_month_number(latest) - 1))
+        store.catch_up(months.where(F.col("rebate_month") == latest), roster, latest)
     return store.read()
+
+
+def tier_history_job(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each shop's stored periods of one tier, with its lines reconciled at the tier then in force."""
+    history = TierHistory(spark, new_folder(spark, "tiers"))
+    history.start(standard_roster(spark, data_dir))
+    history.apply(read_for_parsing(spark, data_dir, "feed_files"))
+    return history.reconcile(standard_lines(spark, data_dir), policy)

@@ -1,10 +1,11 @@
-"""Tables and views that later jobs find by name."""
+"""Tables and views that later jobs find by name, also in a new process and without a metastore."""
 
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tallyback.sources.filesystem import qualified
+from tallyback.sources.filesystem import matching, qualified, read_text, write_new_text
 
 
 class Warehouse:
@@ -13,27 +14,46 @@ class Warehouse:
     A table is first staged, which only writes files, and then published, which points its name at
     them. It can be checked in between, and readers of the previous build are never disturbed.
     Earlier builds stay on storage until the operator's retention policy removes them.
-    Views belong to the session.
+
+    ``save`` records the published tables in the folder, and opening the folder registers them again.
+    Views belong to the session and carry the database's name, so warehouses with different databases
+    leave each other alone. There may be one writer at a time.
+
+    Attributes:
+        notes: what the jobs want to find again with the tables, such as where the sources are.
     """
 
     def __init__(self, spark: SparkSession, database: str, folder: str):
         self.spark = spark
         self.database = database
         self.folder = qualified(spark, folder)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :path", {"path": self.folder})
+        self._views: set[str] = set()
+        records = self._records()
+        saved = json.loads(read_text(spark, records[-1])) if records else {"tables": {}, "notes": {}}
+        self._tables, self.notes = saved["tables"], saved["notes"]
+        for name in self._tables:
+            self._register(name)
+
+    def name_of(self, name: str) -> str:
+        """What SQL calls a view or table of this warehouse."""
+        return f"{self.database}__{name}" if self.is_view(name) else f"{self.database}.{name}"
 
     def read(self, name: str) -> DataFrame:
-        """The table of that name in this database, or else the session's view."""
-        return self.spark.table(self._resolve(name))
+        return self.spark.table(self.name_of(name))
 
     def has_table(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def is_view(self, name: str) -> bool:
-        return self.spark.catalog.getTable(self._resolve(name)).isTemporary
+        return name in self._views
+
+    def build_of(self, name: str) -> str | None:
+        """The build that a table points at, if it has been published in this folder."""
+        return self._tables.get(name, {}).get("build")
 
     def publish_view(self, name: str, df: DataFrame) -> None:
-        df.createOrReplaceTempView(name)
+        self._views.add(name)
+        df.createOrReplaceTempView(self.name_of(name))
 
     def stage_table(self, name: str, build: str, df: DataFrame) -> DataFrame:
         location = f"{self.folder}/{name}/{build}"
@@ -41,22 +61,37 @@ class Warehouse:
         return self.spark.read.schema(df.schema).parquet(location)
 
     def publish_table(self, name: str, build: str, staged: DataFrame) -> None:
-        table, location = f"{self.database}.{name}", f"{self.folder}/{name}/{build}"
-        catalog = self.spark.catalog
+        self._tables[name] = {"build": build, "schema": staged.schema.jsonValue()}
+        self._register(name)
+        self._views.discard(name)
+
+    def save(self) -> None:
+        """Make the published tables and the notes what the next process finds, all at once."""
+        record = json.dumps({"tables": self._tables, "notes": self.notes}, indent=1)
+        number = max((int(path[-13:-5]) for path in self._records()), default=0) + 1
+        write_new_text(self.spark, f"{self.folder}/_published/{number:08}.json", record)
+
+    def forget(self) -> None:
+        """Take this warehouse's names out of the catalog. Its files stay."""
+        for name in self._views:
+            self.spark.catalog.dropTempView(self.name_of(name))
+        self._views.clear()
+        for name in self._tables:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name_of(name)}")
+
+    def _records(self) -> list[str]:
+        return matching(self.spark, f"{self.folder}/_published/*.json")
+
+    def _register(self, name: str) -> None:
+        table, location = f"{self.database}.{name}", f"{self.folder}/{name}/{self.build_of(name)}"
+        schema, catalog = StructType.fromJson(self._tables[name]["schema"]), self.spark.catalog
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :path", {"path": self.folder})
         if catalog.tableExists(table):
-            if self.spark.table(table).dtypes == staged.dtypes:
+            if catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} exists and owns its files; drop it by hand.")
+            if self.spark.table(table).schema.simpleString() == schema.simpleString():
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION :location", {"location": location})
                 catalog.refreshTable(table)
                 return
-            if catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} has other columns and owns its files; drop it by hand.")
             self.spark.sql(f"DROP TABLE {table}")
-        catalog.createTable(table, location, "parquet", staged.schema)
-
-    def build_of(self, name: str) -> str:
-        """The build that a published table points at."""
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.database}.{name} AS JSON").first()[0]
-        return json.loads(details)["location"].rstrip("/").rsplit("/", 1)[-1]
-
-    def _resolve(self, name: str) -> str:
-        return f"{self.database}.{name}" if self.has_table(name) else name
+        catalog.createTable(table, location, "parquet", schema)

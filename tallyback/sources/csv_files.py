@@ -1,19 +1,17 @@
 """UTF-8 header CSV in which padding, commas, quotes, backslashes and line breaks survive."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyback.functions.csv_text import is_well_quoted
+from tallyback.functions.csv_text import is_record, split_fields, unquoted
 from tallyback.functions.parsing import strict_cast
 from tallyback.functions.text import quoted
 from tallyback.operators.ranking import rank_within
+from tallyback.sources.csv_records import DamagedCsv, join_records, read_lines
 from tallyback.sources.filesystem import exists, first_existing
 from tallyback.sources.tables import BRONZE_TABLES, FILE_METADATA
-from tallyback.workspace import estimated_bytes, split_size
-
-log = logging.getLogger(__name__)
+from tallyback.workspace import materialize, release
 
 # Spark's defaults escape with a backslash, trim cells on writing and drop NUL from quoted cells.
 _DIALECT = {
@@ -23,63 +21,81 @@ _DIALECT = {
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", **options) -> None:
     """Write a folder of CSV files, each with a header."""
-    df.write.mode(mode).options(**_DIALECT, **options).csv(path)
+    df.write.mode(mode).options(**_DIALECT | options).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a CSV file or folder, with a declared schema or else with every column as text.
+    """Read a CSV file or folder whole, with a declared schema or else with every column as text.
 
-    A file whose header differs from the schema fails the read instead of shifting its columns.
+    Records may end in LF or CRLF, empty lines are skipped, and empty cells are null. ``DamagedCsv``
+    is raised at once for bad quoting, for a record with too few or too many fields, and for a header
+    that differs from the schema or from the other files' headers. File sizes play no part.
     """
-    if not exists(spark, path):
-        raise FileNotFoundError(f"CSV input not found: {path}")
-    reader = spark.read.options(**_DIALECT, multiLine=not _should_split(spark, path), enforceSchema=False)
-    return reader.csv(path, schema=schema)
-
-
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether a file is too large for one task, and cutting at line ends would tear no cell apart."""
-    lines, limit = spark.read.text(path), split_size(spark)
-    if estimated_bytes(lines) <= limit:
-        return False
-    if spark.read.format("binaryFile").load(path).where(F.col("length") > limit).isEmpty():
-        return False
-    if lines.where(F.col("value").contains('"') & ~is_well_quoted(F.col("value"))).isEmpty():
-        return True
-    log.warning("%s has large files whose cells hold line breaks; each is read by a single task.", path)
-    return False
-
-
-def feed_schema(spark: SparkSession, path: str) -> str:
-    """The schema for a feed's header: feed columns as text, file metadata with its types."""
-    labels = spark.read.options(**_DIALECT, multiLine=True).csv(path).columns
-    return ", ".join(f"{quoted(label)} {FILE_METADATA.get(label, 'string')}" for label in labels)
+    fields = StructType.fromDDL(schema).fields if schema else ()
+    declared = {field.name: field.dataType.simpleString() for field in fields}
+    return _typed(_read_cells(spark, path, list(declared)).select("cells.*"), declared)
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Read a feed of any layout: feed columns as text, file metadata with its types."""
-    feed = read_csv(spark, path)
-    present = [name for name in FILE_METADATA if name in feed.columns]
-    return feed.withColumns({name: strict_cast(name, FILE_METADATA[name]) for name in present})
+    return _typed(read_csv(spark, path), FILE_METADATA)
 
 
 def read_numbered_feed(spark: SparkSession, path: str) -> DataFrame:
     """``read_feed``; if the feed has no ``line_no``, number its rows by file name and position."""
-    feed = read_feed(spark, path)
-    if "line_no" in feed.columns:
-        return feed
-    place = {
-        "_file": F.col("_metadata.file_path"),
-        "_split": F.col("_metadata.file_block_start"),
-        "_position": F.monotonically_increasing_id(),
-    }
-    placed = feed.select(F.struct("*").alias("_cells"), *(value.alias(name) for name, value in place.items()))
-    return rank_within(placed, [], list(place)).selectExpr("rank AS line_no", "_cells.*")
+    placed = _read_cells(spark, path, [])
+    if "line_no" in placed.select("cells.*").columns:
+        return _typed(placed.select("cells.*"), FILE_METADATA)
+    numbered = rank_within(placed, [], ["file", "split", "row"])
+    return _typed(numbered.selectExpr("rank AS line_no", "cells.*"), FILE_METADATA)
+
+
+def _typed(texts: DataFrame, types: dict[str, str]) -> DataFrame:
+    wanted = (name for name in texts.columns if types.get(name, "string") != "string")
+    return texts.withColumns({name: strict_cast(name, types[name]) for name in wanted})
+
+
+def _read_cells(spark: SparkSession, path: str, labels: list[str]) -> DataFrame:
+    """The ``cells`` of each data record with its place. Without ``labels``, the first file's header holds."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"CSV input not found: {path}")
+    lines, text = read_lines(spark, path), F.col("text")
+    fields = (
+        F.when(~text.contains('"'), F.split(text, ","))
+        .when(is_record(text), F.transform(split_fields(text), unquoted))
+        .alias("fields")
+    )
+    parsed = join_records(lines).select("file", "split", "row", fields)
+    records = materialize(parsed.withColumn("width", F.array_size("fields")))
+    release(lines)
+
+    first_rows = records.groupBy("file", "split").agg(F.min("row").alias("row"))
+    header_rows = first_rows.groupBy("file").agg(F.min_by("row", "split").alias("row"))
+    headers = materialize(records.join(header_rows, "row", "semi"))
+    if not labels:
+        labels = [label for first in headers.orderBy("file").take(1) for label in first.fields or ()]
+    if any("\r" in label.replace("\r\n", "") for label in labels):
+        raise DamagedCsv(path, "lines end in CR alone")
+    _refuse_misfits(records, headers, labels)
+
+    names = (quoted(label or f"_c{index}") for index, label in enumerate(labels))
+    cells = (F.expr(f"nullif(get(fields, {index}), '') AS {name}") for index, name in enumerate(names))
+    return records.join(headers, "row", "anti").select("file", "split", "row", F.struct(*cells).alias("cells"))
+
+
+def _refuse_misfits(records: DataFrame, headers: DataFrame, labels: list[str]) -> None:
+    wrong_header = F.lit(f"the header does not conform to {labels}")
+    wrong_record = f"nvl2(width, 'a record has ' || width || ' fields, not {len(labels)}', 'a record is badly quoted')"
+    damage = headers.where(F.col("fields") != F.lit(labels)).select("file", wrong_header)
+    damage = damage.union(records.where(~F.col("width").eqNullSafe(len(labels))).selectExpr("file", wrong_record))
+    if found := damage.first():
+        raise DamagedCsv(*found)
 
 
 def locate_feeds(spark: SparkSession, folder: str) -> dict[str, str]:

@@ -1,7 +1,13 @@
-"""Path lookups on whatever file system Spark is configured for."""
+"""Path lookups and small files on whatever file system Spark is configured for."""
+
+import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# The write option that leaves a _SUCCESS file in a finished folder, whatever the cluster's default.
+MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects for ``path``."""
@@ -28,3 +34,19 @@ def qualified(spark: SparkSession, path: str) -> str:
     """The full form of a path. The catalog would resolve a relative one against its own folder."""
     filesystem, location = hadoop_path(spark, path)
     return filesystem.makeQualified(location).toString()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    filesystem, location = hadoop_path(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears under its name only once it is complete."""
+    filesystem, location = hadoop_path(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(filesystem.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if filesystem.exists(location) or not filesystem.rename(draft, location):
+        raise FileExistsError(path)

@@ -28,6 +28,10 @@ class Layer:
         write_csv(stored, f"{self.folder}/csv/{name}", "overwrite")
         return stored
 
+    def has(self, name: str) -> bool:
+        export = f"{self.folder}/csv/{name}"
+        return first_existing(self.spark, f"{self.folder}/{name}", export, f"{export}.csv") is not None
+
     def read(self, name: str, schema_if_missing: str | None = None) -> DataFrame:
         """The table's Parquet copy, or else its CSV copy as text.
 

@@ -44,3 +44,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``read_table`` for text that is costly to parse, which should keep all cores busy."""
     return spread(read_table(spark, data_dir, name), "_metadata.row_index")
+
+
+def bronze_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The three raw feeds by name."""
+    lines, *dimensions = BRONZE_TABLES
+    tables = {name: read_table(spark, data_dir, name) for name in dimensions}
+    return {lines: read_for_parsing(spark, data_dir, lines)} | tables

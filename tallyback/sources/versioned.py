@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from tallyback.operators.joins import KEY_HASH, key_hash, match_rows
 from tallyback.operators.rows import keep_first, literal_rows, union_all
 from tallyback.sources.bucketed import read_bucketed, write_bucketed
-from tallyback.sources.filesystem import matching
+from tallyback.sources.filesystem import MARK_WHEN_COMPLETE, matching
 from tallyback.workspace import is_small
 
-_MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
 
 class _Part(NamedTuple):
     """A folder of rows. Parts sort in the order in which they apply."""
@@ -143,6 +141,6 @@ class VersionedTable:
         folder = f"{self.folder}/{_Part(version, kind, buckets).name}"
         if buckets:
             hashed = self._with_hash(rows)
-            write_bucketed(hashed, folder, KEY_HASH, buckets, self.sort_by, **_MARK_WHEN_COMPLETE)
+            write_bucketed(hashed, folder, KEY_HASH, buckets, self.sort_by, **MARK_WHEN_COMPLETE)
         else:
-            rows.write.options(**_MARK_WHEN_COMPLETE).parquet(folder, "overwrite")
+            rows.write.options(**MARK_WHEN_COMPLETE).parquet(folder, "overwrite")

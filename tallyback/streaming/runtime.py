@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyback.sources.filesystem import MARK_WHEN_COMPLETE, exists, matching
 from tallyback.sources.tables import SCHEMAS
 
 # A line may be resent after any delay, so state is never expired and has to live on disk.
@@ -87,7 +88,8 @@ class StreamTarget:
 
     def append_batch(self, batch_id: int, batch: DataFrame) -> bool:
         """A ``write`` that gives each batch a folder of its own, which a replay fills anew."""
-        batch.write.parquet(f"{self.table_folder}/{_BATCH_COLUMN}={batch_id}", "overwrite")
+        folder = f"{self.table_folder}/{_BATCH_COLUMN}={batch_id}"
+        batch.write.options(**MARK_WHEN_COMPLETE).parquet(folder, "overwrite")
         return True
 
     def for_each_batch(
@@ -103,5 +105,10 @@ class StreamTarget:
         return self.start(rows.writeStream.outputMode(mode).foreachBatch(handle))
 
     def read_appended(self) -> DataFrame:
-        """The rows of all batches that ``append`` or ``append_batch`` has stored."""
-        return self.spark.read.parquet(self.table_folder).drop(_BATCH_COLUMN)
+        """The rows of all batches that ``append`` or ``append_batch`` has stored completely."""
+        if exists(self.spark, f"{self.table_folder}/_spark_metadata"):
+            return self.spark.read.parquet(self.table_folder)
+        marks = matching(self.spark, f"{self.table_folder}/{_BATCH_COLUMN}=*/_SUCCESS")
+        if not marks:
+            raise FileNotFoundError(f"{self.folder} holds no complete batch yet.")
+        return self.spark.read.parquet(*(mark.removesuffix("/_SUCCESS") for mark in marks))

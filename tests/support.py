@@ -13,6 +13,8 @@ from tallyback.sources.tables import SCHEMAS
 
 RUN_TIME = datetime(2025, 8, 1, 6, 30, 15)
 
+JVM_COMPILE_LIMIT = 8000
+
 _TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -86,3 +88,10 @@ def load(number, shop=1, day="2024-01-05", amount="10", partner=7, **cells) -> d
 
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def longest_generated_method(df: DataFrame) -> int:
+    """In bytes of JVM code. The session must have adaptive execution switched off."""
+    debug = getattr(getattr(df.sparkSession._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    stages = debug.codegenStringSeq(df._jdf.queryExecution().executedPlan())
+    return max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size()))

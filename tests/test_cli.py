@@ -34,11 +34,13 @@ def test_generated_feeds_run_through_monitoring(spark, run, tmp_path):
 def test_marts_are_built_from_csv_feeds(spark, run, tmp_path):
     bronze = tmp_path / "bronze"
     assert run("generate", bronze, "--shops", 40, "--purchases", 500) == 0
-    assert run("marts", tmp_path / "warehouse", "--bronze", bronze, "--database", "from_feeds") == 0
+    assert run("marts", tmp_path / "warehouse", "--bronze", bronze, "--any-layout", "--database", "from_feeds") == 0
     credits = read_csv(spark, f"{bronze}/bronze_rebates").where("double(net_amount) > 0")
     assert spark.table("from_feeds.fact_rebate_payouts").count() == credits.count() > 0
     assert spark.table("from_feeds.mart_affiliate_summary").count() == 40
-    assert main(["check", f"{tmp_path}/warehouse", "--database", "from_feeds"], spark.newSession()) == 0
+    # Databases that the catalog has never seen, as in a new process.
+    assert main(["check", f"{tmp_path}/warehouse", "--database", "for_checks"], spark.newSession()) == 0
+    assert run("dashboard", tmp_path / "warehouse", tmp_path / "reports", "--database", "for_reports") == 0
 
 
 def test_a_policy_file_sets_the_terms_and_options_override_it(spark, run, tmp_path):
@@ -53,12 +55,22 @@ def test_a_policy_file_sets_the_terms_and_options_override_it(spark, run, tmp_pa
     assert (25,) in rows(spark.read.parquet(f"{tmp_path}/gold/rebate_reconciliation"), "gap_amount")
 
 
+def test_a_query_takes_stored_silver_and_other_rates(spark, run, tmp_path):
+    lines = [line(0, amount="100", gross_sales="1000")]
+    frame(spark, SCHEMAS["bronze_rebates"], lines).write.parquet(f"{tmp_path}/silver/silver_rebate")
+    (tmp_path / "policy.json").write_text('{"default_rate": 0.125}')
+    options = ("--silver", tmp_path / "silver", "--policy", tmp_path / "policy.json")
+    assert run("query", "underpayment_claims", *options, "--output", tmp_path / "claims") == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/claims"), "gap_total") == [(25,)]
+    assert run("query", "last_active_month", *options) == JOB_FAILED
+
+
 def test_failing_checks_show_in_the_exit_status(run, awkward_dir, tmp_path):
     build = ("marts", tmp_path / "warehouse", "--tables", awkward_dir, "--database", "command_line")
     assert run(*build, "--gated") == CHECKS_FAILED
     assert run(*build, "--dashboard", tmp_path / "dashboard") == 0
     assert len(list((tmp_path / "dashboard").iterdir())) == 7
-    assert run("check", *build[1:]) == CHECKS_FAILED
+    assert run("check", build[1], *build[-2:]) == CHECKS_FAILED
 
 
 def test_deliveries_and_streams(spark, run, awkward_dir, tmp_path):

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime
+from itertools import pairwise
 from unittest.mock import patch
 
 import pytest
@@ -9,11 +10,12 @@ import pytest
 from tallyback.incremental.claims import ClaimStore
 from tallyback.incremental.monthly_summary import SummaryStore
 from tallyback.incremental.roster import RosterStore
-from tallyback.incremental.silent_cases import CaseStore, silent_runs
+from tallyback.incremental.silent_cases import CaseStore
+from tallyback.incremental.tier_history import TierHistory
 from tallyback.plans import gold
 from tallyback.plans.silver import CheckedLines
-from tallyback.queries import monitoring
-from tallyback.queries.inputs import cleaned_partners, shop_activity, standard_roster
+from tallyback.queries import monitoring, upkeep
+from tallyback.queries.inputs import active_months, cleaned_partners, standard_roster
 from tallyback.sources.tables import SCHEMAS, read_table
 from tallyback.sources.versioned import VersionedTable
 from tests.support import bag, frame, load, plan_of, rows
@@ -131,12 +133,46 @@ def test_roster_files_set_only_their_columns_in_any_order_of_application(spark,
     ]
 
 
-def test_merging_month_by_month_gives_the_cases_of_the_whole_history(spark, awkward_dir, tmp_path):
-    months, roster, _ = shop_activity(spark, awkward_dir)
-    store = CaseStore(spark, str(tmp_path))
-    store.start(months, roster, "2023-11", "2023-12")
-    for month in ("2024-01", "2024-02", "2024-02", "2024-03", "2024-01"):
-        store.merge_month(months, roster, month)
-    assert bag(store.read()) == bag(silent_runs(months, roster, "2023-11", "2024-03"))
-    with pytest.raises(ValueError, match="merged first"):
-        store.merge_month(months, roster, "2024-05")
+def test_deliveries_in_mid_month_give_the_cases_of_one_rebuild(spark, sample_dir, tmp_path):
+    store, raw = CaseStore(spark, f"{tmp_path}/cases"), read_table(spark, sample_dir, "bronze_rebates")
+    for start, end in pairwise(["2000-01-01", "2025-06-15", "2025-06-22", "2030-01-01"]):
+        delivered = raw.where(f"received_at >= '{start}' AND received_at < '{end}'")
+        delivered.write.parquet(f"{tmp_path}/{start}/bronze_rebates.parquet")
+        months = active_months(spark, f"{tmp_path}/{start}")
+        store.catch_up(months, standard_roster(spark, sample_dir), gold.latest_month(months))
+    assert bag(store.read()) == bag(upkeep.silent_shop_cases(spark, sample_dir))
+
+
+def test_a_late_line_splits_or_removes_an_old_case(spark, tmp_path):
+    store, roster = CaseStore(spark, str(tmp_path)), frame(spark, "affiliate_id bigint", [(1,)])
+
+    def cases_after(*months: str) -> list[tuple]:
+        lines = frame(spark, "affiliate_id bigint, rebate_month string", [(1, month) for month in months])
+        store.catch_up(lines, roster, max(months))
+        return sorted(rows(store.read(), "opened_month", "resolved_month", "silent_months"))
+
+    assert cases_after("2024-01", "2024-05") == [("2024-02", "2024-05", 3)]
+    assert cases_after("2024-03") == [("2024-02", "2024-03", 1), ("2024-04", "2024-05", 1)]
+    assert cases_after("2024-02") == cases_after("2024-02") == [("2024-04", "2024-05", 1)]
+    assert store.versions() == [0, 1, 2]
+
+
+def test_lines_are_reconciled_at_the_tier_of_their_day_whatever_the_order_of_deliveries(spark, tmp_path):
+    def files(*deliveries: tuple[int, str]):
+        delivered = [(month, "affiliate", "f", datetime(2024, month, 1), body) for month, body in deliveries]
+        return frame(spark, SCHEMAS["feed_files"], delivered)
+
+    history = TierHistory(spark, str(tmp_path))
+    history.start(frame(spark, "affiliate_id bigint, program_tier bigint", [(1, 1), (None, 2)]))
+    later = files((4, "id,program_tier\n1,1\n"), (5, "id,state\n1,TX\n2,TX\n"))
+    for delivery in (later, files((2, "id,program_tier\n1,5\n1,3\n")), later):
+        history.apply(delivery)
+    schema = "affiliate_id bigint, rebate_date timestamp_ntz, gross_sales decimal(28,8), net_amount decimal(28,8)"
+    february, april = datetime(2024, 2, 1), datetime(2024, 4, 1)
+    lines = frame(spark, schema, [(1, day, 100, 5) for day in (datetime(2024, 1, 31), february, february, april, None)])
+    assert set(rows(history.reconcile(lines))) == {
+        (1, None, february, 1, 1, 5, 5, 0),
+        (1, february, april, 3, 2, 20, 10, 10),
+        (1, april, None, 1, 1, 5, 5, 0),
+        (2, None, None, None, 0, 0, 0, 0),
+    }

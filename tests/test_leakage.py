@@ -1,6 +1,7 @@
 """Accruals, stale tiers, lapsed suppliers and monthly movement, on hand-worked and held-out rows."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,7 +53,8 @@ def test_a_tier_mismatch_needs_enough_lines_a_majority_and_another_rate(spark, t
     ]
     shops = [{"line_no": n, "affiliate_id": n, "program_tier": tier} for n, tier in enumerate("55558", 1)]
     data_dir = write_tables(tmp_path, bronze_rebates=lines, bronze_affiliates=shops)
-    assert rows(leakage.tier_mismatches(spark, data_dir)) == [(1, None, 5, 0.15, 3, 0.1, 9, 5, 45.0)]
+    expected = (1, None, 5, 0.15, 3, 0.1, 9, 5, 45.0, Decimal("64.95"))
+    assert rows(leakage.tier_mismatches(spark, data_dir)) == [expected]
 
 
 def test_a_supplier_lapses_only_while_its_shop_trades_on(spark, tmp_path):

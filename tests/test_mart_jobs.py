@@ -3,6 +3,7 @@ import uuid
 import pytest
 
 from tallyback.jobs import marts
+from tallyback.jobs.remediation import remediate_and_build
 from tallyback.plans.mart_checks import CHECKS
 from tallyback.sources.catalog import Warehouse
 from tests.support import load, rows, write_tables
@@ -38,7 +39,7 @@ def test_models_are_queryable_by_name_and_replaced_by_a_rebuild(warehouse, attac
 
     attach(source_rebates=[load(3), load(3), load(4, shop=None)])
     marts.build_marts(warehouse)
-    assert warehouse.spark.sql("SELECT * FROM int_rebates").count() == 2
+    assert warehouse.spark.sql(f"SELECT * FROM {warehouse.database}__int_rebates").count() == 2
     assert warehouse.spark.sql(f"SELECT * FROM {warehouse.database}.fact_rebate_payouts").count() == 2
     assert rows(earlier, "transaction_id") == [("T1",)]
 
@@ -100,3 +101,53 @@ def test_a_table_can_be_published_with_new_columns(warehouse):
         staged = warehouse.stage_table("figures", build, warehouse.spark.range(1).toDF(column))
         warehouse.publish_table("figures", build, staged)
     assert (warehouse.read("figures").columns, warehouse.build_of("figures")) == (["new"], "b")
+
+
+def test_two_warehouses_coexist_and_reopen_from_their_folders(warehouse, attach, tmp_path):
+    spark = warehouse.spark
+    with pytest.raises(FileNotFoundError, match="no finished build"):
+        marts.reopen(spark, warehouse.database, warehouse.folder)
+    attach()
+    marts.build_marts(warehouse)
+    other = Warehouse(spark, f"other_{uuid.uuid4().hex}", str(tmp_path / "other"))
+    marts.attach_sources(other, write_tables(tmp_path / "nothing"))
+    marts.build_marts(other)
+    assert [own.read("stg_transactions").count() for own in (warehouse, other)] == [2, 0]
+
+    warehouse.forget()
+    assert not any(map(warehouse.has_table, marts.MART_TABLES))
+    reopened = marts.reopen(spark.newSession(), f"again_{uuid.uuid4().hex}", warehouse.folder)
+    assert payouts(reopened) == [("T1",)] and marts.check_marts(reopened).passed
+
+
+def test_remediation_accounts_for_every_row_and_dollar(warehouse, tmp_path):
+    faulty = [
+        load(1),
+        load(1, amount="9.996", day="2024-01-06"),
+        load(1, amount="4", day="2024-02-01"),
+        load(3, transaction_id=None),
+        load(4, shop=None),
+        load(5, shop=9, partner=9),
+        load(6, partner=9),
+    ]
+    shops = [{"affiliate_id": 1, "state": "TX"}, {"affiliate_id": None}]
+    added = {"source_rebates": faulty, "source_affiliates": shops, "source_partners": []}
+    folder = write_tables(tmp_path / "in", **{name: SOUND[name] + more for name, more in added.items()})
+    account = remediate_and_build(warehouse, marts.read_sources(warehouse.spark, folder))
+    assert sorted(rows(account)) == [
+        ("dim_partners", "published", 1, None),
+        ("fact_rebate_payouts", "published", 1, 10),
+        ("mart_affiliate_summary", "published", 2, 10),
+        ("source_affiliates", "kept", 2, None),
+        ("source_affiliates", "null_id", 1, None),
+        ("source_affiliates", "repeated_id", 1, None),
+        ("source_partners", "kept", 1, None),
+        ("source_rebates", "kept", 2, 7),
+        ("source_rebates", "null_affiliate", 1, 10),
+        ("source_rebates", "null_transaction", 1, 10),
+        ("source_rebates", "repeated_key", 3, 24),
+        ("source_rebates", "unlisted_affiliate", 1, 10),
+        ("source_rebates", "unlisted_partner", 1, 10),
+    ]
+    assert warehouse.read("fact_rebate_payouts").first().transaction_date.day == 6
+    assert warehouse.spark.read.parquet(f"{warehouse.folder}/quarantine/source_rebates").count() == 7

@@ -1,22 +1,24 @@
 """The CSV-fed jobs, from files in to files out. The damaged feeds are made up for the tests."""
 
 import csv
-import random
 import uuid
 from collections import Counter
 from datetime import timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyback.jobs import feeds, landing, monitoring
+from tallyback.jobs.policy_impact import policy_impact
+from tallyback.policy import Policy
 from tallyback.sources.catalog import Warehouse
-from tallyback.sources.csv_files import read_csv, read_numbered_feed, write_csv
+from tallyback.sources.csv_files import write_csv
+from tallyback.sources.csv_records import DamagedCsv
 from tallyback.sources.layer import Layer
 from tallyback.sources.ledger import without_generated_ids
 from tallyback.sources.tables import BRONZE_TABLES, SCHEMAS, read_table
-from tests.support import RUN_TIME, bag, frame, rows
+from tests.support import RUN_TIME, bag, frame, line, rows
 
 HEADER = "TransactionID,Affiliate ID,PartnerID,TranDate,NetAmount,PONumber\n"
 CLEAN_FEEDS = {
@@ -48,58 +50,66 @@ def exported(folder: str) -> list[dict]:
     return [row for text in texts for row in csv.DictReader(text.splitlines())]
 
 
-def test_padding_quotes_and_line_breaks_survive_csv(spark, tmp_path):
-    draw = random.Random(6)
-    cells = ["".join(draw.choices('a,"\\\n\r\t\0 #é😀', k=draw.randint(1, 6))) for _ in range(3000)]
-    table = frame(
-        spark,
-        "a string, b string",
-        [("\rfirst", "a"), *zip(cells, reversed(cells)), (None, None), ("x" * 99_999, None)],
-    )
-    write_csv(table, str(tmp_path / "cells"))
-    assert bag(read_csv(spark, str(tmp_path / "cells"), "a string, b string")) == bag(table)
-
-
-def test_files_from_spreadsheets_are_read(spark, tmp_path):
-    (tmp_path / "sheet.csv").write_bytes('\N{BYTE ORDER MARK}a,b\r\n1,"x\r\ny"\r\n\r\n2,z\r\n'.encode())
-    table = read_csv(spark, str(tmp_path / "sheet.csv"))
-    assert table.columns == ["a", "b"]
-    assert [(a, b.splitlines()) for a, b in rows(table)] == [("1", ["x", "y"]), ("2", ["z"])]
-
+def test_nothing_is_written_if_a_feed_is_missing(spark, folders):
+    deliver(folders[0], {"bronze_rebates": HEADER})
+    with pytest.raises(FileNotFoundError, match="bronze_affiliates, bronze_partners"):
+        monitoring.run_monitoring(spark, *folders, RUN_TIME)
+    assert not any(Path(folder).exists() for folder in folders[1:])
 
-def test_missing_or_misaligned_csv_fails_clearly(spark, tmp_path):
-    with pytest.raises(FileNotFoundError, match="absent"):
-        read_csv(spark, str(tmp_path / "absent"))
-    deliver(str(tmp_path), {"swapped": "b,a\n1,2\n"})
-    with pytest.raises(Exception, match="header does not conform"):
-        read_csv(spark, str(tmp_path), "a string, b string").collect()
 
+def test_a_damaged_feed_leaves_silver_as_it_was_and_file_order_outlasts_storage(spark, folders):
+    bronze, silver, _ = folders
+    deliver(bronze, CLEAN_FEEDS | {"bronze_affiliates": "id,name\n42,Zeta\n0042,Alpha\n"})
+    stored = monitoring.run_silver(spark, bronze, silver, RUN_TIME)
+    assert not any("line_no" in table.columns for table in stored.values())
+    assert rows(monitoring.read_silver(spark, silver).roster, "affiliate_id", "affiliate_name") == [(42, "Zeta")]
 
-def test_lines_are_numbered_by_file_name_and_position(either_spark, tmp_path):
-    deliver(str(tmp_path), {"a": "rank\nz\n", "b": "rank\ny\nx\nw\n", "c": "rank\nv\nu\n"})
-    assert sorted(rows(read_numbered_feed(either_spark, str(tmp_path)))) == list(enumerate("zyxwvu", 1))
+    files = sorted(Path(silver).rglob("*"))
+    deliver(bronze, {"bronze_rebates": HEADER + "T9,1,7,2024-01-05,1,234.50,a\n"})
+    with pytest.raises(DamagedCsv, match="bronze_rebates.csv: a record has 7 fields, not 6"):
+        monitoring.run_silver(spark, bronze, silver, RUN_TIME)
+    assert sorted(Path(silver).rglob("*")) == files
 
 
-@pytest.mark.parametrize(("last_cell", "is_split"), [('say "hi", twice', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_cell_holds_a_line_break(spark, tmp_path, last_cell, is_split):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
-    draw = random.Random(8)
-    cells = ["".join(draw.choices('a,"\\\t\x85 #é😀', k=draw.randint(1, 6))) for _ in range(2000)]
-    records = [*zip(cells, reversed(cells)), ("end", last_cell)]
-    with open(tmp_path / "large.csv", "w", encoding="utf-8", newline="") as file:
-        csv.writer(file, lineterminator="\n").writerows([("id", "memo"), *records])
-    tasks = bag(read_csv(session, str(tmp_path)).select(F.spark_partition_id()))
-    assert (len(tasks) > 1) == is_split
-    numbered = sorted(rows(read_numbered_feed(session, str(tmp_path))))
-    assert numbered == [(number, *record) for number, record in enumerate(records, 1)]
+def write_silver(spark, folder: str, lines: list[dict], tiers: dict[str, str | None]) -> None:
+    frame(spark, SCHEMAS["bronze_rebates"], lines).write.parquet(f"{folder}/silver_rebate")
+    frame(spark, "affiliate_id string, program_tier string", tiers.items()).write.parquet(f"{folder}/silver_affiliate")
+    frame(spark, "partner_id string", []).write.parquet(f"{folder}/silver_partner")
 
 
-def test_nothing_is_written_if_a_feed_is_missing(spark, folders):
-    deliver(folders[0], {"bronze_rebates": HEADER})
-    with pytest.raises(FileNotFoundError, match="bronze_affiliates, bronze_partners"):
-        monitoring.run_monitoring(spark, *folders, RUN_TIME)
-    assert not any(Path(folder).exists() for folder in folders[1:])
+def test_deliveries_join_silver_once_each_and_the_run_says_what_it_assumed(spark, folders):
+    _, silver, gold = folders
+    write_silver(spark, silver, [line(1), line(2, "2")], {"1": "3", "2": None})
+    header = "transaction_id,affiliate_id,partner_id,tran_date,memo,amount,rebate_date\n"
+    known, new = "T1,1,7,2024-01-01,Base,10,2024-01-05\n", "T3,1,7,,,$2.50,2024-02-05\n"
+    bodies = [("rebate", header + known + new + "short\n"), ("rebate", header + new)]
+    bodies += [("affiliate", "id,sponsor_tier\n1,8\n")]
+    delivered = [(number, kind, "f", RUN_TIME, body) for number, (kind, body) in enumerate(bodies)]
+    files = frame(spark, SCHEMAS["feed_files"], delivered)
+    stored, warnings = feeds.run_deliveries_to_gold(files, silver, gold, RUN_TIME)
+    assert {name: figures for name, *figures in rows(monitoring.gold_manifest(stored))} == {
+        "rebate_lines": [3, 22.5],
+        "roster": [2, None],
+        "affiliate_monthly_summary": [3, 22.5],
+        "missing_recent_activity": [1, None],
+        "decline_flags": [1, 2.5],
+        "partner_feed_health": [2, 22.5],
+        "kpi_summary": [1, 2.5],
+        "rebate_reconciliation": [3, 0],
+    }
+    assert sorted(rows(warnings)) == [("no_gross_sales", "gross_sales", 3), ("unmapped_tier", "8", 2)]
+    assert rows(spark.read.parquet(f"{gold}/feed_quarantine"), "content") == [("short",)]
+
+
+def test_another_policy_raises_clears_and_reprices_findings(spark, folders):
+    lines = [line(shop, shop, amount=amount, gross_sales="100") for shop, amount in zip("123", ("4", "6", "10"))]
+    write_silver(spark, folders[1], [*lines, line(4, "3", "2024-02", "4", None)], {"1": "1", "2": "2", "3": "3"})
+    rates = {1: Decimal("0.06"), 2: Decimal("0.06"), 3: Decimal("0.10")}
+    assert sorted(rows(policy_impact(spark, folders[1], Policy(Decimal("0.5"), tier_rates=rates)))) == [
+        ("decline_flags", 3, None, None, "raised", None, 4),
+        ("underpayment_claims", 1, 7, None, "repriced", 1, 2),
+        ("underpayment_claims", 2, 7, None, "cleared", 1, None),
+    ]
 
 
 def test_a_run_over_provider_layouts_and_its_ledger_over_time(spark, folders):
@@ -161,11 +171,13 @@ def test_a_restart_equals_an_uninterrupted_run(spark, folders, tmp_path):
     assert (2, "2024-01") in rows(restarted["affiliate_monthly_summary"], "affiliate_id", "rebate_month")
 
 
-def test_gold_takes_missing_silver_as_empty_and_reads_csv_copies(spark, folders):
+def test_gold_takes_missing_silver_as_empty_and_reads_csv_copies(spark, folders, caplog):
     _, silver, gold = folders
     Path(silver).mkdir()
     deliver(f"{silver}/csv", {"silver_affiliate": "id,name\n1.0,Alder\n2,Birch\n"})
-    stored = monitoring.run_gold(spark, silver, gold, RUN_TIME)
+    stored, warnings = monitoring.run_gold(spark, silver, gold, RUN_TIME)
+    assert rows(warnings) == [("missing_silver_table", name, None) for name in ("silver_partner", "silver_rebate")]
+    assert "silver_rebate is not in" in caplog.text
     assert rows(stored.pop("kpi_summary")) == [(2, 0, 2, 0, 0, None, RUN_TIME)]
     assert all(table.isEmpty() for table in stored.values())
     with pytest.raises(FileNotFoundError):
@@ -188,6 +200,14 @@ def test_feeds_are_landed_untrimmed_and_replaced_on_reload(spark, awkward_dir, f
     assert audit["memo"] == [len(memos), memos.count(None), sum(len(memo or "") for memo in memos)]
 
 
+def test_a_feed_without_the_declared_columns_is_not_landed(spark, folders):
+    deliver(folders[0], CLEAN_FEEDS)
+    warehouse = Warehouse(spark, "never_landed", folders[1])
+    with pytest.raises(DamagedCsv, match="header does not conform"):
+        landing.load_feeds(warehouse, folders[0])
+    assert not any(map(warehouse.has_table, BRONZE_TABLES))
+
+
 def test_refused_files_and_bad_records_are_quarantined(spark, tmp_path):
     bodies = ["a,b\n1,2\n1\n\n1,2,3\n", "a,b\n1,2\n1\n\n1,2,3\n", None, 'a\n"open', "Net Amount,NetAmount\n"]
     files = frame(

@@ -4,12 +4,11 @@ import re
 
 import pytest
 
-from tallyback.plans import feeds
-from tallyback.queries import cleaning, follow_up, leakage, marts, monitoring, reports
+from tallyback.jobs.marts import plan_models, read_sources
+from tallyback.plans import feeds, mart_checks
+from tallyback.queries import builds, cleaning, follow_up, leakage, marts, monitoring, reports
 from tallyback.sources.tables import read_table
-from tests.support import plan_of
-
-JVM_COMPILE_LIMIT = 8000
+from tests.support import JVM_COMPILE_LIMIT, longest_generated_method, plan_of
 
 
 def columns_read(plan: str) -> list[set[str]]:
@@ -61,6 +60,16 @@ def test_the_lines_are_parsed_once_and_never_paired(large_spark, sample_dir, que
     assert not re.search("Cartesian|NestedLoop|Python", plan)
 
 
+def test_the_key_checks_share_one_pass_over_the_lines(large_spark, sample_dir):
+    of_lines = [check for check in mart_checks.CHECKS if check.table in ("stg_transactions", "int_rebates")]
+    checks = [check for check in of_lines if check.kind.startswith("unique")]
+    report = plan_of(mart_checks.contract_report(plan_models(read_sources(large_spark, sample_dir)), checks))
+    for plan in (report, plan_of(builds.check_unique(large_spark, sample_dir))):
+        assert sum("memo" in columns for columns in columns_read(plan)) == 1
+        assert "SortAggregate" not in plan
+    assert len(checks) == 2 and not re.search("Exchange.*memo", report)
+
+
 def test_exceptions_are_filtered_out_at_the_scan(spark, sample_dir):
     assert re.search(
         r"PushedFilters: \[[^\]]*IsNotNull\(memo\)", plan_of(marts.fact_rebate_payouts(spark, sample_dir))
@@ -70,11 +79,9 @@ def test_exceptions_are_filtered_out_at_the_scan(spark, sample_dir):
 def test_generated_methods_are_short_enough_to_be_compiled(spark, sample_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
     for df in (
         monitoring.affiliate_monthly_summary(session, sample_dir),
         cleaning.silver_exception_ledger(session, sample_dir),
         feeds.conform_rebate_feeds(read_table(session, sample_dir, "feed_files")),
     ):
-        stages = debug.codegenStringSeq(df._jdf.queryExecution().executedPlan())
-        assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) < JVM_COMPILE_LIMIT
+        assert longest_generated_method(df) < JVM_COMPILE_LIMIT
