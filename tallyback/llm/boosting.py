@@ -84,7 +84,8 @@ def _grow(features: np.ndarray, errors: np.ndarray, weights: np.ndarray, depth:
 def _apply(node: _Split | float, features: np.ndarray) -> np.ndarray | float:
     if not isinstance(node, _Split):
         return node
-    return np.where(features[:, node.feature] <= node.threshold, _apply(node.low, features), _apply(node.high, features))
+    is_low = features[:, node.feature] <= node.threshold
+    return np.where(is_low, _apply(node.low, features), _apply(node.high, features))
 
 
 def _as_sql(node: _Split | float, features: str) -> str:

@@ -51,7 +51,12 @@ def find_contamination(
     every_offset = _with_hashes(items).selectExpr("*", "explode(sequence(0, size(words) - width)) AS start")
     item_windows = store(
         with_simhash(every_offset).selectExpr(
-            "item", "size(words) AS item_words", "start AS offset", "width", "fingerprint", f"explode({block_keys()}) AS key"
+            "item",
+            "size(words) AS item_words",
+            "start AS offset",
+            "width",
+            "fingerprint",
+            f"explode({block_keys()}) AS key",
         )
     )
     keys_by_width = dict(item_windows.groupBy("width").count().collect()) or {MAX_WINDOW: 1}
@@ -66,7 +71,8 @@ def find_contamination(
 
     found = F.filter("shingles", lambda shingle: F.contains("passage", shingle["text"]))
     similarity = F.round(_weight(found) / _weight(F.col("shingles")), 9)
-    lead_in = F.left("passage", F.array_min(F.transform(found, lambda shingle: F.instr("passage", shingle["text"]))) - 1)
+    places = F.transform(found, lambda shingle: F.instr("passage", shingle["text"]))
+    lead_in = F.left("passage", F.array_min(places) - 1)
     return (
         passages.distinct()
         .join(_weighted_shingles(items, shingle_words), "item")
@@ -98,7 +104,8 @@ def _document_probes(docs: DataFrame, widths: list[int]) -> DataFrame:
     texts = docs.select("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"), _words().alias("words"))
     sizes = ", ".join(f"struct({width} AS width, {_STEPS[width]} AS step)" for width in widths)
     starts = "if(size(hashes) < width, NULL, sequence(0, size(hashes) - width, step))"
-    windows = _with_hashes(texts).selectExpr("*", f"inline(array({sizes}))").selectExpr("*", f"explode({starts}) AS start")
+    each_width = _with_hashes(texts).selectExpr("*", f"inline(array({sizes}))")
+    windows = each_width.selectExpr("*", f"explode({starts}) AS start")
     return with_simhash(windows).selectExpr("*", f"explode({block_keys()}) AS key")
 
 

@@ -108,7 +108,8 @@ def _digest(level: str, content: Column) -> Column:
 def _paragraphs(lines: Column) -> Column:
     def leaf(line: Column, next_start: Column) -> Column:
         end = next_start - 1
-        return F.struct(_digest("paragraph", line).alias("digest"), (end - F.length(line)).alias("start"), end.alias("end"))
+        start = end - F.length(line)
+        return F.struct(_digest("paragraph", line).alias("digest"), start.alias("start"), end.alias("end"))
 
     return F.zip_with(lines, running(F.transform(lines, lambda line: F.length(line) + 1)), leaf)
 

@@ -81,7 +81,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None, output:
     model = model or default_span_model(docs.sparkSession)
     name = unused_name(docs, "candidates")
     thresholds = ", ".join(f"'{kind}', {threshold!r}D" for kind, threshold in model.thresholds.items())
-    scored = f"transform({name}, c -> struct(c.kind, c.start, c.end, {model.trees.sql('c.features')} AS score, c.certain))"
+    score = model.trees.sql("c.features")
+    scored = f"transform({name}, c -> struct(c.kind, c.start, c.end, {score} AS score, c.certain))"
     selected = F.expr(f"filter({scored}, span -> span.certain OR span.score >= map({thresholds})[span.kind])")
     return docs.withColumn(name, candidates(text_or_empty())).withColumn(output, _outermost(selected)).drop(name)
 
@@ -132,6 +133,7 @@ def _redacted(text: Column, spans: Column) -> Column:
         return F.concat_ws("", F.transform(spans, up_to_mark), F.substr(text, F.array_max(reach) + 1))
 
     rewritten = bind(
-        F.split(text, ""), lambda characters: bind(running(spans["end"], F.greatest), lambda reach: rewrite(characters, reach))
+        F.split(text, ""),
+        lambda characters: bind(running(spans["end"], F.greatest), lambda reach: rewrite(characters, reach)),
     )
     return F.when(F.size(spans) > 0, rewritten).otherwise(text)

@@ -123,7 +123,8 @@ def _matches(text: Column, generator: _Generator) -> Column:
                 F.left(F.get(gaps, i + 1), F.lit(_CONTEXT)).alias("after"),
             )
 
-        return F.transform(running(F.transform(found, lambda value, i: F.length(F.get(gaps, i)) + F.length(value))), span)
+        steps = F.transform(found, lambda value, i: F.length(F.get(gaps, i)) + F.length(value))
+        return F.transform(running(steps), span)
 
     def if_any(found: Column) -> Column:
         located = bind(F.split(text, generator.pattern), lambda gaps: locate(found, gaps))

@@ -22,9 +22,17 @@ _FAMILIES = (
     ("email", f"{_PLAIN}|mail |write to ", "~~~~ [at] ~~~~~ [dot] org|~~.~~~~~(at)~~~~~~.com|~~~## (at) ~~~ (dot) de"),
     ("ip", f"{_PLAIN}|IP |client ", "2001:db8:%%%%:%%:%%%%:%%%:%%%%:%%%%|2001:db8::%%%:%%%%|fe80::%%%%:%%%:%%%%"),
     ("card", f"{_PLAIN}|card ", "4###.####.####.###?|5###.####.####.###?"),
-    ("card", "card number |Visa: |Kreditkarte |carte |tarjeta ", "4### #### #### ####|5###############|4###-####-####-####"),
+    (
+        "card",
+        "card number |Visa: |Kreditkarte |carte |tarjeta ",
+        "4### #### #### ####|5###############|4###-####-####-####",
+    ),
     ("phone", _PLAIN, "(###) ###-####|###-###-####|(0##) #### ####|0# ## ## ## ##"),
-    ("phone", "phone: |call me on |Tel. |mobile |fax |téléphone ", "###-####|##########|###.###.####|0### ######|+## ### ###"),
+    (
+        "phone",
+        "phone: |call me on |Tel. |mobile |fax |téléphone ",
+        "###-####|##########|###.###.####|0### ######|+## ### ###",
+    ),
     ("ssn", _PLAIN, "###-##-####"),
     ("ssn", "SSN |social security number: |taxpayer id ", "###-##-####|#########|### ## ####"),
     ("iban", f"{_PLAIN}|IBAN ", "DE?? #### #### #### #### ##|FR??#######################|GB?? BANK #### #### #### ##"),
@@ -76,7 +84,8 @@ def made_up_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> D
 def _with_check_digits(value: Column) -> Column:
     def first_valid(marks: str, is_valid) -> Column:
         numbers = F.sequence(F.lit(0), F.lit(10 ** len(marks) - 1))
-        tried = F.transform(numbers, lambda n: F.replace(value, F.lit(marks), F.lpad(n.cast("string"), len(marks), "0")))
+        digits = F.transform(numbers, lambda number: F.lpad(number.cast("string"), len(marks), "0"))
+        tried = F.transform(digits, lambda check: F.replace(value, F.lit(marks), check))
         return F.get(F.filter(tried, is_valid), 0)
 
     return (

@@ -45,7 +45,8 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_manifest(pieces: DataFrame, *more: str) -> DataFrame:
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "curve_key", *more)
+    place = ("sequence_id", "offset", "curve_key")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place, *more)
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,4 +106,5 @@ def _listed(labels: str) -> Column:
 
 
 def _spelled_out(spans: str) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(each, ",")

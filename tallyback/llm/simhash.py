@@ -18,7 +18,9 @@ def with_simhash(windows: DataFrame) -> DataFrame:
     cancel in pairs, so the majority is always the counter's highest bit.
     """
     kept = windows.columns
-    votes = {f"vote{i}": f"coalesce(get(hashes, if({i} < width, start + {i}, -1)), {-(i % 2)}L)" for i in range(MAX_WINDOW)}
+    votes = {
+        f"vote{i}": f"coalesce(get(hashes, if({i} < width, start + {i}, -1)), {-(i % 2)}L)" for i in range(MAX_WINDOW)
+    }
     counted = windows.selectExpr(*kept, *(f"{vote} AS {name}" for name, vote in votes.items()))
     # Bits of equal place value. Three of them add up to one of that value and a carry of the next.
     bits = list(votes)

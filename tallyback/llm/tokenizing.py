@@ -97,7 +97,8 @@ class Encoder:
 
     def _tokenize(self, texts: Sequence[bytes]) -> Iterator[list[int]]:
         for bundle in bundles(texts, len, _BYTES_PER_CALL):
-            for tokens in self._tokenizer.encode_batch_fast([text.decode() for text in bundle], add_special_tokens=False):
+            decoded = [text.decode() for text in bundle]
+            for tokens in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
                 yield tokens.ids
 
 

@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 
 from tallyback.llm.bloom import BlockedBloomFilter
 from tallyback.llm.tasks import store
+from tallyback.operators.rows import literal_rows
 
 
 def rule_table(spark: SparkSession, allow: Sequence[str] = (), block: Sequence[str] = ()) -> DataFrame:
     """A table for ``judge_urls`` from a few rules such as ``example.com/de/``."""
-    allowed, blocked = (
-        spark.range(1).select(F.explode(F.lit(list(rules)).cast("array<string>")).alias("rule"), F.lit(verdict).alias("verdict"))
-        for rules, verdict in ((allow, "allow"), (block, "block"))
-    )
-    return allowed.unionByName(blocked)
+    lists = {"allow": allow, "block": block}
+    rows = [{"rule": rule, "verdict": verdict} for verdict, rules in lists.items() for rule in rules]
+    return literal_rows(spark, rows, "rule string, verdict string")
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", **filter_size: int) -> DataFrame:

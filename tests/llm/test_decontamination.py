@@ -9,6 +9,7 @@ from tallyback.llm.decontamination import drop_contaminated, find_contamination
 from tallyback.llm.queries import benchmark_contamination, read_table
 from tallyback.llm.simhash import block_flips, block_keys, with_simhash
 from tests.llm.corpora import corpus, edited, in_any_order, odd_rows, prose, runs_python
+from tests.support import JVM_COMPILE_LIMIT, longest_generated_method
 
 
 def benchmark(spark, rows):
@@ -54,6 +55,12 @@ def test_the_sample_matches_a_comparison_of_every_document_with_every_item(spark
     assert not runs_python(found)
 
 
+def test_the_loop_over_the_windows_is_short_enough_to_be_compiled(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    assert longest_generated_method(benchmark_contamination(session, sample_dir)) < JVM_COMPILE_LIMIT
+
+
 def test_items_of_every_length_are_found_at_every_offset_with_the_index_in_parts(large_spark):
     items = [(size, " ".join(f"q{size}w{n}" for n in range(size))) for size in [*range(1, 50), 300]]
     docs = [(100 * size + lead, f"{prose(size, lead)} {text}") for size, text in items for lead in range(7)]

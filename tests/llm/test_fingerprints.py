@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyback.llm.fingerprints import fingerprint_documents, first_difference, likeness, locate_edits, merkle_tree
-from tests.llm.corpora import corpus, in_any_order, odd_rows, plan_of, prose, runs_python
+from tests.llm.corpora import corpus, in_any_order, odd_rows, prose, runs_python
+from tests.support import plan_of
 
 LINES = [prose(number, 12) for number in range(60)]
 

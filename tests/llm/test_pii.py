@@ -11,7 +11,8 @@ from tallyback.llm.boosting import BoostedTrees
 from tallyback.llm.pii import find_personal_data, fit_span_model, redact_personal_data
 from tallyback.llm.pii_examples import made_up_examples
 from tallyback.llm.queries import personal_data, read_table
-from tests.llm.corpora import corpus, in_any_order, odd_rows, plan_of, prose, runs_python
+from tests.llm.corpora import corpus, in_any_order, odd_rows, prose, runs_python
+from tests.support import plan_of
 
 
 def digits(value) -> list[int]:
@@ -48,7 +49,8 @@ def redacted(spark, texts) -> list:
 
 
 def test_certain_spans_are_those_of_the_plain_rules(spark, sample_dir, tmp_path):
-    parts = ["4111111111111111", "1.2.3.4", "a@b.c", "+1 (555) 010-0199", "0255", "256", "000000", "\U0001f600", *"@._-+ 07x\né"]
+    parts = ["4111111111111111", "1.2.3.4", "a@b.c", "+1 (555) 010-0199", "0255", "256", "000000"]
+    parts += "\U0001f600@._-+ 07x\né"
     draw = random.Random(2)
     rows = [(number, "".join(draw.choices(parts, k=draw.randrange(14)))) for number in range(3000)]
     rows += [*odd_rows(), *read_table(spark, sample_dir).select("doc_id", "text").collect()]
@@ -119,5 +121,6 @@ def test_the_trees_are_calibrated_and_score_alike_in_sql(spark):
     labels = draw.random(6000) < chance
     trees = BoostedTrees.fit(features[:4000], labels[:4000], trees=10).calibrated(features[4000:], labels[4000:])
     assert np.abs(trees.probabilities(features) - chance).mean() < 0.04
-    in_sql = spark.createDataFrame([(row,) for row in features[:50].tolist()], "f array<double>").selectExpr(trees.sql("f"))
+    table = spark.createDataFrame([(row,) for row in features[:50].tolist()], "f array<double>")
+    in_sql = table.selectExpr(trees.sql("f"))
     assert [row[0] for row in in_sql.collect()] == pytest.approx(trees.probabilities(features[:50]))

@@ -65,7 +65,8 @@ def test_false_positives_never_reach_the_result(spark, max_blocks):
     rules = [address(draw.randint(2, 3), draw.randint(0, 3)) for _ in range(600)]
     rows = [(number, f"https://{address(4, 3)}") for number in range(400)]
     found = judge_urls(pages(spark, rows), rule_table(spark, block=rules), max_blocks=max_blocks)
-    assert sorted(found.select("page_id", "host", "path", "rule").collect()) == [rule_by_rule(*row, rules) for row in rows]
+    expected = [rule_by_rule(*row, rules) for row in rows]
+    assert sorted(found.select("page_id", "host", "path", "rule").collect()) == expected
 
 
 def test_the_filter_keeps_all_keys_and_few_others(spark):
