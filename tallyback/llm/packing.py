@@ -16,6 +16,7 @@ from tallyback.llm.columns import text_or_empty
 from tallyback.llm.hilbert import hilbert_keys
 from tallyback.llm.tasks import map_partitions, map_rows, store
 from tallyback.llm.tokenizing import load_encoder
+from tallyback.operators.rows import literal_rows
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -104,8 +105,7 @@ def _positions(sizes: DataFrame) -> DataFrame:
     # One row per partition.
     totals = sorted(ranges.groupBy("range").sum("doc_tokens").collect())
     earlier = accumulate((tokens for _, tokens in totals), initial=0)
-    bases = sizes.sparkSession.createDataFrame(
-        [(number, base) for (number, _), base in zip(totals, earlier)], "range int, base bigint"
-    )
+    starts = [{"range": number, "base": base} for (number, _), base in zip(totals, earlier)]
+    bases = literal_rows(sizes.sparkSession, starts, "range int, base bigint")
     within = F.sum("doc_tokens").over(Window.partitionBy("range").orderBy(*order)) - F.col("doc_tokens")
     return ranges.join(F.broadcast(bases), "range").select("row", (F.col("base") + within).alias("position"))
