@@ -57,7 +57,7 @@ def fit_languages(docs: DataFrame, order: int = 3, max_grams: int = 1_000_000) -
 
     labelled = docs.select(F.col("lang").cast("string"), text_or_empty().cast("binary").alias("text"))
     partial = map_partitions(labelled.dropna(), count, "lang string, gram bigint, count bigint")
-    counts = partial.dropna(subset="lang").groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+    counts = partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
     total_of = totals.agg(F.map_from_entries(F.collect_list(F.struct("lang", "total")))).scalar()
     shares = counts.withColumn("share", F.col("count") / total_of[F.col("lang")])
