@@ -33,7 +33,7 @@ class ClaimStore:
             "* EXCEPT (loaded_at)", "bigint(1) AS times_seen", "loaded_at AS last_loaded_at"
         )
         claims = dedupe_latest(
-            sightings.unionByName(self._table.read(only=sightings)),
+            self._table.read(only=sightings).unionByName(sightings),
             F.sum("times_seen").alias("times_seen"),
             F.max("last_loaded_at").alias("last_loaded_at"),
         )

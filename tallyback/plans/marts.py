@@ -6,6 +6,7 @@ claim and leaves exceptions out of the payouts.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyback.functions.keys import surrogate_key
 from tallyback.functions.money import MART_TOTAL, total
@@ -36,6 +37,9 @@ _LINE_COUNTS = {
 }
 _PAYOUT_NAMES = {"unique_key": "rebate_payout_id", "net_amount": "rebate_amount"}
 
+# Column metadata on an id whose text is known to spell an integer.
+_WAS_INTEGER = "was_integer"
+
 
 def _as_text(source: DataFrame, *names: str) -> DataFrame:
     return source.selectExpr(*(f"string({name}) AS {name}" for name in names))
@@ -43,8 +47,11 @@ def _as_text(source: DataFrame, *names: str) -> DataFrame:
 
 def stg_transactions(source: DataFrame, *carry: str) -> DataFrame:
     """Rebate lines with text ids, a date and whole cents, followed by the ``carry`` columns."""
+    numeric = {_WAS_INTEGER: True} if isinstance(source.schema["affiliate_id"].dataType, IntegralType) else {}
     return source.select(
-        *(F.col(name).cast("string") for name in ("transaction_id", "affiliate_id", "partner_id")),
+        F.col("transaction_id").cast("string"),
+        F.col("affiliate_id").cast("string").alias("affiliate_id", metadata=numeric),
+        F.col("partner_id").cast("string"),
         strict_cast("transaction_date", "date").alias("transaction_date"),
         F.col("memo").cast("string"),
         strict_cast("net_amount", "decimal(18,2)").alias("net_amount"),
@@ -84,17 +91,24 @@ def dedupe_latest(staged: DataFrame, *aggregates: Column) -> DataFrame:
 
     The choice does not depend on order or grouping, so results can be merged by the same call.
     """
-    precedence = F.expr(
-        """struct(transaction_date IS NULL, -unix_date(transaction_date),
-                  affiliate_id IS NULL, affiliate_id)"""
-    )
     return staged.groupBy(*CLAIM_KEY).agg(
-        F.min(precedence)["affiliate_id"].alias("affiliate_id"),
+        _credited_shop(_WAS_INTEGER in staged.schema["affiliate_id"].metadata).alias("affiliate_id"),
         F.max("transaction_date").alias("transaction_date"),
         *aggregates,
     )
 
 
+def _credited_shop(is_integer: bool) -> Column:
+    """Spark sorts the rows to aggregate text, so integer ids have their precedence spelled as one number."""
+    lateness = "coalesce(3000000000 - unix_date(transaction_date), 9000000000)"
+    if not is_integer:
+        return F.expr(f"min(struct({lateness}, affiliate_id IS NULL, affiliate_id)).affiliate_id")
+    digits = "trim(LEADING '-' FROM affiliate_id)"
+    text_order = f"concat(if(affiliate_id < '0', '0', '1'), rpad({digits}, 19, '0'), string(10 + length({digits})))"
+    precedence = f"cast(concat(string({lateness}), coalesce({text_order}, repeat('9', 22))) AS decimal(32))"
+    return F.expr(f"string(min_by(bigint(affiliate_id), {precedence}))")
+
+
 def classify_exception(lines: DataFrame) -> DataFrame:
     """Add ``exception_type``, null for a clean line, and ``is_exception``, which is never null."""
     cases = " ".join(f"WHEN {test} THEN '{name}'" for name, test in EXCEPTION_TYPES.items())

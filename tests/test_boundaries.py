@@ -2,11 +2,14 @@
 
 from datetime import date
 from decimal import Decimal
+from itertools import combinations
 
 import pytest
 
+from tallyback.plans.marts import int_rebates, stg_transactions
 from tallyback.queries import cleaning, follow_up, marts, monitoring
-from tests.support import line, load, rows, write_tables
+from tallyback.sources.tables import SCHEMAS
+from tests.support import frame, line, load, rows, write_tables
 
 
 @pytest.fixture
@@ -194,3 +197,13 @@ def test_a_contested_claim_goes_to_the_latest_line_and_then_the_least_id_as_text
         ("T2", "1", day, 2, False),
         ("T2", "2", day, 2, False),
     }
+
+
+@pytest.mark.parametrize("id_type", ["bigint", "string"])
+def test_tied_shops_are_ordered_as_text_whatever_their_type(spark, id_type):
+    ids = [0, 1, 9, 10, 100, -1, -10, -2, 2**63 - 1, -(2**63), None]
+    pairs = list(combinations(ids, 2))
+    loads = [load(number, shop_id) for number, pair in enumerate(pairs) for shop_id in pair]
+    source = frame(spark, SCHEMAS["source_rebates"].replace("affiliate_id bigint", f"affiliate_id {id_type}"), loads)
+    expected = {f"T{n}": min(str(own) for own in pair if own is not None) for n, pair in enumerate(pairs)}
+    assert dict(rows(int_rebates(stg_transactions(source)), "transaction_id", "affiliate_id")) == expected

@@ -70,6 +70,10 @@ def test_the_key_checks_share_one_pass_over_the_lines(large_spark, sample_dir):
     assert len(checks) == 2 and not re.search("Exchange.*memo", report)
 
 
+def test_claims_are_deduplicated_without_a_sort(large_spark, sample_dir):
+    assert "Sort" not in plan_of(marts.int_rebates(large_spark, sample_dir))
+
+
 def test_exceptions_are_filtered_out_at_the_scan(spark, sample_dir):
     assert re.search(
         r"PushedFilters: \[[^\]]*IsNotNull\(memo\)", plan_of(marts.fact_rebate_payouts(spark, sample_dir))
