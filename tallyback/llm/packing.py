@@ -40,22 +40,22 @@ def pack_documents(
     by id and then by a hash of the text, so partitioning plays no part. Other columns are ignored.
 
     Args:
-        tokenizer_file: a ``tokenizers`` file that every machine can open. By default the byte-level
+        tokenizer_file: a ``tokenizers`` file that every executor can open. By default the byte-level
             BPE in the folder that the environment variable ``TOKENIZER_DIR`` names.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    id_type = load_encoder(path).id_type
-    end_mark = np.array([end_id], id_type).tobytes()
 
     def tokenize(batches: Iterator[list[tuple]]) -> Iterator[tuple]:
+        encoder = load_encoder(path)
+        end_mark = np.array([end_id], encoder.id_type).tobytes()
         for rows in batches:
             doc_ids, text_hashes, texts = zip(*rows)
-            encoded = load_encoder(path).encode(texts)
+            encoded = encoder.encode(texts)
             sizes, ended = [len(ids) + 1 for ids in encoded], [ids.tobytes() + end_mark for ids in encoded]
             yield doc_ids, text_hashes, curve_keys(encoded, seed), sizes, ended
 
-    def cut(doc_id: int | None, curve_key: int, position: int, packed: bytes) -> Iterator[tuple]:
-        ids = np.frombuffer(packed, id_type).astype("<u4")
+    def cut(doc_id: int | None, curve_key: int, position: int, count: int, packed: bytes) -> Iterator[tuple]:
+        ids = np.frombuffer(packed, f"<u{len(packed) // count}").astype("<u4")
         edges = [0, *range(sequence_length - position % sequence_length, len(ids), sequence_length), len(ids)]
         for start, end in zip(edges, edges[1:]):
             sequence_id, offset = divmod(position + start, sequence_length)
@@ -65,8 +65,9 @@ def pack_documents(
     texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(text), text.cast("binary"))
     schema = "doc_id bigint, text_hash bigint, curve_key bigint, doc_tokens bigint, ids binary"
     tokenized = store(map_partitions(texts, tokenize, schema).withColumn("row", F.monotonically_increasing_id()))
+    placed = tokenized.join(_positions(tokenized.drop("ids")), "row")
     return map_rows(
-        tokenized.join(_positions(tokenized.drop("ids")), "row").select("doc_id", "curve_key", "position", "ids"),
+        placed.select("doc_id", "curve_key", "position", "doc_tokens", "ids"),
         cut,
         "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint,"
         " curve_key bigint, ids binary",
