@@ -86,7 +86,10 @@ def _read_cells(spark: SparkSession, path: str, labels: list[str]) -> DataFrame:
 
     names = (quoted(label or f"_c{index}") for index, label in enumerate(labels))
     cells = (F.expr(f"nullif(get(fields, {index}), '') AS {name}") for index, name in enumerate(names))
-    return records.join(headers, "row", "anti").select("file", "split", "row", F.struct(*cells).alias("cells"))
+    # Past an anti join, Spark would push the caller's filters and their casts down to the header's labels.
+    marked = records.join(headers.selectExpr("row", "true AS is_header"), "row", "left")
+    data = marked.withColumn("fields", F.expr("if(is_header, NULL, fields)")).where("is_header IS NULL")
+    return data.select("file", "split", "row", F.struct(*cells).alias("cells"))
 
 
 def _refuse_misfits(records: DataFrame, headers: DataFrame, labels: list[str]) -> None:
