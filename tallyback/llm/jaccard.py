@@ -28,6 +28,9 @@ from tallyback.workspace import release
 # What a set weighs in a tile besides its shingles. It bounds the number of leaves of a tree.
 _LEAF_WEIGHT = 128
 
+# Probes that collide only look shared, which sets no text aside wrongly, so they need fewer bits.
+_PROBE_MASK = 2**48 - 1
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -56,7 +59,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """One row per input row: ``doc_id``, its ``text_key``, ``n_shingles`` and ``component_id``.
 
     The component is named by the least id that links lead to, the row's own included. Pairs that are
-    already connected are not compared, so a large group of near copies takes linear work.
+    already connected are not compared, so a large group of near copies takes linear work. Only texts
+    that share nearly everything and still do not link have to meet each other, tile by tile.
 
     A null or blank text has no shingles and links with nothing. Texts of any length count whole.
     Each row is judged by its own text, so ids may repeat. A row with a null id links like any other
@@ -85,8 +89,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     """
     rows, sets = _linkable_sets(docs, similarity)
     members = _block_members(sets, similarity)
-    tiles = _all_tiles(members.withColumns({"group": F.col("node"), "settled": F.lit(False)}), similarity)
-    links = store(_join_tiles(tiles, sets, similarity, spanning=False).distinct())
+    unconnected = members.selectExpr("block", "node", "size", "node AS group", "false AS settled")
+    links = store(_join_tiles(_all_tiles(unconnected, members, similarity), similarity, spanning=False).distinct())
     for end in "ab":
         links = links.join(sets.selectExpr(f"node AS {end}", f"text_key AS key_{end}"), end)
     return links.selectExpr("least(key_a, key_b) AS a", "greatest(key_a, key_b) AS b"), rows
@@ -120,7 +124,7 @@ def _linkable_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame,
 
     def probe(doc_id: int | None, text_key: bytes, text: bytes) -> Iterator[tuple]:
         shingles = similarity.shingles(text)
-        yield doc_id, text_key, len(shingles), shingles[shingles.view(np.uint64) <= bound]
+        yield doc_id, text_key, len(shingles), shingles[shingles.view(np.uint64) <= bound] & _PROBE_MASK
 
     def whole_set(text_key: bytes, text: bytes) -> Iterator[tuple]:
         shingles = similarity.shingles(text)
@@ -155,7 +159,7 @@ def _linkable_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame,
 
 
 def _block_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``node`` of each ``block``, with the block's number of ``slices`` and its best-linked node, the ``hub``.
+    """Each ``node`` of each ``block`` with its set, the block's ``slices``, and its best-linked node, the ``hub``.
 
     A node's ``reach`` counts its shingles from the block's first one on. If the rarest shingle that it
     shares with another node belongs to that block, their overlap is no greater.
@@ -185,7 +189,7 @@ def _block_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .where("nodes > 1")
     )
     members = entries.join(blocks, "block").where("largest_partner >= smallest")
-    members = store(members.select("block", "node", "size", "hub", "slices"))
+    members = store(members.select("block", "node", "hub", "slices").join(sets.drop("text_key"), "node"))
     release(shared, entries, blocks)
     return members
 
@@ -204,39 +208,43 @@ def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """
     members = _block_members(sets, similarity)
     slices = "explode(if(node = hub, sequence(0L, slices - 1), array(pmod(xxhash64(node), slices)))) AS slice"
-    with_hub = members.selectExpr("block", "node", slices).selectExpr(
-        "xxhash64(block, slice) AS tile", "node", "node AS group"
+    with_hub = members.selectExpr("*", slices).selectExpr(
+        "xxhash64(block, slice) AS tile", "node", "node AS group", "shingles"
     )
-    links = store(_join_tiles(with_hub, sets, similarity, spanning=True))
+    links = store(_join_tiles(with_hub, similarity, spanning=True))
     components = connected_components(links)
     sliced = members.where("slices > 1")
-    if sliced.isEmpty():
-        return components
-    grouped = store(
-        sliced.join(components, "node", "left")
-        .join(components.toDF("hub", "hub_component"), "hub", "left")
-        .withColumn("group", F.coalesce("component", "node"))
-        .withColumn("settled", F.expr("group = coalesce(hub_component, hub)"))
-    )
-    more = store(_join_tiles(_all_tiles(grouped, similarity), sets, similarity, spanning=True))
-    return components if more.isEmpty() else connected_components(links.unionByName(more))
+    if not sliced.isEmpty():
+        grouped = store(
+            sliced.drop("shingles")
+            .join(components, "node", "left")
+            .join(components.toDF("hub", "hub_component"), "hub", "left")
+            .withColumn("group", F.coalesce("component", "node"))
+            .withColumn("settled", F.expr("group = coalesce(hub_component, hub)"))
+        )
+        more = store(_join_tiles(_all_tiles(grouped, sliced, similarity), similarity, spanning=True))
+        if not more.isEmpty():
+            components = connected_components(links.unionByName(more))
+    release(members)
+    return components
 
 
-def _all_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles of two slices each, in which any two nodes of a block meet unless both are ``settled``."""
+def _all_tiles(nodes: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles of two slices each, in which any two ``nodes`` of a block meet unless both are ``settled``."""
     settled = F.col("settled")
-    counts = members.groupBy("block").agg(
+    counts = nodes.groupBy("block").agg(
         _slices(~settled, similarity).alias("open"), _slices(settled, similarity).alias("closed")
     )
     return (
-        members.join(store(counts.where("open > 0")), "block")
+        nodes.join(store(counts.where("open > 0")), "block")
+        .join(members.select("block", "node", "shingles"), ["block", "node"])
         .withColumn("slice", F.expr("if(settled, open, 0) + pmod(xxhash64(node), if(settled, closed, open))"))
         .withColumn("other", F.expr("explode(sequence(0L, open - 1 + if(settled, 0, closed)))"))
-        .selectExpr("xxhash64(block, least(slice, other), greatest(slice, other)) AS tile", "node", "group")
+        .withColumn("tile", F.expr("xxhash64(block, least(slice, other), greatest(slice, other))"))
     )
 
 
-def _join_tiles(tiles: DataFrame, sets: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
+def _join_tiles(tiles: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
     """The links ``(a, b)`` within each tile. Small tiles share a tree, whose upper nodes keep them apart."""
 
     def join(rows: list[tuple]) -> np.ndarray:
@@ -246,7 +254,7 @@ def _join_tiles(tiles: DataFrame, sets: DataFrame, similarity: Similarity, spann
         links = tree.spanning_links(percent, np.array(groups)) if spanning else tree.all_links(percent)
         return np.sort(np.take(nodes, np.array(list(links), np.int64).reshape(-1, 2))).T
 
-    filled = tiles.join(sets, "node").select("tile", "node", "group", "shingles")
+    filled = tiles.select("tile", "node", "group", "shingles")
     return map_groups(
         filled, join, "a bigint, b bigint", lambda row: len(row[3]) + _LEAF_WEIGHT, similarity.tile_shingles
     )
