@@ -15,9 +15,11 @@ from tallyback.llm.simhash import MAX_WINDOW, block_flips, block_keys, with_simh
 from tallyback.llm.tasks import store
 
 # Window widths in words, and the step by which each moves over a document. An item is indexed at every
-# offset, so a copy of width + step - 1 of its words always meets a window with the same fingerprint.
+# offset, so a copy of width + step of its words always meets a window with the same fingerprint.
 _STEPS = {1: 1, 3: 1, 5: 2, 9: 3, 13: 3, 19: 4, 25: 5, MAX_WINDOW: 6}
 
+_SHORT_WORD = 3
+
 
 def find_contamination(
     docs: DataFrame,
@@ -35,16 +37,17 @@ def find_contamination(
     shingle. An intact copy of ``min_similarity`` of an item's words is always found; a copy with
     scattered edits is found if one of its windows stays within ``radius`` bits.
 
-    Null and blank texts and items match nothing. Texts of any length are searched whole. Ids may be
-    null. Repeated rows are reported once, and ``text_hash`` tells apart the texts of a repeated id.
-    Other columns are ignored.
+    Null and blank texts and items match nothing, nor does an item that is one word of up to three
+    characters. Texts of any length are searched whole. Ids may be null. Repeated rows are reported
+    once, and ``text_hash`` tells apart the texts of a repeated id. Other columns are ignored.
 
     Args:
         benchmark: ``item_id`` and ``text``.
         max_index_rows: how much of the index is broadcast at once. A larger index is searched in parts.
     """
-    items = benchmark.select("item_id", _words().alias("words")).where("size(words) > 0").distinct()
-    fitting = [F.when(F.size("words") * min_similarity >= width + step - 1, width) for width, step in _STEPS.items()]
+    telling = f"size(words) > 1 OR length(get(words, 0)) > {_SHORT_WORD}"
+    items = benchmark.select("item_id", _words().alias("words")).where(telling).distinct()
+    fitting = [F.when(F.size("words") * min_similarity >= width + step, width) for width, step in _STEPS.items()]
     items = store(
         items.withColumns({"item": F.monotonically_increasing_id(), "width": F.greatest(F.lit(1), *fitting)})
     )
@@ -96,7 +99,12 @@ def _words() -> Column:
 
 
 def _with_hashes(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    """Short words are so common that they would make all windows alike, so each votes with the next word."""
+
+    def vote(word: Column, i: Column) -> Column:
+        return F.xxhash64(word, F.when(F.length(word) <= _SHORT_WORD, F.get("words", i + 1)))
+
+    return texts.withColumn("hashes", F.transform("words", vote))
 
 
 def _document_probes(docs: DataFrame, widths: list[int]) -> DataFrame:
