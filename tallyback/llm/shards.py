@@ -115,12 +115,10 @@ def _find_repeats(texts: DataFrame, windows: Windows, search: Callable[[Shard],
     pieces = _distinct_pieces(texts, places, windows.alphabet)
     crowded = store(pieces.groupBy("anchor").count().where(F.col("count") > windows.max_pieces))
     if windows.gram == windows.length or crowded.isEmpty():
-        repeats = _search_shards(pieces, search)
+        repeats = _search_shards(pieces, "anchor", search)
     else:
-        too_many = pieces.join(crowded, "anchor", "semi").withColumn("text_hash", F.col("piece_hash"))
-        inner = _find_repeats(too_many, replace(windows, gram=windows.length), search)
-        repeats = _search_shards(pieces.join(crowded, "anchor", "anti"), search)
-        repeats = repeats.unionByName(inner.join(too_many, _TEXT_KEY).select(*repeats.columns))
+        uncrowded = _search_shards(pieces.join(crowded, "anchor", "anti"), "anchor", search)
+        repeats = uncrowded.unionByName(_search_crowded(pieces.join(crowded, "anchor", "semi"), windows, search))
     found = store(
         places.join(repeats, _PIECE_KEY)
         .where("last_id >= from_id")
@@ -130,6 +128,14 @@ def _find_repeats(texts: DataFrame, windows: Windows, search: Callable[[Shard],
     return found
 
 
+def _search_crowded(pieces: DataFrame, windows: Windows, search: Callable[[Shard], Repeats]) -> DataFrame:
+    """Each piece meets its own copies in a shard of its own, and the other pieces window by window."""
+    among_copies = _search_shards(pieces.where("copies > 1"), "piece_hash", search)
+    texts = pieces.withColumns({"text_hash": F.col("piece_hash"), "last_id": F.col("first_id"), "copies": F.lit(1)})
+    among_pieces = _find_repeats(texts, replace(windows, gram=windows.length), search).join(texts, _TEXT_KEY)
+    return among_copies.unionByName(among_pieces.select(*among_copies.columns))
+
+
 def _shared_places(texts: DataFrame, windows: Windows) -> DataFrame:
     """Where the pieces lie whose anchor occurs more than once. No text is shuffled to find them."""
 
@@ -193,17 +199,17 @@ def _distinct_pieces(texts: DataFrame, places: DataFrame, alphabet: Alphabet) ->
     return store(extracted.distinct())
 
 
-def _search_shards(pieces: DataFrame, search: Callable[[Shard], Repeats]) -> DataFrame:
+def _search_shards(pieces: DataFrame, shard_key: str, search: Callable[[Shard], Repeats]) -> DataFrame:
     def search_one(rows: list[tuple]) -> tuple:
-        anchors, hashes, texts, *holders = zip(*rows)
+        _, anchors, hashes, texts, *holders = zip(*rows)
         found = search(Shard(texts, *map(np.array, holders)))
         return np.take(anchors, found.pieces), np.take(hashes, found.pieces), *found[1:]
 
     return map_groups(
-        pieces.select(*_PIECE_KEY, "text", "first_id", "last_id", "copies"),
+        pieces.select(F.col(shard_key).alias("shard"), *_PIECE_KEY, "text", "first_id", "last_id", "copies"),
         search_one,
         "anchor bigint, piece_hash bigint, start bigint, end bigint, from_id bigint",
-        weight=lambda row: len(row[2]),
+        weight=lambda row: len(row[3]),
         limit=_SHARD_BYTES,
     )
 
