@@ -51,7 +51,9 @@ class Similarity:
 
     def shingles(self, text: bytes) -> np.ndarray:
         words = word_hashes(text.lower().split())
-        hashes = np.sort(gram_hashes(words, min(self.words, len(words))))
+        if 0 < len(words) < self.words:
+            words = np.pad(words, (0, self.words - len(words)))
+        hashes = np.sort(gram_hashes(words, self.words))
         return np.append(hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]])
 
 

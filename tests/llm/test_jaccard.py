@@ -1,5 +1,5 @@
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -58,6 +58,12 @@ def test_the_traversal_prunes_no_link(sets, percent):
     assert partition(len(sets), spanning) == groups and len(spanning) == len(sets) - len(set(groups))
 
 
+def test_different_short_texts_never_have_the_same_shingle():
+    texts = [b" ".join(words) for count in range(1, 6) for words in product([b"a", b"b", b"c"], repeat=count)]
+    assert len({Similarity().shingles(text).item() for text in texts}) == len(texts)
+    assert Similarity().shingles(b" ").size == 0
+
+
 def test_groups_at_the_threshold_and_odd_rows(spark):
     hundred, other, very_long = prose(4, 104).split(), prose(5, 104).split(), prose(6, 120_000)
     rows = [
