@@ -17,7 +17,6 @@ from tallyback.queries.inputs import (
     shop_months,
     standard_lines,
     standard_roster,
-    stored_activity,
 )
 from tallyback.sources.ledger import without_generated_ids
 from tallyback.sources.tables import bronze_tables
