@@ -5,6 +5,7 @@ import pytest
 from tallyback.jobs import marts
 from tallyback.jobs.remediation import remediate_and_build
 from tallyback.plans.mart_checks import CHECKS
+from tallyback.queries.builds import warehouse_reopen_job
 from tallyback.sources.catalog import Warehouse
 from tests.support import load, rows, write_tables
 
@@ -120,6 +121,15 @@ def test_two_warehouses_coexist_and_reopen_from_their_folders(warehouse, attach,
     assert payouts(reopened) == [("T1",)] and marts.check_marts(reopened).passed
 
 
+def test_last_month_s_warehouse_reports_without_this_month_s_lines(spark, tmp_path):
+    late = [load(3, shop=9, amount="5", loaded_at="2024-03-01 00:00:00")] * 2
+    folder = write_tables(tmp_path, **SOUND | {"source_rebates": SOUND["source_rebates"] + late})
+    assert sorted(rows(warehouse_reopen_job(spark, folder))) == [
+        ("current", 4, 3, 2, 2, 3, 15, 1, 1, 50.0),
+        ("previous", 2, 2, 1, 0, 0, 10, 1, 1, 50.0),
+    ]
+
+
 def test_remediation_accounts_for_every_row_and_dollar(warehouse, tmp_path):
     faulty = [
         load(1),
