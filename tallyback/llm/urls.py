@@ -64,7 +64,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", **fil
         .groupBy("host", "path")
         .agg(*(F.max(F.when(F.col(form), ranked)).alias(form) for form in ("written", "canonical")))
     )
-    return parsed.join(decided, ["host", "path"], "left").select(
+    # URLs compress so well that Spark would take far too many of them to be of broadcast size.
+    return parsed.join(decided.hint("merge"), ["host", "path"], "left").select(
         *parsed.columns,
         F.col("written.rule").alias("rule"),
         F.coalesce("written.verdict", "canonical.verdict", F.lit(default)).alias("verdict"),
