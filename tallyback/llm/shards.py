@@ -7,7 +7,7 @@ its anchor. A piece whose anchor occurs nowhere else stays at home, and equal pi
 An anchor with too many distinct pieces, such as the edge of a passage that many documents share, is
 split: its pieces are cut again, with the whole window as the gram.
 
-Both sides of the joins on anchors are stored tables, so Spark can split a skewed partition.
+Aggregates are stored before they are joined, since only then can Spark split a skewed partition.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -100,7 +100,8 @@ def remove_repeats(docs: DataFrame, windows: Windows, search: Callable[[Shard],
         text_or_empty().cast("binary").alias("text"),
     )
     found = _find_repeats(texts.withColumns({"last_id": F.col("first_id"), "copies": F.lit(1)}), windows, search)
-    by_text = found.groupBy(*_TEXT_KEY).agg(F.collect_set(F.array("start", "end")).alias("ranges"))
+    by_text = store(found.groupBy(*_TEXT_KEY).agg(F.collect_set(F.array("start", "end")).alias("ranges")))
+    release(found)
     return map_rows(
         texts.join(by_text, _TEXT_KEY, "left").select("doc_id", "text", "ranges"),
         partial(_cut_out, windows.alphabet),
@@ -191,7 +192,7 @@ def _distinct_pieces(texts: DataFrame, places: DataFrame, alphabet: Alphabet) ->
             yield anchor, piece_hash, alphabet.join(symbols[offset : offset + size]), first_id, last_id, copies
 
     extracted = map_rows(
-        texts.join(wanted, _TEXT_KEY).select("first_id", "text", "wanted"),
+        texts.join(store(wanted), _TEXT_KEY).select("first_id", "text", "wanted"),
         extract,
         "anchor bigint, piece_hash bigint, text binary, first_id bigint, last_id bigint, copies bigint",
     )
