@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyback.llm.columns import text_or_empty, unused_name
 from tallyback.llm.ppm import MAX_ORDER, ContextTree, grams_of
-from tallyback.llm.tasks import map_partitions, ship_library
+from tallyback.llm.tasks import map_partitions, prepare_workers
 
 UNDETERMINED = "und"
 
@@ -104,9 +104,8 @@ def _has_letter() -> Column:
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
-    context = docs.sparkSession.sparkContext
-    ship_library(context)
-    shared = context.broadcast(model)
+    prepare_workers(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
     def predict(texts: pa.Array) -> pa.Array:

@@ -13,7 +13,7 @@ from tallyback.llm.tasks import bundles
 
 MAX_ORDER = 6
 
-_STRETCH_BYTES = 2 << 20
+_STRETCH_BYTES = 1 << 20
 
 
 def grams_of(texts: Sequence[bytes], order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

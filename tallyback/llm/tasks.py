@@ -18,6 +18,7 @@ from tallyback.sources.filesystem import hadoop_path
 from tallyback.workspace import materialize, new_folder, transient_shuffles
 
 _BATCH_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def store(df: DataFrame) -> DataFrame:
@@ -26,8 +27,18 @@ def store(df: DataFrame) -> DataFrame:
         return materialize(df)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send Python workers the library, and small batches unless the session has a limit of its own.
+
+    By default a batch of documents has tens of megabytes, and both sides hold it several times over.
+    """
+    _ship_library(spark.sparkContext)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES * 3 // 4)
+
+
 @cache
-def ship_library(context: SparkContext) -> None:
+def _ship_library(context: SparkContext) -> None:
     """Make this library importable on the executors, whether or not it is installed there."""
     package = Path(__file__).resolve().parents[1]
     if not package.is_dir():
@@ -83,7 +94,7 @@ def map_partitions(
     It gets the rows as tuples, in lists of a few megabytes, and yields any number of batches, each
     a sequence of columns.
     """
-    ship_library(df.sparkSession.sparkContext)
+    prepare_workers(df.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tallyback.llm.tasks import bundles
 
-_REMEMBERED_WORDS = 650_000
+_REMEMBERED_WORDS = 320_000
 _REMEMBERED_WORD_BYTES = 48
 _WORDS_PER_RUN = 256
 _BYTES_PER_CALL = 1 << 15
@@ -77,7 +77,9 @@ class Encoder:
         ids = list(map(self._known.get, words))
         missing = [index for index, known in enumerate(ids) if known is None]
         if len(self._known) > _REMEMBERED_WORDS:
-            self._known = {word: known for word, known in zip(words, ids) if known is not None}
+            # The words that were met last are the rarest.
+            while len(self._known) > _REMEMBERED_WORDS * 3 // 4:
+                self._known.popitem()
         for index, learned in zip(missing, self._learn([words[index] for index in missing])):
             ids[index] = learned
             if len(words[index]) <= _REMEMBERED_WORD_BYTES:
