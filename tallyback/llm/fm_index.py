@@ -13,14 +13,14 @@ class _BitVector:
     def __init__(self, bits: np.ndarray):
         self._words = np.packbits(np.pad(bits, (0, 64 - len(bits) % 64)), bitorder="little").view("<u8")
         ones = np.bitwise_count(self._words)
-        self._ones_before = np.cumsum(ones, dtype=np.int32) - ones
+        self._ones_before = np.cumsum(ones, dtype=np.int64) - ones
         self.zeros = len(bits) - int(ones.sum())
 
     def rank(self, places: np.ndarray) -> np.ndarray:
         """The number of ones before each place."""
         words = places >> 6
-        within = self._words.take(words) & _BITS_BELOW.take(places & 63)
-        return self._ones_before.take(words) + np.bitwise_count(within)
+        within = self._words[words] & _BITS_BELOW[places & 63]
+        return self._ones_before[words] + np.bitwise_count(within)
 
 
 class WaveletTree:
@@ -87,7 +87,9 @@ class FMIndex:
             [_previous_smaller(self._common), self._size - _previous_smaller(self._common[::-1])[::-1]]
         )
 
-    def matching_statistics(self, symbols: np.ndarray, sizes: np.ndarray, below: np.ndarray) -> np.ndarray:
+    def matching_statistics(
+        self, symbols: np.ndarray, sizes: np.ndarray, below: np.ndarray, threshold: int = 0
+    ) -> np.ndarray:
         """For each symbol, the length of the longest match that starts there.
 
         ``symbols`` holds queries of the given non-zero ``sizes`` one after another, in the index's
@@ -95,6 +97,7 @@ class FMIndex:
 
         Each query is read backwards. Its match grows by one symbol for as long as backward search
         leaves a suffix of low enough rank; otherwise it is shortened at its far end and tried again.
+        Once no match can reach ``threshold`` any more, the rest of the query is left at 0.
         """
         lengths = np.zeros(len(symbols), np.int32)
         at = np.cumsum(sizes) - 1
@@ -104,14 +107,17 @@ class FMIndex:
         while len(at):
             symbol = symbols[at]
             longer = self._transform.descend(symbol, rows) + self._leaf_to_row[symbol]
-            grows = (longer[0] < longer[1]) & (self._ranks.minimum(longer) < below)
+            grows = longer[0] < longer[1]
+            # A match that keeps all its occurrences also keeps the one of low rank.
+            narrowed = grows & (longer[1] - longer[0] < rows[1] - rows[0])
+            grows[narrowed] = self._ranks.minimum(longer.compress(narrowed, axis=1)) < below[narrowed]
             retries = ~grows & (matched > 0)
             rows = np.where(grows, longer, rows)
             matched += grows
-            lengths[at] = matched
+            lengths[at] = matched * grows
             rows[:, retries], matched[retries] = self._shorten(rows[:, retries])
             at = at - ~retries
-            if not (unread := at >= first).all():
+            if not (unread := (at >= first) & (at - first + 1 + matched >= threshold)).all():
                 at, first, matched, below, rows = (
                     state.compress(unread, axis=-1) for state in (at, first, matched, below, rows)
                 )

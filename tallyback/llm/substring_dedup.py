@@ -51,6 +51,6 @@ def _earlier_passages(length: int, shard: Shard) -> Repeats:
     pieces = np.concatenate([np.arange(len(sizes)), np.flatnonzero(held_again)])
     later = np.arange(len(pieces)) >= len(sizes)
     stream = np.concatenate([symbols, symbols[np.repeat(held_again, sizes)]])
-    lengths = index.matching_statistics(stream, sizes[pieces], ranks[pieces] + later)
+    lengths = index.matching_statistics(stream, sizes[pieces], ranks[pieces] + later, length)
     found, starts, ends = covered_ranges(lengths >= length, np.cumsum(sizes[pieces]) - sizes[pieces], length)
     return Repeats(pieces[found], starts, ends, shard.first_ids[pieces[found]] + later[found])

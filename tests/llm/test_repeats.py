@@ -1,5 +1,6 @@
 """The two ways to remove repeated passages, against versions that look at every window."""
 
+import hashlib
 import math
 import random
 from collections import Counter
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyback.llm.fm_index import FMIndex, WaveletTree
+from tallyback.llm.queries import read_table, substring_dedup
 from tallyback.llm.substring_dedup import remove_repeated_passages
 from tallyback.llm.suffix_array import bucket_pointers
 from tallyback.llm.suffix_dedup import remove_repeated_bytes
@@ -76,8 +78,8 @@ def test_a_wavelet_tree_knows_the_minimum_of_every_range(values):
 
 
 @examples
-@given(small_texts)
-def test_matching_statistics_count_only_texts_of_lower_rank(texts):
+@given(small_texts, st.integers(1, 5))
+def test_matching_statistics_count_only_texts_of_lower_rank(texts, threshold):
     ranks = np.arange(len(texts)) // 2
     index = FMIndex(np.array([symbol for text in texts for symbol in [*text, 0]]), ranks)
     expected = []
@@ -87,6 +89,8 @@ def test_matching_statistics_count_only_texts_of_lower_rank(texts):
             expected.append(max(end - start for end in range(start, len(text) + 1) if text[start:end] in lower))
     sizes = np.array([len(text) for text in texts])
     assert index.matching_statistics(np.concatenate(texts), sizes, ranks).tolist() == expected
+    pruned = index.matching_statistics(np.concatenate(texts), sizes, ranks, threshold)
+    assert all(found == exact or found == 0 and exact < threshold for found, exact in zip(pruned, expected))
 
 
 @pytest.mark.parametrize("remove, brute_force, length", OPERATORS)
@@ -127,6 +131,12 @@ def test_texts_of_few_symbols_repeat_in_every_way(spark, remove, brute_force, _)
     assert outcome(remove(corpus(spark, rows), length, 40)) == in_any_order(brute_force(rows, length))
 
 
+def test_the_report_on_the_sample_corpus(spark, sample_dir):
+    cleaned = without_earlier_passages(read_table(spark, sample_dir).select("doc_id", "text").collect(), 50)
+    expected = [(doc_id, *counts, hashlib.sha256(kept.encode()).hexdigest()) for doc_id, kept, *counts in cleaned]
+    assert sorted(substring_dedup(spark, sample_dir).collect()) == sorted(expected)
+
+
 def test_a_repeat_needs_the_full_length(spark):
     shared, short = prose(1, 200).replace("é", "e")[:400], prose(2, 200).replace("é", "e")[:399]
     rows = [(1, f"<{shared}>{short}("), (2, f"[[{shared}]{short})")]
