@@ -1,23 +1,18 @@
 """Finding the documents that quote a benchmark, in built-in functions only.
 
-Windows about as long as the benchmark's items slide over each document. Those whose SimHash is near
-that of an item's window point to a passage, whose shingles are then compared with the item's. Only
-these passages are shuffled, never the documents.
+The shingle at every word of a document is looked up among the benchmark's. Where a document has one of
+the shingles that a quote of an item cannot all lack, each of its passages is scored against that item.
+Only the places of matching shingles are shuffled, never the documents.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyback.llm.columns import between, text_or_empty
-from tallyback.llm.simhash import MAX_WINDOW, block_flips, block_keys, with_simhash
+from tallyback.llm.columns import text_or_empty
 from tallyback.llm.tasks import store
 
-# Window widths in words, and the step by which each moves over a document. An item is indexed at every
-# offset, so a copy of width + step of its words always meets a window with the same fingerprint.
-_STEPS = {1: 1, 3: 1, 5: 2, 9: 3, 13: 3, 19: 4, 25: 5, MAX_WINDOW: 6}
-
 _SHORT_WORD = 3
 
 
@@ -26,7 +21,6 @@ def find_contamination(
     benchmark: DataFrame,
     min_similarity: float = 0.8,
     shingle_words: int = 5,
-    radius: int = 7,
     max_index_rows: int = 2_000_000,
 ) -> DataFrame:
     """One row per document and item that it quotes: ``doc_id``, ``item_id``, ``similarity``, ``first_word``.
@@ -34,8 +28,8 @@ def find_contamination(
     Words are runs of letters and digits, in lower case. ``similarity`` is the weighted share of the
     item's distinct shingles that the best passage has, the first if several tie. A shingle weighs less
     the more items have it, so a common question template proves little. An item of fewer words is one
-    shingle. An intact copy of ``min_similarity`` of an item's words is always found; a copy with
-    scattered edits is found if one of its windows stays within ``radius`` bits.
+    shingle. A passage starts at any word and is half as long again as the item, which leaves room for
+    insertions. Every one that reaches ``min_similarity`` is found, up to collisions of 64-bit hashes.
 
     Null and blank texts and items match nothing, nor does an item that is one word of up to three
     characters. Texts of any length are searched whole. Ids may be null. Repeated rows are reported
@@ -47,43 +41,23 @@ def find_contamination(
     """
     telling = f"size(words) > 1 OR length(get(words, 0)) > {_SHORT_WORD}"
     items = benchmark.select("item_id", _words().alias("words")).where(telling).distinct()
-    fitting = [F.when(F.size("words") * min_similarity >= width + step, width) for width, step in _STEPS.items()]
-    items = store(
-        items.withColumns({"item": F.monotonically_increasing_id(), "width": F.greatest(F.lit(1), *fitting)})
-    )
-    every_offset = _with_hashes(items).selectExpr("*", "explode(sequence(0, size(words) - width)) AS start")
-    item_windows = store(
-        with_simhash(every_offset).selectExpr(
-            "item",
-            "size(words) AS item_words",
-            "start AS offset",
-            "width",
-            "fingerprint",
-            f"explode({block_keys()}) AS key",
-        )
-    )
-    keys_by_width = dict(item_windows.groupBy("width").count().collect()) or {MAX_WINDOW: 1}
-    flips = block_flips(radius)
-    parts = -(-sum(keys_by_width.values()) * len(flips) // max_index_rows)
-    index = item_windows.withColumn("flip", F.explode(F.lit(flips))).selectExpr(
-        "key ^ flip AS key", "item", "item_words", "offset", "fingerprint AS item_fingerprint"
-    )
-    probes = _document_probes(docs, sorted(keys_by_width))
-    index_parts = (index.where(F.pmod(F.xxhash64(*index.columns), parts) == part) for part in range(parts))
-    passages = reduce(DataFrame.unionByName, (_near_passages(probes, part, radius) for part in index_parts))
-
-    found = F.filter("shingles", lambda shingle: F.contains("passage", shingle["text"]))
-    similarity = F.round(_weight(found) / _weight(F.col("shingles")), 9)
-    places = F.transform(found, lambda shingle: F.instr("passage", shingle["text"]))
-    lead_in = F.left("passage", F.array_min(places) - 1)
+    width = F.least(F.size("words"), F.lit(shingle_words))
+    items = store(items.withColumns({"item": F.monotonically_increasing_id(), "width": width}))
+    items_by_width = dict(items.groupBy("width").count().collect())
+    postings = store(_weighted_shingles(items, sum(items_by_width.values()), shingle_words))
+    index = store(postings.select("shingle").distinct())
+    places = _places(docs, index, sorted(items_by_width) or [shingle_words], max_index_rows)
+
+    # An item's other shingles fall short even all together, so every quote has one of these.
+    decisive = postings.where(_share("weight_so_far") >= min_similarity).select("shingle", "item")
+    suspects = places.join(decisive, "shingle").select("doc", "item").distinct()
+    matches = suspects.join(postings, "item").join(places, ["doc", "shingle"])
     return (
-        passages.distinct()
-        .join(_weighted_shingles(items, shingle_words), "item")
-        .withColumns({"similarity": similarity, "first_word": F.col("skipped") + F.regexp_count(lead_in, F.lit(" "))})
-        .groupBy("doc_id", "text_hash", "item_id")
-        .agg(F.expr("max(struct(similarity, -first_word AS earliness)) AS best"))
-        .where(F.col("best.similarity") >= min_similarity)
-        .selectExpr("doc_id", "item_id", "best.similarity", "-best.earliness AS first_word", "text_hash")
+        _scored_passages(matches)
+        .where(F.col("similarity") >= min_similarity)
+        .groupBy("doc", "item_id")
+        .agg(F.expr("max(struct(similarity, -start AS earliness)) AS best"))
+        .selectExpr("doc.doc_id", "item_id", "best.similarity", "-best.earliness AS first_word", "doc.text_hash")
     )
 
 
@@ -98,53 +72,52 @@ def _words() -> Column:
     return F.array_remove(F.split(F.lower(text_or_empty()), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
-def _with_hashes(texts: DataFrame) -> DataFrame:
-    """Short words are so common that they would make all windows alike, so each votes with the next word."""
-
-    def vote(word: Column, i: Column) -> Column:
-        return F.xxhash64(word, F.when(F.length(word) <= _SHORT_WORD, F.get("words", i + 1)))
-
-    return texts.withColumn("hashes", F.transform("words", vote))
-
-
-def _document_probes(docs: DataFrame, widths: list[int]) -> DataFrame:
-    """One row per block of each window. The rows live within one generated loop and share the arrays."""
-    texts = docs.select("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"), _words().alias("words"))
-    sizes = ", ".join(f"struct({width} AS width, {_STEPS[width]} AS step)" for width in widths)
-    starts = "if(size(hashes) < width, NULL, sequence(0, size(hashes) - width, step))"
-    each_width = _with_hashes(texts).selectExpr("*", f"inline(array({sizes}))")
-    windows = each_width.selectExpr("*", f"explode({starts}) AS start")
-    return with_simhash(windows).selectExpr("*", f"explode({block_keys()}) AS key")
+def _with_shingles(texts: DataFrame, widest: int) -> DataFrame:
+    """One row per ``start`` of ``width`` words, with their hash. The rows live within one generated loop."""
+    starts = "if(size(words) < width, NULL, sequence(0, size(words) - width))"
+    words = ", ".join(f"get(words, if({i} < width, start + {i}, -1))" for i in range(widest))
+    return texts.selectExpr("*", f"explode({starts}) AS start").selectExpr("*", f"xxhash64({words}) AS shingle")
 
 
-def _near_passages(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
-    """The words where an item would lie if the two windows are the same, with room for insertions."""
-    return (
-        probes.join(F.broadcast(index), "key")
-        .where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
-        .selectExpr(
-            "doc_id",
-            "text_hash",
-            "item",
-            "greatest(start - offset - item_words DIV 4, 0) AS skipped",
-            "concat_ws(' ', '', slice(words, skipped + 1, item_words + item_words DIV 2), '') AS passage",
-        )
-    )
+def _weighted_shingles(items: DataFrame, item_count: int, widest: int) -> DataFrame:
+    """Each item's distinct shingles with their inverse item frequency, summed up from the commonest on.
 
+    ``reach`` is how far after a passage's first shingle its last one starts. The weights are decimals,
+    so that adding them and taking them away again leaves no error.
+    """
+    reach = "size(words) + size(words) DIV 2 - width AS reach"
+    postings = _with_shingles(items, widest).selectExpr("item", "item_id", reach, "shingle").distinct()
+    weight = F.log1p(item_count / F.count("*")).cast("decimal(18, 16)")
+    own = Window.partitionBy("item")
+    sums = {"total": F.sum("weight").over(own), "weight_so_far": F.sum("weight").over(own.orderBy("weight", "shingle"))}
+    return postings.join(postings.groupBy("shingle").agg(weight.alias("weight")), "shingle").withColumns(sums)
 
-def _weighted_shingles(items: DataFrame, length: int) -> DataFrame:
-    """Each item's distinct shingles, with spaces around them and their inverse item frequency."""
-    words, size = F.col("words"), F.size("words")
 
-    def shingle(start: Column) -> Column:
-        return F.concat_ws(" ", F.lit(""), between(words, start, F.least(start + length, size)), F.lit(""))
+def _places(docs: DataFrame, index: DataFrame, widths: list[int], max_index_rows: int) -> DataFrame:
+    """Each ``doc`` and ``start`` at which a ``shingle`` of the index occurs, however many items have it."""
+    texts = docs.select("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"), _words().alias("words"))
+    probes = _with_shingles(texts.withColumn("width", F.explode(F.lit(widths))), max(widths))
+    parts = max(-(-index.count() // max_index_rows), 1)
+    index_parts = (index.where(F.pmod("shingle", parts) == part) for part in range(parts))
+    found = reduce(DataFrame.unionByName, (probes.join(F.broadcast(part), "shingle") for part in index_parts))
+    return found.select(F.struct("doc_id", "text_hash").alias("doc"), "start", "shingle").distinct()
 
-    shingles = F.array_distinct(F.transform(F.sequence(F.lit(0), F.greatest(size - length, F.lit(0))), shingle))
-    postings = items.select("item", "item_id", F.explode(shingles).alias("text"))
-    weights = postings.groupBy("text").agg(F.log1p(items.count() / F.count("*")).alias("weight"))
-    weighted = F.sort_array(F.collect_list(F.struct("text", "weight")))
-    return store(postings.join(weights, "text").groupBy("item", "item_id").agg(weighted.alias("shingles")))
 
+def _scored_passages(matches: DataFrame) -> DataFrame:
+    """The ``similarity`` of the passage from each match on. One that starts between matches is no better.
 
-def _weight(shingles: Column) -> Column:
-    return F.aggregate(shingles, F.lit(0.0), lambda total, shingle: total + shingle["weight"])
+    A match counts in the passages that reach it and have no earlier match of the same shingle. A running
+    sum takes its weight in at the first of them, and out after the last, which starts at the match itself.
+    """
+    previous = F.lag("start").over(Window.partitionBy("doc", "item", "shingle").orderBy("start"))
+    first = F.greatest(previous + 1, F.col("start") - F.col("reach"))
+    enter = "struct(first_passage AS place, false AS leaving, weight AS change)"
+    leave = "struct(start AS place, true AS leaving, -weight AS change)"
+    changes = matches.withColumn("first_passage", first).selectExpr("*", f"inline(array({enter}, {leave}))")
+    before = Window.partitionBy("doc", "item").orderBy("place", "leaving").rowsBetween(Window.unboundedPreceding, -1)
+    summed = changes.withColumn("found", F.sum("change").over(before))
+    return summed.where("leaving").withColumn("similarity", _share("found"))
+
+
+def _share(weight: str) -> Column:
+    return F.round(F.col(weight).cast("double") / F.col("total").cast("double"), 9)

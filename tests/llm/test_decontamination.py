@@ -85,6 +85,54 @@ def test_changed_and_partial_quotes(spark):
     assert {row.doc_id: row.similarity for row in found} == {1: 1.0, 2: 1.0, 3: 0.9, 4: 0.92, 5: 0.8}
 
 
+def best_passages(docs, items, least=0.8) -> dict:
+    own = {item_id: shingles(text) for item_id, text in items}
+    holders = Counter(shingle for some in own.values() for shingle in some)
+
+    def weight(some) -> float:
+        return math.fsum(math.log1p(len(items) / holders[shingle]) for shingle in some)
+
+    best = {}
+    for doc_id, text in docs:
+        words = text.split()
+        in_order = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+        for item_id, item in items:
+            room = len(item.split()) * 3 // 2 - 4
+            starts = (i for i, shingle in enumerate(in_order) if shingle in own[item_id])
+            weights = ((weight(own[item_id].intersection(in_order[i : i + room])), -i) for i in starts)
+            found, earliness = max(weights, default=(0, 0))
+            if (similarity := round(found / weight(own[item_id]), 9)) >= least:
+                best[doc_id, item_id] = (similarity, -earliness)
+    return best
+
+
+def test_a_quote_is_found_whichever_word_is_changed_and_wherever_it_starts(spark):
+    # The items and their damaged quotes are made up for the test.
+    draw, short_words = random.Random(1), [f"w{n}" for n in range(100)]
+    items = [(size, " ".join(draw.sample(short_words, size))) for size in [*range(29, 39), 47]]
+    quotes = ([*text.split()[:n], "changed", *text.split()[n + 1 :]] for size, text in items for n in range(size))
+    docs = list(enumerate(" ".join(["lead"] * lead + quote) for quote in quotes for lead in range(6)))
+    expected = best_passages(docs, items)
+    found = find_contamination(corpus(spark, docs), benchmark(spark, items)).collect()
+    assert len(found) == len(expected) == len(docs)
+    assert {row[:2]: row[2:4] for row in found} == expected
+
+
+@pytest.mark.parametrize("least", [0.3, 0.8])
+def test_scattered_and_repeated_pieces_score_as_in_a_search_of_every_passage(spark, least):
+    # The items and the jumbled texts are made up for the test.
+    draw, template = random.Random(1), [f"t{n}" for n in range(12)]
+    items = [(n, " ".join(template[: n % 3 * 6] + [f"q{n}w{i}" for i in range(6 + 7 * n)])) for n in range(10)]
+
+    def piece(words):
+        part = words[draw.randrange(len(words) // 2) :][: draw.randint(5, len(words))]
+        return " ".join(part + ["filler"] * draw.randrange(9))
+
+    docs = [(n, " ".join(piece(items[n % 10][1].split()) for _ in range(6))) for n in range(300)]
+    found = find_contamination(corpus(spark, docs), benchmark(spark, items), least).collect()
+    assert found and {row[:2]: row[2:4] for row in found} == best_passages(docs, items, least)
+
+
 def test_a_template_that_all_items_share_proves_nothing(spark):
     template = prose("template", 50)
     items = [(number, f"{template} {prose(number, 8)}") for number in range(20)]
