@@ -10,12 +10,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyback.llm.columns import text_or_empty, unused_name
-from tallyback.llm.ppm import MAX_ORDER, ContextTree, grams_of
-from tallyback.llm.tasks import map_partitions, prepare_workers
+from tallyback.llm.columns import digest, text_or_empty, unused_name
+from tallyback.llm.ppm import MAX_ORDER, ContextTree, TreeRoot, grams_of
+from tallyback.llm.tasks import map_partitions, prepare_workers, store
+from tallyback.workspace import release
 
 UNDETERMINED = "und"
 
+_PREDICTION = "lang_pred string, score double, bits_per_byte double"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -34,42 +37,47 @@ class LanguageModel:
         return bits
 
 
-def fit_languages(docs: DataFrame, order: int = 3, max_grams: int = 1_000_000) -> LanguageModel:
+@dataclass(frozen=True)
+class StoredLanguageModel:
+    """A model too large to broadcast: the root of each language's tree, and all ``counts`` as a table."""
+
+    order: int
+    trees: dict[str, TreeRoot]
+    counts: DataFrame
+
+
+Model = LanguageModel | StoredLanguageModel
+
+
+def fit_languages(docs: DataFrame, order: int = 3, max_grams: int = 1_000_000) -> Model:
     """Count the bytes of all rows that have a ``text`` and a ``lang``. Repeated rows count each time.
 
     Args:
         order: the longest context, in bytes.
-        max_grams: the size of the model, which every executor holds. Where the corpus has more
-            distinct grams, those that are rarest within their language are left out of the trees.
+        max_grams: the largest model that every executor holds. One with more distinct grams stays on
+            shared storage and is joined to the texts, which is slower and gives the same results.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must lie between 0 and {MAX_ORDER}.")
-
-    def count(batches: Iterator[list[tuple]]) -> Iterator[tuple]:
-        for rows in batches:
-            by_language = defaultdict(list)
-            for lang, text in rows:
-                by_language[lang].append(text)
-            for lang, texts in by_language.items():
-                for grams, _, _ in grams_of(texts, order):
-                    distinct, counts = np.unique(grams, return_counts=True)
-                    yield pa.repeat(lang, len(distinct)), distinct, counts
-
     labelled = docs.select(F.col("lang").cast("string"), text_or_empty().cast("binary").alias("text"))
-    partial = map_partitions(labelled.dropna(), count, "lang string, gram bigint, count bigint")
-    counts = partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
-    total_of = totals.agg(F.map_from_entries(F.collect_list(F.struct("lang", "total")))).scalar()
-    shares = counts.withColumn("share", F.col("count") / total_of[F.col("lang")])
-    kept = shares.orderBy(F.desc("share"), "lang", "gram").limit(max_grams).drop("share").toArrow().to_pandas()
+    partial = _partial_counts(labelled.dropna(), order)
+    counts = store(partial.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
+    if counts.count() > max_grams:
+        by_byte = counts.groupBy("lang", F.expr("gram & 255").alias("byte")).agg(F.sum("count").alias("count"))
+        roots = {
+            lang: TreeRoot(np.bincount(own["byte"], own["count"], 256), order)
+            for lang, own in by_byte.toArrow().to_pandas().groupby("lang")
+        }
+        return StoredLanguageModel(order, roots, counts)
     trees = {
         lang: ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
-        for lang, own in kept.groupby("lang")
+        for lang, own in counts.toArrow().to_pandas().groupby("lang")
     }
+    release(counts)
     return LanguageModel(order, trees)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
     """Add ``lang_pred``, its posterior probability ``score``, and the ``bits_per_byte`` that it needs.
 
     Only the text is looked at, all of it, so ids may be null or repeated. Ties go to the first
@@ -77,14 +85,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     is any text if the model knows no language. Columns of these three names are replaced.
     """
     name = unused_name(docs, "prediction")
-    predicted = docs.withColumn(name, _prediction(docs, model))
+    predicted = _with_prediction(docs, model, name)
     fields = predicted.schema[name].dataType.names
     return predicted.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, max_bits_per_byte: float = 8.0
-) -> DataFrame:
+def keep_identified(docs: DataFrame, model: Model, min_score: float = 0.5, max_bits_per_byte: float = 8.0) -> DataFrame:
     """The rows whose language is recognized, with all their columns unchanged.
 
     Texts go if they are null or have no letter, if no language is likely enough, or if even the best
@@ -96,32 +102,92 @@ def keep_identified(
     name = unused_name(docs, "prediction")
     found = F.col(name)
     recognized = (found["score"] >= min_score) & (found["bits_per_byte"] <= max_bits_per_byte)
-    return docs.withColumn(name, _prediction(docs, model)).where(recognized).drop(name)
+    return _with_prediction(docs, model, name).where(recognized).drop(name)
 
 
 def _has_letter() -> Column:
     return text_or_empty().rlike(r"\p{L}")
 
 
-def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
+def _partial_counts(texts: DataFrame, order: int) -> DataFrame:
+    """From rows of a key and a text to rows of that key, a ``gram`` and a part of its ``count``."""
+    key_name, key_type = texts.dtypes[0]
+
+    def count(batches: Iterator[list[tuple]]) -> Iterator[tuple]:
+        for rows in batches:
+            by_key = defaultdict(list)
+            for key, text in rows:
+                by_key[key].append(text)
+            for key, own in by_key.items():
+                for grams, _, _ in grams_of(own, order):
+                    distinct, counts = np.unique(grams, return_counts=True)
+                    yield pa.repeat(key, len(distinct)), distinct, counts
+
+    return map_partitions(texts, count, f"{key_name} {key_type}, gram bigint, count bigint")
+
+
+def _with_prediction(docs: DataFrame, model: Model, name: str) -> DataFrame:
     prepare_workers(docs.sparkSession)
+    text = F.when(_has_letter(), text_or_empty()).otherwise("").cast("binary")
+    if isinstance(model, StoredLanguageModel):
+        key = unused_name(docs, "text_key")
+        predictions = _predict_by_joins(docs.select(text.alias("text")), model).toDF(key, name)
+        return docs.join(predictions, digest(text) == F.col(key), "left").drop(key)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
-    def predict(texts: pa.Array) -> pa.Array:
-        return _predict(shared.value, texts.to_pylist())
+    @F.arrow_udf(_PREDICTION)
+    def predict(column: pa.Array) -> pa.Array:
+        held, texts = shared.value, column.to_pylist()
+        bits = held.code_lengths(texts) if held.trees else np.zeros((len(texts), 1))
+        return _predict(list(held.trees), bits, np.array([len(text) for text in texts]))
+
+    return docs.withColumn(name, predict(text))
+
+
+def _predict_by_joins(texts: DataFrame, model: StoredLanguageModel) -> DataFrame:
+    """The digest of each distinct text, and its prediction."""
+    languages = list(model.trees)
+    texts = store(texts.distinct().select(digest(F.col("text")).alias("key"), "text"))
+    uses = _partial_counts(texts, model.order)
+    gram_bits = store(_gram_bits(uses.select("gram").distinct(), model))
+    sums = (F.sum(F.col("count") * F.col("bits")[place]) for place in range(len(languages)))
+    text_bits = uses.join(gram_bits, "gram").groupBy("key").agg(F.array(*sums).alias("bits"))
+
+    @F.arrow_udf(_PREDICTION)
+    def predict(bits: pa.Array, sizes: pa.Array) -> pa.Array:
+        return _predict(languages, bits.flatten().to_numpy().reshape(-1, len(languages)), sizes.to_numpy())
+
+    prediction = predict(F.coalesce("bits", F.lit([0.0] * len(languages))), F.length("text"))
+    predictions = store(texts.join(text_bits, "key", "left").select("key", prediction.alias("prediction")))
+    release(texts, gram_bits)
+    return predictions
+
+
+def _gram_bits(grams: DataFrame, model: StoredLanguageModel) -> DataFrame:
+    """Each ``gram`` with its ``bits`` in each language. A task holds one branch of one tree at a time."""
+    roots = list(model.trees.values())
+
+    def code(key: tuple, wanted: pa.Table, known: pa.Table) -> pa.Table:
+        place, branch = (part.as_py() for part in key)
+        tree = roots[place].with_branch(branch, known["gram"].to_numpy(), known["count"].to_numpy())
+        bits = tree.code_lengths(wanted["gram"].to_numpy())
+        return pa.table({"gram": wanted["gram"], "place": wanted["place"], "bits": bits})
 
-    return predict(F.when(_has_letter(), text_or_empty()).otherwise("").cast("binary"))
+    languages, branch = F.lit(list(model.trees)), F.expr("shiftright(gram, 8) & 255 AS branch")
+    wanted = grams.select(F.explode(F.lit(list(range(len(roots))))).alias("place"), branch, "gram")
+    place = (F.array_position(languages, F.col("lang")) - 1).cast("int")
+    known = model.counts.select(place.alias("place"), branch, "gram", "count")
+    paired = wanted.groupBy("place", "branch").cogroup(known.groupBy("place", "branch"))
+    coded = paired.applyInArrow(code, "gram bigint, place int, bits double")
+    return coded.groupBy("gram").agg(F.sort_array(F.collect_list(F.struct("place", "bits")))["bits"].alias("bits"))
 
 
-def _predict(model: LanguageModel, texts: list[bytes]) -> pa.StructArray:
-    sizes = np.array([len(text) for text in texts])
-    unknown = (sizes == 0) | (not model.trees)
-    bits = model.code_lengths(texts) if model.trees else np.zeros((len(texts), 1))
+def _predict(languages: list[str], bits: np.ndarray, sizes: np.ndarray) -> pa.StructArray:
+    unknown = (sizes == 0) | (not languages)
     least = bits.min(axis=1)
     posterior = 1 / np.exp2(least[:, None] - bits).sum(axis=1)
     columns = {
-        "lang_pred": pa.array([UNDETERMINED, *model.trees]).take(np.where(unknown, 0, bits.argmin(axis=1) + 1)),
+        "lang_pred": pa.array([UNDETERMINED, *languages]).take(np.where(unknown, 0, bits.argmin(axis=1) + 1)),
         "score": pa.array(np.where(unknown, 0.0, posterior)),
         "bits_per_byte": pa.array(least / np.maximum(sizes, 1), mask=unknown),
     }

@@ -89,6 +89,23 @@ class ContextTree:
         return bits
 
 
+class TreeRoot(NamedTuple):
+    """How often each of the 256 bytes occurs: all that the branches of a ``ContextTree`` share.
+
+    A branch is the contexts that end in the same byte. An escape leads along it, and then to the root.
+    """
+
+    byte_counts: np.ndarray
+    order: int
+
+    def with_branch(self, branch: int, grams: np.ndarray, counts: np.ndarray) -> ContextTree:
+        """A tree that codes the bytes after ``branch`` as the whole tree would, from that branch's counts."""
+        elsewhere = self.byte_counts - np.bincount(_last_bytes(grams, 1), counts, 256)
+        others = np.flatnonzero(elsewhere)
+        # The other branches matter only through the root, so one of them stands for all.
+        return ContextTree(np.r_[grams, (branch ^ 1) << 8 | others], np.r_[counts, elsewhere[others]], self.order)
+
+
 def _last_bytes(grams: np.ndarray, count: int) -> np.ndarray:
     return grams & ((1 << 8 * count) - 1)
 

@@ -96,6 +96,20 @@ def test_a_small_model_keeps_each_language_s_commonest_grams(spark):
     assert list(fit_languages(labelled(spark, rows), max_grams=4).trees) == ["big", "small"]
 
 
+@pytest.mark.parametrize("order", [0, 3, 6])
+def test_a_model_too_large_to_broadcast_still_uses_every_count(large_spark, order):
+    training = labelled(large_spark, TRAINING)
+    whole, stored = fit_languages(training, order), fit_languages(training, order, max_grams=4)
+    texts = ["the other cat", "über die Straße!", "der dog ging to 東", "x", "404", "", None]
+    docs = corpus(large_spark, [*enumerate(texts), (0, texts[0]), (None, texts[1])], "text_key", "prediction")
+    expected, found = (in_any_order(identify_languages(docs, model).collect()) for model in (whole, stored))
+    assert [row[:-2] for row in found] == [row[:-2] for row in expected]
+    expected_figures, figures = (np.array([row[-2:] for row in rows], float) for rows in (expected, found))
+    assert figures == pytest.approx(expected_figures, rel=1e-12, nan_ok=True)
+    kept_by_whole, kept = (in_any_order(keep_identified(docs, model).collect()) for model in (whole, stored))
+    assert kept and kept == kept_by_whole
+
+
 def test_unrecognized_texts_are_rejected(spark, model):
     docs = corpus(spark, [(1, "the dog"), (2, "東京都の天気予報"), (3, "404"), (4, None)], "prediction")
     assert keep_identified(docs, model).collect() == [(1, "the dog", "prediction")]
