@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from tallyback.sources.csv_files import read_csv, write_csv
 from tallyback.sources.filesystem import GZIPPED_TEXT
+from tallyback.sources.layer import Layer
 from tests.support import bag, frame, plan_of
 
 
@@ -41,3 +42,13 @@ def test_wide_gzipped_records_keep_every_cell(spark, tmp_path, width):
     write_csv(table, str(tmp_path / "feed"), **GZIPPED_TEXT)
     assert any(Path(tmp_path, "feed").glob("*.csv.gz"))
     assert bag(read_csv(spark, str(tmp_path / "feed"))) == bag(table)
+
+
+def test_exports_spell_exact_values_without_trailing_zeros(spark, tmp_path):
+    schema = "id int, amount decimal(28,8), at timestamp_ntz"
+    values = [(1, "100", "2024-01-05 08:00:00"), (2, "-0.00000001", "2024-01-05 08:00:00.000010"), (3, None, None)]
+    stored = Layer(spark, str(tmp_path)).replace("lines", frame(spark, schema, values).coalesce(1))
+    (export,) = (tmp_path / "csv/lines").glob("*.csv")
+    expected = ["id,amount,at", "1,100.0,2024-01-05T08:00:00", "2,-0.00000001,2024-01-05T08:00:00.00001", "3,,"]
+    assert export.read_text().splitlines() == expected
+    assert bag(read_csv(spark, str(export), schema)) == bag(stored)
