@@ -18,6 +18,7 @@ from tallyback.operators.rows import literal_rows
 from tallyback.plans import findings, gold, silver, standardize
 from tallyback.policy import DEFAULT_POLICY, Policy
 from tallyback.sources.csv_files import locate_feeds, read_feed, read_numbered_feed
+from tallyback.sources.filesystem import COMPACT_PARQUET
 from tallyback.sources.layer import Layer, replace_parquet
 from tallyback.sources.ledger import ExceptionLedger
 from tallyback.sources.tables import BRONZE_TABLES
@@ -101,11 +102,15 @@ def store_silver(
     run_time: datetime,
     policy: Policy = DEFAULT_POLICY,
     on_stored: Callable[[str], None] = log_stored,
+    gzip_csv: bool = False,
 ) -> Stored:
-    """``run_silver`` for feeds that are tables already, given by their bronze names."""
+    """``run_silver`` for feeds that are tables already, given by their bronze names.
+
+    With ``gzip_csv``, the CSV copies of the tables are compressed. The ledger never is.
+    """
     raw_rebates, raw_affiliates, raw_partners = (feeds[name] for name in BRONZE_TABLES)
     lines = silver.CheckedLines(raw_rebates, silver.clean_feed(raw_partners, "partner"), policy.date_formats)
-    store = partial(_store, Layer(spark, silver_dir), on_stored)
+    store = partial(_store, Layer(spark, silver_dir, gzip_csv), on_stored)
 
     def store_ledger() -> Stored:
         ledger = ledger_of(spark, silver_dir)
@@ -164,10 +169,12 @@ def run_gold(
     policy: Policy = DEFAULT_POLICY,
     append_findings: bool = False,
     on_stored: Callable[[str], None] = log_stored,
+    gzip_csv: bool = False,
 ) -> GoldRun:
     """Replace the six gold tables and this stage's ledger entries. No warning stops the run.
 
-    With ``append_findings``, the findings of earlier gold runs stay in the ledger.
+    With ``append_findings``, the findings of earlier gold runs stay in the ledger. With ``gzip_csv``,
+    the CSV copies of the tables are compressed.
     """
 
     def store_findings(months: DataFrame, roster: DataFrame, latest: str | None) -> Stored:
@@ -176,7 +183,8 @@ def run_gold(
         on_stored("exception_ledger")
         return {"exception_ledger": ledger.read()}
 
-    return store_gold(read_silver(spark, silver_dir), gold_dir, run_time, policy, on_stored, store_findings)
+    tables = read_silver(spark, silver_dir)
+    return store_gold(tables, gold_dir, run_time, policy, on_stored, store_findings, gzip_csv=gzip_csv)
 
 
 def store_gold(
@@ -186,21 +194,23 @@ def store_gold(
     policy: Policy,
     on_stored: Callable[[str], None] = log_stored,
     *more_steps: Callable[[DataFrame, DataFrame, str | None], Stored],
+    gzip_csv: bool = False,
 ) -> GoldRun:
     """Replace the six gold tables. Any ``more_steps`` get the same shop-months, roster and latest month."""
     rebates, roster, spark = tables.rebates, materialize(tables.roster), tables.rebates.sparkSession
-    store = partial(_store, Layer(spark, gold_dir), on_stored)
+    store = partial(_store, Layer(spark, gold_dir, gzip_csv), on_stored)
+
+    def summarize() -> tuple[DataFrame, Stored]:
+        details = F.count("gross_sales").alias("priced_lines"), F.collect_set("partner_id").alias("partner_ids")
+        months = materialize(gold.shop_months(rebates, *details), **COMPACT_PARQUET)
+        feeds = gold.partner_monthly_summary(gold.partner_months_from_shops(rebates, months), tables.partners)
+        return months, store("partner_feed_health", gold.partner_feed_health(feeds, policy))
+
+    def reconcile() -> Stored:
+        return store("rebate_reconciliation", gold.rebate_reconciliation(rebates, roster, policy))
 
     # First everything that reads the lines. The rest needs only the much smaller shop-months.
-    feeds = gold.partner_monthly_summary(gold.partner_months(rebates), tables.partners)
-    months, health, reconciled = run_together(
-        spark,
-        [
-            lambda: materialize(gold.shop_months(rebates, F.count("gross_sales").alias("priced_lines"))),
-            lambda: store("partner_feed_health", gold.partner_feed_health(feeds, policy)),
-            lambda: store("rebate_reconciliation", gold.rebate_reconciliation(rebates, roster, policy)),
-        ],
-    )
+    (months, health), reconciled = run_together(spark, [summarize, reconcile])
     latest = gold.latest_month(months)
     log.info("Latest rebate month: %s", latest)
     assumed = materialize(findings.reconciliation_warnings(months, roster, policy))

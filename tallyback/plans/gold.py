@@ -27,14 +27,15 @@ PARTIAL_FEED = "Possible Partial Feed."
 def shop_months(rebates: DataFrame, *aggregates: Column) -> DataFrame:
     """The lines reduced to one row per shop and month, which is all that most detectors need.
 
-    Lines without a shop or a month form groups too, so every line is accounted for.
+    Lines without a shop or a month form groups too, so every line is accounted for. A shop's
+    suppliers are counted as a set, which the supplier list bounds, to spare a second shuffle.
     """
     return rebates.groupBy("affiliate_id", "rebate_month").agg(
         F.count("*").alias("transaction_count"),
         total("net_amount").alias("total_rebate_amount"),
         F.count("net_amount").alias("amount_count"),
         F.count_if("bad_data_flag").alias("flagged_lines"),
-        F.count_distinct("partner_id").alias("distinct_partner_count"),
+        F.size(F.collect_set("partner_id")).cast("bigint").alias("distinct_partner_count"),
         *aggregates,
     )
 
@@ -154,6 +155,18 @@ def partner_months(rebates: DataFrame) -> DataFrame:
     )
 
 
+def partner_months_from_shops(rebates: DataFrame, months: DataFrame) -> DataFrame:
+    """The keyed ``partner_months`` without shuffling the lines, given shop-months that list their ``partner_ids``."""
+    lines = rebates.selectExpr("partner_id", "rebate_month", "net_amount", "true AS is_line")
+    shops = months.selectExpr("explode(partner_ids) AS partner_id", "rebate_month", "affiliate_id")
+    both = keyed_feeds(lines.unionByName(shops, allowMissingColumns=True))
+    return both.groupBy("partner_id", "rebate_month").agg(
+        F.count("is_line").alias("transaction_count"),
+        total("net_amount").alias("total_rebate_amount"),
+        F.count("affiliate_id").alias("distinct_affiliate_count"),
+    )
+
+
 def keyed_feeds(feeds: DataFrame) -> DataFrame:
     """The rows that have both a supplier and a month."""
     return feeds.where("partner_id IS NOT NULL AND rebate_month IS NOT NULL")

@@ -96,7 +96,7 @@ def standard_partners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shop_months(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
-    """The shop-months without their supplier count, which no detector needs and costs a shuffle."""
+    """The shop-months without their supplier count, which no detector needs and costs a sort."""
     return gold.shop_months(standard_lines(spark, data_dir, month)).drop("distinct_partner_count")
 
 

@@ -101,9 +101,9 @@ def exception_ledger(
 ) -> DataFrame:
     """The stored ledger after a silver run and ``gold_runs`` gold runs, which replace each other."""
     silver_dir, gold_dir = new_folder(spark, "silver"), new_folder(spark, "gold")
-    store_silver(spark, bronze_tables(spark, data_dir), silver_dir, run_time, policy)
+    store_silver(spark, bronze_tables(spark, data_dir), silver_dir, run_time, policy, gzip_csv=True)
     for _ in range(gold_runs):
-        run_gold(spark, silver_dir, gold_dir, run_time, policy)
+        run_gold(spark, silver_dir, gold_dir, run_time, policy, gzip_csv=True)
     return without_generated_ids(ledger_of(spark, silver_dir).read())
 
 

@@ -9,7 +9,7 @@ from tallyback.functions.keys import amount_text
 from tallyback.functions.text import quoted
 from tallyback.operators.rows import literal_rows
 from tallyback.sources.csv_files import read_feed, write_csv
-from tallyback.sources.filesystem import COMPACT_PARQUET, exists, first_existing
+from tallyback.sources.filesystem import COMPACT_PARQUET, GZIPPED_TEXT, exists, first_existing
 
 
 def replace_parquet(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -27,15 +27,21 @@ def _without_padding(df: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Layer:
-    """Keeps each table as Parquet in ``<folder>/<name>`` and as CSV in ``<folder>/csv/<name>``."""
+    """Keeps each table as Parquet in ``<folder>/<name>`` and as CSV in ``<folder>/csv/<name>``.
+
+    Attributes:
+        gzip_csv: write the CSV copy as ``.csv.gz`` files. Reading takes either kind.
+    """
 
     spark: SparkSession
     folder: str
+    gzip_csv: bool = False
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Store ``df`` in both formats, computing it once, and return the stored table."""
         stored = replace_parquet(df, self.folder, name)
-        write_csv(_without_padding(stored), f"{self.folder}/csv/{name}", "overwrite")
+        options = GZIPPED_TEXT if self.gzip_csv else {}
+        write_csv(_without_padding(stored), f"{self.folder}/csv/{name}", "overwrite", **options)
         return stored
 
     def has(self, name: str) -> bool:

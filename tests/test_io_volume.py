@@ -7,10 +7,12 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tallyback.jobs import monitoring
 from tallyback.sources.csv_files import read_csv, write_csv
 from tallyback.sources.filesystem import GZIPPED_TEXT
 from tallyback.sources.layer import Layer
-from tests.support import bag, frame, plan_of
+from tallyback.sources.tables import bronze_tables
+from tests.support import RUN_TIME, bag, frame, line, plan_of, rows, write_tables
 
 
 @pytest.fixture
@@ -52,3 +54,17 @@ def test_exports_spell_exact_values_without_trailing_zeros(spark, tmp_path):
     expected = ["id,amount,at", "1,100.0,2024-01-05T08:00:00", "2,-0.00000001,2024-01-05T08:00:00.00001", "3,,"]
     assert export.read_text().splitlines() == expected
     assert bag(read_csv(spark, str(export), schema)) == bag(stored)
+
+
+def test_gold_counts_shops_and_suppliers_in_one_shuffle_and_can_gzip_its_exports(spark, tmp_path, plans):
+    lines = [line(1), line(2), line(3, "2"), line(4, None), line(5, partner="8"), line(6, partner=None)]
+    bronze = bronze_tables(spark, write_tables(tmp_path / "bronze", bronze_rebates=lines))
+    silver, gold = str(tmp_path / "silver"), str(tmp_path / "gold")
+    monitoring.store_silver(spark, bronze, silver, RUN_TIME, gzip_csv=True)
+    stored = monitoring.run_gold(spark, silver, gold, RUN_TIME, gzip_csv=True).stored
+    feeds = rows(stored["partner_feed_health"], "partner_id", "transaction_count", "distinct_affiliate_count")
+    assert sorted(feeds) == [(7, 4, 2), (8, 1, 1)]
+    assert dict(rows(stored["affiliate_monthly_summary"], "affiliate_id", "distinct_partner_count")) == {1: 2, 2: 1}
+    assert not any(re.search(r"hashpartitioning\(\w+_id#\w+, rebate_month#\w+, \w+_id#", plan) for plan in plans)
+    assert len({export.parent for export in tmp_path.glob("*/csv/*/part-*.csv.gz")}) == 9
+    assert {export.parts[-3] for export in tmp_path.rglob("part-*.csv")} == {"exception_ledger"}
