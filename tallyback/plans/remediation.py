@@ -10,6 +10,7 @@ from tallyback.functions.keys import surrogate_key
 from tallyback.operators.joins import lookup
 from tallyback.operators.rows import keep_first
 from tallyback.plans.marts import stg_transactions
+from tallyback.sources.filesystem import COMPACT_PARQUET
 from tallyback.workspace import materialize
 
 
@@ -50,9 +51,17 @@ def triage_lines(sources: Mapping[str, DataFrame]) -> Triage:
 
 
 def _triage(rows: DataFrame, fault: Column, precedence: Column, repeated: str) -> Triage:
-    """The repeats are the sound rows less those kept, so no key's rows are ever ranked in one task."""
+    """Only rows whose key's hash comes more than once have to compete, on the key itself.
+
+    The repeats are those rivals less the winners, so no key's rows are ever ranked in one task.
+    """
     judged = rows.select("row", "key", fault.alias("outcome"), precedence.alias("precedence"))
-    sound = judged.where("outcome IS NULL")
-    kept = materialize(keep_first(sound, ["key"], "precedence").select("row.*"))
-    repeats = sound.select("row.*").exceptAll(kept).withColumn("outcome", F.lit(repeated))
+    sound = judged.where("outcome IS NULL").withColumn("key_hash", F.xxhash64("key"))
+    contested = sound.groupBy("key_hash").count().where("count > 1").selectExpr("key_hash", "true AS is_contested")
+    claim = F.expr("if(is_contested, struct(key, precedence), NULL) AS claim")
+    marked = materialize(lookup(sound, contested, ["key_hash"]).select("row", claim), **COMPACT_PARQUET)
+    rivals = marked.where("claim IS NOT NULL").select("row", "claim.*")
+    winners = materialize(keep_first(rivals, ["key"], "precedence").select("row.*"), **COMPACT_PARQUET)
+    kept = marked.where("claim IS NULL").select("row.*").unionByName(winners)
+    repeats = rivals.select("row.*").exceptAll(winners).withColumn("outcome", F.lit(repeated))
     return Triage(kept, judged.where("outcome IS NOT NULL").select("row.*", "outcome").unionByName(repeats))

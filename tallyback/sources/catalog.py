@@ -5,7 +5,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyback.sources.filesystem import matching, qualified, read_text, write_new_text
+from tallyback.sources.filesystem import COMPACT_PARQUET, matching, qualified, read_text, write_new_text
 
 
 class Warehouse:
@@ -57,7 +57,7 @@ class Warehouse:
 
     def stage_table(self, name: str, build: str, df: DataFrame) -> DataFrame:
         location = f"{self.folder}/{name}/{build}"
-        df.write.parquet(location)
+        df.write.options(**COMPACT_PARQUET).parquet(location)
         return self.spark.read.schema(df.schema).parquet(location)
 
     def publish_table(self, name: str, build: str, staged: DataFrame) -> None:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyback.jobs import monitoring
+from tallyback.plans import remediation
 from tallyback.sources.csv_files import read_csv, write_csv
 from tallyback.sources.filesystem import GZIPPED_TEXT
 from tallyback.sources.layer import Layer
@@ -68,3 +69,13 @@ def test_gold_counts_shops_and_suppliers_in_one_shuffle_and_can_gzip_its_exports
     assert not any(re.search(r"hashpartitioning\(\w+_id#\w+, rebate_month#\w+, \w+_id#", plan) for plan in plans)
     assert len({export.parent for export in tmp_path.glob("*/csv/*/part-*.csv.gz")}) == 9
     assert {export.parts[-3] for export in tmp_path.rglob("part-*.csv")} == {"exception_ledger"}
+
+
+def test_only_rows_with_a_repeated_key_compete_to_be_kept(either_spark):
+    single = [(number, "a") for number in range(50)]
+    source = frame(either_spark, "id bigint, name string", [*single, (7, "a"), (7, "b"), (None, "c")])
+    with patch.object(remediation, "keep_first", wraps=remediation.keep_first) as contest:
+        kept, set_aside = remediation.triage_dimension(source, "id")
+    assert contest.call_args.args[0].count() == 3
+    assert sorted(rows(kept)) == single
+    assert bag(set_aside) == {(7, "a", "repeated_id"): 1, (7, "b", "repeated_id"): 1, (None, "c", "null_id"): 1}
