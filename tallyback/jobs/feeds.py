@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyback.incremental.roster import RosterStore
 from tallyback.jobs.monitoring import GoldRun, read_silver, store_gold
+from tallyback.operators.joins import new_rows
 from tallyback.plans import feeds
 from tallyback.policy import DEFAULT_POLICY, Policy
+from tallyback.sources.filesystem import COMPACT_PARQUET
 from tallyback.sources.layer import replace_parquet
 from tallyback.workspace import materialize, new_folder, release, run_together
 
@@ -43,8 +45,8 @@ def run_deliveries_to_gold(
     silver = read_silver(spark, silver_dir)
 
     def store_lines() -> DataFrame:
-        shared = [*feeds.REBATE_COLUMNS, "rebate_month"]
-        new = feeds.conform_rebate_feeds(screened).select(*shared).subtract(silver.rebates.select(*shared))
+        delivered = feeds.conform_rebate_feeds(screened).select(*feeds.REBATE_COLUMNS, "rebate_month")
+        new = new_rows(materialize(delivered, **COMPACT_PARQUET), silver.rebates)
         flag = F.expr("(affiliate_id IS NULL OR partner_id IS NULL OR net_amount < 0) IS TRUE")
         combined = silver.rebates.unionByName(new.withColumn("bad_data_flag", flag))
         return replace_parquet(combined, gold_dir, "rebate_lines")

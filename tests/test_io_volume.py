@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyback.jobs import monitoring
+from tallyback.operators.joins import new_rows
 from tallyback.plans import remediation
 from tallyback.sources.csv_files import read_csv, write_csv
 from tallyback.sources.filesystem import GZIPPED_TEXT
@@ -79,3 +80,14 @@ def test_only_rows_with_a_repeated_key_compete_to_be_kept(either_spark):
     assert contest.call_args.args[0].count() == 3
     assert sorted(rows(kept)) == single
     assert bag(set_aside) == {(7, "a", "repeated_id"): 1, (7, "b", "repeated_id"): 1, (None, "c", "null_id"): 1}
+
+
+def test_new_rows_are_compared_exactly_but_not_with_all_known_rows(either_spark, tmp_path):
+    schema, folder = "a string, b string", str(tmp_path / "known")
+    frame(either_spark, schema, [("x", None), (None, None), ("y", "z"), ("old", "old")]).write.parquet(folder)
+    known = either_spark.read.parquet(folder)
+    # A hash skips nulls, so the first two rows share theirs.
+    arrived = frame(either_spark, schema, [("x", None), (None, "x"), (None, None), ("Y", "z"), ("Y", "z")])
+    new = new_rows(arrived, known)
+    assert bag(new) == {(None, "x"): 1, ("Y", "z"): 1}
+    assert not set(new.inputFiles()) & set(known.inputFiles())
