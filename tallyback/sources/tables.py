@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyback.workspace import spread
+from tallyback.workspace import size_tasks_for, spread
 
 SCHEMAS = {
     "bronze_rebates": (
@@ -37,8 +37,10 @@ FILE_METADATA = {"line_no": "bigint", "received_at": "timestamp_ntz"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Scan ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema, in tasks of bounded size."""
+    scan = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    size_tasks_for(scan)
+    return scan
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
