@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyback.queries import upkeep
+from tallyback.queries import marts, upkeep
 from tallyback.sources.tables import read_table
 from tallyback.workspace import TASK_BYTES_SETTING, split_size
 from tests.support import bag, line, load, write_tables
@@ -49,3 +49,9 @@ def test_merged_claims_get_buckets_by_their_size(narrow, ledger):
     claims = upkeep.merge_rebate_loads(narrow, ledger)
     assert bag(claims, "times_seen") == {(2,): LINES}
     assert max(int(file.split("/")[-2].rpartition("-")[2]) for file in claims.inputFiles()) > 1
+
+
+def test_purchases_are_reassembled_by_several_tasks(narrow, ledger):
+    purchases = marts.rebate_decomposition(narrow, ledger)
+    assert bag(purchases, "line_count", "credited") == {(1, 10): LINES}
+    assert purchases.rdd.getNumPartitions() > 1
