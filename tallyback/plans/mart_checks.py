@@ -157,28 +157,49 @@ class _Evidence(NamedTuple):
 
 
 def _line_keys(staged: DataFrame) -> DataFrame:
-    """One row per transaction, supplier and memo: its ``lines``, and whether they make ``several_claims``."""
-    parts = ("transaction_id", "partner_id", "memo")
-    # The surrogate key and the lengths of its parts tell the combinations apart.
-    lengths = F.array(*map(F.octet_length, parts)).alias("lengths")
-    return staged.groupBy(surrogate_key(*parts).alias("unique_key"), lengths).agg(
-        F.count("*").alias("lines"),
-        F.expr("min(net_amount) < max(net_amount) OR count(net_amount) NOT IN (0, count(*)) AS several_claims"),
+    """The ``lines`` of each transaction, supplier and memo, and whether a key has ``several_claims``.
+
+    Different combinations share a surrogate key only through nulls or hyphens in their parts, and
+    the lengths of the parts tell them apart. Of those that share one, at most one is plain. So a key's
+    row also counts the lines of its plain combination, and only the others get a row of their own.
+    """
+    lines = staged.select(
+        F.unhex(surrogate_key("transaction_id", "partner_id", "memo")).alias("unique_key"),
+        F.expr(
+            """shiftleft(bigint(coalesce(octet_length(transaction_id) + 1, 0)), 32)
+               | shiftleft(bigint(coalesce(octet_length(partner_id) + 1, 0)), 1)
+               | bigint(memo IS NULL) AS lengths"""
+        ),
+        F.expr("(transaction_id IS NOT NULL AND NOT contains(partner_id || memo, '-')) IS TRUE AS is_plain"),
+        "net_amount",
+    )
+    placed = lines.selectExpr("*", "explode(if(is_plain, array(NULL), array(NULL, lengths))) AS combination")
+    differ = """min(lengths) < max(lengths) OR min(net_amount) < max(net_amount)
+                OR count(net_amount) NOT IN (0, count(*))"""
+    return placed.groupBy("unique_key", "combination").agg(
+        F.expr("count_if(is_plain OR combination IS NOT NULL) AS lines"),
+        F.expr(f"combination IS NULL AND ({differ}) AS several_claims"),
     )
 
 
-_FROM_LINE_KEYS = {
+# A hex id as half as many bytes, and beside them the text of any id that they do not spell.
+_PACKED_PAYOUT_ID = ["unhex(rebate_payout_id)", "nullif(rebate_payout_id, lower(hex(unhex(rebate_payout_id))))"]
+
+_OF_LINES = {
     ("unique_combination", "stg_transactions"): _Evidence(
-        "line_keys", "lines > 1", ["unique_key", "lengths"], rows="lines"
+        "line_keys", "lines > 1", ["unique_key", "combination"], rows="lines"
     ),
-    ("unique", "int_rebates"): _Evidence("line_keys", keys=["unique_key"], rows="if(several_claims, 2, 1)"),
+    ("unique", "int_rebates"): _Evidence("line_keys", "several_claims", ["unique_key"], rows="2"),
     ("not_null", "int_rebates"): _Evidence("line_keys", "unique_key IS NULL"),
+    ("unique", "fact_rebate_payouts"): _Evidence(
+        "fact_rebate_payouts", "rebate_payout_id IS NOT NULL", _PACKED_PAYOUT_ID
+    ),
 }
 
 
 def _evidence(check: Check) -> list[_Evidence]:
-    if (check.kind, check.table) in _FROM_LINE_KEYS:
-        return [_FROM_LINE_KEYS[check.kind, check.table]]
+    if (check.kind, check.table) in _OF_LINES:
+        return [_OF_LINES[check.kind, check.table]]
     values = _Evidence(check.table, f"{check.column} IS NOT NULL", [check.column])
     return {
         "not_null": [_Evidence(check.table, f"{check.column} IS NULL")],
@@ -197,7 +218,7 @@ def _evidence_groups(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     for number, check in enumerate(checks):
         for table, when, columns, clears, count in _evidence(check):
             padded = zip_longest(keys, columns, fillvalue="NULL")
-            values = (f"string({value}) AS {key}" for key, value in padded)
+            values = (f"binary(string({value})) AS {key}" for key, value in padded)
             fields = [f"{number} AS check_no", f"{when} AS matters", f"{clears} AS clears", *values]
             observed[table].append(f"struct({', '.join(fields)}, bigint({count}) AS rows)")
     if "line_keys" in observed:

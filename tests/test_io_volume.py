@@ -1,6 +1,7 @@
 """What the jobs shuffle and write on the way to their results. All rows are made up for the tests."""
 
 import re
+from itertools import product
 from pathlib import Path
 from unittest.mock import patch
 
@@ -8,13 +9,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyback.jobs import monitoring
+from tallyback.jobs.marts import plan_models, read_sources
 from tallyback.operators.joins import new_rows
-from tallyback.plans import remediation
+from tallyback.plans import mart_checks, remediation
 from tallyback.sources.csv_files import read_csv, write_csv
 from tallyback.sources.filesystem import GZIPPED_TEXT
 from tallyback.sources.layer import Layer
 from tallyback.sources.tables import bronze_tables
-from tests.support import RUN_TIME, bag, frame, line, plan_of, rows, write_tables
+from tests.support import RUN_TIME, bag, frame, line, load, plan_of, rows, write_tables
 
 
 @pytest.fixture
@@ -91,3 +93,16 @@ def test_new_rows_are_compared_exactly_but_not_with_all_known_rows(either_spark,
     new = new_rows(arrived, known)
     assert bag(new) == {(None, "x"): 1, ("Y", "z"): 1}
     assert not set(new.inputFiles()) & set(known.inputFiles())
+
+
+def test_key_checks_pass_on_only_failing_keys_and_tell_colliding_combinations_apart(spark, tmp_path):
+    parts = product([None, "", "a", "a-7", "a-"], [None, 7, -7], [None, "", "b", "7-b", "-b"])
+    odd = [load(0, partner=partner, transaction_id=number, memo=memo) for number, partner, memo in parts]
+    lines = [*odd, *odd[::2], *map(load, range(200)), load(1), load(2, amount="11"), load(3, amount=None)]
+    tables = plan_models(read_sources(spark, write_tables(tmp_path, source_rebates=lines)))
+    of_lines = ("stg_transactions", "int_rebates", "fact_rebate_payouts")
+    checks = [check for check in mart_checks.CHECKS if check.table in of_lines and check.kind.startswith("unique")]
+    expected = {check.table: check.violations(tables).count() for check in checks}
+    assert all(expected.values())
+    assert dict(rows(mart_checks.contract_report(tables, checks), "table_name", "failures")) == expected
+    assert mart_checks._evidence_groups(tables, checks[1:2]).count() == expected["int_rebates"]
