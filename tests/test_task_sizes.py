@@ -1,11 +1,13 @@
 """A large table is worked on in more tasks than its session started with. All rows are made up for the tests."""
 
+import re
+
 import pytest
 
-from tallyback.queries import marts, upkeep
+from tallyback.queries import follow_up, marts, upkeep
 from tallyback.sources.tables import read_table
 from tallyback.workspace import TASK_BYTES_SETTING, split_size
-from tests.support import bag, line, load, write_tables
+from tests.support import bag, line, load, plan_of, write_tables
 
 LINES = 2000
 
@@ -55,3 +57,9 @@ def test_purchases_are_reassembled_by_several_tasks(narrow, ledger):
     purchases = marts.rebate_decomposition(narrow, ledger)
     assert bag(purchases, "line_count", "credited") == {(1, 10): LINES}
     assert purchases.rdd.getNumPartitions() > 1
+
+
+def test_the_scorecard_finds_repeats_in_several_tasks(narrow, ledger):
+    scores = follow_up.partner_quality_scorecard(narrow, ledger)
+    assert re.search(r"hashpartitioning\(transaction_id.*, (?!1\))\d+\)", plan_of(scores))
+    assert bag(scores, "received_month", "repeated_rows") == {("2024-02", 0): 1, ("2024-03", LINES): 1}
