@@ -1,6 +1,7 @@
 """A large table is worked on in more tasks than its session started with. All rows are made up for the tests."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
@@ -63,3 +64,9 @@ def test_the_scorecard_finds_repeats_in_several_tasks(narrow, ledger):
     scores = follow_up.partner_quality_scorecard(narrow, ledger)
     assert re.search(r"hashpartitioning\(transaction_id.*, (?!1\))\d+\)", plan_of(scores))
     assert bag(scores, "received_month", "repeated_rows") == {("2024-02", 0): 1, ("2024-03", LINES): 1}
+
+
+def test_the_lines_behind_a_summary_get_buckets_by_their_size(narrow, ledger, tmp_path):
+    with patch.object(upkeep, "new_folder", return_value=str(tmp_path)):
+        assert upkeep.restate_monthly_summary(narrow, ledger).isEmpty()
+    assert len(list(tmp_path.glob("silver_rebate/0-snapshot-*/part-*"))) > 1
