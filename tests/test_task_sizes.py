@@ -5,7 +5,7 @@ from unittest.mock import patch
 
 import pytest
 
-from tallyback.queries import follow_up, marts, upkeep
+from tallyback.queries import cleaning, follow_up, marts, upkeep
 from tallyback.sources.tables import read_table
 from tallyback.workspace import TASK_BYTES_SETTING, split_size
 from tests.support import bag, line, load, plan_of, write_tables
@@ -70,3 +70,15 @@ def test_the_lines_behind_a_summary_get_buckets_by_their_size(narrow, ledger, tm
     with patch.object(upkeep, "new_folder", return_value=str(tmp_path)):
         assert upkeep.restate_monthly_summary(narrow, ledger).isEmpty()
     assert len(list(tmp_path.glob("silver_rebate/0-snapshot-*/part-*"))) > 1
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        cleaning.silver_rebate,
+    ],
+)
+def test_repeats_are_removed_by_several_tasks(narrow, ledger, query):
+    lines = query(narrow, ledger)
+    assert bag(lines, "net_amount") == {(10,): LINES}
+    assert len(bag(lines.selectExpr("spark_partition_id()"))) > 1
