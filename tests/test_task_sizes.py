@@ -76,6 +76,7 @@ def test_the_lines_behind_a_summary_get_buckets_by_their_size(narrow, ledger, tm
     "query",
     [
         cleaning.silver_rebate,
+        cleaning.standardize_rebate,
     ],
 )
 def test_repeats_are_removed_by_several_tasks(narrow, ledger, query):
