@@ -5,7 +5,7 @@ from unittest.mock import patch
 
 import pytest
 
-from tallyback.queries import cleaning, follow_up, marts, upkeep
+from tallyback.queries import cleaning, estimates, follow_up, marts, upkeep
 from tallyback.sources.tables import read_table
 from tallyback.workspace import TASK_BYTES_SETTING, split_size
 from tests.support import bag, line, load, plan_of, write_tables
@@ -77,6 +77,7 @@ def test_the_lines_behind_a_summary_get_buckets_by_their_size(narrow, ledger, tm
     [
         cleaning.silver_rebate,
         cleaning.standardize_rebate,
+        estimates.gross_sales_imputation,
     ],
 )
 def test_repeats_are_removed_by_several_tasks(narrow, ledger, query):
