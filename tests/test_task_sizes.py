@@ -78,6 +78,7 @@ def test_the_lines_behind_a_summary_get_buckets_by_their_size(narrow, ledger, tm
         cleaning.silver_rebate,
         cleaning.standardize_rebate,
         estimates.gross_sales_imputation,
+        estimates.rebate_anomaly_scores,
     ],
 )
 def test_repeats_are_removed_by_several_tasks(narrow, ledger, query):
