@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyback.jobs.manifest import manifest
+from tallyback.operators.joins import aggregate_clustered
 from tallyback.operators.rows import literal_rows
 from tallyback.plans import findings, gold, silver, standardize
 from tallyback.policy import DEFAULT_POLICY, Policy
@@ -201,8 +202,7 @@ def store_gold(
     store = partial(_store, Layer(spark, gold_dir, gzip_csv), on_stored)
 
     def summarize() -> tuple[DataFrame, Stored]:
-        details = F.count("gross_sales").alias("priced_lines"), F.collect_set("partner_id").alias("partner_ids")
-        months = materialize(gold.shop_months(rebates, *details), **COMPACT_PARQUET)
+        months = _store_shop_months(rebates)
         feeds = gold.partner_monthly_summary(gold.partner_months_from_shops(rebates, months), tables.partners)
         return months, store("partner_feed_health", gold.partner_feed_health(feeds, policy))
 
@@ -230,6 +230,14 @@ def store_gold(
     return GoldRun(health | reconciled | by_shop, warnings.unionByName(assumed))
 
 
+def _store_shop_months(rebates: DataFrame) -> DataFrame:
+    """With a shop's months stored together, each detector shuffles a row per shop, not one per month."""
+    lines = rebates.withColumn("is_priced", F.col("gross_sales").isNotNull())
+    details = F.count_if("is_priced").alias("priced_lines"), F.collect_set("partner_id").alias("partner_ids")
+    months = aggregate_clustered(lines, "affiliate_id", lambda part: gold.shop_months(part, *details))
+    return materialize(months.sortWithinPartitions("affiliate_id", "rebate_month"), **COMPACT_PARQUET)
+
+
 def run_monitoring(
     spark: SparkSession,
     bronze_dir: str,
