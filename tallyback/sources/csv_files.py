@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyback.functions.csv_text import is_record, split_fields, unquoted
+from tallyback.functions.csv_text import unquoted
 from tallyback.functions.parsing import strict_cast
-from tallyback.functions.text import quoted
 from tallyback.operators.ranking import rank_within
-from tallyback.sources.csv_records import DamagedCsv, all_items, item, join_records, read_lines, to_item_columns
-from tallyback.sources.filesystem import COMPACT_PARQUET, exists, first_existing
+from tallyback.sources.csv_records import DamagedCsv, all_items, item, read_records
+from tallyback.sources.filesystem import exists, first_existing
 from tallyback.sources.tables import BRONZE_TABLES, FILE_METADATA
-from tallyback.workspace import materialize, release
+from tallyback.workspace import materialize
 
 # Spark's defaults escape with a backslash, trim cells on writing and drop NUL from quoted cells.
 _DIALECT = {
@@ -65,21 +64,11 @@ def _read_cells(spark: SparkSession, path: str, labels: list[str]) -> DataFrame:
     """The ``cells`` of each data record with its place. Without ``labels``, the first file's header holds."""
     if not exists(spark, path):
         raise FileNotFoundError(f"CSV input not found: {path}")
-    lines, text = read_lines(spark, path), F.col("text")
-    fields = (
-        F.when(~text.contains('"'), F.split(text, ","))
-        .when(is_record(text), F.transform(split_fields(text), unquoted))
-        .alias("fields")
-    )
-    parsed = join_records(lines).select("file", "split", "row", fields)
-    by_column = parsed.select("*", F.array_size("fields").alias("width"), *to_item_columns("fields"))
-    records = materialize(by_column.drop("fields"), **COMPACT_PARQUET)
-    release(lines)
-
+    records = read_records(spark, path)
     first_rows = records.groupBy("file", "split").agg(F.min("row").alias("row"))
     # Unless it knows how few the headers are, Spark shuffles all records to find them.
     header_rows = materialize(first_rows.groupBy("file").agg(F.min_by("row", "split").alias("row")).drop("file"))
-    header_fields = F.when(F.col("width").isNotNull(), all_items()).alias("fields")
+    header_fields = F.when(F.col("width").isNotNull(), F.transform(all_items(), unquoted)).alias("fields")
     headers = materialize(records.join(header_rows, "row", "semi").select("file", "row", header_fields).repartition(1))
     if not labels:
         labels = [label for first in headers.orderBy("file").take(1) for label in first.fields or ()]
@@ -87,8 +76,9 @@ def _read_cells(spark: SparkSession, path: str, labels: list[str]) -> DataFrame:
         raise DamagedCsv(path, "lines end in CR alone")
     _refuse_misfits(records, headers, labels)
 
-    names = (quoted(label or f"_c{index}") for index, label in enumerate(labels))
-    cells = (F.expr(f"if(is_header, NULL, nullif({item(index)}, '')) AS {name}") for index, name in enumerate(names))
+    values = (F.nullif(unquoted(F.expr(item(index))), F.lit("")) for index in range(len(labels)))
+    names = (label or f"_c{index}" for index, label in enumerate(labels))
+    cells = (F.when(F.col("is_header"), None).otherwise(value).alias(name) for name, value in zip(names, values))
     # Past an anti join, Spark would push the caller's filters and their casts down to the header's labels.
     marked = records.join(headers.selectExpr("row", "true AS is_header"), "row", "left")
     return marked.where("is_header IS NULL").select("file", "split", "row", F.struct(*cells).alias("cells"))

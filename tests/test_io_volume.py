@@ -106,3 +106,17 @@ def test_key_checks_pass_on_only_failing_keys_and_tell_colliding_combinations_ap
     assert all(expected.values())
     assert dict(rows(mart_checks.contract_report(tables, checks), "table_name", "failures")) == expected
     assert mart_checks._evidence_groups(tables, checks[1:2]).count() == expected["int_rebates"]
+
+
+def test_only_records_of_several_lines_are_stored_a_second_time(spark, tmp_path):
+    (tmp_path / "feed.csv").write_bytes(b"id,memo\n" + b'1,"a,""b"""\r\n' * 500 + b'2,"c\r\n"",""\r\r\n\nd,e"\n')
+    written, write = [], DataFrameWriter.parquet
+
+    def count(writer, folder):
+        write(writer, folder)
+        written.append(spark.read.parquet(folder).count())
+
+    with patch.object(DataFrameWriter, "parquet", count):
+        table = read_csv(spark, str(tmp_path / "feed.csv"))
+    assert bag(table) == {("1", 'a,"b"'): 500, ("2", 'c\r\n","\r\r\n\nd,e'): 1}
+    assert sum(size >= 500 for size in written) == 1
