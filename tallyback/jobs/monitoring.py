@@ -129,11 +129,17 @@ def store_silver(
         spark,
         partial(store_dimension, "partner", silver.silver_partner(raw_partners)),
         partial(store_dimension, "affiliate", silver.silver_affiliate(raw_affiliates)),
-        partial(store, "silver_rebate", lines.silver(run_time)),
+        partial(store, "silver_rebate", _by_date(lines.silver(run_time))),
         store_ledger,
     )
 
 
+def _by_date(lines: DataFrame) -> DataFrame:
+    """Removing repeats scatters the lines. In date order, each file and its copies compress better."""
+    order = (name for name in ("rebate_date", "tran_date", "transaction_id") if name in lines.columns)
+    return lines.sortWithinPartitions(*order)
+
+
 def read_standard_rebates(layer: Layer) -> DataFrame:
     """The stored silver lines, conformed for analysis; no rows if the table is missing."""
     return standardize.standardize_rebate(layer.read("silver_rebate", "transaction_id string"))

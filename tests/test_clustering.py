@@ -42,3 +42,10 @@ def test_gold_keeps_the_months_of_a_shop_together_unless_it_is_hot(session, silv
     assert Counter(files.values())[1] >= SHOPS - 5
     assert bag(months, "transaction_count") == {(1,): SHOPS * MONTHS, (HOT_LINES // MONTHS,): MONTHS}
     assert rows(run.warnings) == [("no_gross_sales", "gross_sales", SHOPS * MONTHS + HOT_LINES)]
+
+
+def test_each_silver_file_is_in_date_order(session, silver_dir):
+    files = session.read.parquet(f"{silver_dir}/silver_rebate").inputFiles()
+    stored = [rows(session.read.parquet(file), "rebate_date", "transaction_id") for file in files]
+    assert all(lines == sorted(lines) for lines in stored)
+    assert sum(map(len, stored)) == SHOPS * MONTHS + HOT_LINES
