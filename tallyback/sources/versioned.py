@@ -7,11 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyback.functions.text import quoted
 from tallyback.operators.joins import KEY_HASH, key_hash, match_rows
 from tallyback.operators.rows import keep_first, literal_rows, union_all
 from tallyback.sources.bucketed import read_bucketed, write_bucketed
 from tallyback.sources.filesystem import MARK_WHEN_COMPLETE, matching
-from tallyback.workspace import is_small
+from tallyback.workspace import is_small, partitions_for
 
 
 class _Part(NamedTuple):
@@ -79,16 +80,19 @@ class VersionedTable:
 
     def read(self, as_of: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table after version ``as_of``, or now; with ``only``, just the rows with its keys."""
-        scans = [self._scan(part) for part in self._in_force(as_of)] or [self._no_rows()]
+        parts = self._in_force(as_of)
+        if not parts:
+            return self._no_rows()
+        scans = [self._scan(part) for part in parts]
         if only is not None:
-            scans = [match_rows(scan, only, self.keys, "semi") for scan in scans]
+            scans = [self._match(part, scan, only, "semi") for part, scan in zip(parts, scans)]
         if self.insert_only or len(scans) == 1:
             rows = union_all(scans)
         elif only is not None:
             rows = self._newest(scans)
         else:
             snapshot, *changes = scans
-            unchanged = match_rows(snapshot, union_all(changes), self.keys, "anti")
+            unchanged = self._match(parts[0], snapshot, union_all(changes), "anti")
             rows = unchanged.unionByName(self._newest(changes))
         return rows.drop(KEY_HASH)
 
@@ -97,6 +101,11 @@ class VersionedTable:
         later = [part for part in self._parts() if part.kind == "changes" and part.version > version]
         return union_all(map(self._scan, later)).drop(KEY_HASH) if later else self._no_rows()
 
+    def _match(self, part: _Part, scan: DataFrame, batch: DataFrame, how: str) -> DataFrame:
+        """Stream a part past a batch whose keys fit a task bucket by bucket. A larger batch means sorting both."""
+        keys = batch.select(*map(quoted, self.keys))
+        return match_rows(scan, batch, self.keys, how, not is_small(keys) and partitions_for(keys) <= part.buckets)
+
     def _newest(self, scans: Sequence[DataFrame]) -> DataFrame:
         if len(scans) == 1:
             return scans[0]

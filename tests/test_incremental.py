@@ -18,6 +18,7 @@ from tallyback.queries import monitoring, upkeep
 from tallyback.queries.inputs import active_months, cleaned_partners, standard_roster
 from tallyback.sources.tables import SCHEMAS, read_table
 from tallyback.sources.versioned import VersionedTable
+from tallyback.workspace import TASK_BYTES_SETTING
 from tests.support import bag, frame, load, plan_of, rows
 
 PAIR = "key int, value string"
@@ -176,3 +177,17 @@ def test_lines_are_reconciled_at_the_tier_of_their_day_whatever_the_order_of_del
         (1, april, None, 1, 1, 5, 5, 0),
         (2, None, None, None, 0, 0, 0, 0),
     }
+
+
+@pytest.mark.parametrize(("task_bytes", "join"), [("16m", "ShuffledHashJoin"), ("16", "SortMergeJoin")])
+def test_history_is_sorted_only_for_a_batch_that_no_task_could_hold(spark, tmp_path, task_bytes, join):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(TASK_BYTES_SETTING, task_bytes)
+    table = VersionedTable(session, str(tmp_path), PAIR, ["key"], bucketed=True)
+    table.upsert(0, session.range(500).selectExpr("nullif(int(id), 0) AS key", "'old' AS value"))
+    table.upsert(1, frame(session, PAIR, [(7, "new"), (None, "new"), (900, "new")]))
+    looked_up, whole = table.read(as_of=0, only=table.changes_after(0)), table.read()
+    assert join in plan_of(looked_up) and join in plan_of(whole)
+    assert bag(looked_up) == {(7, "old"): 1, (None, "old"): 1}
+    assert bag(whole, "value") == {("old",): 498, ("new",): 3}
