@@ -47,10 +47,15 @@ def rebate_decomposition(claims: DataFrame) -> DataFrame:
             F.expr("count(DISTINCT if(net_amount > 0, memo, NULL)) AS program_count"),
             total("net_amount", MART_TOTAL, where="net_amount > 0").alias("credited"),
             total("net_amount", MART_TOTAL, where="net_amount < 0").alias("returned"),
-            total("net_amount", MART_TOTAL).alias("net_amount"),
             F.min("transaction_date").alias("first_date"),
             F.max("transaction_date").alias("last_date"),
         )
+        .selectExpr(
+            "* EXCEPT (first_date, last_date)",
+            f"cast(credited + returned AS {MART_TOTAL}) AS net_amount",
+            "first_date",
+            "last_date",
+        )
         .withColumn("fully_reversed", F.expr("credited > 0 AND net_amount <= 0"))
     )
 

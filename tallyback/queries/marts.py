@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyback.plans import marts, payout_audit
 from tallyback.queries.inputs import checked_lines
 from tallyback.sources.tables import read_table
+from tallyback.workspace import size_tasks_for
 
 
 def stg_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +62,8 @@ def payout_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebate_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each purchase earned in the end, over its base, bonus and refund lines."""
+    # Nearly every line is a group of its own, whose running totals take as much room again as the line.
+    size_tasks_for(read_table(spark, data_dir, "source_rebates"), weight=2)
     return payout_audit.rebate_decomposition(int_rebates(spark, data_dir))
 
 

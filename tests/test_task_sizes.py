@@ -60,6 +60,20 @@ def test_purchases_are_reassembled_by_several_tasks(narrow, ledger):
     assert purchases.rdd.getNumPartitions() > 1
 
 
+def test_purchases_are_divided_finer_than_claims(narrow, ledger):
+    marts.int_rebates(narrow, ledger)
+    for_claims = int(narrow.conf.get("spark.sql.shuffle.partitions"))
+    plan = plan_of(marts.rebate_decomposition(narrow, ledger))
+    assert min(map(int, re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan))) >= 2 * for_claims - 1 > for_claims
+
+
+def test_a_purchase_keeps_no_running_total_of_its_net_amount(spark, tmp_path):
+    loads = [load(1, amount=amount) for amount in ("10", "2.5", "-4", "0", None)] + [load(2, amount=None)]
+    purchases = marts.rebate_decomposition(spark, write_tables(tmp_path, source_rebates=loads))
+    assert plan_of(purchases).count("partial_sum(") == 2
+    assert bag(purchases, "credited", "returned", "net_amount") == {(12.5, -4, 8.5): 1, (0, 0, 0): 1}
+
+
 def test_the_scorecard_finds_repeats_in_several_tasks(narrow, ledger):
     scores = follow_up.partner_quality_scorecard(narrow, ledger)
     assert re.search(r"hashpartitioning\(transaction_id.*, (?!1\))\d+\)", plan_of(scores))
