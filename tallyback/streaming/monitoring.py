@@ -35,8 +35,9 @@ def start_silver_stream(
     raw: DataFrame, partners: DataFrame, target: StreamTarget, policy: Policy = DEFAULT_POLICY
 ) -> StreamingQuery:
     """Append each distinct line once, cleaned and flagged."""
-    lines = _flagged_lines(raw, partners, policy)
-    new_lines = with_months(first_sightings(lines, lines.columns))
+    # As one struct, a line passes the stateful steps as bytes; as columns, each step decodes its amounts.
+    lines = _flagged_lines(raw, partners, policy).select(F.struct("*").alias("line"))
+    new_lines = with_months(first_sightings(lines, ["line"]).select("line.*"))
     return target.for_each_batch(new_lines, "update", target.append_batch)
 
 

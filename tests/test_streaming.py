@@ -150,6 +150,15 @@ def test_copies_in_a_stream_are_merged_before_they_are_shuffled(spark, raw_landi
     assert landing.target.read_appended().count() == 1
 
 
+def test_the_state_holds_each_line_as_one_value_with_nulls_equal(spark, raw_landing):
+    landing = raw_landing(monitoring.start_silver_stream)
+    landing.deliver([line(1, amount=None, memo=None), line(1, amount="$5.00")])
+    target = landing.deliver([line(1, amount="5"), line(1, amount=None, memo=None), line(1, amount=None)])
+    assert bag(target.read_appended(), "memo", "net_amount") == {(None, None): 1, ("Base", 5): 1, ("Base", None): 1}
+    state = spark.read.format("statestore").load(f"{target.folder}/progress")
+    assert state.select("key.*").columns == ["line"]
+
+
 def test_a_late_day_unites_two_spells(spark, tmp_path):
     def day(number: int) -> date:
         return date(2024, 1, 1) + timedelta(days=number)
