@@ -92,7 +92,8 @@ class VersionedTable:
             rows = self._newest(scans)
         else:
             snapshot, *changes = scans
-            unchanged = self._match(parts[0], snapshot, union_all(changes), "anti")
+            # A key occurs at most once in each version, and compaction keeps the versions few.
+            unchanged = self._match(parts[0], snapshot, union_all(changes), "anti", hot_keys=False)
             rows = unchanged.unionByName(self._newest(changes))
         return rows.drop(KEY_HASH)
 
@@ -101,10 +102,11 @@ class VersionedTable:
         later = [part for part in self._parts() if part.kind == "changes" and part.version > version]
         return union_all(map(self._scan, later)).drop(KEY_HASH) if later else self._no_rows()
 
-    def _match(self, part: _Part, scan: DataFrame, batch: DataFrame, how: str) -> DataFrame:
+    def _match(self, part: _Part, scan: DataFrame, batch: DataFrame, how: str, hot_keys: bool = True) -> DataFrame:
         """Stream a part past a batch whose keys fit a task bucket by bucket. A larger batch means sorting both."""
         keys = batch.select(*map(quoted, self.keys))
-        return match_rows(scan, batch, self.keys, how, not is_small(keys) and partitions_for(keys) <= part.buckets)
+        in_memory = not is_small(keys) and partitions_for(keys) <= part.buckets
+        return match_rows(scan, batch, self.keys, how, in_memory, hot_keys)
 
     def _newest(self, scans: Sequence[DataFrame]) -> DataFrame:
         if len(scans) == 1:

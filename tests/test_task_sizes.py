@@ -7,6 +7,9 @@ import pytest
 
 from tallyback.queries import cleaning, estimates, follow_up, marts, upkeep
 from tallyback.sources.tables import read_table
+from tallyback.sources.versioned import VersionedTable
+from tallyback.streaming import payouts
+from tallyback.streaming.runtime import StreamTarget, read_landing
 from tallyback.workspace import TASK_BYTES_SETTING, split_size
 from tests.support import bag, line, load, plan_of, write_tables
 
@@ -54,6 +57,31 @@ def test_merged_claims_get_buckets_by_their_size(narrow, ledger):
     assert max(int(file.split("/")[-2].rpartition("-")[2]) for file in claims.inputFiles()) > 1
 
 
+def test_a_backlog_of_loads_sizes_the_payout_stream(spark, narrow, ledger, tmp_path):
+    read_table(spark, ledger, "source_rebates").write.parquet(f"{tmp_path}/landing")
+    target = StreamTarget(narrow, f"{tmp_path}/output")
+    loads = read_landing(narrow, f"{tmp_path}/landing", "source_rebates")
+    payouts.start_payout_stream(loads, target).awaitTermination()
+    assert bag(payouts.payout_table(target).read(), "rebate_amount") == {(10,): LINES}
+    assert len(list(tmp_path.glob("output/progress/state/0/[0-9]*"))) > 1
+    assert split_size(narrow) == 8192
+
+
+def test_a_stream_may_wait_for_folders_that_do_not_exist_yet(narrow, tmp_path):
+    assert read_landing(narrow, f"{tmp_path}/day-*", "source_rebates").isStreaming
+
+
+@pytest.mark.parametrize("task_bytes", ["16m", "16"])
+def test_reading_a_changed_table_does_not_aggregate_its_changed_keys(narrow, tmp_path, task_bytes):
+    narrow.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    narrow.conf.set(TASK_BYTES_SETTING, task_bytes)
+    table = VersionedTable(narrow, str(tmp_path), "key int, value int", ["key"], bucketed=True, bucket_count=2)
+    for version, size in enumerate([60, 30, 10]):
+        table.upsert(version, narrow.range(size).selectExpr("nullif(int(id), 0) AS key", f"{version} AS value"))
+    assert bag(table.read(), "value") == {(0,): 30, (1,): 20, (2,): 10}
+    assert not re.search("HashAggregate|Exchange", plan_of(table.read()))
+
+
 def test_purchases_are_reassembled_by_several_tasks(narrow, ledger):
     purchases = marts.rebate_decomposition(narrow, ledger)
     assert bag(purchases, "line_count", "credited") == {(1, 10): LINES}
